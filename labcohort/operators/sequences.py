@@ -34,6 +34,11 @@ def sum_before(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.sum, looks_back=True)
 
 
+def sum_after(value: ColumnOrName) -> Running:
+    """Sum over the later rows; null on the last."""
+    return Running(as_column(value), F.sum, looks_back=False)
+
+
 def max_before(value: ColumnOrName) -> Running:
     """Greatest earlier value. For a struct led by the order columns, that is the latest one."""
     return Running(as_column(value), F.max, looks_back=True)

@@ -10,7 +10,6 @@ The helpers are SQL functions that Spark inlines, so a lookup is planned as a jo
 - ``lab_to_local(utc)`` and ``lab_to_utc(local)``: between UTC and the laboratory's clock.
 """
 
-import json
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import Any
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from labcohort.functions.results import DEFAULT_DECIMALS, MAX_DECIMALS
 from labcohort.functions.text import ACCESSION_SEGMENTS
 from labcohort.functions.times import timestamp
-from labcohort.operators.sizing import broadcast_if_small
 from labcohort.plans.results import notes, usable_formats
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import LABORATORY_TABLES
@@ -98,7 +96,6 @@ def report_sql_with_helpers(
 
 
 def _definitions(zone: str) -> list[str]:
-    zone = json.dumps(zone).replace("'", "\\'")[1:-1]
     segments = ", '-', ".join(f"substr(raw, {start}, {size})" for start, size in ACCESSION_SEGMENTS)
     precisions = " ".join(
         f"WHEN {places} THEN CAST(round(amount, {places}) AS STRING)"

@@ -29,11 +29,13 @@ REPORT_COLUMNS = {
     "micro_activity_type": "string",
 }
 
+# Within a run, the report recognizes a patient by the texts it shows, not by any id.
+TEXT_KEY = ("run_id", "patient_name", "mrn", "pt_location")
+
 
 def match_key(study: Study) -> list[str]:
     """The columns in which two entries must agree to be paired. Null agrees with null."""
-    key = ["run_id", "patient_name", "mrn", "pt_location"]
-    return [*key, "person_id"] if study.match_on_person else key
+    return [*TEXT_KEY, "person_id"] if study.match_on_person else list(TEXT_KEY)
 
 
 def pair_entries(cbc: DataFrame, micro: DataFrame, key: Sequence[str]) -> DataFrame:

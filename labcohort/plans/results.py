@@ -44,6 +44,16 @@ def measurements(lab: Lab) -> DataFrame:
     return numbers.join(broadcast_if_small(numeric_types), "result_type_cd", "left_semi")
 
 
+def latest_measurements(lab: Lab) -> DataFrame:
+    """Each known result's assay and ``latest`` measurement, a struct that sorts by recency.
+
+    Its fields are ``perform_dt_tm``, ``perform_result_id`` and ``value``.
+    """
+    value = F.col("result_value_numeric").alias("value")
+    latest = F.max(F.struct("perform_dt_tm", "perform_result_id", value)).alias("latest")
+    return measurements(lab).groupBy("result_id").agg(latest).join(lab.table("lab_result"), "result_id")
+
+
 def with_assay(lab: Lab, rows: DataFrame) -> DataFrame:
     """Add the ``task_assay_cd`` of each row's result; null if the result is missing."""
     return rows.join(lab.table("lab_result"), "result_id", "left")

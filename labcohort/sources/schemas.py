@@ -86,6 +86,11 @@ class SchemaError(ValueError):
     """A source table lacks a declared column or holds it in an unusable type."""
 
 
+def id_column(table: str) -> str:
+    """The column by which other tables refer to this one."""
+    return next(iter(SCHEMAS[table]))
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

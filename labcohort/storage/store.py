@@ -71,23 +71,29 @@ class Store:
         history = self.history(table, partitions)
         return self._current(table, null_safe_join(history, wanted, wanted.columns, "left_semi"))
 
+    def unseen(
+        self, table: Table, rows: DataFrame, partitions: Partitions | None = None
+    ) -> DataFrame:
+        """Each of ``rows`` whose key the table lacks, once. Rows with one key must be copies."""
+        known = self.read(table, partitions).select(*table.key)
+        return null_safe_join(rows.distinct(), known, table.key, "left_anti")
+
     def history(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """Every row that a finished step wrote, with the number of that step."""
         last, unfinished = self._progress()
-        finished = (F.col(STEP) <= last) & ~F.col(STEP).isin(unfinished)
-        folders = [table.name] if partitions is None else _folders(table, partitions)
-        return self.scan(table, folders).where(finished)
-
-    def scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        """The raw rows in those of the table's ``folders`` that exist."""
         columns = {**table.columns, STEP: "bigint"}
         if table.updatable:
             columns[_REMOVED] = "boolean"
+        folders = [table.name] if partitions is None else _folders(table, partitions)
         paths = [self.folder / name for name in folders if self.folder.exists(name)]
         if not paths:
             return no_rows(self.spark, columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder / table.name)
-        return reader.parquet(*paths)
+        return reader.parquet(*paths).where((F.col(STEP) <= last) & ~F.col(STEP).isin(unfinished))
+
+    def is_new(self) -> bool:
+        """Whether no step has finished yet."""
+        return self.folder.count("_done") == 0
 
     @contextmanager
     def step(self) -> Iterator["Step"]:
@@ -102,7 +108,7 @@ class Store:
     def compact_into(self, location: str, tables: Iterable[Table]) -> "Store":
         """Copy the current rows to a new store of one step, without superseded or stray rows."""
         target = Store(self.spark, location)
-        if target.folder.count("_done"):
+        if not target.is_new():
             raise FileExistsError(f"{location} already holds a store")
         with target.step() as step:
             for table in tables:
@@ -156,22 +162,6 @@ class Step:
         """Write to several different tables at once."""
         run_together(self.store.spark, [partial(self.write, *write) for write in writes])
 
-    def add_missing(self, table: Table, rows: DataFrame) -> Partitions:
-        """Add each row whose key the table lacks, and return the partitions that were consulted.
-
-        Rows with one key must be copies of each other.
-        """
-        partitions = table.partitions_of(rows)
-        known = self.store.read(table, partitions).select(*table.key)
-        offered = conform(rows, table.columns).distinct()
-        self.write(table, null_safe_join(offered, known, table.key, "left_anti"))
-        return partitions
-
-    def written(self, table: Table, partitions: Partitions) -> DataFrame:
-        """The rows that this step has added to the given partitions."""
-        folders = [f"{folder}/{STEP}={self.number}" for folder in _folders(table, partitions)]
-        return self.store.scan(table, folders).select(*table.columns)
-
 
 def _folders(table: Table, partitions: Partitions) -> list[str]:
     def folder(values: tuple) -> str:

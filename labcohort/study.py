@@ -1,14 +1,19 @@
 """Settings that describe a study: its clock, its code lists and how patients are matched."""
 
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import time
+from datetime import time, timedelta
 
 CBC = "cbc"
 MICRO = "micro"
 KINDS = (CBC, MICRO)
 CODE_LISTS = ("unit", CBC, MICRO, "assay", "facility")
 
+# From the late start to midnight. No report pairs events further apart, so jobs that work without
+# reporting windows take this as their default reach.
+LONGEST_WINDOW = timedelta(hours=14)
+
 
 @dataclass(frozen=True)
 class Study:
@@ -43,6 +48,8 @@ class Study:
     file_prefix: str = "cohort_"
 
     def __post_init__(self) -> None:
+        if not re.fullmatch(r"[\w/+:-]+", self.zone):
+            raise ValueError(f"not a time zone name: {self.zone!r}")
         if self.code_lists is None:
             return
         missing = [name for name in CODE_LISTS if name not in self.code_lists]
