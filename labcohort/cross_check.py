@@ -17,9 +17,12 @@ def statement(name: str) -> str:
     return with_dependencies(_text(name))
 
 
-def with_dependencies(sql: str) -> str:
-    """Put the statements that ``sql`` uses, directly or not, before it as named subqueries."""
-    needed: dict[str, str] = {}
+def with_dependencies(sql: str, **replacements: str) -> str:
+    """Put the statements that ``sql`` uses, directly or not, before it as named subqueries.
+
+    ``replacements`` are queries to use in place of the statements of those names.
+    """
+    needed = dict(replacements)
 
     def collect(text: str) -> None:
         for line in _USES.findall(text):

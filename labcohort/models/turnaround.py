@@ -1,0 +1,104 @@
+"""How long a blood count result will take, so staff know which launch will show it."""
+
+from datetime import datetime
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from labcohort.functions.times import interval, seconds_between
+from labcohort.models.holdout import DEFAULT_TEST_FROM_UTC, split_by_time, training_rows
+from labcohort.operators.filters import filter_allowlist
+from labcohort.operators.joins import lookup_optional, null_safe_join
+from labcohort.plans.results import first_acceptances
+from labcohort.sources.lab import Lab
+from labcohort.sources.tables import Source
+from labcohort.storage.scratch import output_folder, stage
+from labcohort.study import CBC, DEFAULT_STUDY, LONGEST_WINDOW, Study
+
+# A factor's effect is halved when it rests on this many examples, so rare codes do little.
+_SHRINKAGE = 10.0
+# Waits are moved this far from zero before taking logarithms, so instant results do not dominate.
+_FLOOR_SECONDS = 60.0
+
+
+def turnaround_prediction(
+    spark: SparkSession,
+    source: Source,
+    study: Study = DEFAULT_STUDY,
+    *,
+    test_from_utc: datetime = DEFAULT_TEST_FROM_UTC,
+    output: str | None = None,
+) -> DataFrame:
+    """Fit a model of the wait for acceptance, save it in ``output``, and score every known wait.
+
+    The wait is a product of factors for procedure, assay, facility, unit and hour of receipt. It
+    is fitted on a log scale, where the best fit is close to the median. Waits that are negative or
+    longer than any reporting window are not examples.
+    """
+    lab = Lab(spark, source, study)
+    received, accepted = F.col("in_lab_dt_tm"), F.col("accepted_utc")
+    waits = null_safe_join(_cbc_charges(lab), first_acceptances(lab), ["result_id"])
+    waits = waits.where(accepted.between(received, received + interval(LONGEST_WINDOW)))
+    examples = stage(
+        _with_factors(lab, waits).select(
+            "charge_event_id",
+            split_by_time("accepted_utc", test_from_utc).alias("split"),
+            seconds_between(received, accepted).alias("actual_seconds"),
+            "factors",
+        )
+    )
+    model = _fit(training_rows(examples))
+    model.save(output_folder(spark, output, "turnaround_model"))
+    return _predict(model, examples).select("charge_event_id", "split", "actual_seconds", "predicted_seconds")
+
+
+def score_charges(lab: Lab, model_location: str) -> DataFrame:
+    """The ``predicted_seconds`` that a saved model gives each received blood count charge."""
+    scored = _predict(PipelineModel.load(model_location), _with_factors(lab, _cbc_charges(lab)))
+    return scored.select("charge_event_id", "predicted_seconds")
+
+
+def _cbc_charges(lab: Lab) -> DataFrame:
+    charges = filter_allowlist(lab.table("charge_event"), "catalog_cd", lab.codes(CBC))
+    needed = ["charge_event_id", "result_id", "encntr_id", "catalog_cd", "patient_fac_cd", "in_lab_dt_tm"]
+    return charges.where(F.isnotnull("in_lab_dt_tm")).select(*needed).distinct()
+
+
+def _with_factors(lab: Lab, charges: DataFrame) -> DataFrame:
+    """Add ``factors``: words like ``hour=7``. A null code is a value like any other."""
+    hour = F.hour(lab.local("in_lab_dt_tm"))
+    factors = {
+        "procedure": [F.col("catalog_cd")],
+        "assay": [F.col("task_assay_cd")],
+        "facility": [F.col("patient_fac_cd")],
+        "unit": [F.col("unit_cd")],
+        "hour": [hour],
+        "procedure_hour": [F.col("catalog_cd"), hour],
+    }
+    words = [F.concat_ws("=", F.lit(name), *values) for name, values in factors.items()]
+    coded = lookup_optional(charges, lab.table("lab_result"), "result_id", "charge_event_id")
+    return coded.join(lab.units(), "encntr_id", "left").withColumn("factors", F.array(*words))
+
+
+def _fit(examples: DataFrame) -> PipelineModel:
+    size = examples.count()
+    if size == 0:
+        examples = examples.sparkSession.range(1, numPartitions=1).select(
+            F.lit(["none"]).alias("factors"), F.lit(0).alias("actual_seconds")
+        )
+    stages = [
+        CountVectorizer(inputCol="factors", outputCol="features"),
+        LinearRegression(regParam=_SHRINKAGE / max(size, 1), standardization=False),
+    ]
+    return Pipeline(stages=stages).fit(
+        examples.withColumn("label", F.log1p(F.col("actual_seconds") / _FLOOR_SECONDS))
+    )
+
+
+def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    seconds = F.greatest(F.expm1("prediction") * _FLOOR_SECONDS, F.lit(0.0))
+    longest = F.lit(LONGEST_WINDOW.total_seconds())
+    return model.transform(rows).withColumn("predicted_seconds", F.least(seconds, longest))

@@ -32,6 +32,17 @@ RESULT_TEXTS = ("assay", "cbc_result", "reference_low", "reference_high")
 _HIDDEN_CODES = ("person_id", "catalog_cd", "unit_cd", "activity_type_cd")
 _ORDER_KEY = ("run_id", "end_utc", "kind", "accession_nbr", "received_local", *_HIDDEN_CODES)
 ENTRY_KEY = (*_ORDER_KEY, *RESULT_TEXTS)
+_CODE_TEXTS = {
+    "catalog_cd": "order_procedure",
+    "unit_cd": "pt_location",
+    "activity_type_cd": "activity_type",
+}
+ENTRY_COLUMNS = {
+    **dict.fromkeys(("run_id", *_HIDDEN_CODES), "bigint"),
+    **dict.fromkeys(("end_utc", "received_local", "known_utc"), "timestamp_ntz"),
+    **dict.fromkeys(("kind", "accession_nbr", "patient_name", "mrn"), "string"),
+    **dict.fromkeys((*_CODE_TEXTS.values(), *RESULT_TEXTS), "string"),
+}
 
 # Lines sort as they read, but on the raw accession. The codes only settle ties between look-alikes.
 ENTRY_ORDER = (
@@ -64,12 +75,7 @@ def extract_entries(lab: Lab, charges: DataFrame, kinds: Sequence[str] = KINDS)
         lines = lines.unionByName(_with_results(lab, orders.where(is_cbc())))
     entries = lines.groupBy(*ENTRY_KEY, "patient_name").agg(F.min("known_utc").alias("known_utc"))
     entries = lookup_alias_as_of(entries, aliases_of_type(lab), "end_utc", asked=orders)
-    texts = {
-        "catalog_cd": "order_procedure",
-        "unit_cd": "pt_location",
-        "activity_type_cd": "activity_type",
-    }
-    return lookup_code_display(lab, entries, texts)
+    return lookup_code_display(lab, entries, _CODE_TEXTS)
 
 
 def run_entries(lab: Lab, runs: DataFrame | None = None) -> DataFrame:

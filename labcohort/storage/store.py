@@ -74,9 +74,9 @@ class Store:
     def unseen(
         self, table: Table, rows: DataFrame, partitions: Partitions | None = None
     ) -> DataFrame:
-        """Each of ``rows`` whose key the table lacks, once. Rows with one key must be copies."""
+        """Those of ``rows`` whose key the table lacks."""
         known = self.read(table, partitions).select(*table.key)
-        return null_safe_join(rows.distinct(), known, table.key, "left_anti")
+        return null_safe_join(rows, known, table.key, "left_anti")
 
     def history(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """Every row that a finished step wrote, with the number of that step."""
@@ -158,8 +158,8 @@ class Step:
         writer = changes.withColumn(STEP, F.lit(self.number)).write.mode("append")
         writer.partitionBy(*table.partition_by, STEP).parquet(self.store.folder / table.name)
 
-    def write_all(self, writes: Iterable[tuple[Table, DataFrame]]) -> None:
-        """Write to several different tables at once."""
+    def write_all(self, writes: Iterable[tuple]) -> None:
+        """Write to several different tables at once. Each tuple holds arguments of ``write``."""
         run_together(self.store.spark, [partial(self.write, *write) for write in writes])
 
 

@@ -1,0 +1,86 @@
+"""The Spark session and the datasets that the tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from labcohort.operators.sizing import BROADCAST_BYTES, TASK_BYTES, TASK_ROWS
+from labcohort.session import build_session
+from tests.support.messy import messy_tables
+from tests.support.tables import SmallLab, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark():
+    """A session whose own zone has a clock change, which no result may depend on."""
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+    }
+    session = build_session("labcohort-tests", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_huge(settings):
+    """Make small tables take the paths meant for huge ones: no broadcasts, and keys get split."""
+    settings(
+        {TASK_BYTES: 0, TASK_ROWS: 12, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    )
+
+
+@pytest.fixture(params=["small", "huge"])
+def at_any_size(request):
+    """Run a test once on the ordinary paths and once on those for huge tables."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def sample():
+    """The folder of realistic sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory):
+    """A folder of tables in which nearly every row is a corner case."""
+    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A folder of tables without rows, but for one launch."""
+    run = {"run_id": 1, "launched_at": "2024-03-05 10:00:00"}
+    return write_tables(tmp_path_factory.mktemp("empty"), {"report_run": [run]})
+
+
+@pytest.fixture
+def small(tmp_path):
+    """A laboratory for the test to fill by hand."""
+    return SmallLab(tmp_path / "labs")
