@@ -23,8 +23,9 @@ def null_safe_join(
 ) -> DataFrame:
     """Join on same-named keys with null matching null, keeping the left side's key columns.
 
-    This is also the way to join rows to their own per-key summary. Both sides get a shuffle of
-    their own, and only then can adaptive execution split a hot key.
+    It is also the join to use next to an aggregation on the same keys, even if they are never
+    null. A plain join would share that aggregation's shuffle, which stops adaptive execution from
+    splitting a hot key. This one always has a shuffle of its own.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -26,23 +26,27 @@ from labcohort.sources.tables import Source
 from labcohort.study import DEFAULT_STUDY, Study
 
 VERSIONS_IN_PERIOD = """
-WITH charge AS (
+WITH received AS (
     SELECT DISTINCT charge_event_id, patient_id, result_id, accession_nbr, in_lab_dt_tm, catalog_cd
     FROM charge_event
-    WHERE in_lab_dt_tm BETWEEN lab_to_utc(:start_date) AND lab_to_utc(:end_date)
+    WHERE result_id IS NOT NULL
+      AND in_lab_dt_tm BETWEEN lab_to_utc(:start_date) AND lab_to_utc(:end_date)
+), charge AS (
+    SELECT *, lab_alias('MRN', patient_id, lab_to_utc(:end_date)) AS mrn FROM received
+), version AS (
+    SELECT *, lab_plain_text(long_text_id) AS note
+    FROM perform_result JOIN lab_result USING (result_id)
 )
 SELECT charge_event_id,
        perform_result_id,
        lab_accession(accession_nbr) AS accession,
-       lab_alias('MRN', patient_id, lab_to_utc(:end_date)) AS mrn,
+       mrn,
        lab_to_local(in_lab_dt_tm) AS received_local,
        lab_display(catalog_cd) AS order_procedure,
        lab_meaning(result_type_cd) AS type_meaning,
-       lab_plain_text(long_text_id) AS note,
+       note,
        lab_number(service_resource_cd, task_assay_cd, result_value_numeric) AS value_text
-FROM charge
-JOIN lab_result USING (result_id)
-JOIN perform_result USING (result_id)
+FROM charge JOIN version USING (result_id)
 """
 
 
@@ -96,6 +100,14 @@ def report_sql_with_helpers(
 
 
 def _definitions(zone: str) -> list[str]:
+    """The helpers' SQL. Its form decides their plans:
+
+    - Each lookup is an aggregate, even of one row. Spark runs a bare one as a nested loop once
+      its table is too large to broadcast.
+    - ``<=>`` gives a lookup in a growing table its own shuffle, so that a hot key can be split.
+    - ``person_id + 0`` makes Spark resolve aliases for the persons and instants asked about.
+      With the bare column it would try every alias against every instant.
+    """
     segments = ", '-', ".join(f"substr(raw, {start}, {size})" for start, size in ACCESSION_SEGMENTS)
     precisions = " ".join(
         f"WHEN {places} THEN CAST(round(amount, {places}) AS STRING)"
@@ -106,18 +118,18 @@ def _definitions(zone: str) -> list[str]:
         """lab_alias(wanted STRING, holder BIGINT, instant TIMESTAMP_NTZ) RETURNS STRING
            RETURN SELECT max(struct(valid_from, alias_value)).alias_value
                   FROM labcohort_aliases
-                  WHERE person_id = holder AND alias_type = wanted AND valid_from <= instant
+                  WHERE person_id + 0 = holder AND alias_type = wanted AND valid_from <= instant
                     AND (valid_to IS NULL OR valid_to > instant)""",
         """lab_display(code BIGINT) RETURNS STRING
-           RETURN SELECT display FROM labcohort_codes WHERE code_value = code""",
+           RETURN SELECT max(display) FROM labcohort_codes WHERE code_value = code""",
         """lab_meaning(code BIGINT) RETURNS STRING
-           RETURN SELECT cdf_meaning FROM labcohort_codes WHERE code_value = code""",
+           RETURN SELECT max(cdf_meaning) FROM labcohort_codes WHERE code_value = code""",
         """lab_plain_text(text_id BIGINT) RETURNS STRING
-           RETURN SELECT note FROM labcohort_notes WHERE long_text_id = text_id""",
+           RETURN SELECT max(note) FROM labcohort_notes WHERE long_text_id <=> text_id""",
         f"""labcohort_printed(amount DECIMAL(18,6), places INT) RETURNS STRING
             RETURN CASE coalesce(places, {DEFAULT_DECIMALS}) {precisions} END""",
         """labcohort_decimals(instrument BIGINT, assay BIGINT) RETURNS INT
-           RETURN SELECT decimals FROM labcohort_formats
+           RETURN SELECT max(decimals) FROM labcohort_formats
                   WHERE service_resource_cd = instrument AND task_assay_cd = assay""",
         """lab_number(instrument BIGINT, assay BIGINT, amount DECIMAL(18,6)) RETURNS STRING
            RETURN labcohort_printed(amount, labcohort_decimals(instrument, assay))""",

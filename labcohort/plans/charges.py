@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labcohort.functions.text import format_accession
 from labcohort.operators.filters import filter_allowlist, filter_null_or_allowlist, on_list
+from labcohort.operators.joins import null_safe_join
 from labcohort.plans.dictionary import lookup_code_display
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import RECEIPT_DATE
@@ -55,8 +56,8 @@ def join_event_context(lab: Lab, charges: DataFrame) -> DataFrame:
     ``patient_id`` becomes ``person_id``.
     """
     persons = lab.table("person").withColumnRenamed("name_full_formatted", "patient_name")
-    located = charges.join(lab.units(), "encntr_id")
-    return located.withColumnRenamed("patient_id", "person_id").join(persons, "person_id")
+    located = charges.join(lab.units(), "encntr_id").withColumnRenamed("patient_id", "person_id")
+    return null_safe_join(located, persons, ["person_id"])
 
 
 def study_charges(lab: Lab, charges: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
