@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcohort.operators.joins import null_safe_join
-from labcohort.operators.sizing import broadcast_if_small
+from labcohort.operators.sizing import broadcast_if_small, stage_if_large
 from labcohort.plans.results import measurements, with_assay
 from labcohort.sources.lab import Lab
 from labcohort.sources.tables import Source
@@ -16,6 +16,21 @@ _ASSAY = "task_assay_cd"
 # Keeps a value that lies exactly on the limit from being dropped by floating-point error.
 _SLACK = 1 + 1e-12
 
+# Equal values are treated apart, lest rounding error put their mean beside them.
+_ALL_EQUAL = "min(offset) = max(offset)"
+_MEAN = f"if({_ALL_EQUAL}, min(offset), sum(count * offset) / sum(count))"
+_SQUARES = f"if({_ALL_EQUAL}, 0, abs(sum(count * offset * offset) - sum(count * offset) * {_MEAN}))"
+_STATISTICS = (
+    "sum(count) AS kept",
+    f"max(pivot) + {_MEAN} AS kept_mean",
+    f"sqrt(try_divide({_SQUARES}, sum(count) - 1)) AS kept_sd",
+    "min(value) AS kept_low",
+    "max(value) AS kept_high",
+    f"{_MEAN} AS mean",
+    "min(offset) AS low",
+    "max(offset) AS high",
+)
+
 
 def trimmed_reference_intervals(
     spark: SparkSession,
@@ -25,29 +40,24 @@ def trimmed_reference_intervals(
     deviations: float = 3.0,
     max_passes: int = 10,
 ) -> DataFrame:
-    """Drop values more than ``deviations`` from their assay's mean, repeatedly, and describe the rest.
+    """Repeatedly drop values over ``deviations`` from their assay's mean, and describe the rest.
 
     The results are reduced once to a count per distinct value. Every pass reads only those counts,
-    and only for the assays that the pass before changed.
+    and only for the assays that still have outliers. ``rounds`` is an assay's number of such passes.
     """
     counts = _value_counts(Lab(spark, source, study))
     start = {"measurements": F.col("kept"), "rounds": F.lit(0)}
     assays = stage(_describe(counts, [_ASSAY]).withColumns(start))
-    reach = deviations * F.col("kept_sd") * _SLACK
-    furthest = F.greatest(F.col("high") - F.col("mean"), F.col("mean") - F.col("low"))
-    has_outliers = F.coalesce(furthest > reach, F.lit(False))
+    reach = deviations * _SLACK * F.col("kept_sd")
+    # The limits only ever narrow, so a value that was dropped stays dropped.
+    low, high = F.greatest("low", F.col("mean") - reach), F.least("high", F.col("mean") + reach)
+    has_outliers = (low > F.col("low")) | (high < F.col("high"))
+    within = F.col("offset").between(F.col("low"), F.col("high"))
     for done in range(1, max_passes + 1):
         unsettled = assays.where(has_outliers)
         if unsettled.isEmpty():
             break
-        # The limits only ever narrow, so a value that was dropped stays dropped.
-        limits = unsettled.select(
-            _ASSAY,
-            "measurements",
-            F.greatest("low", F.col("mean") - reach).alias("low"),
-            F.least("high", F.col("mean") + reach).alias("high"),
-        )
-        within = F.col("offset").between(F.col("low"), F.col("high"))
+        limits = unsettled.select(_ASSAY, "measurements", low.alias("low"), high.alias("high"))
         kept = counts.join(broadcast_if_small(limits), _ASSAY).where(within)
         trimmed = _describe(kept, [_ASSAY, "measurements"]).withColumn("rounds", F.lit(done))
         assays = stage(assays.where(~has_outliers).unionByName(trimmed))
@@ -62,7 +72,7 @@ def _value_counts(lab: Lab) -> DataFrame:
     Sums of squares stay accurate when taken around a point inside the bulk of the values.
     """
     value = F.col("result_value_numeric").alias("value")
-    values = stage(with_assay(lab, measurements(lab)).select(_ASSAY, value).where(F.isnotnull(_ASSAY)))
+    values = stage_if_large(with_assay(lab, measurements(lab)).select(_ASSAY, value).dropna())
     pivots = values.groupBy(_ASSAY).agg(F.percentile_approx("value", 0.5, 100).alias("pivot"))
     counts = null_safe_join(values.groupBy(_ASSAY, "value").count(), pivots, [_ASSAY])
     return stage(counts.withColumn("offset", (F.col("value") - F.col("pivot")).cast("double")))
@@ -70,16 +80,4 @@ def _value_counts(lab: Lab) -> DataFrame:
 
 def _describe(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Statistics of the values, and ``mean``, ``low`` and ``high`` of their offsets."""
-    weight, offset = F.col("count"), F.col("offset")
-    size, total = F.sum(weight), F.sum(weight * offset)
-    squares = F.greatest(F.sum(weight * offset * offset) - total * total / size, F.lit(0.0))
-    return counts.groupBy(*keys).agg(
-        size.alias("kept"),
-        (F.max("pivot") + total / size).alias("kept_mean"),
-        F.sqrt(F.try_divide(squares, size - 1)).alias("kept_sd"),
-        F.min("value").alias("kept_low"),
-        F.max("value").alias("kept_high"),
-        (total / size).alias("mean"),
-        F.min(offset).alias("low"),
-        F.max(offset).alias("high"),
-    )
+    return counts.groupBy(*keys).agg(*map(F.expr, _STATISTICS))

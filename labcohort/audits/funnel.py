@@ -15,6 +15,19 @@ from labcohort.study import CBC, DEFAULT_STUDY, MICRO, Study
 
 _LAST_STAGE = {CBC: 10, MICRO: 6}
 
+# What stops a charge at stage 2, 3 and so on.
+_STOPS = (
+    "unknown_person",
+    "unknown_encounter",
+    "unlisted_unit",
+    "unlisted_facility",
+    "outside_windows",
+    "unknown_result",
+    "unlisted_assay",
+    "not_accepted",
+    "unknown_range",
+)
+
 
 def cohort_funnel(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Charges and patients left after each stage, per kind.
@@ -23,11 +36,8 @@ def cohort_funnel(spark: SparkSession, source: Source, study: Study = DEFAULT_ST
     facility, 6 inside some run's window. For blood counts also: 7 known result, 8 listed or no
     assay, 9 an accepted version, 10 one whose normal range is known.
     """
-    lab = Lab(spark, source, study)
     per_patient = (
-        _with_evidence(lab)
-        .groupBy("kind", "patient_id", "charge_event_id")
-        .agg(F.max(_stage_reached(lab)).alias("reached"))
+        _progress(Lab(spark, source, study))
         .groupBy("kind", "patient_id", "reached")
         .agg(F.count("*").alias("charges"))
     )
@@ -44,6 +54,24 @@ def cohort_funnel(spark: SparkSession, source: Source, study: Study = DEFAULT_ST
     )
 
 
+def charge_trace(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each CBC or micro charge with the first condition that keeps it out of every extract.
+
+    ``outcome`` is ``extracted`` if there is none. This answers "why is this tube not listed?".
+    """
+    last_stage = F.when(is_cbc(), _LAST_STAGE[CBC]).otherwise(_LAST_STAGE[MICRO])
+    stop = F.try_element_at(F.lit(list(_STOPS)), "reached")
+    outcome = F.when(F.col("reached") == last_stage, "extracted").otherwise(stop)
+    progress = _progress(Lab(spark, source, study))
+    return progress.select("kind", "charge_event_id", "patient_id", outcome.alias("outcome"))
+
+
+def _progress(lab: Lab) -> DataFrame:
+    """Each charge once per kind, with the last stage that it ``reached``."""
+    charges = _with_evidence(lab).groupBy("kind", "patient_id", "charge_event_id")
+    return charges.agg(F.max(_stage_reached(lab)).alias("reached"))
+
+
 def _with_evidence(lab: Lab) -> DataFrame:
     """Charges for listed procedures with whatever they link to, once per run that covers them."""
     persons = lab.table("person").select("person_id")

@@ -27,14 +27,18 @@ LOW_APPLIES = (1, 3)
 HIGH_APPLIES = (2, 3)
 
 
-def format_decimal(value: ColumnOrName, decimals: ColumnOrName) -> Column:
+def format_decimal(value: str, decimals: str) -> Column:
     """Print a decimal with 0 to 6 places: halves away from zero, trailing zeros kept."""
-    decimals = as_column(decimals)
-    # Spark takes the number of places only as a constant, hence one branch for each.
-    text = F.when(decimals == 0, F.round(value, 0).cast("string"))
-    for places in range(1, MAX_DECIMALS + 1):
-        text = text.when(decimals == places, F.round(value, places).cast("string"))
-    return text
+    return F.expr(format_decimal_sql(f"`{value}`", f"`{decimals}`"))
+
+
+def format_decimal_sql(value: str, decimals: str) -> str:
+    """``format_decimal`` as SQL. Spark takes the places only as a constant, hence the branches."""
+    branches = [
+        f"WHEN {places} THEN CAST(round({value}, {places}) AS STRING)"
+        for places in range(MAX_DECIMALS + 1)
+    ]
+    return f"CASE {decimals} {' '.join(branches)} END"
 
 
 def combine_value_comment(alpha: ColumnOrName, text_id: ColumnOrName, note: ColumnOrName) -> Column:

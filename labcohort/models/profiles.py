@@ -60,7 +60,7 @@ def _find_centers(points: DataFrame, clusters: int, tolerance: float) -> list[Po
 def _equal_groups(points: DataFrame, clusters: int) -> DataFrame:
     """Cut the points into equal shares in order of x, then y. One on a cut is divided."""
     total = points.agg(F.sum("count")).first()[0]
-    ranked = row_index(points.withColumn("all", F.lit(0)), ["all"], ["x", "y"], "before", "count")
+    ranked = row_index(points, [], ["x", "y"], "before", weight="count")
     number, before = F.col("cluster_no"), F.col("before")
     cuts = F.lit([total * cut // clusters for cut in range(clusters + 1)])
     share = F.least(before + F.col("count"), cuts[number + 1]) - F.greatest(before, cuts[number])

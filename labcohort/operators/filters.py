@@ -11,8 +11,12 @@ Codes = Collection[int] | DataFrame
 
 
 def on_list(column: str, codes: Codes) -> Column:
-    """Whether a code is listed; null for null. A long list may be a one-column DataFrame."""
-    return F.col(column).isin(codes if isinstance(codes, DataFrame) else sorted(codes))
+    """Whether a code is listed. Null never is. A long list may be a one-column DataFrame."""
+    if isinstance(codes, DataFrame):
+        return F.col(column).isin(codes)
+    if not codes:
+        return F.lit(False)
+    return F.expr(f"`{column}` IN ({', '.join(str(int(code)) for code in sorted(codes))})")
 
 
 def null_or_on_list(column: str, codes: Codes) -> Column:

@@ -11,6 +11,8 @@ from labcohort.operators.sizing import (
     fits_broadcast,
     limit,
     shuffle_width,
+    stage_if_large,
+    task_count,
 )
 from labcohort.storage.scratch import stage
 
@@ -28,14 +30,14 @@ def null_safe_join(
     splitting a hot key. This one always has a shuffle of its own.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], above: int) -> DataFrame | None:
     """The keys that have more than ``above`` rows, ready to be joined; None if there are none."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = stage(counts.where(F.col("_rows") > above).drop("_rows"))
+    hot = stage_if_large(counts.where(F.col("_rows") > above).drop("_rows"))
     return None if hot.isEmpty() else broadcast_if_small(hot)
 
 
@@ -51,13 +53,16 @@ def natural_join(left: DataFrame, right: DataFrame, on: Sequence[str] | None = N
     """Many-to-many inner join, by default on all shared column names. Null matches null.
 
     The result has the left columns, then the right side's other columns. A key with m and n rows
-    gives m * n, which adaptive execution cannot foresee from the input's size. So keys are counted
-    first, and one that gives too many rows is cut into a grid of cells that join separately. Both
-    sides are read twice; stage them if they are costly.
+    gives m * n, which adaptive execution cannot foresee from the input's size. So a small right
+    side is broadcast to evenly dealt left rows. Otherwise the keys are counted, and one that gives
+    too many rows is cut into a grid of cells that join separately. That reads both sides twice;
+    stage them if they are costly.
     """
     keys = list(on) if on is not None else [name for name in left.columns if name in right.columns]
     if not keys:
         raise ValueError("the two sides share no column to join on")
+    if fits_broadcast(right):
+        return null_safe_join(left.repartition(task_count(left)), F.broadcast(right), keys)
     grids = _grids_of_hot_keys(left, right, keys)
     if grids is None:
         return null_safe_join(left, right, keys)
@@ -79,7 +84,7 @@ def _grids_of_hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Da
     cells = F.ceil(F.least(tasks, F.lit(_CELLS_PER_TASK * shuffle_width(spark))))
     left_parts = F.least(F.ceil(F.sqrt(cells * F.col("_m") / F.col("_n"))), cells)
     parts = F.struct(left_parts.alias("left"), F.ceil(cells / left_parts).alias("right"))
-    grids = stage(counts.where(tasks > 1).select(*keys, parts.alias("_parts")))
+    grids = stage_if_large(counts.where(tasks > 1).select(*keys, parts.alias("_parts")))
     return None if grids.isEmpty() else broadcast_if_small(grids)
 
 

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from labcohort.functions import ColumnOrName, as_column
 from labcohort.operators.joins import hot_keys, split_on
-from labcohort.operators.sizing import TASK_ROWS, fits_one_task, limit, shuffle_width
+from labcohort.operators.sizing import (
+    TASK_ROWS,
+    fits_one_task,
+    limit,
+    stage_if_large,
+    task_count,
+)
 from labcohort.storage.scratch import stage
 
 
@@ -59,9 +65,13 @@ def accumulate(
 ) -> DataFrame:
     """Add running aggregates per key, in ascending ``order`` with nulls first.
 
-    ``small_keys`` says that the caller has already bounded the number of rows per key.
+    Without keys the whole table is one sequence. ``small_keys`` says that the caller has already
+    bounded the number of rows per key.
     """
     rows = rows.withColumns({name: running.value for name, running in columns.items()})
+    if not keys:
+        whole = stage_if_large(rows).withColumn("_whole", F.lit(0))
+        return _over_slices(whole, ["_whole"], order, columns).drop("_whole")
     if small_keys or fits_one_task(rows):
         return _over_windows(rows, keys, order, columns)
     rows = stage(rows)
@@ -139,7 +149,7 @@ def _over_slices(
     # sliced rows are staged: everything below must see the same cut, even after a retry.
     sliced = stage(
         rows.withColumn("_tie", F.xxhash64(*rows.columns))
-        .repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order, "_tie")
+        .repartitionByRange(task_count(rows), *keys, *order, "_tie")
         .withColumn("_slice", F.spark_partition_id())
     )
     summaries = sliced.groupBy(*keys, "_slice").agg(

@@ -37,6 +37,12 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit(rows.sparkSession, TASK_BYTES)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks to spread ``rows``: one per core if it reads little."""
+    spark = rows.sparkSession
+    return spark.sparkContext.defaultParallelism if fits_one_task(rows) else shuffle_width(spark)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, which must not multiply what it reads, can be sent to every executor."""
     return input_bytes(rows) <= limit(rows.sparkSession, BROADCAST_BYTES)

@@ -16,9 +16,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labcohort.functions.results import DEFAULT_DECIMALS, MAX_DECIMALS
+from labcohort.functions.results import DEFAULT_DECIMALS, format_decimal_sql
 from labcohort.functions.text import ACCESSION_SEGMENTS
-from labcohort.functions.times import timestamp
 from labcohort.plans.results import notes, usable_formats
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import LABORATORY_TABLES
@@ -49,6 +48,17 @@ SELECT charge_event_id,
 FROM charge JOIN version USING (result_id)
 """
 
+CHARGES_PER_DAY = """
+SELECT local_date, catalog_cd, lab_display(catalog_cd) AS order_procedure, charges
+FROM (
+    SELECT CAST(lab_to_local(in_lab_dt_tm) AS DATE) AS local_date, catalog_cd,
+           count(DISTINCT charge_event_id) AS charges
+    FROM charge_event
+    WHERE in_lab_dt_tm BETWEEN lab_to_utc(:start) AND lab_to_utc(:end)
+    GROUP BY ALL
+)
+"""
+
 
 def register_sql_functions(lab: Lab) -> None:
     """Define the eight helpers in the session, over this laboratory's tables and zone."""
@@ -70,13 +80,13 @@ def parameterized_query(
     """Run SQL with the helpers over ``tables``, which become session views under their names.
 
     ``values`` are bound to the ``:name`` markers and never become part of the text. A ``datetime``
-    is bound as a zoneless timestamp.
+    is bound as text, which keeps it from being read in the session's zone.
     """
     for name in tables:
         lab.table(name).createOrReplaceTempView(name)
     register_sql_functions(lab)
     bound = {
-        name: timestamp(value) if isinstance(value, datetime) else value
+        name: value.isoformat(" ") if isinstance(value, datetime) else value
         for name, value in values.items()
     }
     return lab.spark.sql(sql, args=bound)
@@ -99,6 +109,19 @@ def report_sql_with_helpers(
     )
 
 
+def daily_procedure_counts(
+    spark: SparkSession,
+    source: Source,
+    study: Study = DEFAULT_STUDY,
+    *,
+    start: datetime = datetime(2024, 2, 26),
+    end: datetime = datetime(2024, 3, 17, 23, 59, 59),
+) -> DataFrame:
+    """Charges per local day and procedure in a local period, by SQL with bound timestamps."""
+    lab = Lab(spark, source, study)
+    return parameterized_query(lab, CHARGES_PER_DAY, {"start": start, "end": end}, ["charge_event"])
+
+
 def _definitions(zone: str) -> list[str]:
     """The helpers' SQL. Its form decides their plans:
 
@@ -109,10 +132,7 @@ def _definitions(zone: str) -> list[str]:
       With the bare column it would try every alias against every instant.
     """
     segments = ", '-', ".join(f"substr(raw, {start}, {size})" for start, size in ACCESSION_SEGMENTS)
-    precisions = " ".join(
-        f"WHEN {places} THEN CAST(round(amount, {places}) AS STRING)"
-        for places in range(MAX_DECIMALS + 1)
-    )
+    printed = format_decimal_sql("amount", f"coalesce(places, {DEFAULT_DECIMALS})")
     return [
         f"lab_accession(raw STRING) RETURNS STRING RETURN concat({segments})",
         """lab_alias(wanted STRING, holder BIGINT, instant TIMESTAMP_NTZ) RETURNS STRING
@@ -126,8 +146,7 @@ def _definitions(zone: str) -> list[str]:
            RETURN SELECT max(cdf_meaning) FROM labcohort_codes WHERE code_value = code""",
         """lab_plain_text(text_id BIGINT) RETURNS STRING
            RETURN SELECT max(note) FROM labcohort_notes WHERE long_text_id <=> text_id""",
-        f"""labcohort_printed(amount DECIMAL(18,6), places INT) RETURNS STRING
-            RETURN CASE coalesce(places, {DEFAULT_DECIMALS}) {precisions} END""",
+        f"labcohort_printed(amount DECIMAL(18,6), places INT) RETURNS STRING RETURN {printed}",
         """labcohort_decimals(instrument BIGINT, assay BIGINT) RETURNS INT
            RETURN SELECT max(decimals) FROM labcohort_formats
                   WHERE service_resource_cd = instrument AND task_assay_cd = assay""",

@@ -22,7 +22,7 @@ from labcohort.storage.scratch import output_folder, write_table
 from labcohort.study import DEFAULT_STUDY, Study
 
 RANGE_ID = "reference_range_factor_id"
-_FORMAT_KEY = ["service_resource_cd", "task_assay_cd"]
+FORMAT_KEY = ["service_resource_cd", "task_assay_cd"]
 
 
 def accepted_versions(lab: Lab) -> DataFrame:
@@ -105,7 +105,7 @@ def usable_formats(lab: Lab) -> DataFrame:
 
 def lookup_decimals(lab: Lab, rows: DataFrame) -> DataFrame:
     """Add the ``decimals`` set for each row's instrument and assay, or the default."""
-    joined = rows.join(broadcast_if_small(usable_formats(lab)), _FORMAT_KEY, "left")
+    joined = rows.join(broadcast_if_small(usable_formats(lab)), FORMAT_KEY, "left")
     return joined.fillna({"decimals": DEFAULT_DECIMALS})
 
 

@@ -110,7 +110,8 @@ def join_windows(rows: DataFrame, windows: DataFrame, received: str, zone: str,
     date first makes this a hash join, and lets Spark skip stored days that no window covers.
     """
     days = F.sequence(local_date("start_utc", zone), local_date("end_utc", zone))
-    by_day = windows.where(F.col("start_utc") <= F.col("end_utc")).withColumn("_day", F.explode(days))
+    covers_anything = F.col("start_utc") <= F.col("end_utc")
+    by_day = windows.withColumn("_day", F.explode(F.when(covers_anything, days)))
     same_day = F.col(RECEIPT_DATE) == F.col("_day")
     holds = F.col(received).between(F.col("start_utc"), F.col("end_utc"))
     return rows.join(broadcast_if_small(by_day), same_day & holds, how).drop("_day")

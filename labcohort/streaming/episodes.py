@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from labcohort.functions.times import interval, time_bucket
 from labcohort.operators.filters import on_list
 from labcohort.sources.lab import Lab
-from labcohort.sources.schemas import RECEIPT_DATE
 from labcohort.storage.scratch import stage
 from labcohort.storage.store import Step, Table
-from labcohort.streaming.job import SEEN_CHARGES, StreamJob, days_around
+from labcohort.streaming.job import SEEN_CHARGES, UTC_DATE, StreamJob, days_around
 from labcohort.study import KINDS
 
 # An episode is stored under every UTC day that it spans, so that a charge finds it by looking at
@@ -25,10 +24,10 @@ EPISODE_DAYS = Table(
         "charges": "bigint",
         "cbc_charges": "bigint",
         "micro_charges": "bigint",
-        "day": "date",
+        UTC_DATE: "date",
     },
-    key=("patient_id", "first_utc", "day"),
-    partition_by=("day",),
+    key=("patient_id", "first_utc", UTC_DATE),
+    partition_by=(UTC_DATE,),
     updatable=True,
 )
 _COUNTS = ("charges", "cbc_charges", "micro_charges")
@@ -43,15 +42,19 @@ class EpisodeStream(StreamJob):
     gap: timedelta = timedelta(hours=6)
 
     def update(self, batch: Lab, step: Step) -> None:
-        charges = batch.table("charge_event").where(F.isnotnull("patient_id") & F.isnotnull("in_lab_dt_tm"))
-        day = F.col("in_lab_dt_tm").cast("date").alias(RECEIPT_DATE)
-        charges = charges.select("charge_event_id", "patient_id", "in_lab_dt_tm", "catalog_cd", day)
-        new, days = self._new_rows(SEEN_CHARGES, charges)
+        charges = (
+            batch.table("charge_event")
+            .select("charge_event_id", "patient_id", "in_lab_dt_tm", "catalog_cd")
+            .dropna(subset=["patient_id", "in_lab_dt_tm"])
+            .withColumn(UTC_DATE, F.col("in_lab_dt_tm").cast("date"))
+        )
+        days = SEEN_CHARGES.partitions_of(charges)
+        new = self._new_rows(SEEN_CHARGES, charges, days)
 
         spans = self._spans(batch, new)
         reached = spans.select("patient_id", _days_spanned(self.gap)).distinct()
         stored = self.store.read_matching(EPISODE_DAYS, reached, days_around(days, self.gap))
-        stored = stored.drop("day").distinct().withColumn("stored", F.lit(True))
+        stored = stored.drop(UTC_DATE).distinct().withColumn("stored", F.lit(True))
         parts = stage(self._with_episode_start(stored.unionByName(spans, allowMissingColumns=True)))
 
         episodes = parts.groupBy("patient_id", F.col("episode_start").alias("first_utc")).agg(
@@ -62,7 +65,7 @@ class EpisodeStream(StreamJob):
         step.write_all([(SEEN_CHARGES, new), (EPISODE_DAYS, *by_day)])
 
     def result(self) -> DataFrame:
-        episodes = self.store.read(EPISODE_DAYS).where(F.col("day") == F.col("first_utc").cast("date"))
+        episodes = self.store.read(EPISODE_DAYS).where(F.col(UTC_DATE) == F.col("first_utc").cast("date"))
         has_both = (F.least("cbc_charges", "micro_charges") > 0).alias("has_both")
         return episodes.select("patient_id", "first_utc", "last_utc", "charges", has_both)
 
@@ -92,4 +95,4 @@ class EpisodeStream(StreamJob):
 
 def _days_spanned(margin: timedelta = timedelta(0)) -> Column:
     first, last = F.col("first_utc") - interval(margin), F.col("last_utc") + interval(margin)
-    return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("day")
+    return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias(UTC_DATE)

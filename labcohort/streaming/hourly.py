@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from labcohort.functions.times import interval, start_of_hour
 from labcohort.sources.lab import Lab
-from labcohort.sources.schemas import RECEIPT_DATE, SCHEMAS
+from labcohort.sources.schemas import SCHEMAS
 from labcohort.storage.store import Step, Table
-from labcohort.streaming.job import SEEN_CHARGES, StreamJob
+from labcohort.streaming.job import SEEN_CHARGES, UTC_DATE, StreamJob
 from labcohort.study import LONGEST_WINDOW
 
 HOURLY_COUNTS = Table(
@@ -19,10 +19,10 @@ HOURLY_COUNTS = Table(
         "catalog_cd": "bigint",
         "timely": "bigint",
         "untimely": "bigint",
-        RECEIPT_DATE: "date",
+        UTC_DATE: "date",
     },
-    key=(RECEIPT_DATE, "hour_utc", "catalog_cd"),
-    partition_by=(RECEIPT_DATE,),
+    key=(UTC_DATE, "hour_utc", "catalog_cd"),
+    partition_by=(UTC_DATE,),
     updatable=True,
 )
 UNTIMELY_CHARGES = Table("untimely_charges", SCHEMAS["charge_event"])
@@ -39,9 +39,9 @@ class HourlyReceiptsStream(StreamJob):
 
     def update(self, batch: Lab, step: Step) -> None:
         received = F.col("in_lab_dt_tm")
-        # UTC dates, so that no hour is divided between two partitions in any zone.
-        charges = batch.table("charge_event").withColumn(RECEIPT_DATE, received.cast("date"))
-        new, days = self._new_rows(SEEN_CHARGES, charges.where(received.isNotNull()))
+        charges = batch.table("charge_event").withColumn(UTC_DATE, received.cast("date"))
+        days = SEEN_CHARGES.partitions_of(charges)
+        new = self._new_rows(SEEN_CHARGES, charges.where(received.isNotNull()), days)
         timely = F.col("posted_dt_tm").between(received, received + interval(self.allowed_delay))
         key = HOURLY_COUNTS.key
         added = (
@@ -60,7 +60,7 @@ class HourlyReceiptsStream(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.store.read(HOURLY_COUNTS).drop(RECEIPT_DATE)
+        return self.store.read(HOURLY_COUNTS).drop(UTC_DATE)
 
     def untimely(self) -> DataFrame:
         """Each charge that was set aside, once."""

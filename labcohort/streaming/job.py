@@ -3,21 +3,23 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labcohort.sources.lab import Lab
-from labcohort.sources.schemas import RECEIPT_DATE, SCHEMAS, ddl
+from labcohort.sources.schemas import SCHEMAS, ddl
 from labcohort.storage.scratch import stage, staging_scope
 from labcohort.storage.store import Partitions, Step, Store, Table
 
+UTC_DATE = "utc_date"
 SEEN_CHARGES = Table(
     "seen_charges",
-    {"charge_event_id": "bigint", RECEIPT_DATE: "date"},
+    {"charge_event_id": "bigint", UTC_DATE: "date"},
     key=("charge_event_id",),
-    partition_by=(RECEIPT_DATE,),
+    partition_by=(UTC_DATE,),
 )
 
 
@@ -75,10 +77,9 @@ class StreamJob(ABC):
         with staging_scope(self.lab.spark), self.store.step() as step:
             self.update(self.lab.with_tables(**tables), step)
 
-    def _new_rows(self, seen: Table, rows: DataFrame) -> tuple[DataFrame, Partitions]:
-        """Each row that ``seen`` lacks, once and staged, and the partitions of all ``rows``."""
-        partitions = seen.partitions_of(rows)
-        return stage(self.store.unseen(seen, rows.distinct(), partitions)), partitions
+    def _new_rows(self, seen: Table, rows: DataFrame, days: Partitions) -> DataFrame:
+        """Each row that the table ``seen`` lacks on the batch's ``days``, once and staged."""
+        return stage(self.store.unseen(seen, rows.distinct(), days))
 
     def _open(self, feed: Feed) -> DataFrame:
         return feed.stream(self.lab.spark, "charge_event")
@@ -89,8 +90,9 @@ class StreamJob(ABC):
 
 def days_around(days: Partitions, reach: timedelta) -> Partitions:
     """The date partitions that lie within ``reach`` of the given ones."""
-    span = -(-reach // timedelta(days=1))
-    return {(day + timedelta(days=shift),) for (day,) in days for shift in range(-span, span + 1)}
+    span = ceil(reach / timedelta(days=1))
+    shifts = [timedelta(days=shift) for shift in range(-span, span + 1)]
+    return {(day + shift,) for (day,) in days if day is not None for shift in shifts}
 
 
 def sides_for_new_pairs(

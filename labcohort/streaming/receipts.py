@@ -14,6 +14,9 @@ from labcohort.storage.store import Step, Table
 from labcohort.streaming.job import StreamJob, days_around
 from labcohort.study import KINDS, LONGEST_WINDOW
 
+# A local day can be this much shorter than 24 hours.
+_CLOCK_CHANGE = timedelta(hours=1)
+
 _PLACE = ("person_id", "unit_cd")
 _RECEIPT = {
     "person_id": "bigint",
@@ -60,7 +63,8 @@ class EligibilityAlertStream(StreamJob):
     """
 
     def update(self, batch: Lab, step: Step) -> None:
-        new, days = self._new_rows(RECEIPTS, receipts(batch))
+        days = RECEIPTS.partitions_of(batch.charges())
+        new = self._new_rows(RECEIPTS, receipts(batch), days)
         touched = new.select(*_PLACE, RECEIPT_DATE).distinct()
         times = {kind: F.when(F.col("kind") == kind, F.col("received_utc")) for kind in KINDS}
         alerts = (
@@ -90,14 +94,16 @@ class UnmatchedSpecimenStream(StreamJob):
     hold: timedelta = LONGEST_WINDOW
 
     def update(self, batch: Lab, step: Step) -> None:
-        new, days = self._new_rows(RECEIPTS, receipts(batch))
-        nearby, places = days_around(days, self.hold), new.select(*_PLACE).distinct()
+        days = RECEIPTS.partitions_of(batch.charges())
+        new = self._new_rows(RECEIPTS, receipts(batch), days)
+        nearby = days_around(days, self.hold + _CLOCK_CHANGE)
+        places = new.select(*_PLACE).distinct()
         known = self.store.read_matching(RECEIPTS, places, nearby).unionByName(new)
         arrivals = self._flag(new.where(is_cbc()), known.where(is_micro()))
         arrivals = arrivals.withColumn("release_utc", F.col("received_utc") + interval(self.hold))
-        listed = self._flag(self.store.read_matching(UNMATCHED, places, nearby), new.where(is_micro()))
-        matched = F.col("matched")
-        step.write_all([(RECEIPTS, new), (UNMATCHED, arrivals.where(~matched), listed.where(matched))])
+        listed = self.store.read_matching(UNMATCHED, places, nearby)
+        cleared = self._flag(listed, new.where(is_micro())).where("matched")
+        step.write_all([(RECEIPTS, new), (UNMATCHED, arrivals.where("NOT matched"), cleared)])
 
     def result(self) -> DataFrame:
         return self.store.read(UNMATCHED).drop(RECEIPT_DATE)

@@ -11,7 +11,7 @@ from labcohort.operators.proximity import join_within
 from labcohort.plans.dictionary import accepted_statuses
 from labcohort.sources.lab import Lab
 from labcohort.storage.store import Step, Table
-from labcohort.streaming.job import Feed, StreamJob, days_around, sides_for_new_pairs
+from labcohort.streaming.job import UTC_DATE, Feed, StreamJob, days_around, sides_for_new_pairs
 from labcohort.study import CBC, LONGEST_WINDOW
 
 _STREAMED = ("charge_event", "perform_result")
@@ -25,10 +25,10 @@ ARRIVALS = Table(
         "result_id": "bigint",
         "utc": "timestamp_ntz",
         "status": "string",
-        "day": "date",
+        UTC_DATE: "date",
     },
     key=("is_charge", "id"),
-    partition_by=("day",),
+    partition_by=(UTC_DATE,),
 )
 RELEASES = Table(
     "releases",
@@ -51,7 +51,9 @@ class ResultReleaseStream(StreamJob):
     patience: timedelta = LONGEST_WINDOW
 
     def update(self, batch: Lab, step: Step) -> None:
-        new, days = self._new_rows(ARRIVALS, _arrivals(batch))
+        arrivals = _arrivals(batch)
+        days = ARRIVALS.partitions_of(arrivals)
+        new = self._new_rows(ARRIVALS, arrivals, days)
         results = new.select("result_id").distinct()
         known = self.store.read_matching(ARRIVALS, results, days_around(days, self.patience))
         charges, versions = sides_for_new_pairs(known, new, F.col("is_charge"))
@@ -93,4 +95,4 @@ def _arrivals(batch: Lab) -> DataFrame:
         "false AS is_charge", "perform_result_id AS id", "result_id", "perform_dt_tm AS utc", "status"
     )
     arrivals = charges.dropna().unionByName(versions, allowMissingColumns=True)
-    return arrivals.withColumn("day", F.col("utc").cast("date"))
+    return arrivals.withColumn(UTC_DATE, F.col("utc").cast("date"))

@@ -2,8 +2,9 @@
 
 import re
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import time, timedelta
+from typing import Any
 
 CBC = "cbc"
 MICRO = "micro"
@@ -56,5 +57,12 @@ class Study:
         if missing:
             raise ValueError(f"code_lists lacks: {', '.join(missing)}")
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> "Study":
+        """Build a study from parsed JSON, in which times of day are texts like ``10:36``."""
+        clocks = [field.name for field in fields(cls) if isinstance(field.default, time)]
+        times = {name: time.fromisoformat(settings[name]) for name in clocks if name in settings}
+        return cls(**{**settings, **times})
+
 
 DEFAULT_STUDY = Study()
