@@ -12,6 +12,11 @@ _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def names() -> set[str]:
+    """The names of all statements."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """Return the named statement as one self-contained query over the source tables."""
     return with_dependencies(_text(name))

@@ -30,6 +30,7 @@ EVIDENCE = (
     "name_similarity",
     "name_edits",
     "namesakes",
+    "name_commonness",
     "alias_overlap",
     "unit_overlap",
     "facility_overlap",
@@ -106,8 +107,6 @@ def _identifiers(lab: Lab) -> DataFrame:
 
 def _profiles(lab: Lab) -> DataFrame:
     """One row of fixed size per person, however many visits or aliases they have."""
-    names = lab.table("person").select("person_id", normalize_name("name_full_formatted").alias("name"))
-    bearers = names.groupBy("name").agg(F.count("*").alias("bearers"))
     # MRNs give the label, so they must not be among the inputs.
     aliases = (
         _identifiers(lab)
@@ -125,8 +124,25 @@ def _profiles(lab: Lab) -> DataFrame:
             _signature(RECEIPT_DATE).alias("day"),
         )
     )
-    counted = null_safe_join(names, bearers, ["name"])
-    return counted.join(aliases, "person_id", "left").join(visits, "person_id", "left")
+    return _names(lab).join(aliases, "person_id", "left").join(visits, "person_id", "left")
+
+
+def _names(lab: Lab) -> DataFrame:
+    """Each person's normalized name, its ``bearers``, and how many names share each of its parts.
+
+    Sharing a rare name says more than sharing a common one. The parts are counted in distinct
+    names, so that a patient's own repeated registrations do not make their name look common.
+    """
+    name = normalize_name("name_full_formatted").alias("name")
+    persons = stage(lab.table("person").select("person_id", name))
+    family, given = (F.substring_index("name", ",", end) for end in (1, -1))
+    parts = {"family": family, "given": given}
+    names = persons.groupBy("name").agg(F.count("*").alias("bearers")).withColumns(parts)
+    counted = names
+    for part in parts:
+        sharing = names.groupBy(part).agg(F.count("*").alias(f"{part}_names"))
+        counted = null_safe_join(counted, sharing, [part])
+    return null_safe_join(persons, counted.drop(*parts), ["name"])
 
 
 def _signature(column: str) -> Column:
@@ -145,13 +161,17 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         shared = F.array_compact(F.array_intersect(f"a.{name}", f"b.{name}"))
         return F.zeroifnull(F.array_size(shared)) / _SIGNATURE_SIZE
 
+    def greater(name: str) -> Column:
+        return F.greatest(f"a.{name}", f"b.{name}")
+
     longer = F.greatest(F.length("a.name"), F.length("b.name"))
     edits = F.levenshtein("a.name", "b.name")
     return pairs.withColumns(
         {
             "name_similarity": F.zeroifnull(1 - edits / longer),
             "name_edits": edits,
-            "namesakes": F.greatest("a.bearers", "b.bearers"),
+            "namesakes": greater("bearers"),
+            "name_commonness": F.log(greater("family_names")) + F.log(greater("given_names")),
             **{f"{name}_overlap": overlap(name) for name in ("alias", "unit", "facility", "day")},
         }
     )
@@ -161,8 +181,8 @@ def _with_features(pairs: DataFrame) -> DataFrame:
     derived = {
         "same_name": F.col("name_edits").eqNullSafe(0),
         "one_edit": F.col("name_edits").eqNullSafe(1),
-        "commonness": F.log("namesakes"),
+        "log_namesakes": F.log("namesakes"),
     }
-    shares = [name for name in EVIDENCE if name not in ("name_edits", "namesakes")]
-    vector = VectorAssembler(inputCols=[*shares, *derived], outputCol="features")
+    as_they_are = [name for name in EVIDENCE if name not in ("name_edits", "namesakes")]
+    vector = VectorAssembler(inputCols=[*as_they_are, *derived], outputCol="features")
     return vector.transform(pairs.withColumns(derived))

@@ -99,7 +99,9 @@ def _into_cells(
         .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), other_parts - 1)))
         .select(*side.columns, F.struct(*keys, "_left", "_right").alias("_cell"))
     )
-    # A fixed number of partitions keeps cells that are small in bytes from being merged again.
+    # Cells are small in bytes, and Spark would merge them again in any shuffle of its own. So the
+    # number of partitions is fixed, and both sides get one type so that the join needs no cast.
+    placed = placed.withColumn("_cell", F.col("_cell").cast(placed.schema[-1].dataType.toNullable()))
     return placed.repartition(shuffle_width(side.sparkSession), "_cell")
 
 

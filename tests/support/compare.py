@@ -2,6 +2,7 @@
 
 from collections import Counter
 from math import isclose
+from pathlib import Path
 
 import duckdb
 
@@ -51,6 +52,11 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def files_in(folder, pattern="*.parquet"):
+    """Every matching file under a folder, with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern)}
+
+
 def _ordered(rows):
     def rank(value):
         if isinstance(value, tuple):

@@ -7,6 +7,7 @@ import pytest
 
 from labcohort.operators.sizing import BROADCAST_BYTES, TASK_BYTES, TASK_ROWS
 from labcohort.session import build_session
+from labcohort.storage.store import Step
 from tests.support.messy import messy_tables
 from tests.support.tables import SmallLab, write_tables
 
@@ -39,7 +40,7 @@ def settings(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -84,3 +85,21 @@ def empty(tmp_path_factory):
 def small(tmp_path):
     """A laboratory for the test to fill by hand."""
     return SmallLab(tmp_path / "labs")
+
+
+@pytest.fixture
+def stop_after_writing(monkeypatch):
+    """Make a job fail once, as if killed, right after its first write that ``matches``."""
+
+    def arm(matches=lambda step, table: True):
+        write, armed = Step.write, [True]
+
+        def failing(step, table, *args, **kwargs):
+            write(step, table, *args, **kwargs)
+            if armed and matches(step, table):
+                armed.clear()
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Step, "write", failing)
+
+    return arm
