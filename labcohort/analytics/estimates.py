@@ -53,7 +53,9 @@ def approx_distinct_patients(
 ) -> DataFrame:
     """Store the daily patient sketches in ``output`` and estimate every period from them."""
     sketches = daily_patient_sketches(Lab(spark, source, study))
-    return patients_by_period(write_table(sketches, output_folder(spark, output, "patient_sketches")))
+    return patients_by_period(
+        write_table(sketches, output_folder(spark, output, "patient_sketches"))
+    )
 
 
 def approx_cohort_overlap(
@@ -70,8 +72,12 @@ def approx_cohort_overlap(
         return F.theta_sketch_agg(F.when(of_kind, patient_day), DISTINCT_SKETCH_BITS)
 
     charges = tag_kinds(lab, placed_charges(lab))
-    units = charges.groupBy("unit_cd").agg(sketch(is_cbc()).alias("cbc"), sketch(is_micro()).alias("micro"))
-    cbc, micro, both = map(F.theta_sketch_estimate, ("cbc", "micro", F.theta_intersection("cbc", "micro")))
+    units = charges.groupBy("unit_cd").agg(
+        sketch(is_cbc()).alias("cbc"), sketch(is_micro()).alias("micro")
+    )
+    cbc, micro, both = map(
+        F.theta_sketch_estimate, ("cbc", "micro", F.theta_intersection("cbc", "micro"))
+    )
     return units.select(
         "unit_cd",
         on_list("unit_cd", lab.codes("unit")).alias("on_unit_list"),
@@ -103,7 +109,9 @@ def approx_result_quantiles(
         found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)")
         return (found / _MILLION).cast("decimal(18,6)")
 
-    return groups.withColumns({name: quantile(rank) for name, rank in QUANTILES.items()}).drop("sketch")
+    return groups.withColumns(
+        {name: quantile(rank) for name, rank in QUANTILES.items()}
+    ).drop("sketch")
 
 
 def approx_heavy_keys(
@@ -121,7 +129,9 @@ def approx_heavy_keys(
     """
     threshold = 0.75 * share
     reported, tracked = ceil(2 / share), ceil(40 / share)
-    tops = [F.expr(f"approx_top_k(`{name}`, {reported}, {tracked})").alias(name) for name in columns]
+    tops = [
+        F.expr(f"approx_top_k(`{name}`, {reported}, {tracked})").alias(name) for name in columns
+    ]
     summary = Lab(spark, source, study).table("charge_event").agg(F.count("*").alias("rows"), *tops)
     return (
         summary.unpivot("rows", list(columns), "column_name", "top")

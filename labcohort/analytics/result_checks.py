@@ -54,7 +54,9 @@ def result_corrections(
     lab = Lab(spark, source, study)
     versions = accepted_versions(lab)
     revised = versions.groupBy("result_id").count().where(F.col("count") > 1).drop("count")
-    rendered = render_versions(lab, null_safe_join(versions, with_assay(lab, revised), ["result_id"]))
+    rendered = render_versions(
+        lab, null_safe_join(versions, with_assay(lab, revised), ["result_id"])
+    )
     order = ["perform_dt_tm", "perform_result_id"]
     shown = rendered.select("result_id", *order, "result_text")
     previous = F.col("previous")

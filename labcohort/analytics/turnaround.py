@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labcohort import defaults
 from labcohort.functions.times import interval, seconds_between, start_of_hour, timestamp
 from labcohort.operators.sequences import accumulate, sum_after, sum_before
 from labcohort.plans.results import first_acceptances
@@ -60,8 +61,8 @@ def pending_result_backlog(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    first_hour_utc: datetime = datetime(2024, 2, 26, 5),
-    last_hour_utc: datetime = datetime(2024, 3, 18, 4),
+    first_hour_utc: datetime = defaults.PERIOD_START_UTC,
+    last_hour_utc: datetime = defaults.AFTER_PERIOD_UTC,
 ) -> DataFrame:
     """For each procedure and whole hour, the results received but not accepted, and the oldest.
 
@@ -83,10 +84,16 @@ def pending_result_backlog(
     real = waits.where(F.col("first_hour") <= F.col("last_hour"))
     enter = real.select("catalog_cd", F.col("last_hour").alias("hour_utc"), "cases", "opened_utc")
     leave = real.select(
-        "catalog_cd", (F.col("first_hour") - hour).alias("hour_utc"), (-F.col("cases")).alias("cases")
+        "catalog_cd",
+        (F.col("first_hour") - hour).alias("hour_utc"),
+        (-F.col("cases")).alias("cases"),
     )
     hours = F.explode(F.sequence(first, last, hour)).alias("hour_utc")
-    grid = waits.select("catalog_cd").distinct().select("catalog_cd", hours, F.lit(0).alias("cases"))
+    grid = (
+        waits.select("catalog_cd")
+        .distinct()
+        .select("catalog_cd", hours, F.lit(0).alias("cases"))
+    )
     per_hour = (
         enter.unionByName(leave.unionByName(grid), allowMissingColumns=True)
         .groupBy("catalog_cd", "hour_utc")
@@ -104,7 +111,9 @@ def pending_result_backlog(
 def _cases(lab: Lab) -> DataFrame:
     """Per result and procedure, the first receipt and the first acceptance, if there is one."""
     charges = lab.table("charge_event").select("result_id", "catalog_cd", "in_lab_dt_tm").dropna()
-    opened = charges.groupBy("result_id", "catalog_cd").agg(F.min("in_lab_dt_tm").alias("opened_utc"))
+    opened = charges.groupBy("result_id", "catalog_cd").agg(
+        F.min("in_lab_dt_tm").alias("opened_utc")
+    )
     return opened.join(first_acceptances(lab), "result_id", "left")
 
 

@@ -43,7 +43,7 @@ def trimmed_reference_intervals(
     """Repeatedly drop values over ``deviations`` from their assay's mean, and describe the rest.
 
     The results are reduced once to a count per distinct value. Every pass reads only those counts,
-    and only for the assays that still have outliers. ``rounds`` is an assay's number of such passes.
+    and only for the assays that still have outliers. ``rounds`` counts an assay's passes.
     """
     counts = _value_counts(Lab(spark, source, study))
     start = {"measurements": F.col("kept"), "rounds": F.lit(0)}

@@ -44,7 +44,12 @@ def receipt_volume_rollup(
     return (
         counts.unionByName(total, allowMissingColumns=True)
         .groupBy("depth", *levels)
-        .agg(*[F.zeroifnull(F.max(name)).alias(name) for name in ("charges", "specimens", "patients")])
+        .agg(
+            *[
+                F.zeroifnull(F.max(name)).alias(name)
+                for name in ("charges", "specimens", "patients")
+            ]
+        )
     )
 
 
@@ -65,7 +70,9 @@ def procedure_pair_feasibility(
     members = stage(baskets).select("*", F.posexplode("procedures").alias("place", "catalog_cd_a"))
     greater = F.slice("procedures", F.col("place") + 2, F.size("procedures"))
     pairs = (
-        members.select("unit_cd", "patient_id", "catalog_cd_a", F.explode(greater).alias("catalog_cd_b"))
+        members.select(
+            "unit_cd", "patient_id", "catalog_cd_a", F.explode(greater).alias("catalog_cd_b")
+        )
         .groupBy("unit_cd", "catalog_cd_a", "catalog_cd_b")
         .agg(F.count("*").alias("patient_days"), F.count_distinct("patient_id").alias("patients"))
     )

@@ -53,7 +53,9 @@ def broken_reference_audit(
     targets = sorted({target for columns in LINKS.values() for target in columns.values()})
     present = _union(
         [
-            lab.table(name).select(F.lit(name).alias("target"), F.col(id_column(name)).alias("value"))
+            lab.table(name).select(
+                F.lit(name).alias("target"), F.col(id_column(name)).alias("value")
+            )
             for name in targets
         ]
     ).withColumn("found", F.lit(True))

@@ -65,7 +65,7 @@ def near_miss_audit(spark: SparkSession, source: Source, study: Study = DEFAULT_
 def match_key_fanout(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """How many report rows each name, MRN and location multiplies into, and its share of the run."""
+    """The report rows that each name, MRN and location multiplies into, and its share of a run."""
     per_key = (
         run_entries(Lab(spark, source, study))
         .groupBy(*TEXT_KEY)

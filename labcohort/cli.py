@@ -76,6 +76,11 @@ def _stream(options: Namespace) -> None:
     job.start(Feed(options.feed), options.checkpoint, every).awaitTermination()
 
 
+def _compact(options: Namespace) -> None:
+    """Copy a stopped stream's store to a new folder in few files; resume the stream there."""
+    STREAMS[options.job](_lab(options), options.store).compact_into(options.output)
+
+
 def _merge_charges(options: Namespace) -> None:
     """Merge the source's charges, as one delivery, into a charge store."""
     lab = _lab(options)
@@ -192,6 +197,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="default: drain and stop")
 
+    compact = command("compact", _compact)
+    compact.add_argument("job", choices=STREAMS)
+    compact.add_argument("store", help="the stream's present output folder")
+
     command("merge-charges", _merge_charges).add_argument("--delivery", type=int, required=True)
     command("merge-results", _merge_results)
     command("merge-registry", _merge_registry)

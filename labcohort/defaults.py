@@ -1,0 +1,16 @@
+"""The dates that jobs use unless they are given others: the study's three-week pilot."""
+
+from datetime import date, datetime
+
+# Local times.
+PERIOD_START = datetime(2024, 2, 26)
+PERIOD_END = datetime(2024, 3, 17, 23, 59, 59)
+SCHEDULED_LAUNCH = datetime(2024, 3, 10, 10, 30)
+NOTEBOOK_LAUNCH = datetime(2024, 3, 10, 12, 0)
+LAST_WEEK = date(2024, 3, 11)
+
+# The same moments in UTC, for jobs that work on stored times.
+PERIOD_START_UTC = datetime(2024, 2, 26, 5)
+AFTER_PERIOD_UTC = datetime(2024, 3, 18, 4)
+SCHEDULED_LAUNCH_UTC = datetime(2024, 3, 10, 14, 30)
+LAST_WEEK_UTC = datetime(2024, 3, 11, 4)

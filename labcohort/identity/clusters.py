@@ -14,9 +14,11 @@ from labcohort.study import DEFAULT_STUDY, Study
 
 
 def real_mrns(lab: Lab) -> DataFrame:
-    """``person_id`` and ``alias_value`` of every MRN a known person ever had, placeholders aside."""
+    """``person_id`` and ``alias_value`` of every real MRN that a known person ever had."""
     held = aliases_of_type(lab).where(~is_placeholder("alias_value"))
-    return held.select("person_id", "alias_value").join(lab.table("person"), "person_id", "left_semi")
+    return held.select("person_id", "alias_value").join(
+        lab.table("person"), "person_id", "left_semi"
+    )
 
 
 def identity_links(lab: Lab) -> DataFrame:

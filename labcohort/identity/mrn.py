@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labcohort import defaults
 from labcohort.functions.times import timestamp
 from labcohort.operators.joins import null_safe_join
 from labcohort.operators.periods import END, START, flatten_periods, value_at
@@ -40,7 +41,7 @@ def mrn_at_receipt(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    report_utc: datetime = datetime(2024, 3, 18, 4, 0),
+    report_utc: datetime = defaults.AFTER_PERIOD_UTC,
 ) -> DataFrame:
     """Each charge's MRN when its specimen arrived, beside the one that a later report prints."""
     lab = Lab(spark, source, study)

@@ -40,7 +40,9 @@ EVIDENCE = (
 _SIGNATURE_SIZE = 8
 _FOLDS = 5
 _ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", letter)[0].isascii()
+    letter
+    for letter in map(chr, range(0xC0, 0x250))
+    if unicodedata.normalize("NFD", letter)[0].isascii()
 )
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
@@ -60,14 +62,18 @@ def duplicate_person_scoring(
     label = F.col("a.cluster_id") == F.col("b.cluster_id")
     held_out = F.pmod(F.xxhash64("a.cluster_id"), F.lit(_FOLDS)) == 0
     split = F.when(label.isNotNull(), F.when(held_out, TEST).otherwise(TRAIN))
-    examples = _with_features(stage(pairs.select(*PAIR, *EVIDENCE, label.alias("label"), split.alias("split"))))
+    examples = _with_features(
+        stage(pairs.select(*PAIR, *EVIDENCE, label.alias("label"), split.alias("split")))
+    )
     model = fit_logistic(training_rows(examples))
     model.save(output_folder(spark, output, "duplicate_person_model"))
-    return with_probability(model, examples).select(*PAIR, *EVIDENCE, "split", "label", "probability")
+    return with_probability(model, examples).select(
+        *PAIR, *EVIDENCE, "split", "label", "probability"
+    )
 
 
 def score_pairs(lab: Lab, pairs: DataFrame, model_location: str) -> DataFrame:
-    """The ``probability`` that a saved model gives any pairs of ``person_id_a`` and ``person_id_b``."""
+    """The ``probability`` that a saved model gives any ``person_id_a`` and ``person_id_b``."""
     compared = _with_features(_compare(pairs, stage(_profiles(lab))))
     scored = with_probability(LogisticRegressionModel.load(model_location), compared)
     return scored.select(*pairs.columns, "probability")
@@ -92,11 +98,17 @@ def candidate_pairs(lab: Lab, profiles: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1)
     )
     family = F.concat(F.lit("family:"), F.substring_index(name, ",", 1))
-    by_name = profiles.select("person_id", "name", F.explode(F.array_union(shortened, F.array(family))).alias("block"))
-    by_alias = _identifiers(lab).select("person_id", F.concat_ws(":", "alias_type", "alias_value").alias("block"))
+    by_name = profiles.select(
+        "person_id", "name", F.explode(F.array_union(shortened, F.array(family))).alias("block")
+    )
+    by_alias = _identifiers(lab).select(
+        "person_id", F.concat_ws(":", "alias_type", "alias_value").alias("block")
+    )
     by_alias = by_alias.distinct().join(profiles.select("person_id", "name"), "person_id")
     members = by_name.unionByName(by_alias).withColumn("block", F.xxhash64("block"))
-    chained = with_previous(members, ["block"], ["name", "person_id"], []).where(F.isnotnull("previous"))
+    chained = with_previous(members, ["block"], ["name", "person_id"], []).where(
+        F.isnotnull("previous")
+    )
     ends = ("person_id", "previous.person_id")
     return chained.select(F.least(*ends), F.greatest(*ends)).toDF(*PAIR).distinct()
 
@@ -146,8 +158,11 @@ def _names(lab: Lab) -> DataFrame:
 
 
 def _signature(column: str) -> Column:
-    """A MinHash of a group's values: two agree in about the share of values that they have in common."""
-    hashes = [F.when(F.isnotnull(column), F.xxhash64(column, F.lit(seed))) for seed in range(_SIGNATURE_SIZE)]
+    """A MinHash of a group's values: two agree as far as their sets of values overlap."""
+    hashes = [
+        F.when(F.isnotnull(column), F.xxhash64(column, F.lit(seed)))
+        for seed in range(_SIGNATURE_SIZE)
+    ]
     return F.array(*map(F.min, hashes))
 
 
@@ -155,7 +170,9 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the two profiles, as structs ``a`` and ``b``, and the evidence drawn from them."""
     for side in "ab":
         key = f"person_id_{side}"
-        pairs = pairs.join(profiles.select(F.col("person_id").alias(key), F.struct("*").alias(side)), key)
+        pairs = pairs.join(
+            profiles.select(F.col("person_id").alias(key), F.struct("*").alias(side)), key
+        )
 
     def overlap(name: str) -> Column:
         shared = F.array_compact(F.array_intersect(f"a.{name}", f"b.{name}"))

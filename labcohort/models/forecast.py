@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labcohort import defaults
 from labcohort.plans.charges import receipts
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import RECEIPT_DATE
@@ -32,11 +33,11 @@ def receipt_volume_forecast(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    first_day: date = date(2024, 3, 11),
+    first_day: date = defaults.LAST_WEEK,
     training_days: int = 14,
     forecast_days: int = 7,
 ) -> DataFrame:
-    """Forecast each hour's receipts per kind and unit from ``first_day`` on, beside the actual count.
+    """Forecast hourly receipts per kind and unit from ``first_day`` on, beside the actual count.
 
     Only the ``training_days`` before it are learned from. The forecast starts as the series' mean
     and is scaled, pattern by pattern, by how far the observed counts exceed the expected ones.

@@ -9,7 +9,6 @@ from labcohort.functions.times import timestamp
 
 TRAIN = "train"
 TEST = "test"
-DEFAULT_TEST_FROM_UTC = datetime(2024, 3, 11, 4)
 
 
 def split_by_time(column: str, test_from: datetime) -> Column:

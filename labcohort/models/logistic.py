@@ -21,7 +21,9 @@ def fit_logistic(examples: DataFrame) -> LogisticRegressionModel:
         F.col("id").cast("double").alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
-    weighted = examples.select("features", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
+    weighted = examples.select(
+        "features", F.col("label").cast("double"), F.lit(1.0).alias("weight")
+    )
     learner = LogisticRegression(
         family="binomial",
         weightCol="weight",

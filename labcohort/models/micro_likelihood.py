@@ -8,7 +8,8 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcohort.models.holdout import DEFAULT_TEST_FROM_UTC, split_by_time, training_rows
+from labcohort import defaults
+from labcohort.models.holdout import split_by_time, training_rows
 from labcohort.models.logistic import fit_logistic, with_probability
 from labcohort.operators.joins import null_safe_join
 from labcohort.operators.proximity import flag_near
@@ -31,7 +32,7 @@ def micro_order_likelihood(
     study: Study = DEFAULT_STUDY,
     *,
     within: timedelta = timedelta(hours=6),
-    test_from_utc: datetime = DEFAULT_TEST_FROM_UTC,
+    test_from_utc: datetime = defaults.LAST_WEEK_UTC,
     output: str | None = None,
 ) -> DataFrame:
     """Fit a logistic model, save it in ``output``, and score every blood specimen with it.
@@ -41,7 +42,9 @@ def micro_order_likelihood(
     """
     lab = Lab(spark, source, study)
     micro = receipt_charges(lab, [MICRO])
-    labelled = flag_near(_specimens(lab), micro, ["person_id", "unit_cd"], "received_utc", within, "label")
+    labelled = flag_near(
+        _specimens(lab), micro, ["person_id", "unit_cd"], "received_utc", within, "label"
+    )
     examples = stage(labelled.withColumn("split", split_by_time("received_utc", test_from_utc)))
     examples = _with_features(lab, examples)
     model = fit_logistic(training_rows(examples))
@@ -52,7 +55,9 @@ def micro_order_likelihood(
 def score_specimens(lab: Lab, model_location: str) -> DataFrame:
     """The ``probability`` that a saved model gives each of a laboratory's blood specimens."""
     model = LogisticRegressionModel.load(model_location)
-    return with_probability(model, _with_features(lab, _specimens(lab))).select(*RECEIPT_KEY, "probability")
+    return with_probability(model, _with_features(lab, _specimens(lab))).select(
+        *RECEIPT_KEY, "probability"
+    )
 
 
 def _specimens(lab: Lab) -> DataFrame:
@@ -68,7 +73,10 @@ def _with_features(lab: Lab, specimens: DataFrame) -> DataFrame:
         for number, (low, high) in enumerate(zip(knots, knots[1:])):
             numbers[f"{count}_{number}"] = _ramp(count, low, high)
     units = FeatureHasher(
-        inputCols=["unit_cd"], categoricalCols=["unit_cd"], outputCol="unit", numFeatures=_UNIT_SLOTS
+        inputCols=["unit_cd"],
+        categoricalCols=["unit_cd"],
+        outputCol="unit",
+        numFeatures=_UNIT_SLOTS,
     )
     vector = VectorAssembler(inputCols=[*numbers, "unit"], outputCol="features")
     return vector.transform(units.transform(specimens.withColumns(numbers)))

@@ -31,7 +31,9 @@ def cbc_profile_clusters(
     """
     panels = cbc_panels(Lab(spark, source, study)).where((F.col("wbc") >= 0) & (F.col("anc") >= 0))
     specimens = stage(
-        panels.select("patient_id", "accession_nbr", F.log1p("wbc").alias("x"), F.log1p("anc").alias("y"))
+        panels.select(
+            "patient_id", "accession_nbr", F.log1p("wbc").alias("x"), F.log1p("anc").alias("y")
+        )
     )
     # Counts have few digits, so there are far fewer distinct points than specimens.
     centers = _find_centers(stage(specimens.groupBy("x", "y").count()), clusters, tolerance)

@@ -8,8 +8,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labcohort import defaults
 from labcohort.functions.times import interval, seconds_between
-from labcohort.models.holdout import DEFAULT_TEST_FROM_UTC, split_by_time, training_rows
+from labcohort.models.holdout import split_by_time, training_rows
 from labcohort.operators.filters import filter_allowlist
 from labcohort.operators.joins import lookup_optional, null_safe_join
 from labcohort.plans.results import first_acceptances
@@ -29,7 +30,7 @@ def turnaround_prediction(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    test_from_utc: datetime = DEFAULT_TEST_FROM_UTC,
+    test_from_utc: datetime = defaults.LAST_WEEK_UTC,
     output: str | None = None,
 ) -> DataFrame:
     """Fit a model of the wait for acceptance, save it in ``output``, and score every known wait.
@@ -52,7 +53,9 @@ def turnaround_prediction(
     )
     model = _fit(training_rows(examples))
     model.save(output_folder(spark, output, "turnaround_model"))
-    return _predict(model, examples).select("charge_event_id", "split", "actual_seconds", "predicted_seconds")
+    return _predict(model, examples).select(
+        "charge_event_id", "split", "actual_seconds", "predicted_seconds"
+    )
 
 
 def score_charges(lab: Lab, model_location: str) -> DataFrame:
@@ -63,7 +66,14 @@ def score_charges(lab: Lab, model_location: str) -> DataFrame:
 
 def _cbc_charges(lab: Lab) -> DataFrame:
     charges = filter_allowlist(lab.table("charge_event"), "catalog_cd", lab.codes(CBC))
-    needed = ["charge_event_id", "result_id", "encntr_id", "catalog_cd", "patient_fac_cd", "in_lab_dt_tm"]
+    needed = [
+        "charge_event_id",
+        "result_id",
+        "encntr_id",
+        "catalog_cd",
+        "patient_fac_cd",
+        "in_lab_dt_tm",
+    ]
     return charges.where(F.isnotnull("in_lab_dt_tm")).select(*needed).distinct()
 
 

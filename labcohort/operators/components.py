@@ -52,7 +52,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("is_high").alias("is_high"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("edges"), F.max("is_high").alias("is_high")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
 
 

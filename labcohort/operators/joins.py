@@ -1,6 +1,6 @@
 """Joins on keys that may be null, and that a few values may dominate."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,8 @@ from labcohort.operators.sizing import (
     stage_if_large,
     task_count,
 )
-from labcohort.storage.scratch import stage
 
 _CELLS_PER_TASK = 4
-_ID_BLOCK_BITS = 12
 
 
 def null_safe_join(
@@ -101,8 +99,8 @@ def _into_cells(
     )
     # Cells are small in bytes, and Spark would merge them again in any shuffle of its own. So the
     # number of partitions is fixed, and both sides get one type so that the join needs no cast.
-    placed = placed.withColumn("_cell", F.col("_cell").cast(placed.schema[-1].dataType.toNullable()))
-    return placed.repartition(shuffle_width(side.sparkSession), "_cell")
+    cell = F.col("_cell").cast(placed.schema["_cell"].dataType.toNullable())
+    return placed.withColumn("_cell", cell).repartition(shuffle_width(side.sparkSession), "_cell")
 
 
 def lookup_optional(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -117,29 +115,3 @@ def lookup_optional(rows: DataFrame, table: DataFrame, key: str, spread_by: str)
     salts = F.explode(F.sequence(F.lit(0), F.when(unset, width - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)
     return salted.join(table.withColumn("_salt", salts), [key, "_salt"], "left").drop("_salt")
-
-
-def id_prefilter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter that spares a large table from being shuffled whole to meet a few of its ids.
-
-    It keeps every row whose id lies in the same block of consecutive ids as a wanted one. Ids
-    issued in order of time cluster, so few others pass, and the range of the blocks lets the scan
-    skip files. If the blocks are too many to broadcast, only their range applies.
-    """
-    block = F.shiftright(key, _ID_BLOCK_BITS)
-    blocks = stage(wanted.where(F.col(key) != 0).select(block.alias("_block")).distinct())
-    first, last = blocks.agg(F.min("_block"), F.max("_block")).first()
-    # Id 0 usually stands for "none". It always passes, so that it does not stretch the range.
-    is_zero = F.col(key) == 0
-    if first is None:
-        return lambda table: table.where(is_zero)
-    in_range = F.col(key).between(first << _ID_BLOCK_BITS, ((last + 1) << _ID_BLOCK_BITS) - 1)
-
-    def narrow(table: DataFrame) -> DataFrame:
-        table = table.where(is_zero | in_range)
-        if not fits_broadcast(blocks):
-            return table
-        marked = table.join(F.broadcast(blocks), block == F.col("_block"), "left")
-        return marked.where(is_zero | F.isnotnull("_block")).drop("_block")
-
-    return narrow

@@ -53,7 +53,9 @@ def value_at(rows: DataFrame, timeline: DataFrame, key: str, instant: str, value
         return _value_by_join(rows, timeline, key, instant)
     short_timelines, long_timelines = split_on(timeline, hot)
     ordinary, crowded = split_on(rows, hot)
-    begun = with_neighbours(crowded, long_timelines.withColumnRenamed(START, instant), [key], instant)
+    begun = with_neighbours(
+        crowded, long_timelines.withColumnRenamed(START, instant), [key], instant
+    )
     latest = F.col("earlier")
     still_holds = holds_at(latest[instant], latest[END], F.col(instant))
     return _value_by_join(ordinary, short_timelines, key, instant).unionByName(
@@ -68,7 +70,7 @@ def _value_by_join(rows: DataFrame, timeline: DataFrame, key: str, instant: str)
 
 
 def _winners_among_few(periods: DataFrame, key: str, value: str) -> DataFrame:
-    """The winning value, or null, from each instant at which one of a key's periods starts or ends."""
+    """The winning value, or null, from each instant at which a key's period starts or ends."""
     held = periods.groupBy(key).agg(F.collect_list(F.struct(START, value, END)).alias("_held"))
     instants = F.array_compact(F.array_union(f"_held.{START}", f"_held.{END}"))
     holding = F.filter("_held", lambda period: holds_at(period[START], period[END], F.col("_at")))

@@ -30,7 +30,9 @@ def keep_spaced(
     if hot is None:
         return _by_walking(rows, key, order, wait)
     ordinary, crowded = split_on(rows, hot)
-    return _by_walking(ordinary, key, order, wait).unionByName(_by_leaping(crowded, key, order, wait))
+    return _by_walking(ordinary, key, order, wait).unionByName(
+        _by_leaping(crowded, key, order, wait)
+    )
 
 
 def _by_walking(rows: DataFrame, key: str, order: Sequence[str], wait: timedelta) -> DataFrame:
@@ -66,7 +68,9 @@ def _by_leaping(rows: DataFrame, key: str, order: Sequence[str], wait: timedelta
     leaps = linked.select(key, "_place", "_next")
     reached = leaps.where(F.col("_place") == 0).select(key, "_place")
     while True:
-        landed = stage(reached.join(leaps, [key, "_place"]).select(key, F.col("_next").alias("_place")))
+        landed = stage(
+            reached.join(leaps, [key, "_place"]).select(key, F.col("_next").alias("_place"))
+        )
         if landed.isEmpty():
             break
         reached = reached.unionByName(landed)
@@ -93,7 +97,9 @@ def _with_successors(rows: DataFrame, key: str, order: Sequence[str], wait: time
     line = rows.withColumn("_real", F.explode(F.lit([False, True]))).withColumn(
         "_at", F.when(real, moment).otherwise(moment + interval(wait))
     )
-    line = accumulate(line, [key], ["_at", "_real", *order], {"_ahead": sum_before(real.cast("bigint"))})
+    line = accumulate(
+        line, [key], ["_at", "_real", *order], {"_ahead": sum_before(real.cast("bigint"))}
+    )
     ahead = F.coalesce("_ahead", F.lit(0))
     return line.groupBy(key, *order).agg(
         F.max(F.when(real, ahead)).alias("_place"), F.max(F.when(~real, ahead)).alias("_next")

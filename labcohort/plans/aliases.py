@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labcohort import defaults
 from labcohort.functions.times import timestamp
 from labcohort.operators.joins import null_safe_join
 from labcohort.operators.periods import holds_at
@@ -58,7 +59,7 @@ def mrn_in_force(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    at_utc: datetime = datetime(2024, 3, 10, 14, 30),
+    at_utc: datetime = defaults.SCHEDULED_LAUNCH_UTC,
 ) -> DataFrame:
     """Every person's medical record number at one instant, and how many rows competed for it."""
     lab = Lab(spark, source, study)

@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labcohort import defaults
 from labcohort.functions.results import DEFAULT_DECIMALS, format_decimal_sql
 from labcohort.functions.text import ACCESSION_SEGMENTS
 from labcohort.plans.results import notes, usable_formats
@@ -97,10 +98,10 @@ def report_sql_with_helpers(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    start_date: str = "2024-02-26 00:00:00",
-    end_date: str = "2024-03-17 23:59:59",
+    start_date: datetime = defaults.PERIOD_START,
+    end_date: datetime = defaults.PERIOD_END,
 ) -> DataFrame:
-    """Every result version of the charges received in a local period, decoded by the SQL helpers."""
+    """Every result version of the charges received in a local period, decoded by the helpers."""
     return parameterized_query(
         Lab(spark, source, study),
         VERSIONS_IN_PERIOD,
@@ -114,8 +115,8 @@ def daily_procedure_counts(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    start: datetime = datetime(2024, 2, 26),
-    end: datetime = datetime(2024, 3, 17, 23, 59, 59),
+    start: datetime = defaults.PERIOD_START,
+    end: datetime = defaults.PERIOD_END,
 ) -> DataFrame:
     """Charges per local day and procedure in a local period, by SQL with bound timestamps."""
     lab = Lab(spark, source, study)

@@ -122,7 +122,9 @@ def deduplicated_charges(
         .agg((F.count("*") - 1).alias("copies"))
     )
     per_work = per_id.groupBy(*_SAME_WORK).agg(
-        first.alias("first"), (F.count("*") - 1).alias("rebilled"), F.sum("copies").alias("redelivered")
+        first.alias("first"),
+        (F.count("*") - 1).alias("rebilled"),
+        F.sum("copies").alias("redelivered"),
     )
     return per_work.select(
         "first.charge_event_id", "patient_id", "first.posted_dt_tm", "rebilled", "redelivered"

@@ -21,11 +21,13 @@ def lookup_code_meaning(lab: Lab, rows: DataFrame, names: Mapping[str, str]) ->
 
 
 def accepted_statuses(lab: Lab) -> DataFrame:
-    """``result_status_cd`` and meaning (``status``) of the accepted statuses, ready to be joined."""
+    """``result_status_cd`` and meaning (``status``) of the accepted statuses, for a join."""
     study = lab.study
     codes = filter_code_set(lab.table("code_value"), study.status_code_set, study.accepted_meanings)
     return broadcast_if_small(
-        codes.select(F.col("code_value").alias("result_status_cd"), F.col("cdf_meaning").alias("status"))
+        codes.select(
+            F.col("code_value").alias("result_status_cd"), F.col("cdf_meaning").alias("status")
+        )
     )
 
 

@@ -16,14 +16,10 @@ from labcohort.operators.sequences import row_index
 from labcohort.plans.aliases import aliases_of_type, lookup_alias_as_of
 from labcohort.plans.charges import is_cbc, is_micro, study_charges
 from labcohort.plans.dictionary import lookup_code_display
-from labcohort.plans.results import (
-    join_result_chain,
-    narrowed_to_results,
-    printed_ranges,
-    render_versions,
-)
+from labcohort.plans.results import join_result_chain, printed_ranges, render_versions
 from labcohort.plans.windows import charges_by_run, valid_runs
 from labcohort.sources.lab import Lab
+from labcohort.sources.narrowing import RESULT_TABLES
 from labcohort.sources.tables import Source
 from labcohort.storage.scratch import stage
 from labcohort.study import CBC, DEFAULT_STUDY, KINDS, MICRO, Study
@@ -80,7 +76,8 @@ def extract_entries(lab: Lab, charges: DataFrame, kinds: Sequence[str] = KINDS)
 
 def run_entries(lab: Lab, runs: DataFrame | None = None) -> DataFrame:
     """The staged entries of the given runs, by default of every recorded one."""
-    return stage(extract_entries(lab, charges_by_run(lab, valid_runs(lab) if runs is None else runs)))
+    charges = charges_by_run(lab, valid_runs(lab) if runs is None else runs)
+    return stage(extract_entries(lab, charges))
 
 
 def shown_columns(kind: str) -> dict[str, Column]:
@@ -126,7 +123,7 @@ def _numbered_extract(lab: Lab, kind: str) -> DataFrame:
 def _with_results(lab: Lab, orders: DataFrame) -> DataFrame:
     """One row per order and accepted version of a listed assay, with its four texts."""
     assays = lab.codes("assay")
-    lab = narrowed_to_results(lab, orders)
+    lab = lab.narrowed_to(orders, RESULT_TABLES)
     chain = join_result_chain(lab, orders, printed_ranges(lab))
     chain = filter_null_or_allowlist(chain, "task_assay_cd", assays)
     rendered = lookup_code_display(lab, render_versions(lab, chain), {"task_assay_cd": "assay"})

@@ -12,8 +12,8 @@ from labcohort.functions.results import (
     render_result,
 )
 from labcohort.functions.text import strip_rich_text
-from labcohort.operators.joins import id_prefilter, lookup_optional, null_safe_join
-from labcohort.operators.sizing import broadcast_if_small, fits_one_task
+from labcohort.operators.joins import lookup_optional, null_safe_join
+from labcohort.operators.sizing import broadcast_if_small
 from labcohort.plans.charges import join_event_context
 from labcohort.plans.dictionary import lookup_code_display, lookup_code_meaning, semi_join_status
 from labcohort.sources.lab import Lab
@@ -32,7 +32,11 @@ def accepted_versions(lab: Lab) -> DataFrame:
 
 def first_acceptances(lab: Lab) -> DataFrame:
     """When each result was first accepted: ``result_id`` and ``accepted_utc``."""
-    return accepted_versions(lab).groupBy("result_id").agg(F.min("perform_dt_tm").alias("accepted_utc"))
+    return (
+        accepted_versions(lab)
+        .groupBy("result_id")
+        .agg(F.min("perform_dt_tm").alias("accepted_utc"))
+    )
 
 
 def measurements(lab: Lab) -> DataFrame:
@@ -51,7 +55,12 @@ def latest_measurements(lab: Lab) -> DataFrame:
     """
     value = F.col("result_value_numeric").alias("value")
     latest = F.max(F.struct("perform_dt_tm", "perform_result_id", value)).alias("latest")
-    return measurements(lab).groupBy("result_id").agg(latest).join(lab.table("lab_result"), "result_id")
+    return (
+        measurements(lab)
+        .groupBy("result_id")
+        .agg(latest)
+        .join(lab.table("lab_result"), "result_id")
+    )
 
 
 def with_assay(lab: Lab, rows: DataFrame) -> DataFrame:
@@ -72,25 +81,11 @@ def join_result_chain(lab: Lab, charges: DataFrame, ranges: DataFrame) -> DataFr
     return null_safe_join(charges.where(F.isnotnull("result_id")), results, ["result_id"])
 
 
-def narrowed_to_results(lab: Lab, charges: DataFrame) -> Lab:
-    """The laboratory with its result tables thinned to about what ``charges`` refer to.
-
-    One report touches a sliver of the history, and should not shuffle the rest.
-    """
-    if fits_one_task(lab.table("perform_result")):
-        return lab
-    by_result = id_prefilter(charges, "result_id")
-    versions = by_result(lab.table("perform_result"))
-    return lab.with_tables(
-        perform_result=versions,
-        lab_result=by_result(lab.table("lab_result")),
-        text_store=id_prefilter(versions, "long_text_id")(lab.table("text_store")),
-    )
-
-
 def notes(lab: Lab) -> DataFrame:
     """Every stored comment as plain text: ``long_text_id`` and ``note``."""
-    return lab.table("text_store").select("long_text_id", strip_rich_text("long_text").alias("note"))
+    return lab.table("text_store").select(
+        "long_text_id", strip_rich_text("long_text").alias("note")
+    )
 
 
 def lookup_plain_text(lab: Lab, versions: DataFrame) -> DataFrame:
@@ -140,7 +135,9 @@ def plain_text(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
     return notes(Lab(spark, source, study))
 
 
-def reference_bounds(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
+def reference_bounds(
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The printed low and high bound of every normal range, as far as each applies."""
     return printed_ranges(Lab(spark, source, study))
 
@@ -155,7 +152,9 @@ def formatted_measurements(
     return printed.select("perform_result_id", "decimals", "value_text")
 
 
-def rendered_results(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
+def rendered_results(
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Every result version as the text a report would show: number, word, comment, date or code."""
     lab = Lab(spark, source, study)
     rendered = render_versions(lab, with_assay(lab, lab.table("perform_result")))

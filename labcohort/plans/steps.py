@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labcohort import defaults
 from labcohort.functions.results import ALPHA_WITH_COMMENT, combine_value_comment
 from labcohort.functions.text import format_accession
 from labcohort.functions.times import local_date, timestamp
@@ -40,8 +41,8 @@ def charges_in_period(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    start: datetime = datetime(2024, 2, 26),
-    end: datetime = datetime(2024, 3, 17, 23, 59, 59),
+    start: datetime = defaults.PERIOD_START,
+    end: datetime = defaults.PERIOD_END,
 ) -> DataFrame:
     """The charge rows received in a local period, both ends included."""
     charges = Lab(spark, source, study).charges()
@@ -93,7 +94,9 @@ def same_day_orders(spark: SparkSession, source: Source, study: Study = DEFAULT_
     orders = stage(_worded_orders(Lab(spark, source, study)))
 
     def side(kind: str) -> DataFrame:
-        own = {name: f"{kind}_{name}" for name in ("accession", "received_local", "order_procedure")}
+        own = {
+            name: f"{kind}_{name}" for name in ("accession", "received_local", "order_procedure")
+        }
         return orders.where(F.col("kind") == kind).drop("kind").withColumnsRenamed(own)
 
     return natural_join(side(CBC), side(MICRO))

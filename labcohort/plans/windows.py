@@ -103,7 +103,9 @@ def valid_runs(lab: Lab) -> DataFrame:
     return _recorded_runs(lab).where("is_valid").drop("is_valid", "launched_at")
 
 
-def join_windows(rows: DataFrame, windows: DataFrame, received: str, zone: str, how: str = "inner") -> DataFrame:
+def join_windows(
+    rows: DataFrame, windows: DataFrame, received: str, zone: str, how: str = "inner"
+) -> DataFrame:
     """Join rows to every window that holds their UTC time ``received``.
 
     The rows need ``receipt_date`` and the windows ``start_utc`` and ``end_utc``. Matching on the
@@ -125,7 +127,9 @@ def charges_by_run(lab: Lab, runs: DataFrame) -> DataFrame:
 
 def _recorded_runs(lab: Lab) -> DataFrame:
     launched = F.col("launched_at")
-    window = report_window(launched, _cutoff_of(launched, F.col("entry_point"), lab.study), lab.study)
+    window = report_window(
+        launched, _cutoff_of(launched, F.col("entry_point"), lab.study), lab.study
+    )
     runs = lab.table("report_run").withColumn("launched_at", parse_timestamp("launched_at"))
     return runs.withColumns({"is_valid": launched.isNotNull(), **window})
 

@@ -18,9 +18,7 @@ _CHARGE = SCHEMAS["charge_event"]
 _JUDGED = {**_CHARGE, "copies": "bigint", "verdict": "string"}
 ACCEPTED = Table("accepted", _JUDGED, key=("charge_event_id",))
 QUARANTINED = Table("quarantined", _JUDGED, key=("charge_event_id",))
-UNREADABLE = Table(
-    "unreadable", {"raw_text": "string", "copies": "bigint"}, key=("raw_text",)
-)
+UNREADABLE = Table("unreadable", {"raw_text": "string", "copies": "bigint"}, key=("raw_text",))
 
 
 def read_charge_files(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
@@ -87,7 +85,7 @@ def ingest_charge_files(
 
 
 def _parse(name: str, kind: str) -> Column:
-    """A field in its declared type, or null if it does not hold one. Ids never pass through floats."""
+    """A field in its declared type, or null if it is not one. Ids never pass through floats."""
     text = F.col(name)
     if kind == "bigint":
         text = F.when(text.endswith(".00"), F.left(text, F.length(text) - 3)).otherwise(text)

@@ -1,6 +1,6 @@
 """One laboratory's tables as one study sees them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from labcohort.functions import ColumnOrName
 from labcohort.functions.times import local_date, utc_to_local
 from labcohort.operators.filters import Codes
+from labcohort.sources.narrowing import NarrowedSource
 from labcohort.sources.schemas import RECEIPT_DATE
 from labcohort.sources.tables import Overlay, Source, scan_relation
 from labcohort.study import CODE_LISTS, DEFAULT_STUDY, Study
@@ -38,6 +39,10 @@ class Lab:
         """The same laboratory with some tables replaced, such as the charges by one batch."""
         return Lab(self.spark, Overlay(self.source, tables), self.study)
 
+    def narrowed_to(self, charges: DataFrame, tables: Collection[str]) -> "Lab":
+        """The same laboratory with ``tables`` thinned to about what ``charges`` refer to."""
+        return Lab(self.spark, NarrowedSource(self.source, charges, tables), self.study)
+
     def charges(self) -> DataFrame:
         """``charge_event`` with ``receipt_date``: the stored partition column, or computed."""
         charges = self.table("charge_event")

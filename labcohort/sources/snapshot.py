@@ -38,7 +38,9 @@ class Snapshot:
         """
         missing = [name for name in LABORATORY_TABLES if self._store(spark, name).is_new()]
         # Opening every table first reports a wrong schema before anything is copied.
-        tables = run_together(spark, [partial(reader(source).read, spark, name) for name in missing])
+        tables = run_together(
+            spark, [partial(reader(source).read, spark, name) for name in missing]
+        )
         run_together(spark, [partial(self._copy, *table, zone) for table in zip(missing, tables)])
         if not self.is_published(spark):
             Folder(spark, self.location).claim(_PUBLISHED)

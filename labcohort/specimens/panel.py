@@ -16,7 +16,7 @@ PANEL_ASSAYS = {"WBC": "wbc", "ANC": "anc"}
 
 
 def cbc_panels(lab: Lab) -> DataFrame:
-    """``patient_id``, ``accession_nbr``, ``wbc`` and ``anc`` of each specimen that has a ``wbc``."""
+    """``patient_id``, ``accession_nbr``, ``wbc`` and ``anc`` of each specimen with a ``wbc``."""
     specimen = ["patient_id", "accession_nbr"]
     charges = filter_allowlist(lab.table("charge_event"), "catalog_cd", lab.codes(CBC))
     values = lookup_code_meaning(lab, latest_measurements(lab), {"task_assay_cd": "assay"})
@@ -25,7 +25,9 @@ def cbc_panels(lab: Lab) -> DataFrame:
         F.max(F.when(F.col("assay") == meaning, F.col("latest")))["value"].alias(name)
         for meaning, name in PANEL_ASSAYS.items()
     ]
-    measured = null_safe_join(charges.select(*specimen, "result_id").dropna(), values, ["result_id"])
+    measured = null_safe_join(
+        charges.select(*specimen, "result_id").dropna(), values, ["result_id"]
+    )
     return measured.groupBy(*specimen).agg(*columns).where(F.isnotnull("wbc"))
 
 

@@ -21,7 +21,7 @@ _TUBE = ["run_id", "cbc_accession_nbr"]
 def specimen_pull_list(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Each run's listed tubes with their micro partners; ``is_new`` in the first run to list one."""
+    """Each run's listed tubes with their micro partners; ``is_new`` where first listed."""
     lab = Lab(spark, source, study)
     runs = valid_runs(lab)
     tubes = _listed_tubes(run_entries(lab, runs), match_key(study))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labcohort.operators.joins import null_safe_join
+from labcohort.operators.sizing import fits_broadcast, fits_one_task
 from labcohort.session import run_together
 from labcohort.sources.schemas import conform, ddl, no_rows
 from labcohort.storage.files import Folder
@@ -76,6 +77,10 @@ class Store:
     ) -> DataFrame:
         """Those of ``rows`` whose key the table lacks."""
         known = self.read(table, partitions).select(*table.key)
+        if fits_broadcast(rows) and not fits_one_task(known):
+            # An anti join can broadcast only its right side, so that side is made small first.
+            offered = F.broadcast(rows.select(*table.key))
+            known = null_safe_join(known, offered, table.key, "left_semi")
         return null_safe_join(rows, known, table.key, "left_anti")
 
     def history(self, table: Table, partitions: Partitions | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcohort.functions.times import at_time_of_day, interval
+from labcohort.operators.sizing import stage_if_large
 from labcohort.plans.charges import is_cbc
 from labcohort.plans.extracts import ENTRY_COLUMNS, ENTRY_KEY, extract_entries
 from labcohort.plans.pairing import REPORT_COLUMNS, match_key, pair_entries
@@ -38,12 +39,14 @@ class CohortStream(StreamJob):
     tables hold when it arrives; delivering it again later adds the versions accepted since.
     """
 
+    tables = (ENTRIES, PAIRS)
+
     def update(self, batch: Lab, step: Step) -> None:
         study = batch.study
         days = ENTRIES.partitions_of(batch.charges())
         entries = extract_entries(batch, _in_daily_windows(batch.charges(), study))
         entries = entries.withColumn(RECEIPT_DATE, F.col("received_local").cast("date"))
-        new = stage(self.store.unseen(ENTRIES, entries, days))
+        new = stage(self.store.unseen(ENTRIES, stage_if_large(entries), days))
 
         key = [RECEIPT_DATE, *match_key(study)]
         known = self.store.read_matching(ENTRIES, new.select(*key).distinct(), days)

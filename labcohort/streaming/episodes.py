@@ -39,6 +39,7 @@ class EpisodeStream(StreamJob):
     A late charge extends an episode, or merges the two that it bridges.
     """
 
+    tables = (SEEN_CHARGES, EPISODE_DAYS)
     gap: timedelta = timedelta(hours=6)
 
     def update(self, batch: Lab, step: Step) -> None:
@@ -65,7 +66,9 @@ class EpisodeStream(StreamJob):
         step.write_all([(SEEN_CHARGES, new), (EPISODE_DAYS, *by_day)])
 
     def result(self) -> DataFrame:
-        episodes = self.store.read(EPISODE_DAYS).where(F.col(UTC_DATE) == F.col("first_utc").cast("date"))
+        episodes = self.store.read(EPISODE_DAYS).where(
+            F.col(UTC_DATE) == F.col("first_utc").cast("date")
+        )
         has_both = (F.least("cbc_charges", "micro_charges") > 0).alias("has_both")
         return episodes.select("patient_id", "first_utc", "last_utc", "charges", has_both)
 
@@ -89,7 +92,9 @@ class EpisodeStream(StreamJob):
         in_time = Window.partitionBy("patient_id").orderBy("first_utc")
         covered_until = F.max("last_utc").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("first_utc") <= covered_until + interval(self.gap)
-        marked = spans.withColumn("episode_start", F.when(~continues.eqNullSafe(True), F.col("first_utc")))
+        marked = spans.withColumn(
+            "episode_start", F.when(~continues.eqNullSafe(True), F.col("first_utc"))
+        )
         return marked.withColumn("episode_start", F.max("episode_start").over(in_time))
 
 

@@ -35,6 +35,7 @@ class HourlyReceiptsStream(StreamJob):
     after it. When it reaches this job does not matter.
     """
 
+    tables = (SEEN_CHARGES, HOURLY_COUNTS, UNTIMELY_CHARGES)
     allowed_delay: timedelta = LONGEST_WINDOW
 
     def update(self, batch: Lab, step: Step) -> None:

@@ -28,6 +28,8 @@ _OTHER = "other"
 class ChargeIngestStream(StreamJob):
     """Store every charge once, with its unit, under the route ``cbc``, ``micro`` or ``other``."""
 
+    tables = (ROUTED_CHARGES,)
+
     def update(self, batch: Lab, step: Step) -> None:
         charges = batch.charges()
         # All routes are searched: the code lists may have changed since a charge first came.
@@ -41,7 +43,9 @@ class ChargeIngestStream(StreamJob):
         )
         in_study_unit = on_list("unit_cd", batch.codes("unit")).eqNullSafe(True)
         located = new.join(batch.units(), "encntr_id", "left")
-        step.write(ROUTED_CHARGES, located.withColumns({"route": route, "in_study_unit": in_study_unit}))
+        step.write(
+            ROUTED_CHARGES, located.withColumns({"route": route, "in_study_unit": in_study_unit})
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(ROUTED_CHARGES)

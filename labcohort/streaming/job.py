@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from labcohort.operators.sizing import stage_if_large
 from labcohort.sources.lab import Lab
+from labcohort.sources.narrowing import PATIENT_TABLES
 from labcohort.sources.schemas import SCHEMAS, ddl
 from labcohort.storage.scratch import stage, staging_scope
 from labcohort.storage.store import Partitions, Step, Store, Table
@@ -33,7 +35,8 @@ class Feed:
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows of one table, under its declared schema."""
         rows = spark.readStream.schema(ddl(SCHEMAS[table]))
-        return rows.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{self.location}/{table}")
+        rows = rows.option("maxFilesPerTrigger", self.files_per_batch)
+        return rows.parquet(f"{self.location}/{table}")
 
 
 class StreamJob(ABC):
@@ -43,6 +46,8 @@ class StreamJob(ABC):
     again after a stop therefore either left no trace or finds nothing new.
     """
 
+    tables: tuple[Table, ...]
+
     def __init__(self, lab: Lab, output: str):
         """``lab`` supplies the static tables, opened anew for each batch; ``output`` the store."""
         self.lab = lab
@@ -60,7 +65,7 @@ class StreamJob(ABC):
         """Start or resume: a batch ``every`` so often, or by default until the feed is drained."""
         writer = (
             self._open(feed)
-            .writeStream.foreachBatch(lambda rows, _: self.apply(**self._tables(rows)))
+            .writeStream.foreachBatch(lambda rows, _: self.apply(**self._split(rows)))
             .option("checkpointLocation", str(checkpoint))
         )
         if every is None:
@@ -72,19 +77,24 @@ class StreamJob(ABC):
         self.start(feed, checkpoint).awaitTermination()
         return self.result()
 
-    def apply(self, **tables: DataFrame) -> None:
+    def apply(self, charge_event: DataFrame, **others: DataFrame) -> None:
         """Apply one batch, given by table name. A feed other than files can call this directly."""
+        static = self.lab.narrowed_to(charge_event, PATIENT_TABLES)
         with staging_scope(self.lab.spark), self.store.step() as step:
-            self.update(self.lab.with_tables(**tables), step)
+            self.update(static.with_tables(charge_event=charge_event, **others), step)
+
+    def compact_into(self, output: str) -> None:
+        """Copy the stopped job's tables, in few files, to a new store from which it can resume."""
+        self.store.compact_into(output, self.tables)
 
     def _new_rows(self, seen: Table, rows: DataFrame, days: Partitions) -> DataFrame:
         """Each row that the table ``seen`` lacks on the batch's ``days``, once and staged."""
-        return stage(self.store.unseen(seen, rows.distinct(), days))
+        return stage(self.store.unseen(seen, stage_if_large(rows.distinct()), days))
 
     def _open(self, feed: Feed) -> DataFrame:
         return feed.stream(self.lab.spark, "charge_event")
 
-    def _tables(self, rows: DataFrame) -> dict[str, DataFrame]:
+    def _split(self, rows: DataFrame) -> dict[str, DataFrame]:
         return {"charge_event": rows}
 
 

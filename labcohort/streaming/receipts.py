@@ -62,6 +62,8 @@ class EligibilityAlertStream(StreamJob):
     Later specimens update the alert. Nothing is sent.
     """
 
+    tables = (RECEIPTS, ALERTS)
+
     def update(self, batch: Lab, step: Step) -> None:
         days = RECEIPTS.partitions_of(batch.charges())
         new = self._new_rows(RECEIPTS, receipts(batch), days)
@@ -91,6 +93,7 @@ class UnmatchedSpecimenStream(StreamJob):
     A micro specimen received within ``hold`` of it takes it off again, however late that is posted.
     """
 
+    tables = (RECEIPTS, UNMATCHED)
     hold: timedelta = LONGEST_WINDOW
 
     def update(self, batch: Lab, step: Step) -> None:

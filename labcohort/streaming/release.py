@@ -48,6 +48,7 @@ class ResultReleaseStream(StreamJob):
     Either side may arrive first; it waits in the store for the other.
     """
 
+    tables = (ARRIVALS, RELEASES)
     patience: timedelta = LONGEST_WINDOW
 
     def update(self, batch: Lab, step: Step) -> None:
@@ -59,7 +60,9 @@ class ResultReleaseStream(StreamJob):
         charges, versions = sides_for_new_pairs(known, new, F.col("is_charge"))
         times = ("received_utc", "accepted_utc")
         pairs = join_within(
-            charges.selectExpr("result_id", "pairing", "id AS charge_event_id", "utc AS received_utc"),
+            charges.selectExpr(
+                "result_id", "pairing", "id AS charge_event_id", "utc AS received_utc"
+            ),
             versions.selectExpr(
                 "result_id", "pairing", "id AS perform_result_id", "utc AS accepted_utc", "status"
             ),
@@ -77,11 +80,12 @@ class ResultReleaseStream(StreamJob):
     def _open(self, feed: Feed) -> DataFrame:
         """Both feeds in one stream, so that one checkpoint covers them."""
         charges, versions = (
-            feed.stream(self.lab.spark, name).select(F.struct("*").alias(name)) for name in _STREAMED
+            feed.stream(self.lab.spark, name).select(F.struct("*").alias(name))
+            for name in _STREAMED
         )
         return charges.unionByName(versions, allowMissingColumns=True)
 
-    def _tables(self, rows: DataFrame) -> dict[str, DataFrame]:
+    def _split(self, rows: DataFrame) -> dict[str, DataFrame]:
         return {name: rows.where(F.isnotnull(name)).select(f"{name}.*") for name in _STREAMED}
 
 
@@ -92,7 +96,11 @@ def _arrivals(batch: Lab) -> DataFrame:
     )
     versions = batch.table("perform_result").join(accepted_statuses(batch), "result_status_cd")
     versions = versions.selectExpr(
-        "false AS is_charge", "perform_result_id AS id", "result_id", "perform_dt_tm AS utc", "status"
+        "false AS is_charge",
+        "perform_result_id AS id",
+        "result_id",
+        "perform_dt_tm AS utc",
+        "status",
     )
     arrivals = charges.dropna().unionByName(versions, allowMissingColumns=True)
     return arrivals.withColumn(UTC_DATE, F.col("utc").cast("date"))

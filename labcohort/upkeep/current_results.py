@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labcohort.operators.joins import id_prefilter
+from labcohort.operators.prefilter import IdPrefilter
 from labcohort.operators.sizing import fits_one_task
 from labcohort.plans.dictionary import accepted_statuses
 from labcohort.sources.lab import Lab
@@ -38,14 +38,16 @@ class CurrentResults:
         self._store = Store(lab.spark, location)
 
     def apply(self, versions: DataFrame) -> None:
-        """Insert, update or remove the results that a delivery of ``perform_result`` rows touches."""
+        """Insert, update or remove the results that a delivery of versions touches."""
         delivered = conform(versions, VERSIONS.columns)
         known = self._known_versions(delivered)
         with staging_scope(self._lab.spark), self._store.step() as step:
             new = delivered.distinct().join(known, "perform_result_id", "left_anti")
             latest = stage(self._latest(known.unionByName(new)))
             accepted = F.isnotnull("status")
-            step.write_all([(VERSIONS, new), (CURRENT, latest.where(accepted), latest.where(~accepted))])
+            step.write_all(
+                [(VERSIONS, new), (CURRENT, latest.where(accepted), latest.where(~accepted))]
+            )
 
     def read(self) -> DataFrame:
         """The stored table."""
@@ -61,12 +63,14 @@ class CurrentResults:
     def _known_versions(self, delivered: DataFrame) -> DataFrame:
         stored = self._store.read(VERSIONS)
         if not fits_one_task(stored):
-            stored = id_prefilter(delivered, "result_id")(stored)
+            stored = IdPrefilter(delivered, "result_id").apply(stored, "result_id")
         return stored.join(delivered, "result_id", "left_semi")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest = F.max(
-            F.struct("perform_dt_tm", "perform_result_id", "result_status_cd", "result_value_numeric")
+            F.struct(
+                "perform_dt_tm", "perform_result_id", "result_status_cd", "result_value_numeric"
+            )
         )
         return (
             versions.groupBy("result_id")

@@ -37,7 +37,10 @@ def listed_persons(lab: Lab, runs: DataFrame) -> DataFrame:
         .groupBy("run_id", "person_id", "mrn", "pt_location")
         .agg(*side_counts())
         .where(F.least("cbc_rows", "micro_rows") > 0)
-        .join(broadcast_if_small(runs.select("run_id", F.col("window_end").alias("listed_at"))), "run_id")
+        .join(
+            broadcast_if_small(runs.select("run_id", F.col("window_end").alias("listed_at"))),
+            "run_id",
+        )
         .select(*LISTINGS.columns)
     )
 
@@ -49,7 +52,7 @@ class EnrollmentRegistry:
         self._store = Store(spark, location)
 
     def merge(self, listings: DataFrame) -> None:
-        """Insert or update the persons in a batch of ``listed_persons``, in any order of batches."""
+        """Insert or update the persons in a batch of ``listed_persons``, in any order."""
         batch = conform(listings, LISTINGS.columns).distinct()
         known = self._store.read_matching(LISTINGS, batch.select("person_id"))
         new = batch.join(known, list(LISTINGS.key), "left_anti")

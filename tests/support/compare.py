@@ -69,6 +69,8 @@ def _ordered(rows):
 
 def _close(first, second):
     return all(
-        isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and b is not None else a == b
+        isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        if isinstance(a, float) and b is not None
+        else a == b
         for a, b in zip(first, second, strict=True)
     )

@@ -51,7 +51,12 @@ def settings(spark):
 def as_if_huge(settings):
     """Make small tables take the paths meant for huge ones: no broadcasts, and keys get split."""
     settings(
-        {TASK_BYTES: 0, TASK_ROWS: 12, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+        {
+            TASK_BYTES: 0,
+            TASK_ROWS: 12,
+            BROADCAST_BYTES: 0,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
     )
 
 

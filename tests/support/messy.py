@@ -13,12 +13,54 @@ from tests.support import tables as codes
 HOT_PERSON = 1
 
 _DAYS = ["2023-11-05", "2024-03-03", "2024-03-09", "2024-03-10", "2024-03-10", "2024-03-13"]
-_CLOCKS = ["00:00:00", "01:30:00", "04:00:00", "10:00:00", "10:30:00", "10:35:59", "16:00:00", "18:00:00", "21:30:00", "23:59:59"]
+_CLOCKS = [
+    "00:00:00",
+    "01:30:00",
+    "04:00:00",
+    "10:00:00",
+    "10:30:00",
+    "10:35:59",
+    "16:00:00",
+    "18:00:00",
+    "21:30:00",
+    "23:59:59",
+]
 _NUDGES = [0, 0, 0, 0.000001, -0.000001, 0.5, 1, -1, 3600]
-_NAMES = [None, "", "DOE, JO", "DOE, JO", "DOE, JO ", 'O"NE\\, <A> & B', "TWO\r\nLINES\r", "#É́", "Ｚ", "\U00020bb7"]
+_NAMES = [
+    None,
+    "",
+    "DOE, JO",
+    "DOE, JO",
+    "DOE, JO ",
+    'O"NE\\, <A> & B',
+    "TWO\r\nLINES\r",
+    "#É́",
+    "Ｚ",
+    "\U00020bb7",
+]
 _MRNS = [None, "", "000", "000\n", " 7", "Ｚ", "\U00020bb7", *[f"0{number}" for number in range(12)]]
-_ACCESSIONS = [None, "", "001234", " 202407000000001", "202407000000001B", 'a,"b"\nc', *[f"20240700000000{n}" for n in range(1, 7)]]
-_NUMBERS = [None, "0", "-0.004", "2.675", "2.5", "-2.5", "7.123456", "9", "10", "1234.5", "999999999999.999999"]
+_ACCESSIONS = [
+    None,
+    "",
+    "001234",
+    " 202407000000001",
+    "202407000000001B",
+    'a,"b"\nc',
+    *[f"20240700000000{n}" for n in range(1, 7)],
+]
+_NUMBERS = [
+    None,
+    "0",
+    "-0.004",
+    "2.675",
+    "2.5",
+    "-2.5",
+    "7.123456",
+    "9",
+    "10",
+    "1234.5",
+    "999999999999.999999",
+]
 _ALPHAS = [None, "", " ", "\tflag", " high ", "9", "10", "None", 'a, "b"\n']
 _TEXTS = [
     "comment under id 0",
@@ -57,7 +99,19 @@ def messy_tables(seed):
             pick([None, 0, 1, *[rng.randrange(130)] * 9]),
             pick(_ACCESSIONS),
             received,
-            pick([None, 0, codes.CBC, codes.CBC, codes.CBC, codes.CBC_TWIN, codes.CULTURE, codes.SWAB, codes.OTHER_TEST]),
+            pick(
+                [
+                    None,
+                    0,
+                    codes.CBC,
+                    codes.CBC,
+                    codes.CBC,
+                    codes.CBC_TWIN,
+                    codes.CULTURE,
+                    codes.SWAB,
+                    codes.OTHER_TEST,
+                ]
+            ),
             pick([None, codes.SECTION, codes.SECTION, codes.OTHER_SECTION]),
             pick([None, 0, codes.OTHER_SITE, *[codes.MAIN_SITE] * 7]),
             (received or moment()) + delay,
@@ -68,7 +122,14 @@ def messy_tables(seed):
             version_id,
             pick([1, *[rng.randrange(125)] * 15]),
             pick([None, *range(codes.VERIFIED, codes.OTHER_SET + 1), *[codes.VERIFIED] * 8]),
-            pick([None, 5, *codes.RESULT_TYPE.values(), *[codes.RESULT_TYPE[3], codes.RESULT_TYPE[8], codes.RESULT_TYPE[4]] * 5]),
+            pick(
+                [
+                    None,
+                    5,
+                    *codes.RESULT_TYPE.values(),
+                    *[codes.RESULT_TYPE[3], codes.RESULT_TYPE[8], codes.RESULT_TYPE[4]] * 5,
+                ]
+            ),
             pick([None, 99, *range(12)]),
             pick(instruments),
             pick([None, -1, 99, 0, 0, 0, *range(len(_TEXTS))]),
@@ -84,9 +145,18 @@ def messy_tables(seed):
         holder = HOT_PERSON if alias_id % 3 == 0 else pick([*range(7, 150), 7, 8, 9, 10])
         start = pick([None, datetime(2020, 1, 1), *[moment()] * 8])
         ends = [None, datetime(2100, 1, 1), start, moment()]
-        ends += [start and start + timedelta(hours=hours) for hours in (0.5, 0.5, 2, 2, 6, 6, 6, 30)]
+        ends += [
+            start and start + timedelta(hours=hours) for hours in (0.5, 0.5, 2, 2, 6, 6, 6, 30)
+        ]
         value = pick(_MRNS) if holder < 30 else f"5{holder + rng.randrange(2)}"
-        return (alias_id, holder, pick([None, "mrn", "INSURER", *["MRN"] * 20]), value, start, pick(ends))
+        return (
+            alias_id,
+            holder,
+            pick([None, "mrn", "INSURER", *["MRN"] * 20]),
+            value,
+            start,
+            pick(ends),
+        )
 
     instruments = [None, codes.ANALYZER, codes.ANALYZER, codes.OTHER_ANALYZER]
     assays = [None, 0, codes.WBC, codes.WBC, codes.WBC_TWIN, codes.ANC, codes.ANC, codes.PLATELETS]
@@ -98,14 +168,24 @@ def messy_tables(seed):
     lists = [(name, code) for name, listed in codes.CODE_LISTS.items() for code in listed]
     rows = {
         "charge_event": rng.sample(charges + rng.choices(charges, k=80), k=780),
-        "person": [(n, pick(_NAMES[:4] if 2 <= n < 7 else _NAMES)) for n in [-5, *range(99), *range(100, 140)]],
+        "person": [
+            (n, pick(_NAMES[:4] if 2 <= n < 7 else _NAMES))
+            for n in [-5, *range(99), *range(100, 140)]
+        ],
         "encounter": [(0, codes.WARD_B), *enumerate(units, start=1)],
         "lab_result": [(result_id, pick(assays)) for result_id in range(120)],
         "perform_result": [version(version_id) for version_id in range(330)],
         "alias_history": [alias(alias_id) for alias_id in range(540)],
         "text_store": list(enumerate(_TEXTS)),
         "reference_range_factor": [
-            (n, pick([None, 0, 1, 2, 3, 3, 3, 4]), number(), number(), pick(instruments), pick(assays))
+            (
+                n,
+                pick([None, 0, 1, 2, 3, 3, 3, 4]),
+                number(),
+                number(),
+                pick(instruments),
+                pick(assays),
+            )
             for n in range(12)
         ],
         "result_format": [
@@ -113,11 +193,24 @@ def messy_tables(seed):
             for instrument in (codes.ANALYZER, codes.OTHER_ANALYZER)
             for assay in (0, codes.WBC, codes.WBC_TWIN, codes.ANC)
         ],
-        "study_code": [*lists, *lists[:5], ("micro", codes.CBC_TWIN), ("micro", 0), ("Unit", codes.OTHER_WARD)],
+        "study_code": [
+            *lists,
+            *lists[:5],
+            ("micro", codes.CBC_TWIN),
+            ("micro", 0),
+            ("Unit", codes.OTHER_WARD),
+        ],
         "report_run": [
-            (50 - n, text, pick([None, "script", "notebook"]), pick([None, [], ["b@lab.invalid", "a@lab.invalid"]]))
+            (
+                50 - n,
+                text,
+                pick([None, "script", "notebook"]),
+                pick([None, [], ["b@lab.invalid", "a@lab.invalid"]]),
+            )
             for n, text in enumerate(launches)
         ],
     }
-    tables = {name: [dict(zip(SCHEMAS[name], row)) for row in table] for name, table in rows.items()}
+    tables = {
+        name: [dict(zip(SCHEMAS[name], row)) for row in table] for name, table in rows.items()
+    }
     return tables | {"code_value": codes.DICTIONARY}

@@ -116,7 +116,9 @@ class SmallLab:
 
     def person(self, name="DOE, JO", mrn="0042"):
         """Add a person, with an MRN that never ends unless it is None."""
-        person_id = self.add("person", person_id=next(self._ids), name_full_formatted=name)["person_id"]
+        person_id = self.add(
+            "person", person_id=next(self._ids), name_full_formatted=name
+        )["person_id"]
         if mrn is not None:
             self.alias(person_id, mrn, datetime(2020, 1, 1))
         return person_id
@@ -159,7 +161,9 @@ class SmallLab:
 
     def cbc(self, person, clock, value="7.5", assay=WBC, procedure=CBC, version=None, **columns):
         """Add a blood count whose result was verified ten minutes after receipt."""
-        result_id = self.add("lab_result", result_id=next(self._ids), task_assay_cd=assay)["result_id"]
+        result_id = self.add(
+            "lab_result", result_id=next(self._ids), task_assay_cd=assay
+        )["result_id"]
         stored = {"perform_dt_tm": utc(clock) + timedelta(minutes=10)}
         self.version(result_id, value, **(stored | (version or {})))
         return self.charge(person, clock, procedure, result_id=result_id, **columns)

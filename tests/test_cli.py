@@ -47,7 +47,16 @@ def test_report_from_a_charge_store_with_the_studys_own_settings(spark, run, stu
 @pytest.mark.parametrize("hours, pairs", [(3, 1), (2.5, 0)])
 def test_a_job_takes_settings(run, study, tmp_path, hours, pairs):
     output = tmp_path / "pairs"
-    run("run", "rolling_window_pairs", "--set", f"within={hours}", "--study", study, "--output", output)
+    run(
+        "run",
+        "rolling_window_pairs",
+        "--set",
+        f"within={hours}",
+        "--study",
+        study,
+        "--output",
+        output,
+    )
     assert pq.read_table(output).num_rows == pairs
 
 
@@ -63,12 +72,17 @@ def test_sql_file(run, tmp_path, capsys):
 
 
 def test_stream_drains_its_feed(run, small, tmp_path):
-    write_rows(tmp_path / "feed/charge_event/1.parquet", "charge_event", small.tables["charge_event"])
+    write_rows(
+        tmp_path / "feed/charge_event/1.parquet", "charge_event", small.tables["charge_event"]
+    )
     run(
         *("stream", "ingest", "--feed", tmp_path / "feed"),
         *("--checkpoint", tmp_path / "checkpoint", "--output", tmp_path / "store"),
     )
-    assert sorted(pq.read_table(tmp_path / "store/charges")["route"].to_pylist()) == ["cbc", "micro"]
+    assert sorted(pq.read_table(tmp_path / "store/charges")["route"].to_pylist()) == [
+        "cbc",
+        "micro",
+    ]
 
 
 def test_every_job_is_listed_with_a_summary(capsys):

@@ -46,7 +46,9 @@ def crowded(tmp_path_factory):
         table = pq.read_table(f"{folder}/{name}.parquet").take(np.zeros(size, int))
         for column, content in columns.items():
             place = table.schema.get_field_index(column)
-            table = table.set_column(place, column, pa.array(content).cast(table.schema[place].type))
+            table = table.set_column(
+                place, column, pa.array(content).cast(table.schema[place].type)
+            )
         pq.write_table(table, f"{folder}/{name}.parquet")
     return folder
 
@@ -57,7 +59,11 @@ def folder(request):
 
 
 def exact(folder, sql):
-    return duck(folder).sql(with_dependencies(f"-- uses: distinct_charges, measurements\n{sql}")).fetchall()
+    return (
+        duck(folder)
+        .sql(with_dependencies(f"-- uses: distinct_charges, measurements\n{sql}"))
+        .fetchall()
+    )
 
 
 def side_by_side(estimated, true, key_width):
@@ -104,7 +110,9 @@ def test_result_quantiles(spark, folder):
         """SELECT task_assay_cd, service_resource_cd, list_sort(list(result_value_numeric))
            FROM measurements GROUP BY ALL""",
     )
-    for (size, *found), (measured,) in side_by_side(approx_result_quantiles(spark, folder), true, 2):
+    for (size, *found), (measured,) in side_by_side(
+        approx_result_quantiles(spark, folder), true, 2
+    ):
         assert size == len(measured)
         assert found == sorted(found)
         for rank, value in zip(QUANTILES.values(), found):
@@ -114,7 +122,9 @@ def test_result_quantiles(spark, folder):
 
 
 def test_heavy_keys(spark, folder):
-    reported = {(column, key): rows for column, key, rows in approx_heavy_keys(spark, folder).collect()}
+    reported = {
+        (column, key): rows for column, key, rows in approx_heavy_keys(spark, folder).collect()
+    }
     for column in ("patient_id", "encntr_id", "catalog_cd", "patient_fac_cd"):
         counts = exact(folder, f"SELECT {column}, count(*) FROM charge_event GROUP BY ALL")
         total = sum(rows for _, rows in counts)

@@ -54,7 +54,9 @@ def test_accession_is_printed_in_three_pieces(gives):
 
 
 def test_only_spaces_are_trimmed_and_nothing_left_is_null(gives):
-    gives(trim_to_null("a"), "a string", {" a ": "a", "\ta": "\ta", "  ": None, "": None, None: None})
+    gives(
+        trim_to_null("a"), "a string", {" a ": "a", "\ta": "\ta", "  ": None, "": None, None: None}
+    )
 
 
 def test_concatenation_reads_null_as_empty(gives):
@@ -120,7 +122,21 @@ def test_rich_text_agrees_with_a_character_by_character_reading(gives):
         return words.replace("{", "").replace("}", "").strip(" \t\r\n") or None
 
     # Random markup, made up for the test; most of it is malformed on purpose.
-    pieces = ["{", "{{{", "}", "}}", "{\\fonttbl", "{\\info ", "{\\*", "\\b", "\\", "-1", " ", "é", "\n"]
+    pieces = [
+        "{",
+        "{{{",
+        "}",
+        "}}",
+        "{\\fonttbl",
+        "{\\info ",
+        "{\\*",
+        "\\b",
+        "\\",
+        "-1",
+        " ",
+        "é",
+        "\n",
+    ]
     rng = random.Random(1)
     texts = ["{\\rtf" + "".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(3000)]
     texts.append("{\\rtf1{\\info" + "{x}" * 100_000 + "} " + "word " * 100_000 + "end}")
@@ -162,11 +178,17 @@ def test_local_time_agrees_with_the_zone_database(gives, zone):
         for nudge in (-1, 0)
     ]
     local = {
-        instant: instant.replace(tzinfo=timezone.utc).astimezone(ZoneInfo(zone)).replace(tzinfo=None)
+        instant: instant.replace(tzinfo=timezone.utc)
+        .astimezone(ZoneInfo(zone))
+        .replace(tzinfo=None)
         for instant in instants
     }
     gives(utc_to_local("a", zone), "a timestamp_ntz", local)
-    gives(local_date("a", zone), "a timestamp_ntz", {utc: clock.date() for utc, clock in local.items()})
+    gives(
+        local_date("a", zone),
+        "a timestamp_ntz",
+        {utc: clock.date() for utc, clock in local.items()},
+    )
 
 
 def test_an_hour_that_the_session_zone_skips_is_left_alone(gives):

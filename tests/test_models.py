@@ -40,7 +40,9 @@ def test_micro_likelihood_ranks_better_than_the_white_cell_count(spark, sample,
     panels = table(sample, "cbc_panel_wide").rename(columns={"patient_id": "person_id"})
     rows = scored.toPandas().merge(panels, how="left")
     train, test = (rows[rows.split == split] for split in ("train", "test"))
-    assert auc(test.label, test.probability) > auc(test.label, test.wbc.astype(float).fillna(-np.inf))
+    assert auc(test.label, test.probability) > auc(
+        test.label, test.wbc.astype(float).fillna(-np.inf)
+    )
     assert train.probability.mean() == pytest.approx(train.label.mean(), abs=0.01)
     again = score_specimens(Lab(spark, sample), model)
     assert_same_rows(again.collect(), scored.drop("split", "label").collect())
@@ -60,7 +62,9 @@ def test_waiting_time_beats_the_median_of_procedure_and_hour(spark, sample, tmp_
     train, test = (rows[rows.split == split] for split in ("train", "test"))
     medians = train.groupby(["catalog_cd", "hour"]).actual_seconds.median().rename("usual")
     usual = test.join(medians, ["catalog_cd", "hour"]).usual.fillna(train.actual_seconds.median())
-    errors = [(guess - test.actual_seconds).abs().mean() for guess in (test.predicted_seconds, usual)]
+    errors = [
+        (guess - test.actual_seconds).abs().mean() for guess in (test.predicted_seconds, usual)
+    ]
     assert errors[0] < errors[1]
     again = score_charges(Lab(spark, sample), model)
     assert set(scored.select(again.columns).collect()) < set(again.collect())
@@ -85,7 +89,9 @@ def test_forecast_beats_repeating_last_week_and_ignores_the_future(spark, reques
     forecast, week = receipt_volume_forecast(spark, folder), table(folder, "forecast_week")
     rows = forecast.toPandas().merge(week, how="outer", validate="one_to_one")
     assert len(rows.dropna()) == len(rows) == len(week)
-    assert ((rows.forecast - rows.actual) ** 2).mean() < ((rows.week_before - rows.actual) ** 2).mean()
+    assert ((rows.forecast - rows.actual) ** 2).mean() < (
+        (rows.week_before - rows.actual) ** 2
+    ).mean()
 
     past = Lab(spark, folder).table("charge_event").where("in_lab_dt_tm < '2024-03-11 04:00:00'")
     blind = receipt_volume_forecast(spark, Overlay(folder, {"charge_event": past}))
@@ -96,7 +102,9 @@ def test_profile_centers_are_settled_and_beat_a_plain_cut(spark, sample):
     rows = cbc_profile_clusters(spark, sample).toPandas().sort_values(["x", "y"])
     counts = table(sample, "cbc_panel_wide")[["wbc", "anc"]].astype(float)
     points = rows[["x", "y"]].to_numpy()
-    assert np.allclose(points, np.log1p(counts[(counts >= 0).all(axis=1)].sort_values(["wbc", "anc"])))
+    assert np.allclose(
+        points, np.log1p(counts[(counts >= 0).all(axis=1)].sort_values(["wbc", "anc"]))
+    )
 
     clusters = rows.groupby("cluster_no")[["center_x", "center_y", "x", "y"]].mean()
     centers = clusters[["center_x", "center_y"]].to_numpy()
@@ -126,7 +134,9 @@ def test_duplicate_scores_find_linked_registrations(spark, large_sample, small,
 
     persons = table(large_sample, "patient_identity_clusters")
     linked = pairs[pairs.label.eq(True)]
-    assert set(pd.concat([linked[side] for side in PAIR])) == set(persons[persons.cluster_size > 1].person_id)
+    assert set(pd.concat([linked[side] for side in PAIR])) == set(
+        persons[persons.cluster_size > 1].person_id
+    )
     assert len(pairs) < 2 * len(persons)
 
     # Made-up names: the same one retyped, and a relative.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from labcohort.operators.components import connected_components
 from labcohort.operators.filters import filter_allowlist, filter_null_or_allowlist
-from labcohort.operators.joins import id_prefilter, lookup_optional, natural_join
+from labcohort.operators.joins import lookup_optional, natural_join
 from labcohort.operators.periods import flatten_periods, value_at
+from labcohort.operators.prefilter import IdPrefilter
 from labcohort.operators.proximity import flag_near, join_within
 from labcohort.operators.sequences import (
     accumulate,
@@ -41,7 +42,12 @@ def moments(rng, count, hours=200):
     """Distinct times on or a microsecond beside whole hours, with a key each."""
     return list(
         {
-            (rng.choice(KEYS), at("00:00") + rng.randrange(hours) * HOUR + rng.choice([-1, 0, 0, 1]) * timedelta.resolution): None
+            (
+                rng.choice(KEYS),
+                at("00:00") + rng.randrange(hours) * HOUR + rng.choice(
+                    [-1, 0, 0, 1]
+                ) * timedelta.resolution,
+            ): None
             for _ in range(count)
         }
     )
@@ -65,7 +71,9 @@ def test_natural_join_equals_a_pandas_merge(spark, rng, at_any_size):
         stage(spark.createDataFrame(left, "k string, a long, j string")),
         stage(spark.createDataFrame(right, "j string, k string, b long")),
     )
-    merged = pd.merge(pd.DataFrame(left, columns=list("kaj")), pd.DataFrame(right, columns=list("jkb")))
+    merged = pd.merge(
+        pd.DataFrame(left, columns=list("kaj")), pd.DataFrame(right, columns=list("jkb"))
+    )
     assert joined.columns == list(merged.columns)
     assert_same_rows(joined.collect(), merged.itertuples(index=False))
 
@@ -110,8 +118,8 @@ def test_optional_lookup_keeps_every_row_and_finds_id_zero(spark):
 
 def test_id_prefilter_keeps_what_is_wanted_and_little_else(spark, at_any_size):
     wanted = [None, 0, -70_000, -1, 50_000, 50_001]
-    narrow = id_prefilter(spark.createDataFrame([(key,) for key in wanted], "id long"), "id")
-    kept = Counter(values(narrow(spark.range(-300_000, 300_000)), "id"))
+    prefilter = IdPrefilter(stage(spark.createDataFrame(zip(wanted), "id long")), "id")
+    kept = Counter(values(prefilter.apply(spark.range(-300_000, 300_000), "id"), "id"))
     assert all(kept[key] == 1 for key in wanted[1:])
     assert len(kept) < 150_000
 
@@ -119,27 +127,35 @@ def test_id_prefilter_keeps_what_is_wanted_and_little_else(spark, at_any_size):
 def test_running_aggregates_equal_a_loop(spark, rng, at_any_size):
     rows = [(rng.choice(KEYS), place, rng.choice([None, *range(-5, 50)])) for place in range(300)]
     columns = {"a": sum_before("v"), "b": sum_after("v"), "c": max_before("v"), "d": min_after("v")}
-    found = accumulate(stage(spark.createDataFrame(rows, "k string, o long, v long")), ["k"], ["o"], columns)
+    found = accumulate(
+        stage(spark.createDataFrame(rows, "k string, o long, v long")), ["k"], ["o"], columns
+    )
     expected = []
     for key, place, value in rows:
         before = [v for k, o, v in rows if k == key and o < place and v is not None]
         after = [v for k, o, v in rows if k == key and o > place and v is not None]
         parts = [(sum, before), (sum, after), (max, before), (min, after)]
-        expected.append((key, place, value, *[combine(some) if some else None for combine, some in parts]))
+        expected.append(
+            (key, place, value, *[combine(some) if some else None for combine, some in parts])
+        )
     assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_row_index_has_no_gaps_even_among_copies(spark, rng, at_any_size, keys):
     rows = [("hot", rng.choice([None, "10", "9", "9", "Ｚ", "\U00020bb7"])) for _ in range(120)]
-    numbered = row_index(stage(spark.createDataFrame(rows, "k string, text string")), keys, ["text"])
+    numbered = row_index(
+        stage(spark.createDataFrame(rows, "k string, text string")), keys, ["text"]
+    )
     in_order = sorted((text for _, text in rows), key=lambda text: text or "")
     assert_same_rows(numbered.select("row_index", "text").collect(), enumerate(in_order))
 
 
 def test_neighbours_are_the_nearest_on_each_side(spark, rng, at_any_size):
     rows, others = moments(rng, 150, hours=40), moments(rng, 40, hours=40)
-    frames = [stage(spark.createDataFrame(side, "k string, t timestamp_ntz")) for side in (rows, others)]
+    frames = [
+        stage(spark.createDataFrame(side, "k string, t timestamp_ntz")) for side in (rows, others)
+    ]
     expected = [
         (
             key,
@@ -164,7 +180,9 @@ def test_join_within_includes_both_limits(spark, rng, before, after):
         before,
         after,
     )
-    expected = [(k, a, b) for k, a in left for j, b in right if k == j and a - before <= b <= a + after]
+    expected = [
+        (k, a, b) for k, a in left for j, b in right if k == j and a - before <= b <= a + after
+    ]
     assert_same_rows(pairs.collect(), expected)
 
 
@@ -172,7 +190,8 @@ def test_near_flag_equals_a_search_of_all_others(spark, rng):
     rows, others = moments(rng, 500), moments(rng, 40)
     frames = [spark.createDataFrame(side, "k string, t timestamp_ntz") for side in (rows, others)]
     expected = [
-        (key, time, any(k == key and abs(t - time) <= 3 * HOUR for k, t in others)) for key, time in rows
+        (key, time, any(k == key and abs(t - time) <= 3 * HOUR for k, t in others))
+        for key, time in rows
     ]
     assert_same_rows(flag_near(*frames, ["k"], "t", 3 * HOUR, "near").collect(), expected)
 
@@ -185,13 +204,19 @@ def test_flattened_periods_answer_like_the_overlapping_ones(spark, rng):
     periods += [("many", 700, None, "open"), ("few", 10, None, "open")]
 
     def winner(key, instant):
-        holding = [(s, v) for k, s, e, v in periods if k == key and s <= instant and (e is None or instant < e)]
+        holding = [
+            (s, v)
+            for k, s, e, v in periods
+            if k == key and s <= instant and (e is None or instant < e)
+        ]
         return max(holding)[1] if holding else None
 
     schema = "k string, period_start long, period_end long, v string"
     timeline = stage(flatten_periods(spark.createDataFrame(periods, schema), "k", "v"))
     questions = [(key, instant) for key in ("many", "few", "none") for instant in range(-1, 1000)]
-    answers = value_at(spark.createDataFrame(questions, "k string, t long"), timeline, "k", "t", "v")
+    answers = value_at(
+        spark.createDataFrame(questions, "k string, t long"), timeline, "k", "t", "v"
+    )
     assert_same_rows(answers.collect(), [(*question, winner(*question)) for question in questions])
     for key, start, _, value in timeline.collect():
         assert winner(key, start - 1) != value
@@ -215,7 +240,13 @@ def test_components_span_long_chains_across_batches(spark, rng, settings):
     settings({"spark.sql.execution.arrow.maxBytesPerBatch": 64})
     nodes = rng.sample(range(-1000, 1000), 260)
     chain, star, ring = nodes[:150], nodes[150:250], nodes[250:]
-    edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], *zip(ring, ring[1:] + ring[:1])]
+    edges = [
+        *zip(chain, chain[1:]),
+        *[(star[0], leaf) for leaf in star],
+        *zip(ring, ring[1:] + ring[:1]),
+    ]
     found = connected_components(spark.createDataFrame(edges * 2, "a long, b long"), "a", "b")
-    expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)
+    ]
     assert_same_rows(found.collect(), expected)

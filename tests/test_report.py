@@ -26,7 +26,9 @@ def folder(tmp_path_factory):
         return lab.cbc(person, cbc_at, **cbc)
 
     def again(charge, **changes):
-        lab.add("charge_event", **(charge | {"charge_event_id": -charge["charge_event_id"]} | changes))
+        lab.add(
+            "charge_event", **(charge | {"charge_event_id": -charge["charge_event_id"]} | changes)
+        )
 
     patient("on both bounds", cbc_at="10:30:00", micro_at="04:00:00")
     patient("a second early", micro_at="03:59:59")
@@ -136,7 +138,9 @@ def test_same_person_matching_drops_only_the_namesakes(spark, folder, report):
 
 def test_the_cutoff_and_the_zone_move_the_window(spark, folder):
     launch = at("14:30")
-    in_london = cohort_report(spark, folder, Study(zone="Europe/London"), launched_at=launch, cutoff=time(15))
+    in_london = cohort_report(
+        spark, folder, Study(zone="Europe/London"), launched_at=launch, cutoff=time(15)
+    )
     (row,) = rows_of(in_london.collect(), "a second early")
     assert row.micro_date_time_in_lab == at("08:59:59")
 
@@ -154,7 +158,10 @@ def test_window_start_depends_on_entry_point_and_cutoff(spark, small):
         small.run(f"2024-03-05 {clock}", entry_point)
     small.run("2024-02-30 10:00:00")
     found = tuples(run_windows(spark, small.write()), "run_id", "is_valid", "window_start")
-    assert [row[1:] for row in found] == [*[(True, at(start)) for start in launches.values()], (False, None)]
+    assert [row[1:] for row in found] == [
+        *[(True, at(start)) for start in launches.values()],
+        (False, None),
+    ]
 
 
 def test_each_result_type_shows_its_own_column(spark, small):

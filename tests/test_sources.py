@@ -61,7 +61,9 @@ def test_narrow_ids_and_zoned_timestamps_are_read_without_loss(spark, small):
     path = f"{small.write()}/alias_history.parquet"
     table = pq.read_table(path)
     schema = table.schema.set(1, pa.field("person_id", pa.int32()))
-    pq.write_table(table.cast(schema.set(4, pa.field("valid_from", pa.timestamp("us", "UTC")))), path)
+    pq.write_table(
+        table.cast(schema.set(4, pa.field("valid_from", pa.timestamp("us", "UTC")))), path
+    )
     aliases = scan_relation(spark, path.rpartition("/")[0], "alias_history")
     assert tuples(aliases, "person_id", "valid_from") == [(1, at("2024-03-10 02:30"))]
 
@@ -130,7 +132,9 @@ def test_database_extract_is_the_same_however_it_is_divided(
 ):
     monkeypatch.setattr("labcohort.sources.lab.MAX_LITERAL_CODES", literal_codes)
     divided = replace(database, partitions=partitions)
-    charges = extract_charges(Lab(spark, messy), divided, at("2024-03-09 04:00"), at("2024-03-10 10:30"))
+    charges = extract_charges(
+        Lab(spark, messy), divided, at("2024-03-09 04:00"), at("2024-03-10 10:30")
+    )
     assert dict(charges.dtypes) == SCHEMAS["charge_event"]
     assert f"numPartitions={partitions}" in plan_of(charges)
     assert_matches_sql(charges, messy, CHARGES_AROUND_THE_CLOCK_CHANGE)
@@ -139,7 +143,8 @@ def test_database_extract_is_the_same_however_it_is_divided(
 def test_a_database_can_be_the_source_of_a_job(spark, messy, database):
     study = Study(code_lists=CODE_LISTS)
     assert_same_rows(
-        study_receipts(spark, database, study).collect(), study_receipts(spark, messy, study).collect()
+        study_receipts(spark, database, study).collect(),
+        study_receipts(spark, messy, study).collect(),
     )
 
 
@@ -149,7 +154,9 @@ def test_database_login_stays_out_of_logs():
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_charge_files_are_sorted_into_accepted_quarantined_and_unreadable(spark, tmp_path, multiline):
+def test_charge_files_are_sorted_into_accepted_quarantined_and_unreadable(
+    spark, tmp_path, multiline
+):
     def record(charge_id, **changed):
         usual = dict.fromkeys(SCHEMAS["charge_event"], "7.00") | {
             "charge_event_id": f"{charge_id}.00",
@@ -160,7 +167,12 @@ def test_charge_files_are_sorted_into_accepted_quarantined_and_unreadable(spark,
         return ",".join((usual | changed).values())
 
     # These records are corrupted on purpose, for the test.
-    unreadable = ["not a charge", record(8, patient_id="7.50"), record(9, in_lab_dt_tm="noon"), record(10) + ",extra"]
+    unreadable = [
+        "not a charge",
+        record(8, patient_id="7.50"),
+        record(9, in_lab_dt_tm="noon"),
+        record(10) + ",extra",
+    ]
     readable = {
         record(2**63 - 1): "ok",
         record(2, patient_id="0.00", catalog_cd=""): "no_patient",
@@ -178,7 +190,8 @@ def test_charge_files_are_sorted_into_accepted_quarantined_and_unreadable(spark,
         charges = ingest_charge_files(spark, str(tmp_path / "charges.csv"), output, multiline)
     assert values(charges, "verdict") == sorted(readable.values())
     store = Store(spark, output)
-    assert tuples(store.read(ACCEPTED), "charge_event_id", "accession_nbr", "in_lab_dt_tm", "copies") == [
+    shown = ("charge_event_id", "accession_nbr", "in_lab_dt_tm", "copies")
+    assert tuples(store.read(ACCEPTED), *shown) == [
         (2**63 - 1, "002407000001234", at("2024-03-10 02:30"), 2)
     ]
     assert values(store.read(UNREADABLE), "raw_text") == sorted(unreadable)

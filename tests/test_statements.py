@@ -15,6 +15,7 @@ EXACT_JOBS = [name for name in JOBS if name in names()]
 SIZE_DEPENDENT_JOBS = [
     "cohort_backfill",
     "cohort_funnel",
+    "cohort_report",
     "daily_worklist",
     "enrollment_washout",
     "false_match_audit",

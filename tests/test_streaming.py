@@ -23,10 +23,10 @@ def arrive(spark, small, tmp_path):
     """Put rows in the feed, start a new instance of a job on the old checkpoint, and return it."""
     feed, serial = Feed(str(tmp_path / "feed")), count()
 
-    def deliver(job_type, charges=(), versions=()):
+    def deliver(job_type, charges=(), versions=(), store="store"):
         for table, rows in (("charge_event", charges), ("perform_result", versions)):
             write_rows(f"{feed.location}/{table}/{next(serial)}.parquet", table, rows)
-        job = job_type(Lab(spark, small.write()), str(tmp_path / "store"))
+        job = job_type(Lab(spark, small.write()), str(tmp_path / store))
         job.catch_up(feed, str(tmp_path / "checkpoint"))
         return job
 
@@ -40,8 +40,11 @@ def test_a_pair_is_stored_once_per_window_when_its_second_side_arrives(small, ar
     assert arrive(CohortStream, [micro, far_ahead]).result().isEmpty()
 
     rebilled = micro | {"charge_event_id": 1}
-    job = arrive(CohortStream, [cbc, rebilled, small.cbc(person, "09:50"), small.micro(person, "11:00")])
-    assert tuples(job.result(), "window_start", "cbc_date_time_in_lab", "micro_date_time_in_lab") == [
+    job = arrive(
+        CohortStream, [cbc, rebilled, small.cbc(person, "09:50"), small.micro(person, "11:00")]
+    )
+    times = ("window_start", "cbc_date_time_in_lab", "micro_date_time_in_lab")
+    assert tuples(job.result(), *times) == [
         (at("04:00"), at("09:50"), at("10:10")),
         (at("04:00"), at("10:20"), at("10:10")),
         (at("10:00"), at("10:20"), at("10:10")),
@@ -109,13 +112,17 @@ def test_a_late_charge_updates_the_days_alert(small, arrive):
     both = [small.cbc(person, "08:00"), small.micro(person, "23:00")]
     assert values(arrive(EligibilityAlertStream, both).result(), "eligible_utc") == [utc("23:00")]
     job = arrive(EligibilityAlertStream, [*both, small.micro(person, "07:00")])
-    assert tuples(job.result(), "eligible_utc", "cbc_receipts", "micro_receipts") == [(utc("08:00"), 1, 2)]
+    assert tuples(job.result(), "eligible_utc", "cbc_receipts", "micro_receipts") == [
+        (utc("08:00"), 1, 2)
+    ]
 
 
-def test_a_late_charge_merges_the_episodes_it_bridges(small, arrive):
+def test_a_late_charge_merges_episodes_even_after_compaction(small, arrive, tmp_path):
     apart = [small.cbc(1, "12:00"), small.micro(1, "2024-03-06 00:00"), small.micro(1, "05:59:59")]
-    assert arrive(EpisodeStream, apart).result().count() == 3
-    job = arrive(EpisodeStream, [small.charge(1, "18:00", None), apart[0]])
+    job = arrive(EpisodeStream, apart)
+    assert job.result().count() == 3
+    job.compact_into(str(tmp_path / "compacted"))
+    job = arrive(EpisodeStream, [small.charge(1, "18:00", None), apart[0]], store="compacted")
     assert tuples(job.result()) == [
         (1, utc("05:59:59"), utc("05:59:59"), 1, False),
         (1, utc("12:00"), utc("2024-03-06 00:00"), 3, True),

@@ -138,4 +138,7 @@ def test_registry_follows_launch_order_not_arrival_order(spark, tmp_path, stop_a
         merge(*earlier)
     merge(*earlier)
     merge(*earlier, *earlier)
-    assert tuples(registry.read()) == [(1, None, 8, at("10:00"), 5, 3), (2, "7", 9, at("10:00"), 9, 1)]
+    assert tuples(registry.read()) == [
+        (1, None, 8, at("10:00"), 5, 3),
+        (2, "7", 9, at("10:00"), 9, 1),
+    ]
