@@ -41,7 +41,8 @@ def false_match_audit(
 
 def near_miss_audit(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
     """MRNs with both tests in a run that its report omits, and whether name or location agreed."""
-    entries = run_entries(Lab(spark, source, study)).where(~is_placeholder("mrn"))
+    entries = run_entries(Lab(spark, source, study), for_pairing=False)
+    entries = entries.where(~is_placeholder("mrn"))
     mrn, name, location = ["run_id", "mrn"], "patient_name", "pt_location"
     facets = entries.groupingSets(
         [[*mrn, name, location], [*mrn, name], [*mrn, location]], *mrn, name, location
@@ -67,7 +68,7 @@ def match_key_fanout(
 ) -> DataFrame:
     """The report rows that each name, MRN and location multiplies into, and its share of a run."""
     per_key = (
-        run_entries(Lab(spark, source, study))
+        run_entries(Lab(spark, source, study), for_pairing=False)
         .groupBy(*TEXT_KEY)
         .agg(*side_counts(), F.count_distinct("person_id").alias("persons"))
         .withColumn("report_rows", F.col("cbc_rows") * F.col("micro_rows"))

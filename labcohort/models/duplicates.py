@@ -7,7 +7,6 @@ exact match on name and MRN gets wrong: a retyped name, or namesakes without an
 
 import unicodedata
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from labcohort.functions.text import trim_to_null
 from labcohort.identity.clusters import identity_links, real_mrns, with_cluster
 from labcohort.models.holdout import TEST, TRAIN, training_rows
-from labcohort.models.logistic import fit_logistic, with_probability
+from labcohort.models.logistic import LogisticModel, fit_logistic
 from labcohort.operators.joins import null_safe_join
 from labcohort.operators.sequences import with_previous
 from labcohort.plans.aliases import MRN, is_placeholder
@@ -67,15 +66,13 @@ def duplicate_person_scoring(
     )
     model = fit_logistic(training_rows(examples))
     model.save(output_folder(spark, output, "duplicate_person_model"))
-    return with_probability(model, examples).select(
-        *PAIR, *EVIDENCE, "split", "label", "probability"
-    )
+    return model.transform(examples).select(*PAIR, *EVIDENCE, "split", "label", "probability")
 
 
 def score_pairs(lab: Lab, pairs: DataFrame, model_location: str) -> DataFrame:
     """The ``probability`` that a saved model gives any ``person_id_a`` and ``person_id_b``."""
     compared = _with_features(_compare(pairs, stage(_profiles(lab))))
-    scored = with_probability(LogisticRegressionModel.load(model_location), compared)
+    scored = LogisticModel.load(model_location).transform(compared)
     return scored.select(*pairs.columns, "probability")
 
 

@@ -1,16 +1,18 @@
 """Logistic regression that also gives a usable model from few rows, one label or no rows."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LogisticModel = GeneralizedLinearRegressionModel
+
 _PRIOR_WEIGHT = 0.5
 _RIDGE = 2.0
 
 
-def fit_logistic(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit a boolean ``label`` to assembled ``features``.
+def fit_logistic(examples: DataFrame) -> LogisticModel:
+    """Fit a boolean ``label`` to a few hundred assembled ``features``, in a handful of passes.
 
     Half a featureless example of each label is added, so without evidence the answer is 0.5. The
     penalty on the weights fades as the examples grow in number.
@@ -21,19 +23,12 @@ def fit_logistic(examples: DataFrame) -> LogisticRegressionModel:
         F.col("id").cast("double").alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
-    weighted = examples.select(
-        "features", F.col("label").cast("double"), F.lit(1.0).alias("weight")
-    )
-    learner = LogisticRegression(
+    weighted = examples.selectExpr("features", "CAST(label AS DOUBLE) AS label", "1D AS weight")
+    learner = GeneralizedLinearRegression(
         family="binomial",
         weightCol="weight",
+        predictionCol="probability",
         regParam=_RIDGE / (examples.count() + 1),
-        maxIter=30,
-        tol=1e-4,
+        tol=1e-2,
     )
     return learner.fit(weighted.unionByName(prior))
-
-
-def with_probability(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a true label to rows with ``features``."""
-    return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])

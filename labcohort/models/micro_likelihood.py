@@ -3,14 +3,13 @@
 from datetime import datetime, timedelta
 from math import log1p, tau
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcohort import defaults
 from labcohort.models.holdout import split_by_time, training_rows
-from labcohort.models.logistic import fit_logistic, with_probability
+from labcohort.models.logistic import LogisticModel, fit_logistic
 from labcohort.operators.joins import null_safe_join
 from labcohort.operators.proximity import flag_near
 from labcohort.plans.charges import RECEIPT_KEY, receipt_charges, receipts
@@ -23,7 +22,7 @@ from labcohort.study import CBC, DEFAULT_STUDY, MICRO, Study
 # Cell counts (10^9/L) between which risk may rise or fall. Both low and raised counts go with
 # infection, so a straight line would not do. Beyond the outer knots risk stays level.
 _KNOTS = {"wbc": (0, 2, 4, 8, 11, 15, 40), "anc": (0, 0.5, 1.5, 5, 8, 12, 30)}
-_UNIT_SLOTS = 1 << 10
+_UNIT_SLOTS = 256
 
 
 def micro_order_likelihood(
@@ -49,15 +48,14 @@ def micro_order_likelihood(
     examples = _with_features(lab, examples)
     model = fit_logistic(training_rows(examples))
     model.save(output_folder(spark, output, "micro_order_model"))
-    return with_probability(model, examples).select(*RECEIPT_KEY, "split", "label", "probability")
+    return model.transform(examples).select(*RECEIPT_KEY, "split", "label", "probability")
 
 
 def score_specimens(lab: Lab, model_location: str) -> DataFrame:
     """The ``probability`` that a saved model gives each of a laboratory's blood specimens."""
-    model = LogisticRegressionModel.load(model_location)
-    return with_probability(model, _with_features(lab, _specimens(lab))).select(
-        *RECEIPT_KEY, "probability"
-    )
+    model = LogisticModel.load(model_location)
+    scored = model.transform(_with_features(lab, _specimens(lab)))
+    return scored.select(*RECEIPT_KEY, "probability")
 
 
 def _specimens(lab: Lab) -> DataFrame:

@@ -72,9 +72,10 @@ def accumulate(
     if not keys:
         whole = stage_if_large(rows).withColumn("_whole", F.lit(0))
         return _over_slices(whole, ["_whole"], order, columns).drop("_whole")
+    if not small_keys:
+        rows = stage_if_large(rows)
     if small_keys or fits_one_task(rows):
         return _over_windows(rows, keys, order, columns)
-    rows = stage(rows)
     hot = hot_keys(rows, keys, above=limit(rows.sparkSession, TASK_ROWS))
     if hot is None:
         return _over_windows(rows, keys, order, columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from labcohort.functions.text import format_accession
 from labcohort.operators.filters import filter_null_or_allowlist
+from labcohort.operators.joins import null_safe_join
 from labcohort.operators.sequences import row_index
 from labcohort.plans.aliases import aliases_of_type, lookup_alias_as_of
 from labcohort.plans.charges import is_cbc, is_micro, study_charges
@@ -54,11 +55,14 @@ ENTRY_ORDER = (
 )
 
 
-def extract_entries(lab: Lab, charges: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def extract_entries(
+    lab: Lab, charges: DataFrame, kinds: Sequence[str] = KINDS, *, for_pairing: bool = False
+) -> DataFrame:
     """The entries for charges that carry the ``run_id`` and ``end_utc`` of a run.
 
     The MRN is the one in force at the launch. ``known_utc`` is when the laboratory system first
-    held everything that the entry needs.
+    held everything that the entry needs. ``for_pairing`` spares fetching the results of blood
+    counts that cannot be paired, because no micro order in the run has their patient's name.
     """
     orders = study_charges(lab, charges, kinds).withColumns(
         {"received_local": lab.local("in_lab_dt_tm"), "known_utc": F.col("posted_dt_tm")}
@@ -68,16 +72,20 @@ def extract_entries(lab: Lab, charges: DataFrame, kinds: Sequence[str] = KINDS)
         {text: F.lit(None).cast("string") for text in RESULT_TEXTS}
     )
     if CBC in kinds:
-        lines = lines.unionByName(_with_results(lab, orders.where(is_cbc())))
+        cbc = orders.where(is_cbc())
+        if for_pairing:
+            names = orders.where(is_micro()).select("run_id", "patient_name").distinct()
+            cbc = null_safe_join(cbc, names, names.columns, "left_semi")
+        lines = lines.unionByName(_with_results(lab, cbc))
     entries = lines.groupBy(*ENTRY_KEY, "patient_name").agg(F.min("known_utc").alias("known_utc"))
     entries = lookup_alias_as_of(entries, aliases_of_type(lab), "end_utc", asked=orders)
     return lookup_code_display(lab, entries, _CODE_TEXTS)
 
 
-def run_entries(lab: Lab, runs: DataFrame | None = None) -> DataFrame:
+def run_entries(lab: Lab, runs: DataFrame | None = None, *, for_pairing: bool = True) -> DataFrame:
     """The staged entries of the given runs, by default of every recorded one."""
     charges = charges_by_run(lab, valid_runs(lab) if runs is None else runs)
-    return stage(extract_entries(lab, charges))
+    return stage(extract_entries(lab, charges, for_pairing=for_pairing))
 
 
 def shown_columns(kind: str) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labcohort.operators.joins import null_safe_join
@@ -47,6 +47,10 @@ class Table:
     partition_by: tuple[str, ...] = ()
     updatable: bool = False
 
+    def stored_columns(self) -> Mapping[str, str]:
+        """The columns with, in an updatable table, the mark of a removal."""
+        return {**self.columns, _REMOVED: "boolean"} if self.updatable else self.columns
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` fall in: one short tuple for each folder."""
         if not self.partition_by:
@@ -86,9 +90,7 @@ class Store:
     def history(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """Every row that a finished step wrote, with the number of that step."""
         last, unfinished = self._progress()
-        columns = {**table.columns, STEP: "bigint"}
-        if table.updatable:
-            columns[_REMOVED] = "boolean"
+        columns = {**table.stored_columns(), STEP: "bigint"}
         folders = [table.name] if partitions is None else _folders(table, partitions)
         paths = [self.folder / name for name in folders if self.folder.exists(name)]
         if not paths:
@@ -132,7 +134,7 @@ class Store:
             # A key has at most one row per step, so these groups stay small.
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc(STEP))
             history = history.withColumn("_age", F.row_number().over(newest_first))
-            history = history.where((F.col("_age") == 1) & ~F.col(_REMOVED))
+            history = history.where((F.col("_age") == 1) & ~F.col(_REMOVED).eqNullSafe(True))
         return history.select(*table.columns)
 
 
@@ -143,20 +145,16 @@ class Step:
     store: Store
     number: int
 
-    def write(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> None:
+    def write(self, table: Table, rows: DataFrame, remove: Column | None = None) -> None:
         """Add ``rows``. In an updatable table they replace stored rows of the same key.
 
-        ``remove`` names rows to take out of an updatable table, by key and partition columns.
+        There, the rows that meet the condition ``remove`` take their key out of the table instead.
         """
-        changes = conform(rows, table.columns)
         if table.updatable:
-            changes = changes.withColumn(_REMOVED, F.lit(False))
-        if remove is not None:
-            if not table.updatable:
-                raise ValueError(f"{table.name} is append-only")
-            identity = {name: table.columns[name] for name in (*table.key, *table.partition_by)}
-            removals = conform(remove, identity).withColumn(_REMOVED, F.lit(True))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            rows = rows.withColumn(_REMOVED, F.lit(False) if remove is None else remove)
+        elif remove is not None:
+            raise ValueError(f"{table.name} is append-only")
+        changes = conform(rows, table.stored_columns())
         if table.partition_by:
             # Gathers small partitions into one file each and splits a large one over many tasks.
             changes = changes.hint("rebalance", *table.partition_by)

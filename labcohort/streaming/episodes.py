@@ -62,8 +62,9 @@ class EpisodeStream(StreamJob):
             F.max("last_utc").alias("last_utc"), *[F.sum(name).alias(name) for name in _COUNTS]
         )
         absorbed = parts.where(F.col("stored") & (F.col("first_utc") != F.col("episode_start")))
-        by_day = [rows.select("*", _days_spanned()) for rows in (episodes, absorbed)]
-        step.write_all([(SEEN_CHARGES, new), (EPISODE_DAYS, *by_day)])
+        changes = episodes.unionByName(absorbed, allowMissingColumns=True)
+        by_day = changes.select("*", _days_spanned())
+        step.write_all([(SEEN_CHARGES, new), (EPISODE_DAYS, by_day, F.col("stored"))])
 
     def result(self) -> DataFrame:
         episodes = self.store.read(EPISODE_DAYS).where(

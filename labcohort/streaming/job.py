@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,8 @@ from labcohort.sources.schemas import SCHEMAS, ddl
 from labcohort.storage.scratch import stage, staging_scope
 from labcohort.storage.store import Partitions, Step, Store, Table
 
+_LAST_DAY = date.max.toordinal()
+
 UTC_DATE = "utc_date"
 SEEN_CHARGES = Table(
     "seen_charges",
@@ -101,8 +103,9 @@ class StreamJob(ABC):
 def days_around(days: Partitions, reach: timedelta) -> Partitions:
     """The date partitions that lie within ``reach`` of the given ones."""
     span = ceil(reach / timedelta(days=1))
-    shifts = [timedelta(days=shift) for shift in range(-span, span + 1)]
-    return {(day + shift,) for (day,) in days if day is not None for shift in shifts}
+    shifts = range(-span, span + 1)
+    numbers = {day.toordinal() + shift for (day,) in days if day is not None for shift in shifts}
+    return {(date.fromordinal(number),) for number in numbers if 1 <= number <= _LAST_DAY}
 
 
 def sides_for_new_pairs(

@@ -106,7 +106,8 @@ class UnmatchedSpecimenStream(StreamJob):
         arrivals = arrivals.withColumn("release_utc", F.col("received_utc") + interval(self.hold))
         listed = self.store.read_matching(UNMATCHED, places, nearby)
         cleared = self._flag(listed, new.where(is_micro())).where("matched")
-        step.write_all([(RECEIPTS, new), (UNMATCHED, arrivals.where("NOT matched"), cleared)])
+        changes = arrivals.where("NOT matched").drop("kind").unionByName(cleared)
+        step.write_all([(RECEIPTS, new), (UNMATCHED, changes, F.col("matched"))])
 
     def result(self) -> DataFrame:
         return self.store.read(UNMATCHED).drop(RECEIPT_DATE)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labcohort.operators.joins import null_safe_join
 from labcohort.operators.prefilter import IdPrefilter
 from labcohort.operators.sizing import fits_one_task
 from labcohort.plans.dictionary import accepted_statuses
@@ -40,13 +41,13 @@ class CurrentResults:
     def apply(self, versions: DataFrame) -> None:
         """Insert, update or remove the results that a delivery of versions touches."""
         delivered = conform(versions, VERSIONS.columns)
-        known = self._known_versions(delivered)
         with staging_scope(self._lab.spark), self._store.step() as step:
-            new = delivered.distinct().join(known, "perform_result_id", "left_anti")
-            latest = stage(self._latest(known.unionByName(new)))
-            accepted = F.isnotnull("status")
+            known = self._known_versions(delivered).withColumn("is_new", F.lit(False))
+            both = known.unionByName(delivered.withColumn("is_new", F.lit(True)))
+            merged = stage(both.groupBy(*VERSIONS.columns).agg(F.every("is_new").alias("is_new")))
+            withdrawn = F.isnull("status")
             step.write_all(
-                [(VERSIONS, new), (CURRENT, latest.where(accepted), latest.where(~accepted))]
+                [(VERSIONS, merged.where("is_new")), (CURRENT, self._latest(merged), withdrawn)]
             )
 
     def read(self) -> DataFrame:
@@ -64,7 +65,8 @@ class CurrentResults:
         stored = self._store.read(VERSIONS)
         if not fits_one_task(stored):
             stored = IdPrefilter(delivered, "result_id").apply(stored, "result_id")
-        return stored.join(delivered, "result_id", "left_semi")
+        touched = delivered.select("result_id").distinct()
+        return null_safe_join(stored, touched, ["result_id"], "left_semi")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest = F.max(

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from labcohort.storage.scratch import stage, staging_scope, write_table
 from labcohort.storage.store import Store, Table
@@ -31,7 +32,7 @@ def test_later_steps_replace_and_remove_rows(store, rows, tmp_path):
     with store.step() as step:
         step.write(STATE, rows((1, "old", MONDAY), (2, "gone", MONDAY), (3, "kept", None)))
     with store.step() as step:
-        step.write(STATE, rows((1, "new", MONDAY)), remove=rows((2, None, MONDAY)))
+        step.write(STATE, rows((1, "new", MONDAY), (2, None, MONDAY)), remove=F.isnull("text"))
     expected = [(1, "new", MONDAY), (3, "kept", None)]
     assert tuples(store.read(STATE)) == expected
 
@@ -67,7 +68,7 @@ def test_only_the_named_partitions_are_listed(store, rows):
 
 def test_rows_cannot_be_removed_from_an_append_only_table(store, rows):
     with pytest.raises(ValueError, match="append-only"), store.step() as step:
-        step.write(LOG, rows(), remove=rows((1, "a", MONDAY)))
+        step.write(LOG, rows((1, "a", MONDAY)), remove=F.lit(True))
 
 
 def test_staging_uses_the_shared_folder_and_a_scope_removes_only_its_own(spark, settings, tmp_path):
