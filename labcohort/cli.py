@@ -18,7 +18,7 @@ from labcohort.plans.windows import Launch, valid_runs
 from labcohort.session import build_session
 from labcohort.sinks.csv_reports import consolidate_archive
 from labcohort.sources.charge_files import ingest_charge_files
-from labcohort.sources.database import Database
+from labcohort.sources.database import Database, extract_charges
 from labcohort.sources.lab import Lab
 from labcohort.sources.snapshot import Snapshot
 from labcohort.streaming.job import Feed
@@ -38,7 +38,7 @@ def _report(options: Namespace) -> None:
     """Deliver the report for one launch: CSV, HTML and an outbox message."""
     lab = _lab(options)
     launched_at = options.at or datetime.now(ZoneInfo(lab.study.zone)).replace(tzinfo=None)
-    launch = Launch(launched_at, options.to, cutoff=options.cutoff)
+    launch = Launch(launched_at, options.to, cutoff=options.cutoff, run_id=options.run_id)
     rows = deliver_report(lab, launch, options.output)
     print(f"{rows.count()} rows up to {launched_at:%Y-%m-%d %H:%M:%S} in {options.output}")
 
@@ -100,6 +100,14 @@ def _merge_registry(options: Namespace) -> None:
     EnrollmentRegistry(lab.spark, options.output).merge(listed_persons(lab, valid_runs(lab)))
 
 
+def _extract_charges(options: Namespace) -> None:
+    """Pull the charges for the study's procedures in a local period out of the database."""
+    lab = _lab(options)
+    if not isinstance(lab.source, Database):
+        raise SystemExit("extract-charges reads from --database alone")
+    _emit(extract_charges(lab, lab.source, options.start, options.end), options.output)
+
+
 def _ingest_files(options: Namespace) -> None:
     """Take in exported charge files, quarantining what cannot identify a specimen."""
     charges = ingest_charge_files(build_session(), options.files, options.output)
@@ -120,6 +128,8 @@ def _jobs(options: Namespace) -> None:
 
 def _lab(options: Namespace) -> Lab:
     study = Study.from_settings(_read_json(options.study)) if options.study else DEFAULT_STUDY
+    if options.zone:
+        study = replace(study, zone=options.zone)
     if options.same_person:
         study = replace(study, match_on_person=True)
     source = Database(**_read_json(options.database)) if options.database else options.source
@@ -155,6 +165,7 @@ def _source_options() -> ArgumentParser:
     options.add_argument("--snapshot", help="read the laboratory's tables from this snapshot")
     options.add_argument("--charge-store", help="read the charges from this charge store")
     options.add_argument("--study", type=Path, help="JSON file of study settings")
+    options.add_argument("--zone", help="overrides the study's time zone")
     options.add_argument("--same-person", action="store_true", help="never pair two persons")
     return options
 
@@ -177,6 +188,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--at", type=datetime.fromisoformat, help="local launch time; default now")
     report.add_argument("--cutoff", type=time.fromisoformat, help="overrides the study's cutoff")
     report.add_argument("--to", nargs="+", default=[], metavar="ADDRESS", help="recipients")
+    report.add_argument("--run-id", type=int, help="names the run's folders; default its stamp")
 
     backfill = command("backfill", _backfill)
     backfill.add_argument("--runs", help="Parquet table of launches; default report_run")
@@ -201,6 +213,10 @@ def _parser() -> ArgumentParser:
     compact.add_argument("job", choices=STREAMS)
     compact.add_argument("store", help="the stream's present output folder")
 
+    extract = command("extract-charges", _extract_charges)
+    for bound in ("start", "end"):
+        extract.add_argument(bound, type=datetime.fromisoformat, help="local time, included")
+
     command("merge-charges", _merge_charges).add_argument("--delivery", type=int, required=True)
     command("merge-results", _merge_results)
     command("merge-registry", _merge_registry)

@@ -50,7 +50,7 @@ def lookup_alias_as_of(
     """
     key = ["person_id", instant]
     questions = (rows if asked is None else asked).select(*key).distinct()
-    holding = questions.join(aliases, "person_id").where(_valid_at(F.col(instant)))
+    holding = null_safe_join(questions, aliases, ["person_id"]).where(_valid_at(F.col(instant)))
     return null_safe_join(rows, holding.groupBy(*key).agg(_winner().alias("mrn")), key, "left")
 
 

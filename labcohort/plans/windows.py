@@ -20,7 +20,7 @@ from labcohort.functions.times import (
     timestamp,
 )
 from labcohort.operators.filters import filter_time_window
-from labcohort.operators.sizing import broadcast_if_small
+from labcohort.operators.sizing import broadcast_if_small, fits_one_task
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import RECEIPT_DATE
 from labcohort.sources.tables import Source
@@ -48,33 +48,35 @@ class Launch:
     cutoff: time | None = None
     run_id: int | None = None
 
-    def columns(self, study: Study) -> dict[str, Column]:
-        """The columns that ``valid_runs`` has for a recorded launch, as constants."""
-        run_id = int(f"{self.at:%Y%m%d%H%M%S}") if self.run_id is None else self.run_id
-        launched, entry_point = timestamp(self.at.replace(microsecond=0)), F.lit(self.entry_point)
-        if self.cutoff is None:
-            cutoff = _cutoff_of(launched, entry_point, study)
-        else:
-            cutoff = at_time_of_day(launched, self.cutoff)
-        return {
-            "run_id": F.lit(run_id).cast("bigint"),
-            "entry_point": entry_point,
-            "recipients": F.lit(list(self.recipients)).cast("array<string>"),
-            **report_window(launched, cutoff, study),
-        }
-
     def as_run(self, lab: Lab) -> DataFrame:
-        """A table of runs that holds just this launch."""
-        return lab.spark.range(1, numPartitions=1).withColumns(self.columns(lab.study)).drop("id")
+        """A table like that of ``valid_runs`` which holds just this launch."""
+        # A constant id would be folded into the joins on it, and turn them into nested loops.
+        run = lab.spark.range(self._id, self._id + 1, numPartitions=1).toDF("run_id")
+        recipients = F.lit(list(self.recipients)).cast("array<string>")
+        details = {"entry_point": F.lit(self.entry_point), "recipients": recipients}
+        return run.withColumns(details | self._window(lab.study))
 
     def charges(self, lab: Lab) -> DataFrame:
         """The charges in this launch's window, with its ``run_id`` and ``end_utc``."""
-        run = self.columns(lab.study)
-        start, end = run["window_start"], run["window_end"]
+        window = self._window(lab.study)
+        start, end = window["window_start"], window["window_end"]
         inside = filter_time_window(
             lab.charges(), "in_lab_dt_tm", start, end, lab.study.zone, RECEIPT_DATE
         )
-        return inside.withColumns({name: run[name] for name in ("run_id", "end_utc")})
+        run_id = F.lit(self._id).cast("bigint")
+        return inside.withColumns({"run_id": run_id, "end_utc": window["end_utc"]})
+
+    @property
+    def _id(self) -> int:
+        return int(f"{self.at:%Y%m%d%H%M%S}") if self.run_id is None else self.run_id
+
+    def _window(self, study: Study) -> dict[str, Column]:
+        launched = timestamp(self.at.replace(microsecond=0))
+        if self.cutoff is None:
+            cutoff = _cutoff_of(launched, F.lit(self.entry_point), study)
+        else:
+            cutoff = at_time_of_day(launched, self.cutoff)
+        return report_window(launched, cutoff, study)
 
 
 def report_window(launched: Column, cutoff: Column, study: Study) -> dict[str, Column]:
@@ -109,7 +111,7 @@ def join_windows(
     """Join rows to every window that holds their UTC time ``received``.
 
     The rows need ``receipt_date`` and the windows ``start_utc`` and ``end_utc``. Matching on the
-    date first makes this a hash join, and lets Spark skip stored days that no window covers.
+    date first makes this a hash join.
     """
     days = F.sequence(local_date("start_utc", zone), local_date("end_utc", zone))
     covers_anything = F.col("start_utc") <= F.col("end_utc")
@@ -122,14 +124,26 @@ def join_windows(
 def charges_by_run(lab: Lab, runs: DataFrame) -> DataFrame:
     """Each charge once for every run that covers it, with the run's ``run_id`` and ``end_utc``."""
     windows = runs.select("run_id", "start_utc", "end_utc")
-    return join_windows(lab.charges(), windows, "in_lab_dt_tm", lab.study.zone)
+    charges, zone = lab.charges(), lab.study.zone
+    if not fits_one_task(charges):
+        charges = _within_span(charges, windows, zone)
+    return join_windows(charges, windows, "in_lab_dt_tm", zone)
+
+
+def _within_span(charges: DataFrame, windows: DataFrame, zone: str) -> DataFrame:
+    """Give the scan the windows' first and last instant, so that it can skip files and days."""
+    span = windows.agg(F.min("start_utc"), F.max("end_utc")).first()
+    if None in tuple(span):
+        return charges.where(F.lit(False))
+    first, last = map(timestamp, span)
+    on_its_days = F.col(RECEIPT_DATE).between(local_date(first, zone), local_date(last, zone))
+    return charges.where(F.col("in_lab_dt_tm").between(first, last) & on_its_days)
 
 
 def _recorded_runs(lab: Lab) -> DataFrame:
     launched = F.col("launched_at")
-    window = report_window(
-        launched, _cutoff_of(launched, F.col("entry_point"), lab.study), lab.study
-    )
+    cutoff = _cutoff_of(launched, F.col("entry_point"), lab.study)
+    window = report_window(launched, cutoff, lab.study)
     runs = lab.table("report_run").withColumn("launched_at", parse_timestamp("launched_at"))
     return runs.withColumns({"is_valid": launched.isNotNull(), **window})
 

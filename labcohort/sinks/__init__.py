@@ -4,5 +4,5 @@ Every sink takes numbered report rows and the table of their runs, and writes un
 
     csv/run_id=<id>/cohort_<stamp>.csv
     html/run_id=<id>/cohort_<stamp>.html
-    outbox/
+    outbox/run_id=<id>/message.parquet
 """

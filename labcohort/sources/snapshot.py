@@ -34,7 +34,7 @@ class Snapshot:
         """Copy the tables that are not complete yet, then publish. Loading again changes nothing.
 
         Charges are divided by their receipt date in ``zone``, which must be the zone of the
-        studies that read them.
+        studies that read them. If the source has changed since a load stopped, use a new folder.
         """
         missing = [name for name in LABORATORY_TABLES if self._store(spark, name).is_new()]
         # Opening every table first reports a wrong schema before anything is copied.

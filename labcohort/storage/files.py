@@ -1,7 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_PARALLEL_CALLS = 8
+
 
 class Folder:
     """A folder on the cluster's shared storage. Names are relative to it."""
@@ -54,8 +59,25 @@ class Folder:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {self / source} to {self / target}")
 
-    def put_in_place(self, source: str, target: str) -> None:
-        """Give a finished file its final name, as the new edition of any file of that name."""
+    def partition_files(self, subfolder: str) -> dict[str, str]:
+        """By partition value, the data file of a table that Spark wrote with one file for each."""
+        partitions = [name for name in self.names(subfolder) if "=" in name]
+
+        def data_file(partition: str) -> str:
+            location = f"{subfolder}/{partition}"
+            (name,) = [name for name in self.names(location) if name.startswith("part-")]
+            return f"{location}/{name}"
+
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            files = pool.map(data_file, partitions)
+            return {name.partition("=")[2]: file for name, file in zip(partitions, files)}
+
+    def put_in_place(self, files: Mapping[str, str]) -> None:
+        """Move finished files, given by their final name, over any earlier edition of that name."""
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            list(pool.map(self._replace, files.values(), files))
+
+    def _replace(self, source: str, target: str) -> None:
         if not self.exists(target):
             self.move(source, target)
             return

@@ -91,7 +91,7 @@ class StreamJob(ABC):
 
     def _new_rows(self, seen: Table, rows: DataFrame, days: Partitions) -> DataFrame:
         """Each row that the table ``seen`` lacks on the batch's ``days``, once and staged."""
-        return stage(self.store.unseen(seen, stage_if_large(rows.distinct()), days))
+        return stage(self.store.unseen(seen, rows.distinct(), days))
 
     def _open(self, feed: Feed) -> DataFrame:
         return feed.stream(self.lab.spark, "charge_event")
@@ -115,7 +115,8 @@ def sides_for_new_pairs(
 
     Under pairing 0 new left rows meet known right rows; under 1 all left rows meet new right rows.
     """
-    rows = known.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    known = stage_if_large(known).withColumn("_new", F.lit(False))
+    rows = known.unionByName(new.withColumn("_new", F.lit(True)))
     pairings = F.when(F.col("_new"), F.lit([0, 1])).otherwise(F.lit([1]))
     left = rows.where(is_left).withColumn("pairing", F.explode(pairings))
     right = rows.where(~is_left).withColumn("pairing", F.col("_new").cast("int"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labcohort.functions.times import interval
 from labcohort.operators.proximity import flag_near
+from labcohort.operators.sizing import stage_if_large
 from labcohort.plans.charges import RECEIPT_KEY, is_cbc, is_micro, receipts
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import RECEIPT_DATE
@@ -66,7 +67,7 @@ class EligibilityAlertStream(StreamJob):
 
     def update(self, batch: Lab, step: Step) -> None:
         days = RECEIPTS.partitions_of(batch.charges())
-        new = self._new_rows(RECEIPTS, receipts(batch), days)
+        new = self._new_rows(RECEIPTS, stage_if_large(receipts(batch)), days)
         touched = new.select(*_PLACE, RECEIPT_DATE).distinct()
         times = {kind: F.when(F.col("kind") == kind, F.col("received_utc")) for kind in KINDS}
         alerts = (
@@ -98,7 +99,7 @@ class UnmatchedSpecimenStream(StreamJob):
 
     def update(self, batch: Lab, step: Step) -> None:
         days = RECEIPTS.partitions_of(batch.charges())
-        new = self._new_rows(RECEIPTS, receipts(batch), days)
+        new = self._new_rows(RECEIPTS, stage_if_large(receipts(batch)), days)
         nearby = days_around(days, self.hold + _CLOCK_CHANGE)
         places = new.select(*_PLACE).distinct()
         known = self.store.read_matching(RECEIPTS, places, nearby).unionByName(new)

@@ -32,15 +32,13 @@ CANDIDATES = Table(
 
 def listed_persons(lab: Lab, runs: DataFrame) -> DataFrame:
     """Whom the same-person report of each run lists, with the MRN shown and the launch time."""
+    launches = runs.select("run_id", F.col("window_end").alias("listed_at"))
     return (
         run_entries(lab, runs)
         .groupBy("run_id", "person_id", "mrn", "pt_location")
         .agg(*side_counts())
         .where(F.least("cbc_rows", "micro_rows") > 0)
-        .join(
-            broadcast_if_small(runs.select("run_id", F.col("window_end").alias("listed_at"))),
-            "run_id",
-        )
+        .join(broadcast_if_small(launches), "run_id")
         .select(*LISTINGS.columns)
     )
 
@@ -54,20 +52,23 @@ class EnrollmentRegistry:
     def merge(self, listings: DataFrame) -> None:
         """Insert or update the persons in a batch of ``listed_persons``, in any order."""
         batch = conform(listings, LISTINGS.columns).distinct()
-        known = self._store.read_matching(LISTINGS, batch.select("person_id"))
-        new = batch.join(known, list(LISTINGS.key), "left_anti")
-        listing = F.struct("listed_at", "run_id", "mrn")
-        first, last = F.min(listing), F.max(listing)
-        candidates = known.unionByName(new).groupBy("person_id").agg(
-            last.mrn.alias("mrn"),
-            first.run_id.alias("first_run_id"),
-            first.listed_at.alias("first_listed_at"),
-            last.run_id.alias("last_run_id"),
-            F.count("*").alias("runs_listed"),
-        )
         with self._store.step() as step:
-            step.write_all([(LISTINGS, new), (CANDIDATES, candidates)])
+            known = self._store.read_matching(LISTINGS, batch.select("person_id"))
+            new = batch.join(known, list(LISTINGS.key), "left_anti")
+            step.write_all([(LISTINGS, new), (CANDIDATES, _candidates(known.unionByName(new)))])
 
     def read(self) -> DataFrame:
         """The stored registry."""
         return self._store.read(CANDIDATES)
+
+
+def _candidates(listings: DataFrame) -> DataFrame:
+    in_launch_order = F.struct("listed_at", "run_id", "mrn")
+    first, last = F.min(in_launch_order), F.max(in_launch_order)
+    return listings.groupBy("person_id").agg(
+        last.mrn.alias("mrn"),
+        first.run_id.alias("first_run_id"),
+        first.listed_at.alias("first_listed_at"),
+        last.run_id.alias("last_run_id"),
+        F.count("*").alias("runs_listed"),
+    )

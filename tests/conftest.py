@@ -11,6 +11,9 @@ from labcohort.storage.store import Step
 from tests.support.messy import messy_tables
 from tests.support.tables import SmallLab, write_tables
 
+# The tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +23,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone=UTC {QUICK_START}",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",

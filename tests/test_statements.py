@@ -49,7 +49,8 @@ def check(spark, monkeypatch):
     def compare(job, folder):
         result = JOBS[job](spark, folder)
         assert_matches_sql(result, folder, statement(job))
-        assert not UNSCALABLE.findall("".join([*plans, plan_of(result)]))
+        unscalable = UNSCALABLE.findall("".join([*plans, plan_of(result)]))
+        assert unscalable == []
 
     return compare
 
