@@ -9,6 +9,8 @@ LogisticModel = GeneralizedLinearRegressionModel
 
 _PRIOR_WEIGHT = 0.5
 _RIDGE = 2.0
+# Spark leaves a feature that never varies unpenalized, and then cannot solve for it directly.
+_NEARLY_ZERO = 1e-3
 
 
 def fit_logistic(examples: DataFrame) -> LogisticModel:
@@ -19,7 +21,7 @@ def fit_logistic(examples: DataFrame) -> LogisticModel:
     """
     size = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
     prior = examples.sparkSession.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), size)).alias("features"),
+        array_to_vector(F.array_repeat(F.lit(_NEARLY_ZERO), size)).alias("features"),
         F.col("id").cast("double").alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
