@@ -5,9 +5,13 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from labcohort import Lab
 from labcohort.catalog import JOBS
 from labcohort.cli import main
+from labcohort.plans.backfill import ReportStore
 from labcohort.sinks.outbox import read_outbox
+from labcohort.upkeep.current_results import CurrentResults
+from labcohort.upkeep.registry import EnrollmentRegistry
 from tests.support import tables as t
 from tests.support.tables import write_rows
 
@@ -89,3 +93,16 @@ def test_every_job_is_listed_with_a_summary(capsys):
     main(["jobs"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in listed] == list(JOBS)
+
+
+def test_deliveries_reach_the_maintained_tables(spark, small, tmp_path):
+    person = small.person()
+    small.cbc(person, "08:00")
+    small.micro(person, "09:00")
+    small.run("2024-03-05 10:00:00")
+    folder = small.write()
+    for command in ("backfill", "merge-results", "merge-registry"):
+        main([command, "--source", folder, "--output", str(tmp_path / command)])
+    assert ReportStore(spark, str(tmp_path / "backfill")).rows().count() == 1
+    assert CurrentResults(Lab(spark, folder), str(tmp_path / "merge-results")).read().count() == 1
+    assert EnrollmentRegistry(spark, str(tmp_path / "merge-registry")).read().count() == 1

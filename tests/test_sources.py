@@ -1,6 +1,7 @@
 """Reading the tables from Parquet, snapshots, a database and charge files."""
 
-from dataclasses import replace
+import json
+from dataclasses import asdict, replace
 from uuid import uuid4
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from labcohort import Lab, Study
+from labcohort.cli import main
 from labcohort.cross_check import statement
 from labcohort.plans.charges import study_receipts
 from labcohort.plans.windows import Launch
@@ -20,6 +22,7 @@ from labcohort.storage.store import Store
 from tests.support.compare import (
     assert_matches_sql,
     assert_same_rows,
+    duck,
     files_in,
     plan_of,
     tuples,
@@ -148,6 +151,28 @@ def test_a_database_can_be_the_source_of_a_job(spark, messy, database):
     )
 
 
+def test_the_command_line_extracts_from_a_database(messy, database, tmp_path):
+    (tmp_path / "database.json").write_text(json.dumps(asdict(database)))
+    lists = CODE_LISTS | {"micro": [0, *CODE_LISTS["micro"]]}
+    (tmp_path / "study.json").write_text(json.dumps({"code_lists": lists}))
+    options = [f"--{name}={tmp_path / name}.json" for name in ("database", "study")]
+    window = ["2024-03-09 04:00", "2024-03-10 10:30"]
+    main(["extract-charges", *window, *options, f"--output={tmp_path / 'charges'}"])
+    written = [row.values() for row in pq.read_table(tmp_path / "charges").to_pylist()]
+    assert_same_rows(written, duck(messy).sql(CHARGES_AROUND_THE_CLOCK_CHANGE).fetchall())
+
+
+def test_a_database_is_not_read_from_a_jvm_that_would_shift_its_times(spark, database):
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+            database.read(spark, "person")
+    finally:
+        zones.setDefault(usual)
+
+
 def test_database_login_stays_out_of_logs():
     # The login is made up for the test.
     assert "not-a-secret" not in repr(Database("jdbc:x:not-a-secret", {"password": "not-a-secret"}))
