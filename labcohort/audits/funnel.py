@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcohort.operators.filters import null_or_on_list, on_list
-from labcohort.operators.joins import lookup_optional
+from labcohort.operators.joins import condensed, lookup_optional
 from labcohort.operators.sizing import broadcast_if_small
 from labcohort.plans.charges import is_cbc, tag_kinds
 from labcohort.plans.results import RANGE_ID, accepted_versions
@@ -84,8 +84,9 @@ def _with_evidence(lab: Lab) -> DataFrame:
         .agg(F.count("has_range").alias("ranged_versions"))
     )
     results = lab.table("lab_result").withColumn("has_result", F.lit(True))
+    listed = tag_kinds(lab, lab.charges().drop("accession_nbr", "activity_type_cd", "posted_dt_tm"))
     charges = (
-        tag_kinds(lab, lab.charges())
+        condensed(listed, lab.units())
         .join(persons, F.col("patient_id") == F.col("person_id"), "left")
         .join(lab.units().withColumn("has_encounter", F.lit(True)), "encntr_id", "left")
     )

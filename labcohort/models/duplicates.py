@@ -1,7 +1,7 @@
 """How likely two registrations are the same patient.
 
 Where both registrations have a real MRN, the MRNs say whether they are. The model learns from
-those pairs what names, other identifiers and visits say, and so can also judge the pairs that an
+those pairs what names, other identifiers and visits say, and so can also score the pairs that an
 exact match on name and MRN gets wrong: a retyped name, or namesakes without an MRN.
 """
 
@@ -15,7 +15,7 @@ from labcohort.functions.text import trim_to_null
 from labcohort.identity.clusters import identity_links, real_mrns, with_cluster
 from labcohort.models.holdout import TEST, TRAIN, training_rows
 from labcohort.models.logistic import LogisticModel, fit_logistic
-from labcohort.operators.joins import null_safe_join
+from labcohort.operators.joins import condensed, null_safe_join
 from labcohort.operators.sequences import with_previous
 from labcohort.plans.aliases import MRN, is_placeholder
 from labcohort.sources.lab import Lab
@@ -103,9 +103,8 @@ def candidate_pairs(lab: Lab, profiles: DataFrame) -> DataFrame:
     )
     by_alias = by_alias.distinct().join(profiles.select("person_id", "name"), "person_id")
     members = by_name.unionByName(by_alias).withColumn("block", F.xxhash64("block"))
-    chained = with_previous(members, ["block"], ["name", "person_id"], []).where(
-        F.isnotnull("previous")
-    )
+    chained = with_previous(members, ["block"], ["name", "person_id"])
+    chained = chained.where(F.isnotnull("previous"))
     ends = ("person_id", "previous.person_id")
     return chained.select(F.least(*ends), F.greatest(*ends)).toDF(*PAIR).distinct()
 
@@ -123,8 +122,9 @@ def _profiles(lab: Lab) -> DataFrame:
         .groupBy("person_id")
         .agg(_signature("alias_value").alias("alias"))
     )
+    charges = lab.charges().select("patient_id", "encntr_id", "patient_fac_cd", RECEIPT_DATE)
     visits = (
-        lab.charges()
+        condensed(charges, lab.units())
         .join(lab.units(), "encntr_id", "left")
         .groupBy(F.col("patient_id").alias("person_id"))
         .agg(

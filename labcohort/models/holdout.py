@@ -1,4 +1,4 @@
-"""Holding recent rows out of training, so that a model is judged on what it has not seen."""
+"""Holding recent rows out of training, so that a model is measured on what it has not seen."""
 
 from datetime import datetime
 

@@ -32,6 +32,14 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def condensed(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """For a caller that ignores repeated rows: drop them now if joining ``lookup`` will shuffle.
+
+    Copies compress so well that adaptive execution, which counts bytes, may miss a heap of them.
+    """
+    return rows if fits_broadcast(lookup) else rows.distinct()
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], above: int) -> DataFrame | None:
     """The keys that have more than ``above`` rows, ready to be joined; None if there are none."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

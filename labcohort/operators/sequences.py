@@ -99,7 +99,7 @@ def row_index(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``previous``: the ``order`` and ``carry`` columns of the row before, or null."""
     return accumulate(rows, keys, order, {"previous": max_before(F.struct(*order, *carry))})

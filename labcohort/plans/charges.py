@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labcohort.functions.text import format_accession
 from labcohort.operators.filters import filter_allowlist, filter_null_or_allowlist, on_list
-from labcohort.operators.joins import null_safe_join
+from labcohort.operators.joins import condensed, null_safe_join
 from labcohort.plans.dictionary import lookup_code_display
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import RECEIPT_DATE
@@ -60,17 +60,25 @@ def join_event_context(lab: Lab, charges: DataFrame) -> DataFrame:
     return null_safe_join(located, persons, ["person_id"])
 
 
-def study_charges(lab: Lab, charges: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The charges for the study's procedures, facilities and units, with kind and context."""
+def study_charges(
+    lab: Lab, charges: DataFrame, columns: Sequence[str], kinds: Sequence[str] = KINDS
+) -> DataFrame:
+    """The charges for the study's procedures, facilities and units. Equal rows may be merged.
+
+    Each has ``kind``, ``person_id``, ``patient_name``, ``unit_cd`` and the given ``columns``.
+    """
     at_facility = filter_null_or_allowlist(charges, "patient_fac_cd", lab.codes("facility"))
-    in_context = join_event_context(lab, tag_kinds(lab, at_facility, kinds))
+    tagged = tag_kinds(lab, at_facility, kinds).select("kind", "patient_id", "encntr_id", *columns)
+    in_context = join_event_context(lab, condensed(tagged, lab.units()))
     return filter_allowlist(in_context, "unit_cd", lab.codes("unit"))
 
 
-def receipt_charges(lab: Lab, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The study's charges that identify a specimen, under the column names of a receipt."""
+def receipt_charges(lab: Lab, kinds: Sequence[str] = KINDS, also: Sequence[str] = ()) -> DataFrame:
+    """The study's charges that identify a specimen, with a receipt's columns and ``also``."""
     identified = lab.charges().where(F.isnotnull("in_lab_dt_tm") & F.isnotnull("accession_nbr"))
-    return study_charges(lab, identified, kinds).withColumnRenamed("in_lab_dt_tm", "received_utc")
+    identified = identified.withColumnRenamed("in_lab_dt_tm", "received_utc")
+    columns = ["accession_nbr", "received_utc", RECEIPT_DATE, *also]
+    return study_charges(lab, identified, columns, kinds)
 
 
 def receipts(lab: Lab, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -81,8 +89,10 @@ def receipts(lab: Lab, kinds: Sequence[str] = KINDS) -> DataFrame:
 def study_receipts(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every CBC and micro specimen received from the study's units, with its number of charges."""
     lab = Lab(spark, source, study)
-    counted = receipt_charges(lab).groupBy("kind", *RECEIPT_KEY).agg(
-        F.count_distinct("charge_event_id").alias("charges")
+    counted = (
+        receipt_charges(lab, also=["charge_event_id"])
+        .groupBy("kind", *RECEIPT_KEY)
+        .agg(F.count_distinct("charge_event_id").alias("charges"))
     )
     received_local = lab.local("received_utc").alias("received_local")
     return counted.select("kind", *RECEIPT_KEY, received_local, "charges")

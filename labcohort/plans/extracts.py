@@ -29,6 +29,16 @@ RESULT_TEXTS = ("assay", "cbc_result", "reference_low", "reference_high")
 _HIDDEN_CODES = ("person_id", "catalog_cd", "unit_cd", "activity_type_cd")
 _ORDER_KEY = ("run_id", "end_utc", "kind", "accession_nbr", "received_local", *_HIDDEN_CODES)
 ENTRY_KEY = (*_ORDER_KEY, *RESULT_TEXTS)
+_CHARGE_COLUMNS = (
+    "run_id",
+    "end_utc",
+    "accession_nbr",
+    "in_lab_dt_tm",
+    "catalog_cd",
+    "activity_type_cd",
+    "result_id",
+    "posted_dt_tm",
+)
 _CODE_TEXTS = {
     "catalog_cd": "order_procedure",
     "unit_cd": "pt_location",
@@ -64,7 +74,7 @@ def extract_entries(
     held everything that the entry needs. ``for_pairing`` spares fetching the results of blood
     counts that cannot be paired, because no micro order in the run has their patient's name.
     """
-    orders = study_charges(lab, charges, kinds).withColumns(
+    orders = study_charges(lab, charges, _CHARGE_COLUMNS, kinds).withColumns(
         {"received_local": lab.local("in_lab_dt_tm"), "known_utc": F.col("posted_dt_tm")}
     )
     orders = stage(orders.select(*_ORDER_KEY, "patient_name", "result_id", "known_utc"))

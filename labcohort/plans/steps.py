@@ -105,7 +105,7 @@ def same_day_orders(spark: SparkSession, source: Source, study: Study = DEFAULT_
 def mrn_at_launch(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For every run, each person with a study order in its window and the MRN it shows for them."""
     lab = Lab(spark, source, study)
-    orders = study_charges(lab, charges_by_run(lab, valid_runs(lab)))
+    orders = study_charges(lab, charges_by_run(lab, valid_runs(lab)), ["run_id", "end_utc"])
     persons = stage(orders.select("run_id", "end_utc", "person_id").distinct())
     return lookup_alias_as_of(persons, aliases_of_type(lab), "end_utc").drop("end_utc")
 
@@ -179,7 +179,8 @@ def patient_directory(
 
 
 def _orders(lab: Lab) -> DataFrame:
-    charges = study_charges(lab, lab.table("charge_event").where(F.isnotnull("in_lab_dt_tm")))
+    timed = lab.table("charge_event").where(F.isnotnull("in_lab_dt_tm"))
+    charges = study_charges(lab, timed, ["accession_nbr", "in_lab_dt_tm", "catalog_cd"])
     received = lab.local("in_lab_dt_tm").alias("received_local")
     return charges.select(
         "kind", "person_id", "patient_name", "accession_nbr", received, "catalog_cd", "unit_cd"

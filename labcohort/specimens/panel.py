@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcohort.operators.filters import filter_allowlist
-from labcohort.operators.joins import null_safe_join
+from labcohort.operators.joins import condensed, null_safe_join
 from labcohort.plans.dictionary import lookup_code_meaning
 from labcohort.plans.results import latest_measurements
 from labcohort.sources.lab import Lab
@@ -25,9 +25,8 @@ def cbc_panels(lab: Lab) -> DataFrame:
         F.max(F.when(F.col("assay") == meaning, F.col("latest")))["value"].alias(name)
         for meaning, name in PANEL_ASSAYS.items()
     ]
-    measured = null_safe_join(
-        charges.select(*specimen, "result_id").dropna(), values, ["result_id"]
-    )
+    links = condensed(charges.select(*specimen, "result_id").dropna(), values)
+    measured = null_safe_join(links, values, ["result_id"])
     return measured.groupBy(*specimen).agg(*columns).where(F.isnotnull("wbc"))
 
 

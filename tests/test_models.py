@@ -1,4 +1,4 @@
-"""Models are judged on rows that they have not seen, against a plain rule of thumb."""
+"""Models are measured on rows that they have not seen, against a plain rule of thumb."""
 
 from pathlib import Path
 
