@@ -53,9 +53,8 @@ def approx_distinct_patients(
 ) -> DataFrame:
     """Store the daily patient sketches in ``output`` and estimate every period from them."""
     sketches = daily_patient_sketches(Lab(spark, source, study))
-    return patients_by_period(
-        write_table(sketches, output_folder(spark, output, "patient_sketches"))
-    )
+    folder = output_folder(spark, output, "patient_sketches")
+    return patients_by_period(write_table(sketches, folder))
 
 
 def approx_cohort_overlap(
@@ -109,9 +108,8 @@ def approx_result_quantiles(
         found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)")
         return (found / _MILLION).cast("decimal(18,6)")
 
-    return groups.withColumns(
-        {name: quantile(rank) for name, rank in QUANTILES.items()}
-    ).drop("sketch")
+    estimates = {name: quantile(rank) for name, rank in QUANTILES.items()}
+    return groups.withColumns(estimates).drop("sketch")
 
 
 def approx_heavy_keys(

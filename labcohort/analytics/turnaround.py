@@ -80,7 +80,12 @@ def pending_result_backlog(
         )
         .agg(F.count("*").alias("cases"), F.min("opened_utc").alias("opened_utc"))
     )
-    waits = stage(waits)
+    return _sweep_hours(stage(waits), first, last)
+
+
+def _sweep_hours(waits: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Going backward, a wait's cases enter at its ``last_hour`` and leave before its first."""
+    hour = interval(_HOUR)
     real = waits.where(F.col("first_hour") <= F.col("last_hour"))
     enter = real.select("catalog_cd", F.col("last_hour").alias("hour_utc"), "cases", "opened_utc")
     leave = real.select(

@@ -41,16 +41,8 @@ def receipt_volume_rollup(
     )
     # A rollup of nothing has no rows, but there is always a total.
     total = spark.range(1, numPartitions=1).select(F.lit(0).alias("depth"))
-    return (
-        counts.unionByName(total, allowMissingColumns=True)
-        .groupBy("depth", *levels)
-        .agg(
-            *[
-                F.zeroifnull(F.max(name)).alias(name)
-                for name in ("charges", "specimens", "patients")
-            ]
-        )
-    )
+    kept = [F.zeroifnull(F.max(name)).alias(name) for name in ("charges", "specimens", "patients")]
+    return counts.unionByName(total, allowMissingColumns=True).groupBy("depth", *levels).agg(*kept)
 
 
 def procedure_pair_feasibility(

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, time, timedelta
+from functools import partial
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -170,19 +171,21 @@ def _source_options() -> ArgumentParser:
     return options
 
 
+def _add_command(
+    commands, name: str, action: Callable, *, reads_source: bool = True, needs_output: bool = True
+) -> ArgumentParser:
+    parents = [_source_options()] if reads_source else []
+    added = commands.add_parser(name, help=summary(action), parents=parents)
+    added.description = summary(action)
+    added.add_argument("--output", required=needs_output, help="folder to write to")
+    added.set_defaults(command=action)
+    return added
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="labcohort", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(
-        name: str, action: Callable, *, reads_source: bool = True, needs_output: bool = True
-    ) -> ArgumentParser:
-        parents = [_source_options()] if reads_source else []
-        added = commands.add_parser(name, help=summary(action), parents=parents)
-        added.description = summary(action)
-        added.add_argument("--output", required=needs_output, help="folder to write to")
-        added.set_defaults(command=action)
-        return added
+    command = partial(_add_command, commands)
 
     report = command("report", _report)
     report.add_argument("--at", type=datetime.fromisoformat, help="local launch time; default now")

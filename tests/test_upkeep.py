@@ -3,6 +3,7 @@
 import pytest
 
 from labcohort import Lab
+from labcohort.cross_check import statement
 from labcohort.plans.backfill import REPORT_ROWS, ReportStore, cohort_backfill
 from labcohort.plans.windows import Launch
 from labcohort.upkeep.charge_store import ChargeStore
@@ -10,7 +11,7 @@ from labcohort.upkeep.current_results import CurrentResults
 from labcohort.upkeep.late_refresh import cohort_late_refresh
 from labcohort.upkeep.registry import EnrollmentRegistry
 from tests.support import tables as t
-from tests.support.compare import files_in, tuples, values
+from tests.support.compare import assert_matches_sql, files_in, tuples, values
 from tests.support.tables import at, utc
 
 
@@ -48,6 +49,11 @@ def test_backfill_resumes_after_a_stop_and_a_rerun_replaces_only_its_run(
     assert files_in(f"{output}/report_rows/run_id=1") == first_run
 
 
+def test_backfill_gives_the_same_rows_in_several_steps(spark, messy):
+    rows = cohort_backfill(spark, messy, runs_per_step=12)
+    assert_matches_sql(rows, messy, statement("cohort_backfill"))
+
+
 def test_refresh_restates_only_the_runs_that_late_rows_change(
     spark, two_days, tmp_path, stop_after_writing
 ):
