@@ -50,6 +50,10 @@ class CurrentResults:
                 [(VERSIONS, merged.where("is_new")), (CURRENT, self._latest(merged), withdrawn)]
             )
 
+    def compact_into(self, location: str) -> None:
+        """Copy the store, in few files, to a new folder that takes further deliveries."""
+        self._store.compact_into(location, [VERSIONS, CURRENT])
+
     def read(self) -> DataFrame:
         """The stored table."""
         return self._store.read(CURRENT).select(

@@ -57,6 +57,10 @@ class EnrollmentRegistry:
             new = batch.join(known, list(LISTINGS.key), "left_anti")
             step.write_all([(LISTINGS, new), (CANDIDATES, _candidates(known.unionByName(new)))])
 
+    def compact_into(self, location: str) -> None:
+        """Copy the store, in few files, to a new folder that takes further deliveries."""
+        self._store.compact_into(location, [LISTINGS, CANDIDATES])
+
     def read(self) -> DataFrame:
         """The stored registry."""
         return self._store.read(CANDIDATES)

@@ -127,11 +127,13 @@ def test_an_old_version_arriving_late_does_not_undo_a_withdrawal_or_correction(
     with pytest.raises(InterruptedError):
         deliver(3)
     assert deliver(3) == [(1, "CORRECTED", 3, 2)]
+    current.compact_into(str(tmp_path / "compacted"))
+    current = CurrentResults(lab, str(tmp_path / "compacted"))
     assert deliver(2) == deliver(1) == [(1, "CORRECTED", 3, 3)]
 
 
 def test_registry_follows_launch_order_not_arrival_order(spark, tmp_path, stop_after_writing):
-    registry = EnrollmentRegistry(spark, str(tmp_path))
+    registry = EnrollmentRegistry(spark, str(tmp_path / "store"))
 
     def merge(*listings):
         schema = "person_id long, run_id long, listed_at timestamp_ntz, mrn string"
@@ -143,6 +145,8 @@ def test_registry_follows_launch_order_not_arrival_order(spark, tmp_path, stop_a
     with pytest.raises(InterruptedError):
         merge(*earlier)
     merge(*earlier)
+    registry.compact_into(str(tmp_path / "compacted"))
+    registry = EnrollmentRegistry(spark, str(tmp_path / "compacted"))
     merge(*earlier, *earlier)
     assert tuples(registry.read()) == [
         (1, None, 8, at("10:00"), 5, 3),
