@@ -67,11 +67,15 @@ def write_table(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def scratch_location(spark: SparkSession) -> str:
+    """A free location whose contents last as long as the application or staging scope."""
+    folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
+    return folder / uuid4().hex
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once. The copy lasts as long as the application or staging scope."""
-    spark = rows.sparkSession
-    folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
-    return write_table(rows, folder / uuid4().hex)
+    return write_table(rows, scratch_location(rows.sparkSession))
 
 
 @contextmanager
