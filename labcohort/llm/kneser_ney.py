@@ -1,8 +1,9 @@
-"""Two interpolated Kneser-Ney models of how words are spelled, with their backoff in common.
+"""Two interpolated Kneser-Ney language models, with their backoff in common.
 
-The models predict each byte of a word, and its end, from the bytes before it. That lets them carry
-what they learn over to other forms of a word, in any language. An n-gram is its bytes packed into
-an integer; no byte is zero, so n-grams of different orders never coincide.
+Each model counts whole words, and backs off to spelling a word out: to predicting each of its
+bytes, and its end, from the bytes before. That carries what is learned over to unseen forms of a
+word, in any language. An n-gram is its bytes packed into an integer, none of them zero, and a word
+is a negative hash. So all fit into one table of *grams* without coinciding.
 """
 
 from dataclasses import dataclass
@@ -10,10 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from labcohort.llm.batches import offsets_of, text_bytes
 
 ORDER = 6
+WORD = ORDER + 1
 DISCOUNT = 0.75
 
 
@@ -51,6 +54,19 @@ def ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, owners
 
 
+def word_grams(words: pa.Array) -> np.ndarray:
+    """The gram that stands for each whole word."""
+    spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(words))
+    return ~(hashes >> np.uint64(1)).view(np.int64)
+
+
+def orders(grams: np.ndarray) -> np.ndarray:
+    """The number of bytes in each n-gram, or ``WORD``."""
+    lengths = np.searchsorted([suffix_mask(order) for order in range(ORDER)], grams)
+    return np.where(grams < 0, WORD, lengths)
+
+
 def suffix_mask(order: int) -> int:
     """The bits of an n-gram's last ``order`` bytes."""
     return (1 << 8 * order) - 1
@@ -60,7 +76,8 @@ def suffix_mask(order: int) -> int:
 class _Level:
     """One order: each n-gram's discounted probability, and what each context leaves to the next.
 
-    There is a column for each model. The last row is for what the table does not hold.
+    ``seen`` has a column for each model, but both leave the same mass over. What neither has seen
+    is thus equally likely under both. The last rows are for what the table does not hold.
     """
 
     grams: np.ndarray
@@ -70,20 +87,28 @@ class _Level:
 
     @classmethod
     def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "_Level":
-        contexts, context = np.unique(grams >> 8, return_inverse=True)
+        contexts, context = np.unique(_contexts(grams), return_inverse=True)
 
         def by_context(values: np.ndarray) -> np.ndarray:
             return np.column_stack([np.bincount(context, x, len(contexts) + 1) for x in values.T])
 
-        totals = np.maximum(by_context(counts), DISCOUNT)
-        seen = np.maximum(counts - DISCOUNT, 0) / totals[context]
-        return cls(grams, np.pad(seen, [(0, 1), (0, 0)]), contexts, 1 - by_context(seen))
+        joint = counts.max(axis=1, keepdims=True)
+        own, either = (np.maximum(values - DISCOUNT, 0) for values in (counts, joint))
+        own = np.where(by_context(own)[context] > 0, own, either)
+        mass = by_context(either) / np.maximum(by_context(joint), DISCOUNT)
+        seen = own * (mass / np.maximum(by_context(own), 1e-9))[context]
+        return cls(grams, np.pad(seen, [(0, 1), (0, 0)]), contexts, 1 - mass)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        left_over = self.left_over[_find(self.contexts, grams >> 8)]
+        left_over = self.left_over[_find(self.contexts, _contexts(grams))]
         return self.seen[_find(self.grams, grams)] + left_over * lower
 
 
+def _contexts(grams: np.ndarray) -> np.ndarray:
+    """All but the last byte of an n-gram. A word has no context."""
+    return np.maximum(grams >> 8, 0)
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Positions in sorted keys, or -1."""
     places = np.searchsorted(keys, wanted)
@@ -93,17 +118,18 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 class ModelPair:
-    """The models of two classes, from n-grams of all orders and a column of counts for each class.
+    """The models of two classes, from grams of all orders and a column of counts for each class.
 
-    Below the highest order the counts are continuation counts, and equal for both classes.
+    Below ``ORDER`` the counts are continuation counts, and equal for both classes.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         ascending = np.argsort(grams)
-        ends = np.searchsorted(grams[ascending], [suffix_mask(n) for n in range(1, ORDER)], "right")
-        *shared, own = np.split(ascending, ends)
-        self._levels = [_Level.from_counts(grams[rows], counts[rows, :1]) for rows in shared]
-        self._levels.append(_Level.from_counts(grams[own], counts[own]))
+        self._levels = {}
+        for order in range(1, WORD + 1):
+            rows = ascending[orders(grams[ascending]) == order]
+            columns = 1 if order < ORDER else 2
+            self._levels[order] = _Level.from_counts(grams[rows], counts[rows, :columns])
 
     def probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """The probability under each model of each n-gram's last byte, given those before it."""
@@ -111,13 +137,18 @@ class ModelPair:
             return np.full((len(grams), 1), 1 / 256)
         distinct, index = np.unique(grams & suffix_mask(order), return_inverse=True)
         lower = self.probabilities(distinct, order - 1)
-        return self._levels[order - 1].interpolate(distinct, lower)[index]
+        return self._levels[order].interpolate(distinct, lower)[index]
 
     def log_ratios(self, texts: pa.LargeStringArray) -> np.ndarray:
         """Each text's log-likelihood per word under the second model, less that under the first."""
         words, occurrences, rows = split_words(texts)
         grams, owners = ngrams(words)
-        first, second = self.probabilities(grams).T
-        by_word = np.bincount(owners, np.log(second / first), len(words))
+        by_byte = np.log(self.probabilities(grams))
+        spelled = np.column_stack([np.bincount(owners, logs, len(words)) for logs in by_byte.T])
+        level = self._levels[WORD]
+        with np.errstate(divide="ignore"):
+            whole = np.log(level.seen[_find(level.grams, word_grams(words))])
+        first, second = np.logaddexp(whole, np.log(level.left_over[0]) + spelled).T
+        by_word = second - first
         lengths = np.maximum(1, np.bincount(rows, minlength=len(texts)))
         return np.bincount(rows, by_word[occurrences], len(texts)) / lengths

@@ -1,9 +1,9 @@
 """Toxicity scores from class-conditional Kneser-Ney language models.
 
-Spark counts the n-grams of all labelled documents by class. A text is scored by how much likelier,
-per word, the toxic model finds it than the ordinary one. Toxic text is scarce, so chance alone
-would set the two models apart on every rare expression. They therefore share their backoff counts,
-and also the count of any n-gram whose use does not clearly differ between the classes.
+Spark counts the words and n-grams of all labelled documents by class. A text is scored by how much
+likelier, per word, the toxic model finds it than the ordinary one. Toxic text is scarce, so chance
+alone would set the two models apart on every rare expression. They therefore share their backoff
+counts, and also the count of anything whose use does not clearly differ between the classes.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcohort.llm.batches import map_texts, text_or_empty, text_slices
-from labcohort.llm.kneser_ney import ORDER, ModelPair, ngrams, split_words, suffix_mask
+from labcohort.llm.kneser_ney import (
+    ORDER,
+    WORD,
+    ModelPair,
+    ngrams,
+    orders,
+    split_words,
+    suffix_mask,
+    word_grams,
+)
 from labcohort.operators.sizing import broadcast_if_small
 from labcohort.storage.scratch import stage
 
@@ -83,7 +92,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_ngrams: int = 500_00
     # Rounded on a logarithmic scale, the ratios take a few thousand values at most.
     level = F.round(F.asinh(F.col("log_ratio") / _RATIO_SCALE), 2)
     outcomes = provisional.score(held_back).groupBy(level, "doc_id").count().collect()
-    class_sizes = (own + trial)[grams > suffix_mask(ORDER - 1)].sum(axis=0)
+    class_sizes = (own + trial)[orders(grams) == WORD].sum(axis=0)
     return ToxicityModel(_smoothed_models(grams, own + trial), *_calibrate(outcomes, class_sizes))
 
 
@@ -121,6 +130,8 @@ def _count_ngrams(examples: DataFrame) -> DataFrame:
             grams, index = np.unique(grams, return_inverse=True)
             counts = (np.bincount(index, batch[name].to_numpy()[owners]) for name in _TALLIES)
             yield pa.record_batch([grams, *map(np.int64, counts)], ["gram", *_TALLIES])
+            whole = word_grams(batch["word"])
+            yield pa.record_batch([whole, *batch.columns[1:]], ["gram", *_TALLIES])
 
     columns = ", ".join(f"{name} bigint" for name in _TALLIES)
     sums = [F.sum(name).alias(name) for name in _TALLIES]
@@ -138,7 +149,8 @@ def _with_continuations(counts: DataFrame) -> DataFrame:
         )
         for order in range(1, ORDER)
     ]
-    shorter = counts.select(F.inline(F.array(*extensions))).distinct().groupBy("gram").count()
+    longest = counts.where(F.col("gram") > 0)
+    shorter = longest.select(F.inline(F.array(*extensions))).distinct().groupBy("gram").count()
     return counts.union(shorter.select("gram", "count", "count", F.lit(0), F.lit(0)))
 
 
@@ -156,7 +168,7 @@ def _most_frequent(counts: DataFrame, at_most: int) -> pa.Table:
 
 def _smoothed_models(grams: np.ndarray, counts: np.ndarray) -> ModelPair:
     """Scale both classes to their joint size, and pool the counts that do not clearly differ."""
-    highest = grams > suffix_mask(ORDER - 1)
+    highest = orders(grams) >= ORDER
     observed = counts[highest]
     shares = (observed.sum(axis=0) + 1) / (observed.sum() + 2)
     pooled = observed.sum(axis=1, keepdims=True)
