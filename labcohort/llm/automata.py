@@ -4,7 +4,6 @@ Patterns are ASCII and may use literals, classes, groups, alternation, greedy re
 ``(?i)``. Anchors, look-around, back references and lazy repetition raise ``ValueError``.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from re import _compiler, _parser

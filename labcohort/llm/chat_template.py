@@ -1,4 +1,4 @@
-"""The chat template: control strings that mark turns, and an escape that keeps them out of texts."""
+"""The chat template: control strings that mark turns, and an escape to keep them out of texts."""
 
 import re
 
@@ -20,7 +20,7 @@ _ROLE_BY_OPENING = {opening: role for role, (opening, _) in MARKERS.items()}
 
 
 def escape(text: str) -> str:
-    """Put a backslash after the first character of each control string, and after each backslash."""
+    """Put a backslash after the first character of each control string and after each backslash."""
     return _UNSAFE.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from labcohort.llm.batches import offsets_of, text_bytes
+from labcohort.llm.batches import text_bytes
 
 ORDER = 6
 WORD = ORDER + 1

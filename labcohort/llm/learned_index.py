@@ -167,7 +167,7 @@ def neighbour_graph(points: np.ndarray) -> np.ndarray:
 
 
 def balanced_parts(graph: np.ndarray, n_parts: int) -> np.ndarray:
-    """Give each node one of ``n_parts`` equally large parts, by halving the graph again and again."""
+    """Give each node one of ``n_parts`` equally large parts, by recursive bisection."""
     random = np.random.default_rng(0)
     arcs = np.stack([np.arange(len(graph)).repeat(graph.shape[1]), graph.ravel()])
     arcs = arcs[:, arcs[0] != arcs[1]]

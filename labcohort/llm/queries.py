@@ -99,7 +99,7 @@ def quantized_top_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations as prefix trees, and give digests of what can be read back from those."""
+    """Format conversations as prefix trees, and give digests of what is read back from those."""
     line = F.lit("\n")
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], line, turn["text"], line))
     return read_prefix_trees(format_prefix_trees(turns)).select(

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labcohort.llm.batches import map_texts, text_or_empty, text_slices
+from labcohort.llm.batches import text_or_empty, text_slices
 from labcohort.llm.kneser_ney import (
     ORDER,
     WORD,
@@ -40,7 +40,7 @@ _RATIO_SCALE = 0.05
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ordinary and the toxic language model, and the curve from their ratio to a probability."""
+    """The ordinary and the toxic language model, and the curve from their ratio to a score."""
 
     models: ModelPair
     slope: float
@@ -54,22 +54,28 @@ class ToxicityModel:
         input row gives one output row, repeated rows and null ids included, and an empty table
         none. Other columns are ignored.
         """
-        models, slope, intercept = self.models, self.slope, self.intercept
+        return (
+            docs.select("doc_id", self._log_ratio().alias("log_ratio"))
+            .withColumn("score", self._probability(F.col("log_ratio")))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+        )
+
+    def drop_toxic(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
+        """The rows, with all their columns, whose text scores below ``threshold``; no shuffle."""
+        return docs.where(self._probability(self._log_ratio()) < threshold)
 
-        def score(texts: pa.Array) -> list[np.ndarray]:
-            ratios = models.log_ratios(texts)
-            return [ratios, _sigmoid(slope * np.arcsinh(ratios / _RATIO_SCALE) + intercept)]
+    def _log_ratio(self) -> Column:
+        models = self.models
 
-        scores = map_texts(docs, score, "log_ratio double, score double")
-        return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+        @F.arrow_udf("double")
+        def log_ratio(texts: pa.Array) -> pa.Array:
+            slices = text_slices([pa.record_batch({"text": texts})])
+            return pa.array(np.concatenate([models.log_ratios(some) for _, some in slices]))
 
-    def drop_toxic(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
-        """The rows, with all their columns, whose text scores below ``threshold``."""
-        key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
-        scores = self.score(docs.select(key.alias("doc_id"), "text"), threshold)
-        toxic = stage(scores.where(F.col("predicted") == 1).select(F.col("doc_id").alias("key")))
-        rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-        return rows.join(broadcast_if_small(toxic), "key", "left_anti").select("row.*")
+        return log_ratio(text_or_empty())
+
+    def _probability(self, log_ratio: Column) -> Column:
+        return 1 / (1 + F.exp(-self.slope * F.asinh(log_ratio / _RATIO_SCALE) - self.intercept))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_ngrams: int = 500_000) -> ToxicityModel:
@@ -100,16 +106,16 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One copy of each labelled ``text``, and the number of the ``tally`` that it adds to."""
     toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
     labels = stage(labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(toxic))
-    texts = docs.select("doc_id", "text")
+    labelled = docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id")
+    number = F.monotonically_increasing_id().alias("number")
+    labelled = stage(labelled.select(number, "toxic", text_or_empty().alias("text")))
     trial = (F.pmod("text_hash", F.lit(_ONE_TRIAL_IN)) == 0).cast("int")
     chosen = stage(
-        texts.join(broadcast_if_small(labels), "doc_id")
-        .groupBy(F.xxhash64("text").alias("text_hash"), "toxic")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", (F.col("toxic") + 2 * trial).alias("tally"))
+        labelled.groupBy(F.xxhash64("text").alias("text_hash"), "toxic")
+        .agg(F.min("number").alias("number"))
+        .select("number", (F.col("toxic") + 2 * trial).alias("tally"))
     )
-    examples = texts.join(broadcast_if_small(chosen), "doc_id")
-    return examples.select("tally", text_or_empty().alias("text"))
+    return labelled.join(broadcast_if_small(chosen), "number").select("tally", "text")
 
 
 def _count_ngrams(examples: DataFrame) -> DataFrame:
@@ -156,7 +162,7 @@ def _with_continuations(counts: DataFrame) -> DataFrame:
 
 def _most_frequent(counts: DataFrame, at_most: int) -> pa.Table:
     """All n-grams above the lowest frequency at which they number ``at_most``."""
-    # Frequencies are compared in steps of a sixteenth of a doubling, so there are a thousand at most.
+    # Frequencies are compared in 16 steps per doubling, which makes a thousand levels at most.
     level = F.floor(16 * F.log2(sum(map(F.col, _TALLIES))))
     kept = 0
     for lowest, n_grams in sorted(counts.groupBy(level).count().collect(), reverse=True):
@@ -196,9 +202,6 @@ def _calibrate(outcomes: list, class_sizes: np.ndarray) -> tuple[float, float]:
     inverse_curvature = np.linalg.inv(features.T * weights @ features / 4)
     curve = np.zeros(2)
     for _ in range(5000):
-        curve += inverse_curvature @ (weights * (labels - _sigmoid(features @ curve)) @ features)
+        predicted = np.exp(-np.logaddexp(0, -features @ curve))
+        curve += inverse_curvature @ (weights * (labels - predicted) @ features)
     return max(float(curve[0]), 1e-3), float(curve[1])
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
