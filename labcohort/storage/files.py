@@ -1,10 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# Where a replaced file goes, inside its own folder. Readers skip it, and nothing ever empties it.
+SUPERSEDED = "_superseded"
+
 _PARALLEL_CALLS = 8
 
 
@@ -13,10 +19,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._gateway = spark.sparkContext._gateway
-        self._path_class = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._path_class(self.location).getFileSystem(self._settings)
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._path_class(self.location).getFileSystem(settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -52,9 +57,9 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is free."""
-        if self.exists(target):
-            raise FileExistsError(self / target)
         destination = self._path(target)
+        if self._fs.exists(destination):
+            raise FileExistsError(self / target)
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {self / source} to {self / target}")
@@ -68,24 +73,14 @@ class Folder:
             (name,) = [name for name in self.names(location) if name.startswith("part-")]
             return f"{location}/{name}"
 
-        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-            files = pool.map(data_file, partitions)
-            return {name.partition("=")[2]: file for name, file in zip(partitions, files)}
-
-    def put_in_place(self, files: Mapping[str, str]) -> None:
-        """Move finished files, given by their final name, over any earlier edition of that name."""
-        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-            list(pool.map(self._replace, files.values(), files))
-
-    def _replace(self, source: str, target: str) -> None:
-        if not self.exists(target):
-            self.move(source, target)
-            return
-        hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        options = self._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
-        context.rename(self._path(source), self._path(target), options)
+        files = for_each(data_file, partitions)
+        return {name.partition("=")[2]: file for name, file in zip(partitions, files)}
 
     def _path(self, name: str):
         return self._path_class(self / name)
+
+
+def for_each(action: Callable[..., T], *arguments: Iterable) -> list[T]:
+    """Like ``map``, with several calls to the file system under way at once."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(pool.map(action, *arguments))

@@ -34,6 +34,7 @@ class Study:
             location decide, which also pairs namesakes who have no MRN.
         title: Opening words of each message's subject.
         file_prefix: Opening characters of each report's file name.
+        message_rows: How many rows a message's body shows. Its attachments hold them all.
     """
 
     zone: str = "America/New_York"
@@ -47,6 +48,7 @@ class Study:
     match_on_person: bool = False
     title: str = "Patients with CBC and Micro Test"
     file_prefix: str = "cohort_"
+    message_rows: int = 500
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[\w/+:-]+", self.zone):
