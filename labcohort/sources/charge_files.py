@@ -1,48 +1,64 @@
 """Taking in charges that were exported as CSV files.
 
 The export has a header, writes ids and codes like ``4000000000001.00`` and nulls as empty fields,
-and does not trim text.
+and does not trim text. Files are read line by line, so that any number of tasks can share one and
+a damaged record costs only itself. The few records with a quoted line break are put together
+afterwards, from the lines that are no record by themselves.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcohort.functions.markup import csv_record
-from labcohort.sources.schemas import SCHEMAS, ddl
+from labcohort.operators.joins import null_safe_join
+from labcohort.operators.sequences import accumulate, max_before
+from labcohort.sources.schemas import SCHEMAS, SchemaError
 from labcohort.storage.scratch import stage, staging_scope
 from labcohort.storage.store import Store, Table
 
 OK = "ok"
+# Lines are not joined beyond this; they are quarantined one by one.
+MAX_RECORD_CHARS = 1 << 20
 
 _CHARGE = SCHEMAS["charge_event"]
-_JUDGED = {**_CHARGE, "copies": "bigint", "verdict": "string"}
-ACCEPTED = Table("accepted", _JUDGED, key=("charge_event_id",))
-QUARANTINED = Table("quarantined", _JUDGED, key=("charge_event_id",))
+_POSTED_DATE = "posted_date"
+_JUDGED = {**_CHARGE, "copies": "bigint", "verdict": "string", _POSTED_DATE: "date"}
+ACCEPTED = Table("accepted", _JUDGED, ("charge_event_id",), partition_by=(_POSTED_DATE,))
+QUARANTINED = Table("quarantined", _JUDGED, ("charge_event_id",), partition_by=(_POSTED_DATE,))
 UNREADABLE = Table("unreadable", {"raw_text": "string", "copies": "bigint"}, key=("raw_text",))
 
+_HEADER = ",".join(_CHARGE)
+_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+# The start of a record, up to a quoted field that is still open at the end of the line.
+_OPEN_RECORD = r'\A(?:(?:[^",]*+|"[^"]*+"),)+"(?:[^"]++|"")*+\z'
+_PLACE = ("block", "number")
 
-def read_charge_files(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
-    """Every record with the declared charge columns, and its ``raw_text`` if it is unreadable.
 
-    Without ``multiline`` no field may hold a line break, but large files are split over tasks.
+def read_charge_files(spark: SparkSession, location: str) -> DataFrame:
+    """Each distinct record with the declared charge columns and its number of ``copies``.
+
+    An unreadable line has only ``raw_text``. Blank lines are skipped, and a header that lists the
+    columns differently raises ``SchemaError``.
     """
-    fields = spark.read.csv(
-        location,
-        schema=ddl(dict.fromkeys([*_CHARGE, "raw_text"], "string")),
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=multiline,
-        columnNameOfCorruptRecord="raw_text",
-    )
-    typed = {f"typed_{name}": _parse(name, kind) for name, kind in _CHARGE.items()}
-    broken = F.isnull("charge_event_id") | F.isnull("posted_dt_tm")
-    for name in _CHARGE:
-        broken = broken | (F.isnotnull(name) & F.isnull(f"typed_{name}"))
-    return fields.withColumns(typed).select(
-        *[F.col(f"typed_{name}").alias(name) for name in _CHARGE],
-        F.coalesce("raw_text", F.when(broken, csv_record(_CHARGE))).alias("raw_text"),
+    lines = spark.read.text(location, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
     )
+    origin = F.when(F.isnotnull("raw_text"), F.struct(*lines.columns)).alias("line")
+    parsed = stage(_counted(_parse_records(lines).select(*_CHARGE, origin)))
+    whole = parsed.where(F.isnull("line")).select(*_CHARGE, F.col("line.value"), "copies")
+    whole = whole.withColumnRenamed("value", "raw_text")
+
+    leftovers = parsed.where(F.isnotnull("line")).select("line.*")
+    names = F.lower(F.translate("value", '"\r', ""))
+    leftovers = leftovers.where(names != _HEADER)
+    if leftovers.isEmpty():
+        return whole
+    for header in leftovers.where(names.rlike(r"\A(\w+,)*charge_event_id(,\w+)*\z")).take(1):
+        raise SchemaError(f"{header.file} has the header {header.value!r}, not {_HEADER!r}")
+    records = _parse_records(_rejoin(leftovers).where(~F.col("value").isin("", "\r")))
+    return whole.unionByName(stage(_counted(records.select(*_CHARGE, "raw_text"))))
 
 
 def verdict() -> Column:
@@ -62,31 +78,89 @@ def verdict() -> Column:
     )
 
 
-def ingest_charge_files(
-    spark: SparkSession, location: str, output: str, multiline: bool = True
-) -> DataFrame:
+def ingest_charge_files(spark: SparkSession, location: str, output: str) -> DataFrame:
     """Sort the files' records into the accepted, quarantined and unreadable tables of a store.
 
     Each charge is stored once, with its number of ``copies`` in the files that first brought it,
-    so files may be taken in again. Returns all accepted and quarantined charges.
+    so files may be taken in again. Of the store, only the days on which the delivered charges were
+    posted are read. Returns all accepted and quarantined charges.
     """
     store = Store(spark, output)
-    records = read_charge_files(spark, location, multiline)
     with staging_scope(spark), store.step() as step:
-        judged = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
-        judged = stage(judged.withColumn("verdict", F.when(F.isnull("raw_text"), verdict())))
-        shares = [
-            (ACCEPTED, F.col("verdict") == OK),
-            (QUARANTINED, F.col("verdict") != OK),
-            (UNREADABLE, F.isnull("verdict")),
-        ]
-        step.write_all((table, store.unseen(table, judged.where(rule))) for table, rule in shares)
-    return store.read(ACCEPTED).unionByName(store.read(QUARANTINED))
-
-
-def _parse(name: str, kind: str) -> Column:
+        records = read_charge_files(spark, location)
+        charges = records.where(F.isnull("raw_text")).withColumns(
+            {"verdict": verdict(), _POSTED_DATE: F.col("posted_dt_tm").cast("date")}
+        )
+        days, is_ok = ACCEPTED.partitions_of(charges), F.col("verdict") == OK
+        step.write_all(
+            [
+                (ACCEPTED, store.unseen(ACCEPTED, charges.where(is_ok), days)),
+                (QUARANTINED, store.unseen(QUARANTINED, charges.where(~is_ok), days)),
+                (UNREADABLE, store.unseen(UNREADABLE, records.where(F.isnotnull("raw_text")))),
+            ]
+        )
+    return store.read(ACCEPTED).unionByName(store.read(QUARANTINED)).drop(_POSTED_DATE)
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _parse_records(records: DataFrame) -> DataFrame:
+    """Add the charge that each ``value`` holds, or else its ``raw_text``."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    text = F.expr(r"trim(TRAILING '\r' FROM value)")
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+    fields = F.when(~text.contains('"'), F.split(text, ",")).when(
+        F.array_join(quoted, ",") == text, F.transform(quoted, unquoted)
+    )
+    texts = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(_CHARGE)}
+    readable = (F.size("fields") == len(_CHARGE)) & F.isnotnull("charge_event_id")
+    readable &= F.isnotnull("posted_dt_tm")
+    for name, field in texts.items():
+        readable &= field.isNull() | F.isnotnull(name)
+    return (
+        records.withColumn("fields", fields)
+        .withColumns({name: _parse(texts[name], kind) for name, kind in _CHARGE.items()})
+        .withColumn("raw_text", F.when(readable, None).otherwise(text))
+        .withColumns({name: F.when(F.isnull("raw_text"), F.col(name)) for name in _CHARGE})
+    )
+
+
+def _parse(text: Column, kind: str) -> Column:
     """A field in its declared type, or null if it is not one. Ids never pass through floats."""
-    text = F.col(name)
     if kind == "bigint":
         text = F.when(text.endswith(".00"), F.left(text, F.length(text) - 3)).otherwise(text)
     return text.try_cast(kind)
+
+
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """The ``value`` of each line, with those joined that together make a readable record.
+
+    Such a record runs from a line that leaves a quote open to the next with an odd number of them.
+    """
+    opens = F.col("value").rlike(_OPEN_RECORD)
+    odd_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    last_odd = {"odd": max_before(F.when(odd_quotes, F.struct(*_PLACE, opens.alias("opens"))))}
+    head = F.when(opens, F.col("number")).when(F.col("odd.opens"), F.col("odd.number"))
+    lines = stage(accumulate(lines, ["file"], _PLACE, last_odd).withColumn("head", head))
+
+    # Lines are numbered without gaps within each block that a task reads.
+    unbroken = F.max("number") - F.min("number") + 1 == F.count("*")
+    plausible = (
+        lines.dropna(subset="head")
+        .groupBy("head", "block")
+        .agg(unbroken.alias("unbroken"), F.sum(F.length("value") + 1).alias("chars"))
+        .groupBy("head")
+        .agg((F.every("unbroken") & (F.sum("chars") <= MAX_RECORD_CHARS)).alias("plausible"))
+        .where("plausible")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(*_PLACE, "value")))["value"]
+    parts = null_safe_join(lines, plausible, ["head"], "left_semi").groupBy("head")
+    joined = _parse_records(parts.agg(F.array_join(in_order, "\n").alias("value")))
+    records = stage(joined.select("head", "value", "raw_text")).where(F.isnull("raw_text"))
+    return lines.join(records, "head", "left_anti").select("value").union(records.select("value"))

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from labcohort.operators.sizing import BROADCAST_BYTES, TASK_BYTES, TASK_ROWS
 from labcohort.session import build_session
@@ -96,6 +97,19 @@ def small(tmp_path):
     return SmallLab(tmp_path / "labs")
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """A list that gathers every DataFrame written as Parquet, staged ones included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        frames.append(writer._df)
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
 @pytest.fixture
 def stop_after_writing(monkeypatch):
     """Make a job fail once, as if killed, right after its first write that ``matches``."""
