@@ -72,11 +72,20 @@ SCHEMAS: Mapping[str, Columns] = {
         "entry_point": "string",
         "recipients": "array<string>",
     },
+    "person_birth": {"person_id": "bigint", "birth_date": "date"},
+    "person_pair_review": {
+        "review_id": "bigint",
+        "person_id": "bigint",
+        "other_person_id": "bigint",
+        "verdict": "string",
+        "reviewed_dt_tm": "timestamp_ntz",
+    },
 }
 
-# The study keeps these two itself; all others are exported by the laboratory system.
+# The study and the records office keep two tables each; the laboratory system exports the others.
 STUDY_TABLES = ("study_code", "report_run")
-LABORATORY_TABLES = tuple(name for name in SCHEMAS if name not in STUDY_TABLES)
+RECORDS_TABLES = ("person_birth", "person_pair_review")
+LABORATORY_TABLES = tuple(name for name in SCHEMAS if name not in STUDY_TABLES + RECORDS_TABLES)
 
 # Local date of a charge's receipt. Stored charge tables are divided by it.
 RECEIPT_DATE = "receipt_date"
@@ -86,6 +95,11 @@ class SchemaError(ValueError):
     """A source table lacks a declared column or holds it in an unusable type."""
 
 
+def dated_in(charges: DataFrame, zone: str | None) -> DataFrame:
+    """Note on stored charges in which zone their ``receipt_date`` was taken, if that is known."""
+    return charges.withMetadata(RECEIPT_DATE, {} if zone is None else {"zone": zone})
+
+
 def id_column(table: str) -> str:
     """The column by which other tables refer to this one."""
     return next(iter(SCHEMAS[table]))

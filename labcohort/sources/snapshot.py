@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labcohort.functions.times import local_date
 from labcohort.session import run_together
-from labcohort.sources.schemas import LABORATORY_TABLES, RECEIPT_DATE, SCHEMAS
+from labcohort.sources.schemas import LABORATORY_TABLES, RECEIPT_DATE, SCHEMAS, dated_in
 from labcohort.sources.tables import Source, reader, text_columns, without_empty_strings
 from labcohort.storage.files import Folder
 from labcohort.storage.scratch import output_folder
@@ -33,10 +33,10 @@ class Snapshot:
     def load(self, spark: SparkSession, source: Source, zone: str) -> None:
         """Copy the tables that are not complete yet, then publish. Loading again changes nothing.
 
-        Charges are divided by their receipt date in ``zone``, which must be the zone of the
-        studies that read them. If the source has changed since a load stopped, use a new folder.
+        Charges are divided by their receipt date in ``zone``, and a study of another zone cannot
+        read them. If the source has changed since a load stopped, use a new folder.
         """
-        missing = [name for name in LABORATORY_TABLES if self._store(spark, name).is_new()]
+        missing = [name for name in LABORATORY_TABLES if self._store(spark, name, zone).is_new()]
         # Opening every table first reports a wrong schema before anything is copied.
         tables = run_together(
             spark, [partial(reader(source).read, spark, name) for name in missing]
@@ -57,7 +57,10 @@ class Snapshot:
             return reader(self.study_tables).read(spark, name)
         if not self.is_published(spark):
             raise FileNotFoundError(f"no published snapshot at {self.location}")
-        return self._stored(spark, name).drop(*map(_emptied, text_columns(name)))
+        rows = self._stored(spark, name).drop(*map(_emptied, text_columns(name)))
+        if name == "charge_event":
+            return dated_in(rows, self._store(spark, name).recorded_layout())
+        return rows
 
     def profile(self, spark: SparkSession) -> DataFrame:
         """Rows, nulls and emptied strings of every column, counted in the stored tables."""
@@ -69,14 +72,14 @@ class Snapshot:
             rows = rows.withColumn(_emptied(column), F.col(column) == "")
         if name == "charge_event":
             rows = rows.withColumn(RECEIPT_DATE, local_date("in_lab_dt_tm", zone))
-        with self._store(rows.sparkSession, name).step() as step:
+        with self._store(rows.sparkSession, name, zone).step() as step:
             step.write(_layout(name), without_empty_strings(rows, name))
 
     def _stored(self, spark: SparkSession, name: str) -> DataFrame:
         return self._store(spark, name).read(_layout(name))
 
-    def _store(self, spark: SparkSession, name: str) -> Store:
-        return Store(spark, f"{self.location}/{name}")
+    def _store(self, spark: SparkSession, name: str, zone: str | None = None) -> Store:
+        return Store(spark, f"{self.location}/{name}", zone)
 
 
 def source_snapshot_load(

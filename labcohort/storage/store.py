@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from labcohort.sources.schemas import conform, ddl, no_rows
 from labcohort.storage.files import Folder
 
 STEP = "step"
+ID_BLOCK = "id_block"
 _REMOVED = "removed"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -58,12 +60,41 @@ class Table:
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
 
+@dataclass(frozen=True)
+class IdBlocks:
+    """A division of ids into runs of ``size`` consecutive ones, dealt over so many ``folders``.
+
+    Ids issued around the same time share a folder, and no spread of ids makes more folders.
+    """
+
+    size: int = 1 << 20
+    folders: int = 1024
+
+    def of(self, column: str) -> Column:
+        """The number of each id's folder."""
+        return F.expr(f"pmod(`{column}` div {self.size}, {self.folders})")
+
+    def __str__(self) -> str:
+        return f"blocks of {self.size} ids in {self.folders} folders"
+
+
 class Store:
-    """A folder of tables."""
+    """A folder of tables.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``layout`` names whatever decides in which partition a row lies, such as a time zone. The first
+    step records it, and opening the store under another raises ``ValueError``.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, layout: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._layout = layout
+        if layout is not None and (recorded := self.recorded_layout()) not in (None, layout):
+            raise ValueError(f"{location} was stored for {recorded}, not {layout}")
+
+    def recorded_layout(self) -> str | None:
+        """The layout under which the store was written, if one was given."""
+        return next(map(unquote, self.folder.names("_layout")), None)
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table as the finished steps left it. Only the named partitions are listed."""
@@ -106,6 +137,8 @@ class Store:
     def step(self) -> Iterator["Step"]:
         """Open a step. Its writes become visible together when the block ends without error."""
         number = self._progress()[0] + 1
+        if self._layout is not None and self.recorded_layout() is None:
+            self.folder.claim(f"_layout/{quote(self._layout, safe='')}")
         self.folder.claim(f"_open/{number}")
         yield Step(self, number)
         if self._progress()[0] != number:
@@ -114,7 +147,7 @@ class Store:
 
     def compact_into(self, location: str, tables: Iterable[Table]) -> "Store":
         """Copy the current rows to a new store of one step, without superseded or stray rows."""
-        target = Store(self.spark, location)
+        target = Store(self.spark, location, self.recorded_layout())
         if not target.is_new():
             raise FileExistsError(f"{location} already holds a store")
         with target.step() as step:

@@ -1,8 +1,9 @@
 """Bursts of testing per patient."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labcohort.functions.times import interval, time_bucket
@@ -10,13 +11,13 @@ from labcohort.operators.filters import on_list
 from labcohort.sources.lab import Lab
 from labcohort.storage.scratch import stage
 from labcohort.storage.store import Step, Table
-from labcohort.streaming.job import SEEN_CHARGES, UTC_DATE, StreamJob, days_around
+from labcohort.streaming.job import SEEN_CHARGES, UTC_DATE, StreamJob
 from labcohort.study import KINDS
 
-# An episode is stored under every UTC day that it spans, so that a charge finds it by looking at
-# the days around its own time, however long ago the episode began.
-EPISODE_DAYS = Table(
-    "episode_days",
+# The part of an episode that lies within one UTC day. A charge changes its own day only, however
+# long its episode has lasted; fragments are joined by their ends when episodes are read.
+FRAGMENTS = Table(
+    "episode_fragments",
     {
         "patient_id": "bigint",
         "first_utc": "timestamp_ntz",
@@ -31,6 +32,7 @@ EPISODE_DAYS = Table(
     updatable=True,
 )
 _COUNTS = ("charges", "cbc_charges", "micro_charges")
+_PATIENT_DAY = ("patient_id", UTC_DATE)
 
 
 class EpisodeStream(StreamJob):
@@ -39,7 +41,7 @@ class EpisodeStream(StreamJob):
     A late charge extends an episode, or merges the two that it bridges.
     """
 
-    tables = (SEEN_CHARGES, EPISODE_DAYS)
+    tables = (SEEN_CHARGES, FRAGMENTS)
     gap: timedelta = timedelta(hours=6)
 
     def update(self, batch: Lab, step: Step) -> None:
@@ -52,31 +54,26 @@ class EpisodeStream(StreamJob):
         days = SEEN_CHARGES.partitions_of(charges)
         new = self._new_rows(SEEN_CHARGES, charges, days)
 
-        spans = self._spans(batch, new)
-        reached = spans.select("patient_id", _days_spanned(self.gap)).distinct()
-        stored = self.store.read_matching(EPISODE_DAYS, reached, days_around(days, self.gap))
-        stored = stored.drop(UTC_DATE).distinct().withColumn("stored", F.lit(True))
-        parts = stage(self._with_episode_start(stored.unionByName(spans, allowMissingColumns=True)))
-
-        episodes = parts.groupBy("patient_id", F.col("episode_start").alias("first_utc")).agg(
-            F.max("last_utc").alias("last_utc"), *[F.sum(name).alias(name) for name in _COUNTS]
+        touched = new.select(*_PATIENT_DAY).distinct()
+        stored = self.store.read_matching(FRAGMENTS, touched, days)
+        parts = stored.withColumn("stored", F.lit(True)).unionByName(
+            self._spans(batch, new), allowMissingColumns=True
         )
-        absorbed = parts.where(F.col("stored") & (F.col("first_utc") != F.col("episode_start")))
-        changes = episodes.unionByName(absorbed, allowMissingColumns=True)
-        by_day = changes.select("*", _days_spanned())
-        step.write_all([(SEEN_CHARGES, new), (EPISODE_DAYS, by_day, F.col("stored"))])
+        parts = stage(self._with_start(parts, _PATIENT_DAY))
+        absorbed = parts.where(F.col("stored") & (F.col("first_utc") != F.col("start")))
+        changes = _merged(parts, _PATIENT_DAY).unionByName(absorbed, allowMissingColumns=True)
+        step.write_all([(SEEN_CHARGES, new), (FRAGMENTS, changes, F.col("stored"))])
 
     def result(self) -> DataFrame:
-        episodes = self.store.read(EPISODE_DAYS).where(
-            F.col(UTC_DATE) == F.col("first_utc").cast("date")
-        )
+        patient = ["patient_id"]
+        episodes = _merged(self._with_start(self.store.read(FRAGMENTS), patient), patient)
         has_both = (F.least("cbc_charges", "micro_charges") > 0).alias("has_both")
         return episodes.select("patient_id", "first_utc", "last_utc", "charges", has_both)
 
     def _spans(self, batch: Lab, charges: DataFrame) -> DataFrame:
         """Charges within one gap-wide bucket are of one episode: a few rows per patient and day."""
         return (
-            charges.groupBy("patient_id", time_bucket("in_lab_dt_tm", self.gap).alias("bucket"))
+            charges.groupBy(*_PATIENT_DAY, time_bucket("in_lab_dt_tm", self.gap).alias("bucket"))
             .agg(
                 F.min("in_lab_dt_tm").alias("first_utc"),
                 F.max("in_lab_dt_tm").alias("last_utc"),
@@ -89,16 +86,16 @@ class EpisodeStream(StreamJob):
             .drop("bucket")
         )
 
-    def _with_episode_start(self, spans: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("patient_id").orderBy("first_utc")
+    def _with_start(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the ``start`` of the unbroken run of a key's spans that each one belongs to."""
+        in_time = Window.partitionBy(*keys).orderBy("first_utc")
         covered_until = F.max("last_utc").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("first_utc") <= covered_until + interval(self.gap)
-        marked = spans.withColumn(
-            "episode_start", F.when(~continues.eqNullSafe(True), F.col("first_utc"))
-        )
-        return marked.withColumn("episode_start", F.max("episode_start").over(in_time))
+        marked = spans.withColumn("start", F.when(~continues.eqNullSafe(True), F.col("first_utc")))
+        return marked.withColumn("start", F.max("start").over(in_time))
 
 
-def _days_spanned(margin: timedelta = timedelta(0)) -> Column:
-    first, last = F.col("first_utc") - interval(margin), F.col("last_utc") + interval(margin)
-    return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias(UTC_DATE)
+def _merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return spans.groupBy(*keys, F.col("start").alias("first_utc")).agg(
+        F.max("last_utc").alias("last_utc"), *[F.sum(name).alias(name) for name in _COUNTS]
+    )

@@ -53,7 +53,7 @@ class StreamJob(ABC):
     def __init__(self, lab: Lab, output: str):
         """``lab`` supplies the static tables, opened anew for each batch; ``output`` the store."""
         self.lab = lab
-        self.store = Store(lab.spark, output)
+        self.store = Store(lab.spark, output, lab.study.zone)
 
     @abstractmethod
     def update(self, batch: Lab, step: Step) -> None:

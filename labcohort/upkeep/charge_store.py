@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcohort.functions.times import local_date
-from labcohort.sources.schemas import RECEIPT_DATE, SCHEMAS, conform
+from labcohort.sources.schemas import RECEIPT_DATE, SCHEMAS, conform, dated_in
 from labcohort.sources.tables import Overlay, Source
 from labcohort.storage.store import Store, Table
 from labcohort.study import DEFAULT_STUDY, Study
@@ -18,10 +18,13 @@ CHARGES = Table(
 
 
 class ChargeStore:
-    """Every charge once, under its local receipt date, with the delivery that brought it."""
+    """Every charge once, under its local receipt date, with the delivery that brought it.
+
+    The dates belong to one zone. Opening or reading the store for another raises ``ValueError``.
+    """
 
     def __init__(self, spark: SparkSession, location: str, study: Study = DEFAULT_STUDY):
-        self._store = Store(spark, location)
+        self._store = Store(spark, location, study.zone)
         self._zone = study.zone
 
     def merge(self, charges: DataFrame, delivery: int) -> None:
@@ -39,4 +42,5 @@ class ChargeStore:
 
     def as_source(self, other_tables: Source) -> Source:
         """A source for any job that takes its charges from this store."""
-        return Overlay(other_tables, {"charge_event": self.read().drop("delivery")})
+        charges = dated_in(self.read().drop("delivery"), self._store.recorded_layout())
+        return Overlay(other_tables, {"charge_event": charges})

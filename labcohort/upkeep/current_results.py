@@ -10,19 +10,26 @@ from labcohort.plans.dictionary import accepted_statuses
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import conform
 from labcohort.storage.scratch import stage, staging_scope
-from labcohort.storage.store import Store, Table
+from labcohort.storage.store import ID_BLOCK, IdBlocks, Store, Table
 
 _VALUE = {
     "result_id": "bigint",
     "perform_result_id": "bigint",
     "result_value_numeric": "decimal(18,6)",
     "perform_dt_tm": "timestamp_ntz",
+    ID_BLOCK: "bigint",
 }
-VERSIONS = Table("versions", {**_VALUE, "result_status_cd": "bigint"}, key=("perform_result_id",))
+VERSIONS = Table(
+    "versions",
+    {**_VALUE, "result_status_cd": "bigint"},
+    key=("perform_result_id",),
+    partition_by=(ID_BLOCK,),
+)
 CURRENT = Table(
     "current",
     {**_VALUE, "status": "string", "versions": "bigint"},
     key=("result_id",),
+    partition_by=(ID_BLOCK,),
     updatable=True,
 )
 
@@ -31,16 +38,18 @@ class CurrentResults:
     """One row per result whose latest version is accepted.
 
     All versions seen are remembered too. That is how an old version that arrives after a
-    withdrawal does not bring the result back, and how a repeated delivery counts once.
+    withdrawal does not bring the result back, and how a repeated delivery counts once. Both tables
+    are divided into ``blocks`` of result ids, and a delivery reads only the blocks it touches.
     """
 
-    def __init__(self, lab: Lab, location: str):
+    def __init__(self, lab: Lab, location: str, blocks: IdBlocks = IdBlocks()):
         self._lab = lab
-        self._store = Store(lab.spark, location)
+        self._block = blocks.of("result_id")
+        self._store = Store(lab.spark, location, str(blocks))
 
     def apply(self, versions: DataFrame) -> None:
         """Insert, update or remove the results that a delivery of versions touches."""
-        delivered = conform(versions, VERSIONS.columns)
+        delivered = conform(versions.withColumn(ID_BLOCK, self._block), VERSIONS.columns)
         with staging_scope(self._lab.spark), self._store.step() as step:
             known = self._known_versions(delivered).withColumn("is_new", F.lit(False))
             both = known.unionByName(delivered.withColumn("is_new", F.lit(True)))
@@ -54,9 +63,14 @@ class CurrentResults:
         """Copy the store, in few files, to a new folder that takes further deliveries."""
         self._store.compact_into(location, [VERSIONS, CURRENT])
 
-    def read(self) -> DataFrame:
-        """The stored table."""
-        return self._store.read(CURRENT).select(
+    def read(self, results: DataFrame | None = None) -> DataFrame:
+        """The stored table, or from just their blocks the rows of these ``result_id`` values."""
+        if results is None:
+            rows = self._store.read(CURRENT)
+        else:
+            blocks = CURRENT.partitions_of(results.withColumn(ID_BLOCK, self._block))
+            rows = self._store.read_matching(CURRENT, results.select("result_id"), blocks)
+        return rows.select(
             "result_id",
             "perform_result_id",
             "status",
@@ -66,7 +80,7 @@ class CurrentResults:
         )
 
     def _known_versions(self, delivered: DataFrame) -> DataFrame:
-        stored = self._store.read(VERSIONS)
+        stored = self._store.read(VERSIONS, VERSIONS.partitions_of(delivered))
         if not fits_one_task(stored):
             stored = IdPrefilter(delivered, "result_id").apply(stored, "result_id")
         touched = delivered.select("result_id").distinct()
@@ -79,8 +93,8 @@ class CurrentResults:
             )
         )
         return (
-            versions.groupBy("result_id")
+            versions.groupBy("result_id", ID_BLOCK)
             .agg(newest.alias("newest"), F.count("*").alias("versions"))
-            .select("result_id", "newest.*", "versions")
+            .select("result_id", ID_BLOCK, "newest.*", "versions")
             .join(accepted_statuses(self._lab), "result_status_cd", "left")
         )

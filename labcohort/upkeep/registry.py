@@ -8,12 +8,19 @@ from labcohort.plans.extracts import run_entries
 from labcohort.plans.pairing import side_counts
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import conform
-from labcohort.storage.store import Store, Table
+from labcohort.storage.store import ID_BLOCK, IdBlocks, Store, Table
 
+_LISTING = {
+    "person_id": "bigint",
+    "run_id": "bigint",
+    "listed_at": "timestamp_ntz",
+    "mrn": "string",
+}
 LISTINGS = Table(
     "listings",
-    {"person_id": "bigint", "run_id": "bigint", "listed_at": "timestamp_ntz", "mrn": "string"},
+    {**_LISTING, ID_BLOCK: "bigint"},
     key=("person_id", "run_id"),
+    partition_by=(ID_BLOCK,),
 )
 CANDIDATES = Table(
     "candidates",
@@ -24,8 +31,10 @@ CANDIDATES = Table(
         "first_listed_at": "timestamp_ntz",
         "last_run_id": "bigint",
         "runs_listed": "bigint",
+        ID_BLOCK: "bigint",
     },
     key=("person_id",),
+    partition_by=(ID_BLOCK,),
     updatable=True,
 )
 
@@ -39,21 +48,26 @@ def listed_persons(lab: Lab, runs: DataFrame) -> DataFrame:
         .agg(*side_counts())
         .where(F.least("cbc_rows", "micro_rows") > 0)
         .join(broadcast_if_small(launches), "run_id")
-        .select(*LISTINGS.columns)
+        .select(*_LISTING)
     )
 
 
 class EnrollmentRegistry:
-    """One row per person ever listed, with their first and last run and their latest MRN."""
+    """One row per person ever listed, with their first and last run and their latest MRN.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._store = Store(spark, location)
+    It is divided into ``blocks`` of person ids, and a batch reads only the blocks it touches.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, blocks: IdBlocks = IdBlocks()):
+        self._block = blocks.of("person_id")
+        self._store = Store(spark, location, str(blocks))
 
     def merge(self, listings: DataFrame) -> None:
         """Insert or update the persons in a batch of ``listed_persons``, in any order."""
-        batch = conform(listings, LISTINGS.columns).distinct()
+        batch = conform(listings, _LISTING).distinct().withColumn(ID_BLOCK, self._block)
+        blocks = LISTINGS.partitions_of(batch)
         with self._store.step() as step:
-            known = self._store.read_matching(LISTINGS, batch.select("person_id"))
+            known = self._store.read_matching(LISTINGS, batch.select("person_id"), blocks)
             new = batch.join(known, list(LISTINGS.key), "left_anti")
             step.write_all([(LISTINGS, new), (CANDIDATES, _candidates(known.unionByName(new)))])
 
@@ -63,13 +77,13 @@ class EnrollmentRegistry:
 
     def read(self) -> DataFrame:
         """The stored registry."""
-        return self._store.read(CANDIDATES)
+        return self._store.read(CANDIDATES).drop(ID_BLOCK)
 
 
 def _candidates(listings: DataFrame) -> DataFrame:
     in_launch_order = F.struct("listed_at", "run_id", "mrn")
     first, last = F.min(in_launch_order), F.max(in_launch_order)
-    return listings.groupBy("person_id").agg(
+    return listings.groupBy("person_id", ID_BLOCK).agg(
         last.mrn.alias("mrn"),
         first.run_id.alias("first_run_id"),
         first.listed_at.alias("first_listed_at"),

@@ -52,6 +52,13 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame):
+    """Run a frame that needs no shuffle, and return how many rows its one scan gave."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def files_in(folder, pattern="*.parquet"):
     """Every matching file under a folder, with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern)}

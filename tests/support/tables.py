@@ -16,6 +16,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,6)": pa.decimal128(18, 6),
     "array<string>": pa.list_(pa.string()),

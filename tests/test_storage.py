@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from labcohort.operators.sizing import TASK_BYTES
 from labcohort.storage.scratch import stage, staging_scope, write_table
 from labcohort.storage.store import Store, Table
-from tests.support.compare import tuples, values
+from tests.support.compare import plan_of, tuples, values
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 COLUMNS = {"id": "bigint", "text": "string", "day": "date"}
@@ -66,6 +67,15 @@ def test_only_the_named_partitions_are_listed(store, rows):
     assert len(some.inputFiles()) == 2
 
 
+def test_a_small_delivery_is_checked_without_shuffling_a_large_table(store, rows, settings):
+    with store.step() as step:
+        step.write(LOG, rows((1, "a", MONDAY), (None, "b", MONDAY), (3, "c", MONDAY)))
+    settings({TASK_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    new = store.unseen(LOG, stage(rows((1, "a", MONDAY), (None, "b", MONDAY), (4, "d", MONDAY))))
+    assert values(new, "text") == ["d"]
+    assert "LeftSemi, BuildRight" in plan_of(new)
+
+
 def test_rows_cannot_be_removed_from_an_append_only_table(store, rows):
     with pytest.raises(ValueError, match="append-only"), store.step() as step:
         step.write(LOG, rows((1, "a", MONDAY)), remove=F.lit(True))

@@ -1,5 +1,6 @@
 """The streaming jobs, batch by batch."""
 
+from datetime import timedelta
 from itertools import count
 
 import pytest
@@ -14,7 +15,7 @@ from labcohort.streaming.job import Feed
 from labcohort.streaming.receipts import EligibilityAlertStream, UnmatchedSpecimenStream
 from labcohort.streaming.release import ResultReleaseStream
 from tests.support import tables as t
-from tests.support.compare import tuples, values
+from tests.support.compare import files_in, tuples, values
 from tests.support.tables import at, utc, write_rows
 
 
@@ -127,3 +128,14 @@ def test_a_late_charge_merges_episodes_even_after_compaction(small, arrive, tmp_
         (1, utc("05:59:59"), utc("05:59:59"), 1, False),
         (1, utc("12:00"), utc("2024-03-06 00:00"), 3, True),
     ]
+
+
+def test_one_more_charge_in_a_long_episode_writes_only_its_day(small, arrive, tmp_path):
+    times = [at("00:00") + timedelta(hours=6 * number) for number in range(240)]
+    charges = [small.micro(1, "00:00", in_lab_dt_tm=time) for time in times]
+    arrive(EpisodeStream, charges[:-1])
+    before = files_in(tmp_path / "store")
+    job = arrive(EpisodeStream, charges[-1:])
+    assert tuples(job.result()) == [(1, times[0], times[-1], 240, False)]
+    days = {file.parent.parent.name for file in files_in(tmp_path / "store").keys() - before}
+    assert days == {"utc_date=2024-05-03"}
