@@ -7,6 +7,7 @@ same in any session.
 
 from datetime import datetime, time, timedelta
 from typing import Literal
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ _SECONDS_PER_DAY = 24 * 60 * 60
 _SECONDS_BEFORE_1970 = (datetime(1970, 1, 1) - datetime.min).days * _SECONDS_PER_DAY
 
 
+def now(zone: str) -> datetime:
+    """What the clocks show in ``zone``."""
+    return datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
+
+
 def timestamp(value: datetime) -> Column:
     """A zoneless timestamp literal."""
     if value.tzinfo is not None:
@@ -47,6 +53,17 @@ def utc_to_local(utc: ColumnOrName, zone: str) -> Column:
     return as_column(utc) + (_on_wall_clock(seconds, zone) - seconds).cast("interval second")
 
 
+def as_instant(utc: Column) -> Column:
+    """A zoneless UTC time as a zoned timestamp, to compare with a column stored that way."""
+    return F.concat(utc.cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def as_utc(instant: ColumnOrName) -> Column:
+    """A zoned timestamp as a zoneless UTC time."""
+    since_1970 = interval(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return timestamp(datetime(1970, 1, 1)) + since_1970
+
+
 def local_date(utc: ColumnOrName, zone: str) -> Column:
     """The calendar date in ``zone`` at a UTC instant."""
     days = F.floor(_on_wall_clock(_epoch_seconds(utc), zone) / _SECONDS_PER_DAY)

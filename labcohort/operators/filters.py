@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labcohort.functions.times import local_date, local_to_utc
+from labcohort.functions.times import as_instant, local_to_utc
 
 Codes = Collection[int] | DataFrame
 
@@ -40,20 +40,13 @@ def filter_code_set(dictionary: DataFrame, code_set: int, meanings: Collection[s
 
 
 def filter_time_window(
-    rows: DataFrame,
-    utc_column: str,
-    start: Column,
-    end: Column,
-    zone: str,
-    date_column: str | None = None,
+    rows: DataFrame, utc_column: str, start: Column, end: Column, zone: str
 ) -> DataFrame:
     """Keep rows whose UTC time lies in a local window, both ends included.
 
-    The bounds are converted, not the column. ``date_column`` may name the row's local date, so
-    that a table divided by it is read only on the window's days.
+    The bounds are converted to the column's zone and type, so that the scan can use them.
     """
-    low, high = local_to_utc(start, zone), local_to_utc(end, zone)
-    rows = rows.where(F.col(utc_column).between(low, high))
-    if date_column is None:
-        return rows
-    return rows.where(F.col(date_column).between(local_date(low, zone), local_date(high, zone)))
+    bounds = [local_to_utc(bound, zone) for bound in (start, end)]
+    if dict(rows.dtypes)[utc_column] == "timestamp":
+        bounds = map(as_instant, bounds)
+    return rows.where(F.col(utc_column).between(*bounds))

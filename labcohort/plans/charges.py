@@ -56,8 +56,8 @@ def join_event_context(lab: Lab, charges: DataFrame) -> DataFrame:
     ``patient_id`` becomes ``person_id``.
     """
     persons = lab.table("person").withColumnRenamed("name_full_formatted", "patient_name")
-    located = charges.join(lab.units(), "encntr_id").withColumnRenamed("patient_id", "person_id")
-    return null_safe_join(located, persons, ["person_id"])
+    identified = charges.withColumnRenamed("patient_id", "person_id").where("person_id IS NOT NULL")
+    return null_safe_join(identified.join(lab.units(), "encntr_id"), persons, ["person_id"])
 
 
 def study_charges(

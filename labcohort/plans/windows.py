@@ -19,7 +19,6 @@ from labcohort.functions.times import (
     parse_timestamp,
     timestamp,
 )
-from labcohort.operators.filters import filter_time_window
 from labcohort.operators.sizing import broadcast_if_small, fits_one_task
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import RECEIPT_DATE
@@ -59,10 +58,7 @@ class Launch:
     def charges(self, lab: Lab) -> DataFrame:
         """The charges in this launch's window, with its ``run_id`` and ``end_utc``."""
         window = self._window(lab.study)
-        start, end = window["window_start"], window["window_end"]
-        inside = filter_time_window(
-            lab.charges(), "in_lab_dt_tm", start, end, lab.study.zone, RECEIPT_DATE
-        )
+        inside = lab.charges_between(window["window_start"], window["window_end"])
         run_id = F.lit(self._id).cast("bigint")
         return inside.withColumns({"run_id": run_id, "end_utc": window["end_utc"]})
 
@@ -124,20 +120,18 @@ def join_windows(
 def charges_by_run(lab: Lab, runs: DataFrame) -> DataFrame:
     """Each charge once for every run that covers it, with the run's ``run_id`` and ``end_utc``."""
     windows = runs.select("run_id", "start_utc", "end_utc")
-    charges, zone = lab.charges(), lab.study.zone
+    charges = lab.charges()
     if not fits_one_task(charges):
-        charges = _within_span(charges, windows, zone)
-    return join_windows(charges, windows, "in_lab_dt_tm", zone)
+        charges = _within_span(lab, windows)
+    return join_windows(charges, windows, "in_lab_dt_tm", lab.study.zone)
 
 
-def _within_span(charges: DataFrame, windows: DataFrame, zone: str) -> DataFrame:
+def _within_span(lab: Lab, windows: DataFrame) -> DataFrame:
     """Give the scan the windows' first and last instant, so that it can skip files and days."""
     span = windows.agg(F.min("start_utc"), F.max("end_utc")).first()
     if None in tuple(span):
-        return charges.where(F.lit(False))
-    first, last = map(timestamp, span)
-    on_its_days = F.col(RECEIPT_DATE).between(local_date(first, zone), local_date(last, zone))
-    return charges.where(F.col("in_lab_dt_tm").between(first, last) & on_its_days)
+        return lab.charges().where(F.lit(False))
+    return lab.charges_between(*map(timestamp, span), zone="UTC")
 
 
 def _recorded_runs(lab: Lab) -> DataFrame:

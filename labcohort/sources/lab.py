@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcohort.functions import ColumnOrName
-from labcohort.functions.times import local_date, utc_to_local
-from labcohort.operators.filters import Codes
+from labcohort.functions.times import local_date, local_to_utc, utc_to_local
+from labcohort.operators.filters import Codes, filter_time_window
 from labcohort.sources.narrowing import NarrowedSource
 from labcohort.sources.schemas import RECEIPT_DATE
 from labcohort.sources.tables import Overlay, Source, scan_relation
 from labcohort.study import CODE_LISTS, DEFAULT_STUDY, Study
 
-# Up to this many listed codes become literals, which Spark pushes into the scans.
+# A list of up to this many codes becomes literals, which Spark pushes into the scans.
 MAX_LITERAL_CODES = 2_000
 
 
@@ -30,7 +30,7 @@ class Lab:
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """A source table under its declared schema, with empty strings as null."""
         if where is not None:
-            return scan_relation(self.spark, self.source, name, where)
+            return scan_relation(self.spark, self.source, name, lambda rows: rows.where(where))
         if name not in self._opened:
             self._opened[name] = scan_relation(self.spark, self.source, name)
         return self._opened[name]
@@ -45,10 +45,21 @@ class Lab:
 
     def charges(self) -> DataFrame:
         """``charge_event`` with ``receipt_date``: the stored partition column, or computed."""
-        charges = self.table("charge_event")
-        if RECEIPT_DATE in charges.columns:
-            return charges
-        return charges.withColumn(RECEIPT_DATE, local_date("in_lab_dt_tm", self.study.zone))
+        return self._dated(self.table("charge_event"))
+
+    def charges_between(self, start: Column, end: Column, zone: str | None = None) -> DataFrame:
+        """The charges received in a period, read without the files and days that lie outside it.
+
+        Both ends are included. They are times in ``zone``, by default the study's.
+        """
+        zone = zone or self.study.zone
+
+        def in_period(rows: DataFrame) -> DataFrame:
+            return filter_time_window(rows, "in_lab_dt_tm", start, end, zone)
+
+        charges = self._dated(scan_relation(self.spark, self.source, "charge_event", in_period))
+        days = [local_date(local_to_utc(bound, zone), self.study.zone) for bound in (start, end)]
+        return charges.where(F.col(RECEIPT_DATE).between(*days))
 
     def units(self) -> DataFrame:
         """Each encounter's care unit: ``encntr_id`` and ``unit_cd``."""
@@ -56,24 +67,38 @@ class Lab:
         return encounters.select("encntr_id", F.col("loc_nurse_unit_cd").alias("unit_cd"))
 
     def codes(self, list_name: str) -> Codes:
-        """One of the study's code lists."""
-        if self.literal_code_lists is not None:
-            return self.literal_code_lists[list_name]
-        return self.table("study_code", F.col("list_name") == list_name).select("code_value")
+        """One of the study's code lists: its values, or a table if it is long enough to join."""
+        return self._code_lists[list_name]
+
+    def listed_codes(self, list_name: str) -> Collection[int]:
+        """The values of a list of any length, for a query that has to spell them out."""
+        codes = self.codes(list_name)
+        return {code for (code,) in codes.collect()} if isinstance(codes, DataFrame) else codes
 
     def local(self, utc: ColumnOrName) -> Column:
         """A stored instant on the laboratory's clock."""
         return utc_to_local(utc, self.study.zone)
 
+    def _dated(self, charges: DataFrame) -> DataFrame:
+        stored = charges.schema[RECEIPT_DATE].metadata if RECEIPT_DATE in charges.columns else {}
+        if "zone" not in stored:
+            return charges.withColumn(RECEIPT_DATE, local_date("in_lab_dt_tm", self.study.zone))
+        if stored["zone"] != self.study.zone:
+            raise ValueError(f"the charges were stored for {stored['zone']}, not {self.study.zone}")
+        return charges
+
     @cached_property
-    def literal_code_lists(self) -> Mapping[str, Codes] | None:
-        """The code lists as Python values; None if they are so long that they must be joined."""
+    def _code_lists(self) -> Mapping[str, Codes]:
         if self.study.code_lists is not None:
             return self.study.code_lists
-        entries = self.table("study_code").dropna().take(MAX_LITERAL_CODES + 1)
-        if len(entries) > MAX_LITERAL_CODES:
-            return None
-        return {
-            name: {entry.code_value for entry in entries if entry.list_name == name}
-            for name in CODE_LISTS
-        }
+        table = self.table("study_code", F.col("list_name").isin(*CODE_LISTS)).dropna()
+        entries = table.take(MAX_LITERAL_CODES + 1)
+
+        def one_list(name: str) -> Codes:
+            if len(entries) <= MAX_LITERAL_CODES:
+                return {entry.code_value for entry in entries if entry.list_name == name}
+            codes = table.where(F.col("list_name") == name).select("code_value").distinct()
+            values = {code for (code,) in codes.take(MAX_LITERAL_CODES + 1)}
+            return values if len(values) <= MAX_LITERAL_CODES else codes
+
+        return {name: one_list(name) for name in CODE_LISTS}

@@ -1,15 +1,16 @@
 """Sources of the laboratory's tables, and the scan that all jobs read them through."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from os import PathLike
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from labcohort.functions.text import empty_to_null
-from labcohort.sources.schemas import SCHEMAS, SchemaError, ddl
+from labcohort.functions.times import as_utc
+from labcohort.sources.schemas import SCHEMAS, Columns, SchemaError, ddl
 from labcohort.storage.files import Folder
 
 # Stored types that the Parquet reader turns into a declared type without loss.
@@ -28,6 +29,7 @@ class TableReader(Protocol):
 
 
 Source = str | PathLike | TableReader
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,19 @@ class ParquetFolder:
 
     location: str
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Read under the declared schema, after making sure that the files have it."""
+    def read(self, spark: SparkSession, name: str, keep: RowFilter | None = None) -> DataFrame:
+        """Read under the declared schema, after making sure that the files have it.
+
+        ``keep`` sees timestamps in their stored type. Spark can skip row groups by a zoned one, but
+        not once it has been made zoneless.
+        """
         folder, dataset = Folder(spark, self.location), f"{name}.parquet"
-        _check_columns(spark, name, folder / dataset, folder.modified(dataset))
-        return spark.read.schema(ddl(SCHEMAS[name])).parquet(folder / dataset)
+        stored = _stored_types(spark, name, folder / dataset, folder.modified(dataset))
+        if keep is None:
+            return spark.read.schema(ddl(SCHEMAS[name])).parquet(folder / dataset)
+        zoned = {column: "timestamp" for column in SCHEMAS[name] if stored[column] == "timestamp"}
+        rows = keep(spark.read.schema(ddl(SCHEMAS[name] | zoned)).parquet(folder / dataset))
+        return rows.withColumns({column: as_utc(column) for column in zoned})
 
 
 @dataclass(frozen=True)
@@ -72,18 +82,26 @@ def without_empty_strings(rows: DataFrame, name: str) -> DataFrame:
 
 
 def scan_relation(
-    spark: SparkSession, source: Source, name: str, where: Column | None = None
+    spark: SparkSession, source: Source, name: str, keep: RowFilter | None = None
 ) -> DataFrame:
     """Read a source table under its declared schema, with empty strings as null.
 
-    ``where`` applies to the stored values, so that a condition on text reaches the scan.
+    ``keep`` filters the stored values, so that a condition on text or time reaches the scan.
     """
-    rows = reader(source).read(spark, name)
-    return without_empty_strings(rows if where is None else rows.where(where), name)
+    origin = reader(source)
+    while isinstance(origin, Overlay) and name not in origin.tables:
+        origin = reader(origin.base)
+    if keep is None:
+        rows = origin.read(spark, name)
+    elif isinstance(origin, ParquetFolder):
+        rows = origin.read(spark, name, keep)
+    else:
+        rows = keep(origin.read(spark, name))
+    return without_empty_strings(rows, name)
 
 
 @lru_cache(maxsize=256)
-def _check_columns(spark: SparkSession, name: str, location: str, modified: int) -> None:
+def _stored_types(spark: SparkSession, name: str, location: str, modified: int) -> Columns:
     """Spark would fill a missing column with nulls. ``modified`` renews the check on a change."""
     stored = {column.lower(): kind for column, kind in spark.read.parquet(location).dtypes}
     problems = []
@@ -94,3 +112,4 @@ def _check_columns(spark: SparkSession, name: str, location: str, modified: int)
             problems.append(f"{column} is {stored[column]}, not {declared}")
     if problems:
         raise SchemaError(f"{location}: {'; '.join(problems)}")
+    return stored

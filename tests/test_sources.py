@@ -1,6 +1,7 @@
 """Reading the tables from Parquet, snapshots, a database and charge files."""
 
 import json
+import re
 from dataclasses import asdict, replace
 from uuid import uuid4
 
@@ -14,17 +15,25 @@ from labcohort.cross_check import statement
 from labcohort.plans.charges import study_receipts
 from labcohort.plans.windows import Launch
 from labcohort.sources.charge_files import ACCEPTED, UNREADABLE, ingest_charge_files
-from labcohort.sources.database import Database, extract_charges
+from labcohort.sources.database import (
+    Database,
+    charge_condition,
+    extract_charges,
+    window_conditions,
+)
 from labcohort.sources.schemas import SCHEMAS, SchemaError
 from labcohort.sources.snapshot import Snapshot, source_snapshot_load
 from labcohort.sources.tables import ParquetFolder, scan_relation
 from labcohort.storage.store import Store
+from labcohort.upkeep.charge_store import ChargeStore
+from tests.support import tables as t
 from tests.support.compare import (
     assert_matches_sql,
     assert_same_rows,
     duck,
     files_in,
     plan_of,
+    rows_scanned,
     tuples,
     values,
 )
@@ -81,6 +90,77 @@ def test_window_and_code_lists_reach_the_scan(spark, sample, settings):
     assert "GreaterThanOrEqual(in_lab_dt_tm,2024-03-05T09:00)" in in_window
 
 
+def test_a_launch_reads_only_the_row_groups_of_its_window(spark, small):
+    for day in range(1, 21):
+        for hour in range(4, 24):
+            small.micro(1, f"2024-03-{day:02} {hour:02}:30:00.000001")
+    folder = small.write()
+    path = f"{folder}/charge_event.parquet"
+    table = pq.read_table(path)
+    zoned = table.schema.set(5, pa.field("in_lab_dt_tm", pa.timestamp("us", "UTC")))
+    pq.write_table(table.cast(zoned), path, row_group_size=20)
+    charges = Launch(at("2024-03-10 06:30")).charges(Lab(spark, folder))
+    assert rows_scanned(charges) == 20
+    expected = [at(f"2024-03-10 {hour}:30:00.000001") for hour in ("08", "09")]
+    assert values(charges, "in_lab_dt_tm") == expected
+
+
+def test_stored_dates_cannot_be_read_or_extended_in_another_zone(spark, small, tmp_path):
+    small.micro(1, "08:00")
+    folder, tokyo = small.write(), Study(zone="Asia/Tokyo")
+    store, snapshot = ChargeStore(spark, str(tmp_path / "store")), Snapshot(str(tmp_path / "copy"))
+    store.merge(Lab(spark, folder).table("charge_event"), 1)
+    snapshot.load(spark, folder, Study().zone)
+    attempts = [
+        lambda: ChargeStore(spark, str(tmp_path / "store"), tokyo),
+        lambda: snapshot.load(spark, folder, tokyo.zone),
+        Lab(spark, store.as_source(folder), tokyo).charges,
+        Lab(spark, snapshot, tokyo).charges,
+    ]
+    for attempt in attempts:
+        with pytest.raises(ValueError, match="stored for America/New_York, not Asia/Tokyo"):
+            attempt()
+
+
+def test_lists_of_any_length_reach_the_database_and_do_not_affect_each_other(spark, small):
+    def condition():
+        return charge_condition(Lab(spark, small.write()), at("04:00"), at("10:30"))
+
+    usual = condition()
+    assert usual == (
+        "in_lab_dt_tm BETWEEN {ts '2024-03-05 09:00:00'} AND {ts '2024-03-05 15:30:00'}"
+        " AND (catalog_cd IN (3000000200, 3000000201, 3000000202, 3000000203))"
+    )
+    for code in range(3000):
+        small.add("study_code", list_name="unused", code_value=code)
+        small.add("study_code", list_name="cbc", code_value=t.CBC)
+    assert condition() == usual
+
+    for code in range(3000):
+        small.add("study_code", list_name="micro", code_value=code)
+    lists = re.findall(r"IN \((.*?)\)", condition())
+    assert [len(codes.split(",")) for codes in lists] == [1000, 1000, 1000, 4]
+    assert Lab(spark, small.write()).codes("unit") == set(CODE_LISTS["unit"])
+
+
+def test_a_report_asks_the_database_only_for_what_its_window_needs(spark, small):
+    inside, outside = small.person(), small.person()
+    for text_id in (1, 2):
+        small.add("text_store", long_text_id=text_id, long_text="comment")
+    small.cbc(inside, "08:00", version={"long_text_id": 1})
+    small.cbc(outside, "11:00", version={"long_text_id": 2})
+    small.cbc(outside, "08:00", unit=t.OTHER_WARD)
+    small.cbc(outside, "08:00", patient_fac_cd=t.OTHER_SITE)
+    small.cbc(outside, "08:00", procedure=t.OTHER_TEST)
+    folder = small.write()
+    conditions = window_conditions(Lab(spark, folder), Database("none"), at("04:00"), at("10:30"))
+    growing = {name: sql for name, sql in conditions.items() if "in_lab_dt_tm BETWEEN" in sql}
+    assert len(growing) == 7
+    for name, sql in growing.items():
+        plain = re.sub(r"\{ts ('.*?')\}", r"\1", sql)
+        assert duck(folder).sql(f"SELECT count(*) FROM {name} WHERE {plain}").fetchall() == [(1,)]
+
+
 def test_code_lists_too_long_for_literals_are_joined(spark, messy, monkeypatch):
     monkeypatch.setattr("labcohort.sources.lab.MAX_LITERAL_CODES", 3)
     assert_matches_sql(study_receipts(spark, messy), messy, statement("study_receipts"))
@@ -178,10 +258,7 @@ def test_database_login_stays_out_of_logs():
     assert "not-a-secret" not in repr(Database("jdbc:x:not-a-secret", {"password": "not-a-secret"}))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_charge_files_are_sorted_into_accepted_quarantined_and_unreadable(
-    spark, tmp_path, multiline
-):
+def test_charge_files_are_sorted_into_accepted_quarantined_and_unreadable(spark, tmp_path):
     def record(charge_id, **changed):
         usual = dict.fromkeys(SCHEMAS["charge_event"], "7.00") | {
             "charge_event_id": f"{charge_id}.00",
@@ -212,7 +289,7 @@ def test_charge_files_are_sorted_into_accepted_quarantined_and_unreadable(
 
     output = str(tmp_path / "store")
     for _ in range(2):
-        charges = ingest_charge_files(spark, str(tmp_path / "charges.csv"), output, multiline)
+        charges = ingest_charge_files(spark, str(tmp_path / "charges.csv"), output)
     assert values(charges, "verdict") == sorted(readable.values())
     store = Store(spark, output)
     shown = ("charge_event_id", "accession_nbr", "in_lab_dt_tm", "copies")
