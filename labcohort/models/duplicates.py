@@ -1,22 +1,21 @@
 """How likely two registrations are the same patient.
 
-Where both registrations have a real MRN, the MRNs say whether they are. The model learns from
-those pairs what names, other identifiers and visits say, and so can also score the pairs that an
-exact match on name and MRN gets wrong: a retyped name, or namesakes without an MRN.
+The model learns from the pairs that records clerks have checked what names, birth dates,
+identifiers and visits say. It can then score the pairs that an exact match on name and MRN gets
+wrong: a retyped name, namesakes without an MRN, or two patients who were given the same one.
 """
 
 import unicodedata
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcohort.functions.text import trim_to_null
-from labcohort.identity.clusters import identity_links, real_mrns, with_cluster
 from labcohort.models.holdout import TEST, TRAIN, training_rows
 from labcohort.models.logistic import LogisticModel, fit_logistic
-from labcohort.operators.joins import condensed, null_safe_join
-from labcohort.operators.sequences import with_previous
+from labcohort.operators.joins import condensed, natural_join, null_safe_join
 from labcohort.plans.aliases import MRN, is_placeholder
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import RECEIPT_DATE
@@ -30,12 +29,20 @@ EVIDENCE = (
     "name_edits",
     "namesakes",
     "name_commonness",
+    "birth_edits",
+    "mrn_overlap",
     "alias_overlap",
     "unit_overlap",
     "facility_overlap",
     "day_overlap",
 )
 
+# What registration types when the birth date is not known.
+UNKNOWN_BIRTH = date(1900, 1, 1)
+# A name or identifier with more bearers than this needs a second thing in common to suggest a pair.
+COMMON_FROM = 100
+
+_SIGNATURES = ("mrn", "alias", "unit", "facility", "day")
 _SIGNATURE_SIZE = 8
 _FOLDS = 5
 _ACCENTED = "".join(
@@ -51,27 +58,27 @@ def duplicate_person_scoring(
 ) -> DataFrame:
     """Fit the model, save it in ``output``, and score the candidate pairs with their evidence.
 
-    ``label`` says whether shared MRNs link the pair, and is null if either has none. Labelled
-    pairs of a fifth of the patients are held out as ``split`` ``test``.
+    ``label`` is the clerks' latest decision on the pair, or null. A fifth of the labelled pairs
+    are held out as ``split`` ``test``. Labelled pairs are scored even if no block suggests them;
+    ``candidate`` says whether one does.
     """
     lab = Lab(spark, source, study)
-    profiles = stage(_profiles(lab))
-    known = with_cluster(real_mrns(lab).select("person_id").distinct(), identity_links(lab))
-    pairs = _compare(candidate_pairs(lab, profiles), profiles.join(known, "person_id", "left"))
-    label = F.col("a.cluster_id") == F.col("b.cluster_id")
-    held_out = F.pmod(F.xxhash64("a.cluster_id"), F.lit(_FOLDS)) == 0
-    split = F.when(label.isNotNull(), F.when(held_out, TEST).otherwise(TRAIN))
-    examples = _with_features(
-        stage(pairs.select(*PAIR, *EVIDENCE, label.alias("label"), split.alias("split")))
-    )
+    profiles = stage(person_profiles(lab))
+    candidates = candidate_pairs(profiles, identifiers(lab)).withColumn("candidate", F.lit(True))
+    pairs = candidates.join(reviewed_pairs(lab), list(PAIR), "full").fillna({"candidate": False})
+    held_out = F.pmod(F.xxhash64(PAIR[0]), F.lit(_FOLDS)) == 0
+    split = F.when(F.isnotnull("label"), F.when(held_out, TEST).otherwise(TRAIN))
+    columns = [*PAIR, *EVIDENCE, "candidate", "split", "label"]
+    compared = _compare(pairs, profiles).withColumn("split", split)
+    examples = _with_features(stage(compared.select(*columns)))
     model = fit_logistic(training_rows(examples))
     model.save(output_folder(spark, output, "duplicate_person_model"))
-    return model.transform(examples).select(*PAIR, *EVIDENCE, "split", "label", "probability")
+    return model.transform(examples).select(*columns, "probability")
 
 
 def score_pairs(lab: Lab, pairs: DataFrame, model_location: str) -> DataFrame:
     """The ``probability`` that a saved model gives any ``person_id_a`` and ``person_id_b``."""
-    compared = _with_features(_compare(pairs, stage(_profiles(lab))))
+    compared = _with_features(_compare(pairs, stage(person_profiles(lab))))
     scored = LogisticModel.load(model_location).transform(compared)
     return scored.select(*pairs.columns, "probability")
 
@@ -83,46 +90,69 @@ def normalize_name(name: str) -> Column:
     return trim_to_null(F.regexp_replace(joined, r"[^\p{L},]+", " "))
 
 
-def candidate_pairs(lab: Lab, profiles: DataFrame) -> DataFrame:
-    """Pairs worth scoring, by the sorted-neighbourhood method.
+def candidate_pairs(
+    profiles: DataFrame, aliases: DataFrame, common_from: int = COMMON_FROM
+) -> DataFrame:
+    """Every pair of registrations that share a block.
 
-    A block is a family name, a name up to one letter, or an identifier. Within each block every
-    registration is paired with the one before it in order of name. So all members of a block are
-    chained together, and the pairs grow with the registrations, not with their square.
+    A block is a name up to one letter, an identifier, or a birth date with the family or given
+    name. One with over ``common_from`` members, such as a placeholder name, says little by itself.
+    It is divided by birth date, and again by day and unit of the first visit. All pairs of what
+    remains are formed, and a block that is still large is spread over many tasks.
     """
-    name = F.col("name")
+    name, birth = F.col("name"), _either_way_round("birth_date")
     shortened = F.transform(
         F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1)
     )
-    family = F.concat(F.lit("family:"), F.substring_index(name, ",", 1))
-    by_name = profiles.select(
-        "person_id", "name", F.explode(F.array_union(shortened, F.array(family))).alias("block")
+    born_as = [F.concat(birth, F.substring_index(name, ",", end)) for end in (1, -1)]
+    blocks = F.array_compact(F.array_union(shortened, F.array(*born_as)))
+    by_alias = aliases.select("person_id", F.concat_ws(":", "alias_type", "alias_value")).distinct()
+    members = profiles.select("person_id", F.explode(blocks).alias("block")).union(by_alias)
+    members = members.withColumn("block", F.xxhash64("block"))
+    shared = members.groupBy("block").count().where(F.col("count") > 1)
+    members = stage(null_safe_join(members, shared, ["block"]))
+
+    second_keys = F.array_compact(F.array(birth, F.col("first_visit").cast("string")))
+    common = F.col("count") > common_from
+    refined = (
+        members.where(common)
+        .join(profiles.select("person_id", F.explode(second_keys).alias("key")), "person_id")
+        .select("person_id", F.xxhash64("block", "key"))
     )
-    by_alias = _identifiers(lab).select(
-        "person_id", F.concat_ws(":", "alias_type", "alias_value").alias("block")
+    members = stage(members.where(~common).select("person_id", "block").union(refined))
+    pairs = natural_join(*(members.withColumnRenamed("person_id", side) for side in PAIR))
+    return pairs.where(F.col(PAIR[0]) < F.col(PAIR[1])).select(*PAIR).distinct()
+
+
+def reviewed_pairs(lab: Lab) -> DataFrame:
+    """The pairs that a clerk has decided on, and whether the latest decision is ``same``."""
+    one, other = F.col("person_id"), F.col("other_person_id")
+    latest = F.max_by(F.col("verdict") == "same", F.struct("reviewed_dt_tm", "review_id"))
+    return (
+        lab.table("person_pair_review", F.col("verdict").isin("same", "different") & (one != other))
+        .groupBy(F.least(one, other), F.greatest(one, other))
+        .agg(latest)
+        .toDF(*PAIR, "label")
     )
-    by_alias = by_alias.distinct().join(profiles.select("person_id", "name"), "person_id")
-    members = by_name.unionByName(by_alias).withColumn("block", F.xxhash64("block"))
-    chained = with_previous(members, ["block"], ["name", "person_id"])
-    chained = chained.where(F.isnotnull("previous"))
-    ends = ("person_id", "previous.person_id")
-    return chained.select(F.least(*ends), F.greatest(*ends)).toDF(*PAIR).distinct()
 
 
-def _identifiers(lab: Lab) -> DataFrame:
+def identifiers(lab: Lab) -> DataFrame:
+    """The alias rows that have a real value."""
     return lab.table("alias_history").where(~is_placeholder("alias_value"))
 
 
-def _profiles(lab: Lab) -> DataFrame:
+def person_profiles(lab: Lab) -> DataFrame:
     """One row of fixed size per person, however many visits or aliases they have."""
-    # MRNs give the label, so they must not be among the inputs.
+    is_mrn, value = F.col("alias_type") == MRN, F.col("alias_value")
     aliases = (
-        _identifiers(lab)
-        .where(F.col("alias_type") != MRN)
+        identifiers(lab)
+        .withColumns({"mrn": F.when(is_mrn, value), "alias": F.when(~is_mrn, value)})
         .groupBy("person_id")
-        .agg(_signature("alias_value").alias("alias"))
+        .agg(_signature("mrn").alias("mrn"), _signature("alias").alias("alias"))
     )
+    births = lab.table("person_birth", F.col("birth_date") != UNKNOWN_BIRTH)
     charges = lab.charges().select("patient_id", "encntr_id", "patient_fac_cd", RECEIPT_DATE)
+    visit = F.when(F.isnotnull(RECEIPT_DATE), F.struct(RECEIPT_DATE, "unit_cd"))
     visits = (
         condensed(charges, lab.units())
         .join(lab.units(), "encntr_id", "left")
@@ -131,9 +161,20 @@ def _profiles(lab: Lab) -> DataFrame:
             _signature("unit_cd").alias("unit"),
             _signature("patient_fac_cd").alias("facility"),
             _signature(RECEIPT_DATE).alias("day"),
+            F.min(visit).alias("first_visit"),
         )
     )
-    return _names(lab).join(aliases, "person_id", "left").join(visits, "person_id", "left")
+    profiles = _names(lab)
+    for details in (births, aliases, visits):
+        profiles = profiles.join(details, "person_id", "left")
+    return profiles
+
+
+def _either_way_round(day: str) -> Column:
+    """A date as a text that stays the same if day and month were swapped."""
+    month, number = F.month(day), F.dayofmonth(day)
+    key = F.year(day) * 10_000 + F.least(month, number) * 100 + F.greatest(month, number)
+    return key.cast("string")
 
 
 def _names(lab: Lab) -> DataFrame:
@@ -180,13 +221,16 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
     longer = F.greatest(F.length("a.name"), F.length("b.name"))
     edits = F.levenshtein("a.name", "b.name")
+    typed_apart = F.levenshtein(*(F.col(f"{side}.birth_date").cast("string") for side in "ab"))
+    swapped = _either_way_round("a.birth_date") == _either_way_round("b.birth_date")
     return pairs.withColumns(
         {
             "name_similarity": F.zeroifnull(1 - edits / longer),
             "name_edits": edits,
             "namesakes": greater("bearers"),
             "name_commonness": F.log(greater("family_names")) + F.log(greater("given_names")),
-            **{f"{name}_overlap": overlap(name) for name in ("alias", "unit", "facility", "day")},
+            "birth_edits": F.least(typed_apart, F.when(swapped, 1)),
+            **{f"{name}_overlap": overlap(name) for name in _SIGNATURES},
         }
     )
 
@@ -196,7 +240,11 @@ def _with_features(pairs: DataFrame) -> DataFrame:
         "same_name": F.col("name_edits").eqNullSafe(0),
         "one_edit": F.col("name_edits").eqNullSafe(1),
         "log_namesakes": F.log("namesakes"),
+        "same_birth": F.col("birth_edits").eqNullSafe(0),
+        "mistyped_birth": F.col("birth_edits").between(1, 2).eqNullSafe(True),
+        "other_birth": (F.col("birth_edits") > 2).eqNullSafe(True),
     }
-    as_they_are = [name for name in EVIDENCE if name not in ("name_edits", "namesakes")]
+    recoded = ("name_edits", "namesakes", "birth_edits")
+    as_they_are = [name for name in EVIDENCE if name not in recoded]
     vector = VectorAssembler(inputCols=[*as_they_are, *derived], outputCol="features")
     return vector.transform(pairs.withColumns(derived))
