@@ -3,18 +3,21 @@
 A backfill is not time travel: statuses, units and names count as they stand now.
 """
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labcohort.operators.sequences import row_index
 from labcohort.operators.sizing import broadcast_if_small
-from labcohort.plans.extracts import run_entries
+from labcohort.plans.extracts import entries_of_few, extract_entries
 from labcohort.plans.pairing import REPORT_COLUMNS, numbered_report, report_sizes
-from labcohort.plans.windows import valid_runs
+from labcohort.plans.windows import charges_by_run, valid_runs
 from labcohort.sources.lab import Lab
 from labcohort.sources.tables import Source
-from labcohort.storage.scratch import output_folder, stage, staging_scope
+from labcohort.storage.files import Folder
+from labcohort.storage.scratch import output_folder, scratch_location, stage, staging_scope
 from labcohort.storage.store import STEP, Store, Table
 from labcohort.study import DEFAULT_STUDY, Study
 
@@ -37,6 +40,10 @@ class ReportStore:
     def __init__(self, spark: SparkSession, location: str):
         self._store = Store(spark, location)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return self._store.is_new()
+
     def finished(self) -> DataFrame:
         """``run_id`` and ``report_rows`` of every stored run, empty ones included."""
         return self._store.read(FINISHED_RUNS).drop("rows_step")
@@ -77,17 +84,44 @@ def cohort_backfill(
         runs: Launches, shaped like ``report_run``. By default, that table.
         output: Folder of the report store. A job that stopped resumes from what it holds.
         rerun: Ids of runs to compute afresh. Their rows are replaced; other runs' stay.
-        runs_per_step: How many consecutive launches are computed and saved together, which is
-            the most that a stop can cost.
+        runs_per_step: How many consecutive launches are paired and saved together. The source
+            is read once for all of them, whatever this is.
     """
     lab = Lab(spark, source, study)
     launches = valid_runs(lab if runs is None else lab.with_tables(report_run=runs))
     reports = ReportStore(spark, output_folder(spark, output, "cohort_backfill"))
     settled = reports.finished().where(~F.col("run_id").isin(list(rerun)))
-    pending = launches.join(settled, "run_id", "left_anti")
-    pending = stage(pending).orderBy("window_end", "run_id")
-    for done in range(0, pending.count(), runs_per_step):
-        with staging_scope(spark):
-            batch = pending.offset(done).limit(runs_per_step)
-            reports.save(batch, run_entries(lab, batch), study)
+    with staging_scope(spark):
+        pending = stage(launches.join(settled, "run_id", "left_anti"))
+        for batch, entries in _steps(lab, pending, runs_per_step, from_scratch=reports.is_new()):
+            with staging_scope(spark):
+                reports.save(batch, entries, study)
     return reports.rows()
+
+
+def _steps(
+    lab: Lab, runs: DataFrame, runs_per_step: int, from_scratch: bool
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each step's runs and staged entries, in order of launch, from one pass over the source."""
+    n_steps = math.ceil(runs.count() / runs_per_step)
+    if n_steps == 0:
+        return
+    charges = charges_by_run(lab, runs)
+    if from_scratch:
+        entries = extract_entries(lab, charges, for_pairing=True)
+    else:
+        entries = entries_of_few(lab, charges)
+    if n_steps == 1:
+        yield runs, stage(entries)
+        return
+
+    numbered = row_index(runs.select("run_id", "window_end"), [], ["window_end", "run_id"])
+    batch = F.floor(F.col("row_index") / runs_per_step).alias("batch")
+    batches = stage(numbered.select("run_id", batch))
+    folder = Folder(lab.spark, scratch_location(lab.spark))
+    divided = entries.join(broadcast_if_small(batches), "run_id").hint("rebalance", "batch")
+    divided.write.partitionBy("batch").parquet(folder.location)
+    for number in range(n_steps):
+        folder.make(f"batch={number}")
+        own = lab.spark.read.schema(entries.schema).parquet(folder / f"batch={number}")
+        yield batches.where(F.col("batch") == number), own

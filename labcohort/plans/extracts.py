@@ -14,13 +14,14 @@ from labcohort.functions.text import format_accession
 from labcohort.operators.filters import filter_null_or_allowlist
 from labcohort.operators.joins import null_safe_join
 from labcohort.operators.sequences import row_index
+from labcohort.operators.sizing import stage_if_large
 from labcohort.plans.aliases import aliases_of_type, lookup_alias_as_of
 from labcohort.plans.charges import is_cbc, is_micro, study_charges
 from labcohort.plans.dictionary import lookup_code_display
 from labcohort.plans.results import join_result_chain, printed_ranges, render_versions
 from labcohort.plans.windows import charges_by_run, valid_runs
 from labcohort.sources.lab import Lab
-from labcohort.sources.narrowing import RESULT_TABLES
+from labcohort.sources.narrowing import PATIENT_TABLES, RESULT_TABLES
 from labcohort.sources.tables import Source
 from labcohort.storage.scratch import stage
 from labcohort.study import CBC, DEFAULT_STUDY, KINDS, MICRO, Study
@@ -39,7 +40,7 @@ _CHARGE_COLUMNS = (
     "result_id",
     "posted_dt_tm",
 )
-_CODE_TEXTS = {
+CODE_TEXTS = {
     "catalog_cd": "order_procedure",
     "unit_cd": "pt_location",
     "activity_type_cd": "activity_type",
@@ -48,7 +49,7 @@ ENTRY_COLUMNS = {
     **dict.fromkeys(("run_id", *_HIDDEN_CODES), "bigint"),
     **dict.fromkeys(("end_utc", "received_local", "known_utc"), "timestamp_ntz"),
     **dict.fromkeys(("kind", "accession_nbr", "patient_name", "mrn"), "string"),
-    **dict.fromkeys((*_CODE_TEXTS.values(), *RESULT_TEXTS), "string"),
+    **dict.fromkeys((*CODE_TEXTS.values(), *RESULT_TEXTS), "string"),
 }
 
 # Lines sort as they read, but on the raw accession. The codes only settle ties between look-alikes.
@@ -89,7 +90,13 @@ def extract_entries(
         lines = lines.unionByName(_with_results(lab, cbc))
     entries = lines.groupBy(*ENTRY_KEY, "patient_name").agg(F.min("known_utc").alias("known_utc"))
     entries = lookup_alias_as_of(entries, aliases_of_type(lab), "end_utc", asked=orders)
-    return lookup_code_display(lab, entries, _CODE_TEXTS)
+    return lookup_code_display(lab, entries, CODE_TEXTS)
+
+
+def entries_of_few(lab: Lab, charges: DataFrame) -> DataFrame:
+    """The entries to pair for a sliver of the history, with large tables thinned to match it."""
+    charges = stage_if_large(charges)
+    return extract_entries(lab.narrowed_to(charges, PATIENT_TABLES), charges, for_pairing=True)
 
 
 def run_entries(lab: Lab, runs: DataFrame | None = None, *, for_pairing: bool = True) -> DataFrame:

@@ -6,6 +6,7 @@ from labcohort import Lab
 from labcohort.cross_check import statement
 from labcohort.plans.backfill import REPORT_ROWS, ReportStore, cohort_backfill
 from labcohort.plans.windows import Launch
+from labcohort.storage.store import IdBlocks
 from labcohort.upkeep.charge_store import ChargeStore
 from labcohort.upkeep.current_results import CurrentResults
 from labcohort.upkeep.late_refresh import cohort_late_refresh
@@ -49,9 +50,12 @@ def test_backfill_resumes_after_a_stop_and_a_rerun_replaces_only_its_run(
     assert files_in(f"{output}/report_rows/run_id=1") == first_run
 
 
-def test_backfill_gives_the_same_rows_in_several_steps(spark, messy):
+def test_backfill_gives_the_same_rows_in_several_steps_from_one_pass(spark, messy, written):
     rows = cohort_backfill(spark, messy, runs_per_step=12)
     assert_matches_sql(rows, messy, statement("cohort_backfill"))
+    read = [file.rpartition("/")[2] for frame in written for file in frame.inputFiles()]
+    for table in ("charge_event", "person", "encounter", "alias_history", "perform_result"):
+        assert read.count(f"{table}.parquet") == 1
 
 
 def test_refresh_restates_only_the_runs_that_late_rows_change(
@@ -109,7 +113,7 @@ def test_charge_store_adds_each_charge_once_and_leaves_other_dates_alone(
 
 
 def test_an_old_version_arriving_late_does_not_undo_a_withdrawal_or_correction(
-    spark, small, tmp_path, stop_after_writing
+    spark, small, tmp_path, stop_after_writing, at_any_size
 ):
     for result_id, last_status in ((1, t.CORRECTED), (2, None)):
         small.version(result_id, "1", perform_dt_tm=at("01:00"))
@@ -132,6 +136,28 @@ def test_an_old_version_arriving_late_does_not_undo_a_withdrawal_or_correction(
     assert deliver(2) == deliver(1) == [(1, "CORRECTED", 3, 3)]
 
 
+def test_a_correction_touches_only_the_block_of_its_result(spark, small, tmp_path, written):
+    for result_id in (5, 15, 25):
+        small.version(result_id, "1")
+    small.version(15, "2", result_status_cd=t.CORRECTED)
+    lab, location = Lab(spark, small.write()), str(tmp_path / "store")
+    versions = lab.table("perform_result")
+    current = CurrentResults(lab, location, IdBlocks(size=10))
+    current.apply(versions.where("result_value_numeric = 1"))
+    before = files_in(location)
+    written.clear()
+
+    correction = versions.where("result_value_numeric = 2")
+    current.apply(correction)
+    corrected = current.read(correction)
+    assert tuples(corrected, "result_id", "status", "versions") == [(15, "CORRECTED", 2)]
+    read = {file for rows in [*written, corrected] for file in rows.inputFiles()}
+    touched = {file for file in read if location in file} | (files_in(location).keys() - before)
+    assert touched and all("id_block=1/" in str(file) for file in touched)
+    with pytest.raises(ValueError, match="blocks of 10 ids"):
+        CurrentResults(lab, location)
+
+
 def test_registry_follows_launch_order_not_arrival_order(spark, tmp_path, stop_after_writing):
     registry = EnrollmentRegistry(spark, str(tmp_path / "store"))
 
