@@ -13,13 +13,15 @@ from labcohort.sources.schemas import RECEIPT_DATE
 from labcohort.sources.tables import Source
 from labcohort.study import CBC, DEFAULT_STUDY, MICRO, Study
 
+WASHOUT = timedelta(hours=72)
+
 
 def enrollment_washout(
     spark: SparkSession,
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    washout: timedelta = timedelta(hours=72),
+    washout: timedelta = WASHOUT,
 ) -> DataFrame:
     """The specimens to enroll when a patient may be enrolled again only after ``washout``.
 
