@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labcohort import defaults
 from labcohort.functions.times import interval, seconds_between, start_of_hour, timestamp
 from labcohort.operators.sequences import accumulate, sum_after, sum_before
 from labcohort.plans.results import first_acceptances
@@ -61,8 +60,8 @@ def pending_result_backlog(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    first_hour_utc: datetime = defaults.PERIOD_START_UTC,
-    last_hour_utc: datetime = defaults.AFTER_PERIOD_UTC,
+    first_hour_utc: datetime,
+    last_hour_utc: datetime,
 ) -> DataFrame:
     """For each procedure and whole hour, the results received but not accepted, and the oldest.
 

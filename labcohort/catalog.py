@@ -2,11 +2,18 @@
 
 import inspect
 from collections.abc import Callable, Mapping
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
-from labcohort.analytics import estimates, result_checks, turnaround, usual_ranges, volumes
+from labcohort.analytics import (
+    estimates,
+    launch_times,
+    result_checks,
+    turnaround,
+    usual_ranges,
+    volumes,
+)
 from labcohort.audits import coverage, funnel, integrity, matching, printing
 from labcohort.identity import clusters, mrn
 from labcohort.models import duplicates, forecast, micro_likelihood, profiles, waiting_time
@@ -22,7 +29,7 @@ from labcohort.plans import (
     windows,
 )
 from labcohort.sources import snapshot
-from labcohort.specimens import enrollment, panel, partners, pull_list
+from labcohort.specimens import enrollment, outcomes, panel, partners, pull_list
 from labcohort.streaming.cohort import CohortStream
 from labcohort.streaming.episodes import EpisodeStream
 from labcohort.streaming.hourly import HourlyReceiptsStream
@@ -34,8 +41,8 @@ from labcohort.upkeep import late_refresh
 _MODULES = (
     *(report, backfill, late_refresh, extracts, windows, charges, results, aliases, analyst_sql),
     *(steps, snapshot, matching, coverage, funnel, integrity, printing, mrn, clusters),
-    *(pull_list, panel, partners, enrollment),
-    *(result_checks, usual_ranges, turnaround, volumes, estimates),
+    *(pull_list, panel, partners, enrollment, outcomes),
+    *(result_checks, usual_ranges, turnaround, launch_times, volumes, estimates),
     *(micro_likelihood, waiting_time, forecast, profiles, duplicates),
 )
 
@@ -57,25 +64,34 @@ STREAMS = {
     "episodes": EpisodeStream,
 }
 
-# How a setting is read from text, by the type of its default. Lengths of time are in hours.
+# How a setting is read from text, by its type. Lengths of time are in hours.
 _PARSERS = {
     int: int,
     float: float,
     str: str,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    time: time.fromisoformat,
     timedelta: lambda hours: timedelta(hours=float(hours)),
 }
 
 
 def parse_settings(job: Callable, texts: Mapping[str, str]) -> dict[str, object]:
     """Turn named texts into a job's keyword arguments."""
-    defaults = job.__kwdefaults__ or {}
-    settable = [name for name, value in defaults.items() if type(value) in _PARSERS]
+    keywords = list(inspect.signature(job).parameters.values())[3:]
+    parsers = {
+        keyword.name: parse
+        for keyword in keywords
+        for kind, parse in _PARSERS.items()
+        if keyword.annotation in (kind, kind | None) and keyword.name != "output"
+    }
     for name in texts:
-        if name not in settable:
-            raise ValueError(f"{job.__name__} has no setting {name!r}; it has {settable}")
-    return {name: _PARSERS[type(defaults[name])](text) for name, text in texts.items()}
+        if name not in parsers:
+            raise ValueError(f"{job.__name__} has no setting {name!r}; it has {list(parsers)}")
+    required = [keyword.name for keyword in keywords if keyword.default is keyword.empty]
+    if missing := [name for name in required if name not in texts]:
+        raise ValueError(f"{job.__name__} needs the settings {missing}")
+    return {name: parsers[name](text) for name, text in texts.items()}
 
 
 def writes_output(job: Callable) -> bool:

@@ -7,11 +7,11 @@ from dataclasses import replace
 from datetime import datetime, time, timedelta
 from functools import partial
 from pathlib import Path
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
 from labcohort.catalog import JOBS, STREAMS, parse_settings, summary, writes_output
+from labcohort.functions.times import now
 from labcohort.plans.analyst_sql import parameterized_query
 from labcohort.plans.backfill import cohort_backfill
 from labcohort.plans.report import deliver_report
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _report(options: Namespace) -> None:
     """Deliver the report for one launch: CSV, HTML and an outbox message."""
     lab = _lab(options)
-    launched_at = options.at or datetime.now(ZoneInfo(lab.study.zone)).replace(tzinfo=None)
+    launched_at = options.at or now(lab.study.zone)
     launch = Launch(launched_at, options.to, cutoff=options.cutoff, run_id=options.run_id)
     rows = deliver_report(lab, launch, options.output)
     print(f"{rows.count()} rows up to {launched_at:%Y-%m-%d %H:%M:%S} in {options.output}")

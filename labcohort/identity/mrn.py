@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcohort import defaults
-from labcohort.functions.times import timestamp
+from labcohort.functions.times import now, timestamp
 from labcohort.operators.joins import null_safe_join
 from labcohort.operators.periods import END, START, flatten_periods, value_at
 from labcohort.operators.sequences import accumulate, sum_before
@@ -41,21 +40,33 @@ def mrn_at_receipt(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    report_utc: datetime = defaults.AFTER_PERIOD_UTC,
+    report_utc: datetime | None = None,
 ) -> DataFrame:
-    """Each charge's MRN when its specimen arrived, beside the one that a later report prints."""
+    """Each charge's MRN when its specimen arrived, beside the one that a later report prints.
+
+    That report is launched at ``report_utc``, by default now. Both answers are put into one
+    timeline first, so that the charges meet the patients in a single join.
+    """
     lab = Lab(spark, source, study)
-    timeline = stage(flatten_periods(mrn_periods(lab), "person_id", "mrn"))
+    periods, beginning = mrn_periods(lab), timestamp(datetime.min)
+    # A period without a value, from the beginning of time, fills the gaps between the real ones.
+    gaps = periods.select("person_id", F.lit("").alias("mrn"), beginning.alias(START)).distinct()
+    timeline = flatten_periods(periods.unionByName(gaps, True), "person_id", "mrn")
+    launch = timestamp(report_utc or now("UTC"))
+    at_report = aliases_in_force(aliases_of_type(lab), launch, "report_mrn")
+    timeline = timeline.join(at_report, "person_id", "left")
+    timeline = stage(timeline.withColumn("mrns", F.struct("mrn", "report_mrn")))
+
     charges = lab.table("charge_event").select(
         "charge_event_id", F.col("patient_id").alias("person_id"), "in_lab_dt_tm"
     )
-    at_receipt = value_at(charges.distinct(), timeline, "person_id", "in_lab_dt_tm", "mrn")
-    at_report = aliases_in_force(aliases_of_type(lab), timestamp(report_utc), "report_mrn")
-    return null_safe_join(at_receipt, at_report, ["person_id"], "left").select(
+    asked = charges.distinct().withColumn("at", F.greatest("in_lab_dt_tm", beginning))
+    receipt_mrn = F.when(F.isnotnull("in_lab_dt_tm"), F.nullif("mrns.mrn", F.lit("")))
+    return value_at(asked, timeline, "person_id", "at", "mrns").select(
         "charge_event_id",
-        F.col("mrn").alias("receipt_mrn"),
-        "report_mrn",
-        (~F.equal_null("mrn", "report_mrn")).alias("differs"),
+        receipt_mrn.alias("receipt_mrn"),
+        "mrns.report_mrn",
+        (~F.equal_null(receipt_mrn, "mrns.report_mrn")).alias("differs"),
     )
 
 

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labcohort import defaults
 from labcohort.plans.charges import receipts
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import RECEIPT_DATE
@@ -33,7 +32,7 @@ def receipt_volume_forecast(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    first_day: date = defaults.LAST_WEEK,
+    first_day: date,
     training_days: int = 14,
     forecast_days: int = 7,
 ) -> DataFrame:

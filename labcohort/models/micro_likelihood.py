@@ -7,7 +7,6 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcohort import defaults
 from labcohort.models.holdout import split_by_time, training_rows
 from labcohort.models.logistic import LogisticModel, fit_logistic
 from labcohort.operators.joins import null_safe_join
@@ -31,7 +30,7 @@ def micro_order_likelihood(
     study: Study = DEFAULT_STUDY,
     *,
     within: timedelta = timedelta(hours=6),
-    test_from_utc: datetime = defaults.LAST_WEEK_UTC,
+    test_from_utc: datetime,
     output: str | None = None,
 ) -> DataFrame:
     """Fit a logistic model, save it in ``output``, and score every blood specimen with it.

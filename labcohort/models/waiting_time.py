@@ -8,7 +8,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcohort import defaults
 from labcohort.functions.times import interval, seconds_between
 from labcohort.models.holdout import split_by_time, training_rows
 from labcohort.operators.filters import filter_allowlist
@@ -30,7 +29,7 @@ def turnaround_prediction(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    test_from_utc: datetime = defaults.LAST_WEEK_UTC,
+    test_from_utc: datetime,
     output: str | None = None,
 ) -> DataFrame:
     """Fit a model of the wait for acceptance, save it in ``output``, and score every known wait.

@@ -9,8 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcohort import defaults
-from labcohort.functions.times import timestamp
+from labcohort.functions.times import now, timestamp
 from labcohort.operators.joins import null_safe_join
 from labcohort.operators.periods import holds_at
 from labcohort.sources.lab import Lab
@@ -59,11 +58,11 @@ def mrn_in_force(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    at_utc: datetime = defaults.SCHEDULED_LAUNCH_UTC,
+    at_utc: datetime | None = None,
 ) -> DataFrame:
-    """Every person's medical record number at one instant, and how many rows competed for it."""
+    """Every person's MRN at one instant, by default now, and how many rows competed for it."""
     lab = Lab(spark, source, study)
-    held = aliases_in_force(aliases_of_type(lab), timestamp(at_utc))
+    held = aliases_in_force(aliases_of_type(lab), timestamp(at_utc or now("UTC")))
     persons = lab.table("person").select("person_id")
     return persons.join(held, "person_id", "left").fillna({"candidates": 0})
 

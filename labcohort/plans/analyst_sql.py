@@ -8,34 +8,51 @@ The helpers are SQL functions that Spark inlines, so a lookup is planned as a jo
 - ``lab_plain_text(long_text_id)``: a comment without markup.
 - ``lab_number(instrument, assay, value)``: a number at the instrument's precision.
 - ``lab_to_local(utc)`` and ``lab_to_utc(local)``: between UTC and the laboratory's clock.
+
+Spark does not allow such a function in ``ORDER BY``: select it under a name and sort by the name.
+``VERSIONS_IN_PERIOD`` shows how to keep the two lookups in growing tables cheap.
 """
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from labcohort import defaults
 from labcohort.functions.results import DEFAULT_DECIMALS, format_decimal_sql
 from labcohort.functions.text import ACCESSION_SEGMENTS
 from labcohort.plans.results import notes, usable_formats
 from labcohort.sources.lab import Lab
-from labcohort.sources.schemas import LABORATORY_TABLES
+from labcohort.sources.schemas import LABORATORY_TABLES, SCHEMAS, ddl
 from labcohort.sources.tables import Source
-from labcohort.study import DEFAULT_STUDY, Study
+from labcohort.study import DEFAULT_STUDY, MICRO, Study
+
+SQL_TABLES = (*LABORATORY_TABLES, "study_code")
 
+# MRNs are resolved once per holder, not per charge. Most versions have the comment id 0, which is
+# looked up once, so that they are not all shuffled to one task.
 VERSIONS_IN_PERIOD = """
 WITH received AS (
     SELECT DISTINCT charge_event_id, patient_id, result_id, accession_nbr, in_lab_dt_tm, catalog_cd
     FROM charge_event
     WHERE result_id IS NOT NULL
       AND in_lab_dt_tm BETWEEN lab_to_utc(:start_date) AND lab_to_utc(:end_date)
+), holder AS (
+    SELECT patient_id, lab_alias('MRN', patient_id, lab_to_utc(:end_date)) AS mrn
+    FROM (SELECT DISTINCT person_id AS patient_id FROM alias_history)
 ), charge AS (
-    SELECT *, lab_alias('MRN', patient_id, lab_to_utc(:end_date)) AS mrn FROM received
+    SELECT received.*, mrn
+    FROM received LEFT JOIN holder ON received.patient_id <=> holder.patient_id
+), comment_0 AS (
+    SELECT lab_plain_text(long_text_id) AS note FROM text_store WHERE long_text_id = 0
+), annotated AS (
+    SELECT *, lab_plain_text(long_text_id) AS note FROM perform_result WHERE long_text_id <> 0
+    UNION ALL
+    SELECT *, if(long_text_id = 0, (SELECT max(note) FROM comment_0), NULL) AS note
+    FROM perform_result WHERE long_text_id = 0 OR long_text_id IS NULL
 ), version AS (
-    SELECT *, lab_plain_text(long_text_id) AS note
-    FROM perform_result JOIN lab_result USING (result_id)
+    SELECT * FROM annotated JOIN lab_result USING (result_id)
 )
 SELECT charge_event_id,
        perform_result_id,
@@ -60,6 +77,34 @@ FROM (
 )
 """
 
+# The result has a row per unit, procedure and day at most, so one task can number it.
+ORDER_CENSUS = """
+WITH orders AS (
+    SELECT DISTINCT person_id, accession_nbr, lab_to_local(in_lab_dt_tm) AS received_local,
+           catalog_cd, loc_nurse_unit_cd, activity_type_cd
+    FROM charge_event
+    JOIN encounter USING (encntr_id)
+    JOIN person ON person_id <=> patient_id
+    WHERE in_lab_dt_tm BETWEEN lab_to_utc(:start_date) AND lab_to_utc(:end_date)
+      AND catalog_cd IN (SELECT code_value FROM study_code WHERE list_name = :procedure_list)
+      AND loc_nurse_unit_cd IN (SELECT code_value FROM study_code WHERE list_name = 'unit')
+      AND (patient_fac_cd IS NULL
+           OR patient_fac_cd IN (SELECT code_value FROM study_code WHERE list_name = 'facility'))
+), census AS (
+    SELECT lab_display(loc_nurse_unit_cd) AS pt_location,
+           lab_display(catalog_cd) AS order_procedure,
+           CAST(received_local AS DATE) AS local_date,
+           count(*) AS orders,
+           count(DISTINCT person_id) AS patients,
+           min(received_local) AS first_received_local
+    FROM orders
+    GROUP BY pt_location, order_procedure, local_date
+)
+SELECT row_number() OVER (ORDER BY pt_location, order_procedure, local_date) - 1L AS row_index, *
+FROM census
+ORDER BY pt_location, order_procedure, local_date
+"""
+
 
 def register_sql_functions(lab: Lab) -> None:
     """Define the eight helpers in the session, over this laboratory's tables and zone."""
@@ -76,21 +121,31 @@ def register_sql_functions(lab: Lab) -> None:
 
 
 def parameterized_query(
-    lab: Lab, sql: str, values: Mapping[str, Any], tables: Iterable[str] = LABORATORY_TABLES
+    lab: Lab, sql: str, values: Mapping[str, Any], tables: Iterable[str] = SQL_TABLES
 ) -> DataFrame:
     """Run SQL with the helpers over ``tables``, which become session views under their names.
 
     ``values`` are bound to the ``:name`` markers and never become part of the text. A ``datetime``
-    is bound as text, which keeps it from being read in the session's zone.
+    is bound as text, which keeps it from being read in the session's zone. ``study_code`` holds
+    the study's own lists if it has any.
     """
     for name in tables:
-        lab.table(name).createOrReplaceTempView(name)
+        rows = _study_codes(lab) if name == "study_code" else lab.table(name)
+        rows.createOrReplaceTempView(name)
     register_sql_functions(lab)
     bound = {
         name: value.isoformat(" ") if isinstance(value, datetime) else value
         for name, value in values.items()
     }
-    return lab.spark.sql(sql, args=bound)
+    try:
+        return lab.spark.sql(sql, args=bound)
+    except AnalysisException as error:
+        if error.getCondition() != "UNSUPPORTED_SQL_UDF_USAGE":
+            raise
+        raise ValueError(
+            "Spark cannot call a helper in ORDER BY or a similar clause. Select it under a name and"
+            " use that: SELECT lab_display(code) AS shown ... ORDER BY shown"
+        ) from error
 
 
 def report_sql_with_helpers(
@@ -98,15 +153,33 @@ def report_sql_with_helpers(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    start_date: datetime = defaults.PERIOD_START,
-    end_date: datetime = defaults.PERIOD_END,
+    start_date: datetime,
+    end_date: datetime,
 ) -> DataFrame:
     """Every result version of the charges received in a local period, decoded by the helpers."""
     return parameterized_query(
         Lab(spark, source, study),
         VERSIONS_IN_PERIOD,
         {"start_date": start_date, "end_date": end_date},
-        tables=("charge_event", "lab_result", "perform_result"),
+        tables=("charge_event", "lab_result", "perform_result", "alias_history", "text_store"),
+    )
+
+
+def study_census_sql(
+    spark: SparkSession,
+    source: Source,
+    study: Study = DEFAULT_STUDY,
+    *,
+    start_date: datetime,
+    end_date: datetime,
+    procedure_list: str = MICRO,
+) -> DataFrame:
+    """The study's orders and patients per location, procedure and day of a local period, sorted."""
+    return parameterized_query(
+        Lab(spark, source, study),
+        ORDER_CENSUS,
+        {"start_date": start_date, "end_date": end_date, "procedure_list": procedure_list},
+        tables=("charge_event", "person", "encounter", "study_code"),
     )
 
 
@@ -115,14 +188,21 @@ def daily_procedure_counts(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    start: datetime = defaults.PERIOD_START,
-    end: datetime = defaults.PERIOD_END,
+    start: datetime,
+    end: datetime,
 ) -> DataFrame:
     """Charges per local day and procedure in a local period, by SQL with bound timestamps."""
     lab = Lab(spark, source, study)
     return parameterized_query(lab, CHARGES_PER_DAY, {"start": start, "end": end}, ["charge_event"])
 
 
+def _study_codes(lab: Lab) -> DataFrame:
+    if lab.study.code_lists is None:
+        return lab.table("study_code")
+    entries = [(name, code) for name, codes in lab.study.code_lists.items() for code in codes]
+    return lab.spark.createDataFrame(entries, ddl(SCHEMAS["study_code"]))
+
+
 def _definitions(zone: str) -> list[str]:
     """The helpers' SQL. Its form decides their plans:
 

@@ -3,25 +3,22 @@
 They show what a step lets through when a report looks wrong, and give other studies a start.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcohort import defaults
 from labcohort.functions.results import ALPHA_WITH_COMMENT, combine_value_comment
 from labcohort.functions.text import format_accession
 from labcohort.functions.times import local_date, timestamp
-from labcohort.operators.filters import (
-    filter_allowlist,
-    filter_null_or_allowlist,
-    filter_time_window,
-)
+from labcohort.operators.filters import filter_allowlist, filter_null_or_allowlist
 from labcohort.operators.joins import natural_join
 from labcohort.operators.sequences import row_index
 from labcohort.plans.aliases import aliases_of_type, lookup_alias_as_of
 from labcohort.plans.charges import RECEIPT_KEY, join_event_context, receipts, study_charges
 from labcohort.plans.dictionary import accepted_statuses, lookup_code_display, lookup_code_meaning
+from labcohort.plans.extracts import CODE_TEXTS
 from labcohort.plans.results import first_acceptances, lookup_plain_text
 from labcohort.plans.windows import charges_by_run, valid_runs
 from labcohort.sources.lab import Lab
@@ -41,13 +38,11 @@ def charges_in_period(
     source: Source,
     study: Study = DEFAULT_STUDY,
     *,
-    start: datetime = defaults.PERIOD_START,
-    end: datetime = defaults.PERIOD_END,
+    start: datetime,
+    end: datetime,
 ) -> DataFrame:
     """The charge rows received in a local period, both ends included."""
-    charges = Lab(spark, source, study).charges()
-    bounds = timestamp(start), timestamp(end)
-    return filter_time_window(charges, "in_lab_dt_tm", *bounds, study.zone, RECEIPT_DATE)
+    return Lab(spark, source, study).charges_between(timestamp(start), timestamp(end))
 
 
 def study_unit_visits(
@@ -77,12 +72,19 @@ def charges_in_context(
 
 
 def distinct_orders(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The study's orders, each once however many results, bills or copies it has."""
-    return _orders(Lab(spark, source, study))
+    """The study's orders as the extracts list them: once per lab section, received or not.
+
+    Results, bills and copies add no line. Lines are told apart by the person, raw accession and
+    codes behind their texts, so two of them may look alike.
+    """
+    lab = Lab(spark, source, study)
+    lines = lookup_code_display(lab, _orders(lab, also=["activity_type_cd"]), CODE_TEXTS)
+    accession = format_accession("accession_nbr").alias("accession")
+    return lines.select("kind", "patient_name", accession, "received_local", *CODE_TEXTS.values())
 
 
 def order_history(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The study's orders as a report would word them."""
+    """Every order of the study, received or not, as a report would word it."""
     return _worded_orders(Lab(spark, source, study))
 
 
@@ -91,7 +93,7 @@ def same_day_orders(spark: SparkSession, source: Source, study: Study = DEFAULT_
 
     This is the cohort that the launches' windows approximate. Unnamed locations match each other.
     """
-    orders = stage(_worded_orders(Lab(spark, source, study)))
+    orders = stage(_worded_orders(Lab(spark, source, study)).dropna(subset="local_date"))
 
     def side(kind: str) -> DataFrame:
         own = {
@@ -178,13 +180,11 @@ def patient_directory(
     return row_index(persons, [], ["patient_name", "person_id"], "position")
 
 
-def _orders(lab: Lab) -> DataFrame:
-    timed = lab.table("charge_event").where(F.isnotnull("in_lab_dt_tm"))
-    charges = study_charges(lab, timed, ["accession_nbr", "in_lab_dt_tm", "catalog_cd"])
+def _orders(lab: Lab, also: Sequence[str] = ()) -> DataFrame:
+    own = ["accession_nbr", "catalog_cd", *also]
+    charges = study_charges(lab, lab.table("charge_event"), [*own, "in_lab_dt_tm"])
     received = lab.local("in_lab_dt_tm").alias("received_local")
-    return charges.select(
-        "kind", "person_id", "patient_name", "accession_nbr", received, "catalog_cd", "unit_cd"
-    ).distinct()
+    return charges.select("kind", "person_id", "patient_name", "unit_cd", received, *own).distinct()
 
 
 def _worded_orders(lab: Lab) -> DataFrame:

@@ -1,19 +1,29 @@
 """Models are measured on rows that they have not seen, against a plain rule of thumb."""
 
+from datetime import date
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from labcohort import Lab
+from labcohort import Lab, pilot
 from labcohort.cross_check import statement
-from labcohort.models.duplicates import PAIR, duplicate_person_scoring, score_pairs
-from labcohort.models.forecast import receipt_volume_forecast
+from labcohort.models.duplicates import (
+    PAIR,
+    candidate_pairs,
+    duplicate_person_scoring,
+    identifiers,
+    person_profiles,
+    reviewed_pairs,
+    score_pairs,
+)
 from labcohort.models.micro_likelihood import micro_order_likelihood, score_specimens
 from labcohort.models.profiles import cbc_profile_clusters
 from labcohort.models.waiting_time import score_charges, turnaround_prediction
 from labcohort.sources.tables import Overlay
+from labcohort.storage.scratch import stage
 from tests.support import tables as t
 from tests.support.compare import assert_matches_sql, assert_same_rows, duck, tuples, values
 
@@ -35,7 +45,7 @@ def auc(labels, scores):
 
 def test_micro_likelihood_ranks_better_than_the_white_cell_count(spark, sample, tmp_path):
     model = str(tmp_path / "model")
-    scored = micro_order_likelihood(spark, sample, output=model)
+    scored = micro_order_likelihood(spark, sample, test_from_utc=pilot.LAST_WEEK_UTC, output=model)
     assert_matches_sql(scored.drop("probability"), sample, statement("micro_order_labels"))
     panels = table(sample, "cbc_panel_wide").rename(columns={"patient_id": "person_id"})
     rows = scored.toPandas().merge(panels, how="left")
@@ -49,13 +59,13 @@ def test_micro_likelihood_ranks_better_than_the_white_cell_count(spark, sample,
 
 
 def test_micro_labels_hold_on_corner_cases(spark, messy):
-    scored = micro_order_likelihood(spark, messy).where("probability BETWEEN 0 AND 1")
+    scored = pilot.micro_order_likelihood(spark, messy).where("probability BETWEEN 0 AND 1")
     assert_matches_sql(scored.drop("probability"), messy, statement("micro_order_labels"))
 
 
 def test_waiting_time_beats_the_median_of_procedure_and_hour(spark, sample, tmp_path):
     model = str(tmp_path / "model")
-    scored = turnaround_prediction(spark, sample, output=model)
+    scored = turnaround_prediction(spark, sample, test_from_utc=pilot.LAST_WEEK_UTC, output=model)
     assert_matches_sql(scored.drop("predicted_seconds"), sample, statement("known_waits"))
     rows = scored.toPandas().merge(table(sample, "distinct_charges"))
     rows["hour"] = rows.received_local.dt.hour
@@ -71,22 +81,23 @@ def test_waiting_time_beats_the_median_of_procedure_and_hour(spark, sample, tmp_
 
 
 def test_waits_hold_on_corner_cases(spark, messy):
-    scored = turnaround_prediction(spark, messy).where("predicted_seconds BETWEEN 0 AND 14 * 3600")
+    scored = pilot.turnaround_prediction(spark, messy)
+    scored = scored.where("predicted_seconds BETWEEN 0 AND 14 * 3600")
     assert_matches_sql(scored.drop("predicted_seconds"), messy, statement("known_waits"))
 
 
 def test_without_training_rows_the_models_give_neutral_answers(spark, small):
     small.cbc(small.person(), "2024-03-12 08:00")
     folder = small.write()
-    assert values(micro_order_likelihood(spark, folder), "probability") == [0.5]
-    assert values(turnaround_prediction(spark, folder), "predicted_seconds") == [0]
-    assert receipt_volume_forecast(spark, folder).isEmpty()
+    assert values(pilot.micro_order_likelihood(spark, folder), "probability") == [0.5]
+    assert values(pilot.turnaround_prediction(spark, folder), "predicted_seconds") == [0]
+    assert pilot.receipt_volume_forecast(spark, folder).isEmpty()
 
 
 @pytest.mark.parametrize("tables", ["sample", "large_sample"])
 def test_forecast_beats_repeating_last_week_and_ignores_the_future(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    forecast, week = receipt_volume_forecast(spark, folder), table(folder, "forecast_week")
+    forecast, week = pilot.receipt_volume_forecast(spark, folder), table(folder, "forecast_week")
     rows = forecast.toPandas().merge(week, how="outer", validate="one_to_one")
     assert len(rows.dropna()) == len(rows) == len(week)
     assert ((rows.forecast - rows.actual) ** 2).mean() < (
@@ -94,7 +105,7 @@ def test_forecast_beats_repeating_last_week_and_ignores_the_future(spark, reques
     ).mean()
 
     past = Lab(spark, folder).table("charge_event").where("in_lab_dt_tm < '2024-03-11 04:00:00'")
-    blind = receipt_volume_forecast(spark, Overlay(folder, {"charge_event": past}))
+    blind = pilot.receipt_volume_forecast(spark, Overlay(folder, {"charge_event": past}))
     assert_same_rows(blind.drop("actual").collect(), forecast.drop("actual").collect())
 
 
@@ -133,7 +144,9 @@ def test_duplicate_scores_find_linked_registrations(spark, large_sample, small,
     assert auc(test.label, test.probability) > max(0.95, auc(test.label, test.name_edits == 0))
 
     persons = table(large_sample, "patient_identity_clusters")
-    linked = pairs[pairs.label.eq(True)]
+    cluster = persons.set_index("person_id").cluster_id
+    same_cluster = pairs.person_id_a.map(cluster) == pairs.person_id_b.map(cluster)
+    linked = pairs[pairs.candidate & same_cluster]
     assert set(pd.concat([linked[side] for side in PAIR])) == set(
         persons[persons.cluster_size > 1].person_id
     )
@@ -145,3 +158,23 @@ def test_duplicate_scores_find_linked_registrations(spark, large_sample, small,
     asked = spark.createDataFrame([(original, retyped), (original, relative)], list(PAIR))
     (*_, same), (*_, other) = tuples(score_pairs(Lab(spark, small.write()), asked, model))
     assert same > 10 * other
+
+
+def test_candidates_hold_the_confirmed_duplicates_without_any_help_from_mrns(spark, large_sample):
+    lab = Lab(spark, large_sample)
+    others = identifiers(lab).where("upper(alias_type) <> 'MRN'")
+    found = set(candidate_pairs(stage(person_profiles(lab)), others).collect())
+    confirmed = reviewed_pairs(lab).where("label").select(*PAIR).collect()
+    assert np.mean([pair in found for pair in confirmed]) > 0.85
+
+
+def test_all_pairs_of_a_name_are_candidates_and_common_names_need_more(spark, small, at_any_size):
+    # All names and birth dates are made up.
+    rare = [small.person(name, mrn=None) for name in ("ROE, AL", "ROE, AL", "Roe, Al", "ROE, ALI")]
+    common = [small.person("UNKNOWN, PATIENT", mrn=None) for _ in range(9)]
+    births = [date(1980, 2, 3)] * 5 + [date(1980, 3, 2), date(1900, 1, 1), date(1900, 1, 1)]
+    for person, birth in zip(common, births):
+        small.add("person_birth", person_id=person, birth_date=birth)
+    lab = Lab(spark, small.write())
+    pairs = candidate_pairs(stage(person_profiles(lab)), identifiers(lab), common_from=4)
+    assert tuples(pairs) == [*combinations(rare, 2), *combinations(common[:6], 2)]

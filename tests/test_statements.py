@@ -3,8 +3,8 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
+from labcohort import pilot
 from labcohort.catalog import JOBS
 from labcohort.cross_check import names, statement
 from tests.support.compare import assert_matches_sql, plan_of
@@ -17,6 +17,7 @@ SIZE_DEPENDENT_JOBS = [
     "cohort_funnel",
     "cohort_report",
     "daily_worklist",
+    "enrollment_micro_outcomes",
     "enrollment_washout",
     "false_match_audit",
     "mrn_at_receipt",
@@ -35,21 +36,13 @@ UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
 @pytest.fixture
-def check(spark, monkeypatch):
+def check(spark, written):
     """Compare a job with its statement, and inspect every plan that it runs on the way."""
-    plans = []
-    write_parquet = DataFrameWriter.parquet
-
-    def recording(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
-        return write_parquet(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
 
     def compare(job, folder):
-        result = JOBS[job](spark, folder)
+        result = getattr(pilot, job, JOBS[job])(spark, folder)
         assert_matches_sql(result, folder, statement(job))
-        unscalable = UNSCALABLE.findall("".join([*plans, plan_of(result)]))
+        unscalable = UNSCALABLE.findall("".join(map(plan_of, [*written, result])))
         assert unscalable == []
 
     return compare
@@ -70,6 +63,11 @@ def test_on_the_paths_for_huge_tables(check, messy, as_if_huge, job):
     check(job, messy)
 
 
+def test_charges_meet_their_mrns_in_one_shuffle_by_patient(spark, small, as_if_huge):
+    small.micro(small.person(), "08:00")
+    assert plan_of(pilot.mrn_at_receipt(spark, small.write())).count("Join") == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -77,6 +75,7 @@ def test_on_the_paths_for_huge_tables(check, messy, as_if_huge, job):
         "cohort_funnel",
         "cohort_late_refresh",
         "cutoff_comparison",
+        "launch_time_yield",
         "receipt_volume_rollup",
         "report_csv_export",
         "source_snapshot_load",
