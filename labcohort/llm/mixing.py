@@ -85,10 +85,11 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as ``plan_mixture`` draws it."""
-    draws = stage(plan_mixture(docs, mixture).select(*_UNIT))
+    """The rows, with all their columns, as often and in the order that ``plan_mixture`` draws."""
+    draws = stage(plan_mixture(docs, mixture).select(*_UNIT, "position"))
     rows = docs.select(*_UNIT, F.struct("*").alias("row"))
-    return null_safe_join(rows, broadcast_if_small(draws), _UNIT).select("row.*")
+    drawn = null_safe_join(rows, broadcast_if_small(draws), _UNIT)
+    return drawn.orderBy("position", *_UNIT).select("row.*")
 
 
 def _tokens(mixture: Mixture) -> Column:

@@ -62,6 +62,12 @@ def test_the_plan_depends_on_the_seed_and_not_on_the_partitioning(spark, draws):
     assert plan(0) == sorted((draw.doc_id, draw.epoch) for draw in draws) != plan(1)
 
 
+def test_mixed_documents_come_in_the_order_of_the_plan(spark, draws):
+    mixed = mix_documents(corpus(spark), Mixture(target_entropy=0.8, max_epochs=100)).collect()
+    planned = sorted((draw.position, draw.doc_id) for draw in draws)
+    assert [row.doc_id for row in mixed] == [doc_id for _, doc_id in planned]
+
+
 def test_the_repetition_limit_overrides_the_entropy(spark):
     draws = plan_mixture(corpus(spark), Mixture(target_entropy=1, max_epochs=3)).collect()
     epochs = weights_at(draws[0].exponent)["papers"] * TOKENS.total() / TOKENS["papers"]

@@ -64,8 +64,9 @@ def test_both_models_are_distributions_in_any_context(model):
 def test_probabilities_follow_the_kneser_ney_formula():
     grams = [int.from_bytes(gram) for gram in (b"     a", b"     b", b"a", b"b")]
     models = ModelPair(np.array(grams), np.array([[3.0, 0], [1, 2], [1, 1], [4, 4]]))
-    shared = (1 - DISCOUNT) / 5 + 2 * DISCOUNT / 5 / 256
-    expected = [(3 - DISCOUNT) / 4 + 2 * DISCOUNT / 4 * shared, DISCOUNT / 2 * shared]
+    left_over = 2 * DISCOUNT / 5
+    backoff = left_over * ((1 - DISCOUNT) / 5 + left_over / 256)
+    expected = [(1 - left_over) * (3 - DISCOUNT) / (4 - 2 * DISCOUNT) + backoff, backoff]
     assert models.probabilities(np.array(grams[:1]))[0] == pytest.approx(expected)
 
 
