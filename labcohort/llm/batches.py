@@ -1,6 +1,6 @@
 """Running numpy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -37,7 +37,7 @@ def map_texts(docs: DataFrame, function: TextFunction, columns: str) -> DataFram
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, pa.LargeStringArray]]:
     """Cut batches between rows into slices of about ``SLICE_BYTES``, each with its texts."""
     for batch in batches:

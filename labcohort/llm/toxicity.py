@@ -55,24 +55,14 @@ class ToxicityModel:
         none. Other columns are ignored.
         """
         return (
-            docs.select("doc_id", self._log_ratio().alias("log_ratio"))
+            docs.select("doc_id", _log_ratio(self.models).alias("log_ratio"))
             .withColumn("score", self._probability(F.col("log_ratio")))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
         )
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """The rows, with all their columns, whose text scores below ``threshold``; no shuffle."""
-        return docs.where(self._probability(self._log_ratio()) < threshold)
-
-    def _log_ratio(self) -> Column:
-        models = self.models
-
-        @F.arrow_udf("double")
-        def log_ratio(texts: pa.Array) -> pa.Array:
-            slices = text_slices([pa.record_batch({"text": texts})])
-            return pa.array(np.concatenate([models.log_ratios(some) for _, some in slices]))
-
-        return log_ratio(text_or_empty())
+        return docs.where(self._probability(_log_ratio(self.models)) < threshold)
 
     def _probability(self, log_ratio: Column) -> Column:
         return 1 / (1 + F.exp(-self.slope * F.asinh(log_ratio / _RATIO_SCALE) - self.intercept))
@@ -93,15 +83,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_ngrams: int = 500_00
     grams = table["gram"].to_numpy()
     own, trial = np.hsplit(np.column_stack([table[name].to_numpy() for name in _TALLIES]), 2)
 
-    provisional = ToxicityModel(_smoothed_models(grams, own), 1.0, 0.0)
-    held_back = examples.where("tally >= 2").select((F.col("tally") - 2).alias("doc_id"), "text")
     # Rounded on a logarithmic scale, the ratios take a few thousand values at most.
-    level = F.round(F.asinh(F.col("log_ratio") / _RATIO_SCALE), 2)
-    outcomes = provisional.score(held_back).groupBy(level, "doc_id").count().collect()
+    level = F.round(F.asinh(_log_ratio(_smoothed_models(grams, own)) / _RATIO_SCALE), 2)
+    held_back = examples.where("tally >= 2").select(level.alias("level"), "toxic")
+    outcomes = held_back.groupBy("level", "toxic").count().collect()
     class_sizes = (own + trial)[orders(grams) == WORD].sum(axis=0)
     return ToxicityModel(_smoothed_models(grams, own + trial), *_calibrate(outcomes, class_sizes))
 
 
+def _log_ratio(models: ModelPair) -> Column:
+    @F.arrow_udf("double")
+    def log_ratio(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([models.log_ratios(some) for _, some in slices]))
+
+    return log_ratio(text_or_empty())
+
+
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One copy of each labelled ``text``, and the number of the ``tally`` that it adds to."""
     toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
@@ -115,7 +113,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.min("number").alias("number"))
         .select("number", (F.col("toxic") + 2 * trial).alias("tally"))
     )
-    return labelled.join(broadcast_if_small(chosen), "number").select("tally", "text")
+    return labelled.join(broadcast_if_small(chosen), "number").drop("number")
 
 
 def _count_ngrams(examples: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers(spark):
     local = [f"555-01{number:02}" for number in range(12)]
     texts = [f"Please call me on +1 202 555 01{number:02} tonight." for number in range(60)]
     texts += [f"Please call me on {number} tonight." for number in local]
-    texts += [f"Her pager is {number} during rounds" for number in [*local, "(202) 555 0177"]]
+    texts += [f"Her pager is {number} during shifts" for number in [*local, "(202) 555 0177"]]
     texts += [f"Invoice number {9_000_000 + number} was paid" for number in range(20)]
     texts += ["Invoice number +1 202 555 0188 was paid"]
     assert discovered(spark, texts, iterations=1) == dict.fromkeys(local, "phone")
