@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop toxic texts and near copies, redact, mix and encode.
 
 Each stage takes the session, all that its predecessor kept, and the corpus folder. All but the last
-return the columns of ``documents``. How they treat nulls, long texts, repeats and empty tables is
-stated with the operators that they call; columns that they do not know pass through untouched.
+return the columns of ``documents``, and pass any others through untouched, whatever their names.
+Every stage works on whole texts of any length, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,41 @@ from labcohort.storage.scratch import scratch_location, staging_scope, write_tab
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from ``labels`` rejects. Without labels, none."""
-    return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
+    """Drop what a model of the folder's labelled documents rejects; without labels, nothing.
+
+    Each row is judged by its text alone, so repeats share one fate. A null text counts as empty.
+    """
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return model.drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and every text without words."""
+    """Keep the smallest id of each group of near copies, with all rows that repeat that id.
+
+    Rows with a null id, or a null or blank text, belong to no group and stay.
+    """
     return drop_near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with markers. No row goes, and ``n_chars`` follows a changed text."""
+    """Replace personal data with markers; ``n_chars`` follows a changed text.
+
+    No row goes, repeated or not. Nulls and texts without personal data stay as they are.
+    """
     return redact_personal_data(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin large sources and repeat small ones; a repeated document keeps its id."""
+    """Thin large sources, repeat small ones, and put the documents in training order.
+
+    A document keeps its id however often it is drawn, and rows that share id and source are drawn
+    together. Null is a source like any other, a null text costs no tokens, and ties go by id.
+    """
     return mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` for every row; a null or blank text has no tokens."""
+    """``doc_id``, ``n_tokens`` and ``ids`` for every row, repeated or not; no text, no ids."""
     return encode_documents(docs)
 
 
