@@ -1,6 +1,18 @@
 """The chat template: control strings that mark turns, and an escape to keep them out of texts."""
 
 import re
+from base64 import b64decode
+from collections.abc import Sequence
+from pathlib import Path
+
+import numpy as np
+from tiktoken import Encoding
+
+from labcohort.llm.vocabulary import tokenizer_file
+
+DEFAULT_FILE = "byte_bpe_50k.tiktoken"
+# How texts are split for that vocabulary.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # What opens and closes a turn of each usual role.
 MARKERS = {
@@ -16,6 +28,8 @@ _CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
 _MARKED = re.compile(f"({_CONTROL})")
 _UNSAFE = re.compile(rf"\\|{_CONTROL}")
 _ESCAPED = re.compile(r"\\(.)")
+# The tokenizer fails on endless runs, so it gets stretches that end after a word where they can.
+_STRETCH = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?=\s))|.{20000}", re.DOTALL)
 _ROLE_BY_OPENING = {opening: role for role, (opening, _) in MARKERS.items()}
 
 
@@ -51,3 +65,38 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
         elif marker == OTHER_ROLE[1]:
             turns.append((role, content))
     return turns
+
+
+class ChatTokenizer:
+    """The byte-level BPE of a rank file, followed by one token for each control string."""
+
+    def __init__(self, path: str | None = None):
+        lines = Path(path or tokenizer_file(DEFAULT_FILE)).read_bytes().splitlines()
+        self._ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        if not all(bytes([byte]) in self._ranks for byte in range(256)):
+            raise ValueError("chat formatting needs a token for every byte, to encode without loss")
+        first = max(self._ranks.values()) + 1
+        self.control_ids = {text: token for token, text in enumerate(CONTROL_STRINGS, first)}
+        self._built: Encoding | None = None
+
+    def encode(self, formatted: str) -> list[int]:
+        """The ids of rendered text, in which every control string is meant as one."""
+        ids = []
+        for part in _MARKED.split(formatted):
+            if part in self.control_ids:
+                ids.append(self.control_ids[part])
+            else:
+                for stretch in _STRETCH.findall(part):
+                    ids += self._encoding().encode_ordinary(stretch)
+        return ids
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """The inverse of ``encode``."""
+        return self._encoding().decode(np.asarray(ids).tolist())
+
+    def _encoding(self) -> Encoding:
+        """Built on first use, which spares the tasks that have no rows."""
+        if self._built is None:
+            tables = {"mergeable_ranks": self._ranks, "special_tokens": self.control_ids}
+            self._built = Encoding("chat", pat_str=SPLIT_PATTERN, **tables)
+        return self._built

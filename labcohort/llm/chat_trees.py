@@ -5,7 +5,7 @@ depth-first order of their tree. Spark's range partitioning does that sort, and
 opening that most conversations share into even pieces. Each task then builds one tree at a time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice, takewhile
 
 import numpy as np
@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from labcohort.llm.batches import text_or_empty
-from labcohort.llm.chat_template import CONTROL_STRINGS, parse_turns, render_turn, unescape
-from labcohort.llm.vocabulary import tokenizer_file
-from labcohort.operators.sizing import shuffle_width
+from labcohort.llm.chat_template import ChatTokenizer, parse_turns, render_turn, unescape
+from labcohort.operators.sizing import fits_broadcast, shuffle_width
+from labcohort.storage.scratch import stage
 
-DEFAULT_FILE = "byte_bpe_50k.json"
 TREE_COLUMNS = """
     tree_id bigint, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
@@ -48,7 +46,7 @@ def format_prefix_trees(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per tree.
 
-    ``path`` is a tokenizer file that decodes without loss; the control strings are added to it as
+    ``path`` is a ``tiktoken`` rank file, to whose vocabulary the control strings are added as
     tokens. ``input_ids`` holds every turn of the tree once, depth first. ``position_ids`` counts
     along each conversation, and ``loss_mask`` covers the assistant's texts. Each of ``nodes`` is a
     turn: its tokens attend causally to each other, and to all in its ``ancestors`` intervals. Its
@@ -60,22 +58,7 @@ def format_prefix_trees(
     rows with a null id form one conversation. An empty table gives no rows, and other columns are
     ignored.
     """
-    tokenizer = chat_tokenizer(path)
-    turn = F.struct(
-        F.col("turn").isNull(),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
-    route = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    in_tree_order = (
-        turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select("conv_id", "turns.role", "turns.text", route.alias("route"))
-        .repartitionByRange(shuffle_width(turns.sparkSession), "route", "conv_id")
-        .sortWithinPartitions("route", "conv_id")
-        .drop("route")
-    )
+    tokenizer = ChatTokenizer(path)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tree = _Tree()
@@ -93,7 +76,7 @@ def format_prefix_trees(
         if tree.leaves:
             yield tree.as_row()
 
-    return _map_rows(in_tree_order, grow, TREE_COLUMNS)
+    return _map_rows(_in_tree_order(turns), grow, TREE_COLUMNS)
 
 
 def read_prefix_trees(trees: DataFrame, path: str | None = None) -> DataFrame:
@@ -102,10 +85,7 @@ def read_prefix_trees(trees: DataFrame, path: str | None = None) -> DataFrame:
     Gives ``conv_id``, the ``formatted`` text, the ``turns`` parsed from it, and ``loss_text``: all
     that lies under the loss mask, unescaped, with nothing between.
     """
-    tokenizer = chat_tokenizer(path)
-
-    def decode(ids: np.ndarray) -> str:
-        return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    decode = ChatTokenizer(path).decode
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for ids, mask, nodes, leaves in (tree for rows in batches for tree in zip(*rows.columns)):
@@ -127,26 +107,36 @@ def read_prefix_trees(trees: DataFrame, path: str | None = None) -> DataFrame:
     return _map_rows(needed, unfold, CONVERSATION_COLUMNS)
 
 
-def chat_tokenizer(path: str | None = None) -> Tokenizer:
-    """The tokenizer of the trees: the file's own tokens, followed by the control strings."""
-    tokenizer = Tokenizer.from_file(path or tokenizer_file(DEFAULT_FILE))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_tokens(list(CONTROL_STRINGS))
-    probe = "".join(render_turn("user", " Ab\n\né  "))
-    ids = tokenizer.encode(probe, add_special_tokens=False).ids
-    if tokenizer.decode(ids, skip_special_tokens=False) != probe:
-        raise ValueError("chat formatting needs a tokenizer that decodes without loss")
-    return tokenizer
+def _in_tree_order(turns: DataFrame) -> DataFrame:
+    """Each conversation's roles and texts, next to those that begin in the same way."""
+    role, text = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    turns = turns.select(F.col("conv_id").cast("bigint"), "turn", role, text)
+    step = F.xxhash64("role", "text").alias("step")
+    turn = F.struct(F.isnull("turn"), "turn", "role", "text", step)
+    conversations = (
+        turns.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .select("conv_id", "turns.role", "turns.text", F.col("turns.step").alias("route"))
+    )
+
+    def in_order(some: DataFrame) -> DataFrame:
+        dealt = some.repartitionByRange(shuffle_width(turns.sparkSession), "route", "conv_id")
+        return dealt.sortWithinPartitions("route", "conv_id")
+
+    repeated = stage(turns.groupBy(step).count().where(F.col("count") > 1).select("step"))
+    if not fits_broadcast(repeated):
+        return in_order(conversations).drop("route")
+    # A conversation whose first turn occurs nowhere else is a tree by itself, and need not move.
+    shared, alone = (
+        conversations.join(F.broadcast(repeated), F.col("route")[0] == F.col("step"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    return in_order(shared).union(alone).drop("route")
 
 
 class _EncodedTurn:
-    def __init__(self, tokenizer: Tokenizer, turn: Turn):
-        # The file's own special strings are plain text here. Pickling forgets this setting.
-        tokenizer.encode_special_tokens = True
-        opening, text, closing = (
-            tokenizer.encode(part, add_special_tokens=False).ids for part in render_turn(*turn)
-        )
+    def __init__(self, tokenizer: ChatTokenizer, turn: Turn):
+        opening, text, closing = map(tokenizer.encode, render_turn(*turn))
         self.turn = turn
         self.ids = np.array(opening + text + closing, np.int32)
         self.loss = np.zeros(len(self.ids), bool)
@@ -216,7 +206,9 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(first, _BATCH_ROWS).to_pylist()
 
 
-def _map_rows(rows: DataFrame, function, columns: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], columns: str
+) -> DataFrame:
     """Run a generator of rows over each partition's batches, holding few of its rows at a time."""
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)

@@ -5,9 +5,16 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from labcohort.llm.chat_template import CONTROL_STRINGS, escape, parse_turns, render_turn
-from labcohort.llm.chat_trees import chat_tokenizer, format_prefix_trees, read_prefix_trees
+from tokenizers import Tokenizer
+
+from labcohort.llm.chat_template import (
+    CONTROL_STRINGS,
+    ChatTokenizer,
+    escape,
+    parse_turns,
+    render_turn,
+)
+from labcohort.llm.chat_trees import format_prefix_trees, read_prefix_trees
 from labcohort.llm.vocabulary import tokenizer_file
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 
@@ -47,13 +54,13 @@ def trees(spark, branching):
 
 
 def test_each_conversation_sees_what_it_would_see_alone(trees, branching):
-    tokenizer, found = chat_tokenizer(), []
+    tokenizer, found = ChatTokenizer(), []
     for tree in trees:
         for conv_id, leaf in tree.conversations:
             node = tree.nodes[leaf]
             seen = [at for span in [*node.ancestors, node] for at in range(span.start, span.end)]
             alone = "".join(part for turn in branching[conv_id] for part in render_turn(*turn))
-            assert [tree.input_ids[at] for at in seen] == tokenizer.encode(alone).ids
+            assert [tree.input_ids[at] for at in seen] == tokenizer.encode(alone)
             assert [tree.position_ids[at] for at in seen] == list(range(len(seen)))
             learned = [tree.input_ids[at] for at in seen if tree.loss_mask[at]]
             assert tokenizer.decode(learned) == branching[conv_id][2][1]
@@ -74,7 +81,7 @@ def test_shared_turns_are_emitted_once_and_depth_first(trees, branching):
         assert [node.start for node in tree.nodes] + [len(tree.input_ids)] == [0, *ends]
 
 
-def test_a_dominant_opening_is_split_into_bounded_trees(spark, branching):
+def test_a_dominant_opening_is_split_into_bounded_trees(spark, branching, at_any_size):
     copies = {1000 + n: branching[1] for n in range(300)}
     turns = table(spark, as_rows(branching | copies))
     trees = format_prefix_trees(turns, max_tokens=40, max_conversations=16).collect()
@@ -89,7 +96,7 @@ def test_odd_and_hostile_conversations_are_read_back_exactly(spark):
         1: [("user", hostile), ("assistant", hostile), ("assistant", "\\")],
         2: [(role, text) for text in ODD_TEXTS for role in ("user", "assistant")],
         3: [(None, "no role"), ("tool[TEXT]", "result"), ("Assistant", "not ours")],
-        4: [("assistant", "long answer " * 20_000)],
+        4: [("assistant", "long answer " * 20_000), ("user", " " * 1_100_000 + "x" * 50_000)],
         None: [("user", "no id")],
     }
     rows = read_prefix_trees(format_prefix_trees(table(spark, as_rows(conversations)))).collect()
@@ -120,6 +127,13 @@ def test_no_text_can_forge_a_turn(turns):
     assert not any(control in escape(text) for _, text in turns for control in CONTROL_STRINGS)
 
 
-def test_a_tokenizer_that_loses_text_is_refused():
+def test_long_texts_get_the_ids_of_the_tokenizers_library():
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    text = "It's a long,  long\n\nanswer. " * 5000
+    assert ChatTokenizer().encode(text) == library.encode(text).ids
+
+
+def test_a_tokenizer_that_loses_text_is_refused(tmp_path):
+    (tmp_path / "one_letter.tiktoken").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="without loss"):
-        chat_tokenizer(tokenizer_file("word_bpe_49k.json"))
+        ChatTokenizer(str(tmp_path / "one_letter.tiktoken"))
