@@ -72,7 +72,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """The rows, with all their columns, whose id ``near_duplicate_groups`` keeps."""
     dropped = stage(near_duplicate_groups(docs, **options).where(~F.col("kept")).select("doc_id"))
-    return null_safe_join(docs, broadcast_if_small(dropped), ["doc_id"], "left_anti")
+    return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row spans kind value base key score rank block bucket cells cell part ids n_tokens tokens "
-    "weight epoch digest component_id kept text_hash toxic tally turns route other_id count"
+    "weight epoch digest component_id kept text_hash toxic tally turns route other_id count "
+    "_right_doc_id position step number log_ratio redacted"
 ).split()
 
 ODD_TEXTS = [
