@@ -149,8 +149,8 @@ def _solve_tile(k: int, cosine: bool, score: np.dtype, tile: pa.RecordBatch) ->
 def top_k(queries: Vectors, data: Vectors, k: int, cosine: bool) -> list[np.ndarray]:
     """Query ids, data ids and scores of each query's ``k`` best rows under another id.
 
-    A matrix product rounds differently from place to place, so it only draws up a short list with
-    room for that error. The scores that count are then computed pair by pair.
+    The error of a matrix product differs from place to place, so it only draws up a short list
+    with room for that. The scores that count are then computed pair by pair.
     """
     (query_ids, query_rows), (ids, rows) = queries, data
     query_norms, data_norms = norms(query_rows), norms(rows)
