@@ -204,3 +204,14 @@ def test_sql_values_are_bound_not_spliced(spark, folder):
 
     assert [row.shown_mrn for row in ask("new number")] == ["0100"]
     assert ask("x' OR '1' = '1") == []
+
+
+def test_a_launch_over_known_tables_stays_within_its_number_of_jobs(spark, folder):
+    context = spark.sparkContext
+    try:
+        for group in ("first launch", "next launch"):
+            context.setLocalProperty("spark.jobGroup.id", group)
+            cohort_report(spark, folder, launched_at=LAUNCH)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("next launch")) <= 42
