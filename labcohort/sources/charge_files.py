@@ -28,8 +28,8 @@ UNREADABLE = Table("unreadable", {"raw_text": "string", "copies": "bigint"}, key
 
 _HEADER = ",".join(_CHARGE)
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
-# The start of a record, up to a quoted field that is still open at the end of the line.
-_OPEN_RECORD = r'\A(?:(?:[^",]*+|"[^"]*+"),)+"(?:[^"]++|"")*+\z'
+# Four ids and then the accession, the only text, with its quote still open at the end of the line.
+_OPEN_RECORD = r'\A(?:(?:[^",]*+|"[^"]*+"),){4}"(?:[^"]++|"")*+\z'
 _PLACE = ("block", "number")
 
 

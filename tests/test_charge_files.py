@@ -37,7 +37,7 @@ def test_quoted_line_breaks_survive_when_many_tasks_share_a_file(
     spark, export, settings, written, ending
 ):
     settings({"spark.sql.files.maxPartitionBytes": 150})
-    texts = ["two\nlines", 'a,"b"\r\n\n3,4\n', "bare\rreturn", '"', "plain"] * 4
+    texts = ["two\nlines", 'a,"b"\r\n\n3,4\n', "bare\rreturn", '"', "plain", "ends\nin,"] * 4
     lines = [record(n, '"' + text.replace('"', '""') + '"') for n, text in enumerate(texts)]
     head, tail = record(99, '"torn\napart"').split("\n")
     records = read_charge_files(spark, export([head, *lines, "", tail], ending=ending))
