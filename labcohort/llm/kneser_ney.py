@@ -6,8 +6,6 @@ word, in any language. An n-gram is its bytes packed into an integer, none of th
 is a negative hash. So all fit into one table of *grams* without coinciding.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,8 +14,13 @@ from xxhash import xxh3_64_intdigest
 from labcohort.llm.batches import text_bytes
 
 ORDER = 6
-WORD = ORDER + 1
 DISCOUNT = 0.75
+CLASSES = ("first", "second")
+# A context is listed among the grams as its bytes plus this mark. All words share one context.
+CONTEXT = 1 << 8 * ORDER
+WORD_CONTEXT = 2 * CONTEXT
+# Log-ratios of words are multiples of this, so their sums are the same in any order.
+_STEP = 2.0**-20
 
 
 def _folding() -> np.ndarray:
@@ -61,52 +64,13 @@ def word_grams(words: pa.Array) -> np.ndarray:
     return ~(hashes >> np.uint64(1)).view(np.int64)
 
 
-def orders(grams: np.ndarray) -> np.ndarray:
-    """The number of bytes in each n-gram, or ``WORD``."""
-    lengths = np.searchsorted([suffix_mask(order) for order in range(ORDER)], grams)
-    return np.where(grams < 0, WORD, lengths)
-
-
 def suffix_mask(order: int) -> int:
     """The bits of an n-gram's last ``order`` bytes."""
     return (1 << 8 * order) - 1
 
 
-@dataclass(frozen=True)
-class _Level:
-    """One order: each n-gram's discounted probability, and what each context leaves to the next.
-
-    ``seen`` has a column for each model, but both leave the same mass over. What neither has seen
-    is thus equally likely under both. The last rows are for what the table does not hold.
-    """
-
-    grams: np.ndarray
-    seen: np.ndarray
-    contexts: np.ndarray
-    left_over: np.ndarray
-
-    @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "_Level":
-        contexts, context = np.unique(_contexts(grams), return_inverse=True)
-
-        def by_context(values: np.ndarray) -> np.ndarray:
-            return np.column_stack([np.bincount(context, x, len(contexts) + 1) for x in values.T])
-
-        joint = counts.max(axis=1, keepdims=True)
-        own, either = (np.maximum(values - DISCOUNT, 0) for values in (counts, joint))
-        own = np.where(by_context(own)[context] > 0, own, either)
-        mass = by_context(either) / np.maximum(by_context(joint), DISCOUNT)
-        seen = own * (mass / np.maximum(by_context(own), 1e-9))[context]
-        return cls(grams, np.pad(seen, [(0, 1), (0, 0)]), contexts, 1 - mass)
-
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        left_over = self.left_over[_find(self.contexts, _contexts(grams))]
-        return self.seen[_find(self.grams, grams)] + left_over * lower
-
-
 def _contexts(grams: np.ndarray) -> np.ndarray:
-    """All but the last byte of an n-gram. A word has no context."""
-    return np.maximum(grams >> 8, 0)
+    return (grams >> 8) + CONTEXT
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -118,18 +82,32 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 class ModelPair:
-    """The models of two classes, from grams of all orders and a column of counts for each class.
+    """Entries of the two models, as ``gram`` and ``CLASSES``, in addition to those of ``base``.
 
-    Below ``ORDER`` the counts are continuation counts, and equal for both classes.
+    A gram without an entry is unseen, and a context without one leaves all to the next order.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        ascending = np.argsort(grams)
-        self._levels = {}
-        for order in range(1, WORD + 1):
-            rows = ascending[orders(grams[ascending]) == order]
-            columns = 1 if order < ORDER else 2
-            self._levels[order] = _Level.from_counts(grams[rows], counts[rows, :columns])
+    def __init__(self, entries: pa.Table, base: "ModelPair | None" = None):
+        entries = entries.sort_by("gram")
+        self._grams = entries["gram"].to_numpy()
+        self._values = np.column_stack([entries[name].to_numpy() for name in CLASSES])
+        self._base = base
+
+    def __len__(self) -> int:
+        return len(self._grams)
+
+    def knows(self, words: pa.Array) -> np.ndarray:
+        """Which words have an entry here."""
+        return _find(self._grams, word_grams(words)) >= 0
+
+    def lacks(self, words: pa.Array) -> np.ndarray:
+        """The grams and contexts that these words need, and that have no entry here."""
+        needed, grams = [word_grams(words), np.array([WORD_CONTEXT])], ngrams(words)[0]
+        for order in range(ORDER, 0, -1):
+            grams = np.unique(grams & suffix_mask(order))
+            needed += [grams, np.unique(_contexts(grams))]
+        needed = np.concatenate(needed)
+        return needed[_find(self._grams, needed) < 0]
 
     def probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """The probability under each model of each n-gram's last byte, given those before it."""
@@ -137,18 +115,30 @@ class ModelPair:
             return np.full((len(grams), 1), 1 / 256)
         distinct, index = np.unique(grams & suffix_mask(order), return_inverse=True)
         lower = self.probabilities(distinct, order - 1)
-        return self._levels[order].interpolate(distinct, lower)[index]
+        return (self._entries(distinct, 0) + self._entries(_contexts(distinct), 1) * lower)[index]
 
-    def log_ratios(self, texts: pa.LargeStringArray) -> np.ndarray:
-        """Each text's log-likelihood per word under the second model, less that under the first."""
-        words, occurrences, rows = split_words(texts)
+    def word_log_ratios(self, words: pa.Array) -> np.ndarray:
+        """Each word's log-likelihood under the second model, less that under the first."""
         grams, owners = ngrams(words)
         by_byte = np.log(self.probabilities(grams))
         spelled = np.column_stack([np.bincount(owners, logs, len(words)) for logs in by_byte.T])
-        level = self._levels[WORD]
         with np.errstate(divide="ignore"):
-            whole = np.log(level.seen[_find(level.grams, word_grams(words))])
-        first, second = np.logaddexp(whole, np.log(level.left_over[0]) + spelled).T
-        by_word = second - first
+            whole = np.log(self._entries(word_grams(words), 0))
+        left_over = self._entries(np.array([WORD_CONTEXT]), 1)
+        first, second = np.logaddexp(whole, np.log(left_over) + spelled).T
+        return np.round((second - first) / _STEP) * _STEP
+
+    def log_ratios(self, texts: pa.LargeStringArray) -> np.ndarray:
+        """The mean of ``word_log_ratios`` over each text, or 0 if it has no words."""
+        words, occurrences, rows = split_words(texts)
         lengths = np.maximum(1, np.bincount(rows, minlength=len(texts)))
-        return np.bincount(rows, by_word[occurrences], len(texts)) / lengths
+        return np.bincount(rows, self.word_log_ratios(words)[occurrences], len(texts)) / lengths
+
+    def _entries(self, grams: np.ndarray, default: float) -> np.ndarray:
+        if self._base is None:
+            values = np.full((len(grams), len(CLASSES)), default, float)
+        else:
+            values = self._base._entries(grams, default)
+        places = _find(self._grams, grams)
+        values[places >= 0] = self._values[places[places >= 0]]
+        return values

@@ -15,16 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labcohort.llm.batches import text_or_empty, text_slices
-from labcohort.llm.kneser_ney import (
-    ORDER,
-    WORD,
-    ModelPair,
-    ngrams,
-    orders,
-    split_words,
-    suffix_mask,
-    word_grams,
-)
+from labcohort.llm.kneser_ney import CLASSES, ORDER, ngrams, split_words, suffix_mask, word_grams
+from labcohort.llm.stored_models import StoredModels
+from labcohort.operators.joins import null_safe_join
 from labcohort.operators.sizing import broadcast_if_small
 from labcohort.storage.scratch import stage
 
@@ -42,7 +35,7 @@ _RATIO_SCALE = 0.05
 class ToxicityModel:
     """The ordinary and the toxic language model, and the curve from their ratio to a score."""
 
-    models: ModelPair
+    models: StoredModels
     slope: float
     intercept: float
 
@@ -55,23 +48,36 @@ class ToxicityModel:
         none. Other columns are ignored.
         """
         return (
-            docs.select("doc_id", _log_ratio(self.models).alias("log_ratio"))
+            self.models.log_ratios(docs, "doc_id")
             .withColumn("score", self._probability(F.col("log_ratio")))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
         )
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
-        """The rows, with all their columns, whose text scores below ``threshold``; no shuffle."""
-        return docs.where(self._probability(_log_ratio(self.models)) < threshold)
+        """The rows, with all their columns, whose text scores below ``threshold``.
+
+        Models that were broadcast whole do this in one pass, and shuffle nothing.
+        """
+        if self.models.rare is None:
+            return docs.where(self._probability(self.models.frequent_log_ratio()) < threshold)
+        key, text_hash = ["doc_id", "text_hash"], F.xxhash64("text").alias("text_hash")
+        rows = docs.select("doc_id", text_hash, "text", F.struct("*").alias("row"))
+        ratios = self.models.log_ratios(rows, *key)
+        toxic = ratios.where(self._probability(F.col("log_ratio")) >= threshold)
+        rejected = broadcast_if_small(stage(toxic.select(*key).distinct()))
+        return null_safe_join(rows.drop("text"), rejected, key, "left_anti").select("row.*")
 
     def _probability(self, log_ratio: Column) -> Column:
         return 1 / (1 + F.exp(-self.slope * F.asinh(log_ratio / _RATIO_SCALE) - self.intercept))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_ngrams: int = 500_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, *, broadcast_entries: int = 1_000_000
+) -> ToxicityModel:
     """Learn from every document that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
-    The model holds the ``max_ngrams`` most frequent n-grams; rarer ones are left to the backoff.
+    The models hold every word and n-gram of those. Up to ``broadcast_entries`` of their entries, of
+    24 bytes each, are sent to all executors, and the rest are joined; no score depends on that.
     Scores are calibrated on a quarter of the texts, under models counted without them.
 
     Null labels and ids are skipped, and of several labels for a document the toxic one counts. A
@@ -79,25 +85,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_ngrams: int = 500_00
     kinds, all texts get one score: 1 if there are toxic labels, else 0. Other columns are ignored.
     """
     examples = _examples(docs, labels)
-    table = _most_frequent(stage(_with_continuations(stage(_count_ngrams(examples)))), max_ngrams)
-    grams = table["gram"].to_numpy()
-    own, trial = np.hsplit(np.column_stack([table[name].to_numpy() for name in _TALLIES]), 2)
-
+    counts = stage(_with_continuations(stage(_count_ngrams(examples))))
+    sums = counts.where(_is_observed()).agg(*map(F.sum, _TALLIES)).first()
+    own_sizes, trial_sizes = np.array([total or 0 for total in sums]).reshape(2, 2)
+    own = [F.col(name) for name in _TALLIES[:2]]
+    both = [F.col(name) + F.col(f"{name}_trial") for name in _TALLIES[:2]]
+
+    trial = StoredModels.from_counts(_smoothed(counts, own, own_sizes), broadcast_entries)
+    held_back = trial.log_ratios(examples.where("tally >= 2"), "toxic")
     # Rounded on a logarithmic scale, the ratios take a few thousand values at most.
-    level = F.round(F.asinh(_log_ratio(_smoothed_models(grams, own)) / _RATIO_SCALE), 2)
-    held_back = examples.where("tally >= 2").select(level.alias("level"), "toxic")
-    outcomes = held_back.groupBy("level", "toxic").count().collect()
-    class_sizes = (own + trial)[orders(grams) == WORD].sum(axis=0)
-    return ToxicityModel(_smoothed_models(grams, own + trial), *_calibrate(outcomes, class_sizes))
-
-
-def _log_ratio(models: ModelPair) -> Column:
-    @F.arrow_udf("double")
-    def log_ratio(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([models.log_ratios(some) for _, some in slices]))
+    level = F.round(F.asinh(F.col("log_ratio") / _RATIO_SCALE), 2)
+    outcomes = held_back.groupBy(level, "toxic").count().collect()
+    trial.frequent.destroy()
 
-    return log_ratio(text_or_empty())
+    sizes = own_sizes + trial_sizes
+    models = StoredModels.from_counts(_smoothed(counts, both, sizes), broadcast_entries)
+    return ToxicityModel(models, *_calibrate(outcomes, sizes))
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -145,7 +148,11 @@ def _count_ngrams(examples: DataFrame) -> DataFrame:
 
 
 def _with_continuations(counts: DataFrame) -> DataFrame:
-    """Add the shorter n-grams, each counted for both classes by the bytes seen just before it."""
+    """Add the shorter n-grams, each counted for both classes by the bytes seen just before it.
+
+    ``uses`` is the plain number of occurrences, at every order.
+    """
+    counts = counts.withColumn("uses", sum(map(F.col, _TALLIES)))
     extensions = [
         F.struct(
             F.col("gram").bitwiseAND(suffix_mask(order + 1)).alias("longer"),
@@ -153,37 +160,36 @@ def _with_continuations(counts: DataFrame) -> DataFrame:
         )
         for order in range(1, ORDER)
     ]
-    longest = counts.where(F.col("gram") > 0)
-    shorter = longest.select(F.inline(F.array(*extensions))).distinct().groupBy("gram").count()
-    return counts.union(shorter.select("gram", "count", "count", F.lit(0), F.lit(0)))
+    shorter = (
+        counts.where(F.col("gram") > 0)
+        .select(F.inline(F.array(*extensions)), "uses")
+        .groupBy("gram")
+        .agg(F.count_distinct("longer").alias("count"), F.sum("uses").alias("uses"))
+    )
+    return counts.union(shorter.select("gram", "count", "count", F.lit(0), F.lit(0), "uses"))
 
 
-def _most_frequent(counts: DataFrame, at_most: int) -> pa.Table:
-    """All n-grams above the lowest frequency at which they number ``at_most``."""
-    # Frequencies are compared in 16 steps per doubling, which makes a thousand levels at most.
-    level = F.floor(16 * F.log2(sum(map(F.col, _TALLIES))))
-    kept = 0
-    for lowest, n_grams in sorted(counts.groupBy(level).count().collect(), reverse=True):
-        kept += n_grams
-        if kept > at_most:
-            return counts.where(level > lowest).toArrow()
-    return counts.toArrow()
+def _is_observed() -> Column:
+    """Whether a gram is a word or of the highest order, and so counted by its occurrences."""
+    return ~F.col("gram").between(0, suffix_mask(ORDER - 1))
 
 
-def _smoothed_models(grams: np.ndarray, counts: np.ndarray) -> ModelPair:
+def _smoothed(counts: DataFrame, observed: list[Column], class_sizes: np.ndarray) -> DataFrame:
     """Scale both classes to their joint size, and pool the counts that do not clearly differ."""
-    highest = orders(grams) >= ORDER
-    observed = counts[highest]
-    shares = (observed.sum(axis=0) + 1) / (observed.sum() + 2)
-    pooled = observed.sum(axis=1, keepdims=True)
-    scaled = observed / shares
-    evidence = 2 * observed * np.log(np.maximum(scaled, 1) / np.maximum(pooled, 1))
-    differs = (evidence.sum(axis=1) >= _MIN_EVIDENCE) & (
-        scaled.max(axis=1) >= _MIN_RATIO * scaled.min(axis=1)
+    shares = ((class_sizes + 1) / (class_sizes.sum() + 2)).tolist()
+    pooled, one = sum(observed), F.lit(1)
+    scaled = [count / share for count, share in zip(observed, shares)]
+    evidence = 2 * sum(
+        count * F.ln(F.greatest(rate, one) / F.greatest(pooled, one))
+        for count, rate in zip(observed, scaled)
     )
-    smoothed = counts.astype(float)
-    smoothed[highest] = np.where(differs[:, None], scaled, pooled)
-    return ModelPair(grams, smoothed)
+    differs = (evidence >= _MIN_EVIDENCE) & (F.greatest(*scaled) >= _MIN_RATIO * F.least(*scaled))
+    # Whole numbers add up to the same totals in any order.
+    smoothed = [
+        F.when(~_is_observed(), count).when(differs, F.rint(rate)).otherwise(pooled).alias(name)
+        for name, count, rate in zip(CLASSES, observed, scaled)
+    ]
+    return counts.select("gram", *smoothed, "uses")
 
 
 def _calibrate(outcomes: list, class_sizes: np.ndarray) -> tuple[float, float]:

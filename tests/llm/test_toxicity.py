@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from labcohort.llm.kneser_ney import DISCOUNT, ModelPair, ngrams
+from labcohort.llm.stored_models import estimate
 from labcohort.llm.toxicity import fit_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support.compare import tuples
@@ -23,12 +24,22 @@ def labels(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, toxic int"))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark, **options):
     insults = [f"zwurx{ending}" for ending in ("er", "ing", "face", "y")]
     texts = [text(n, insults[n % 3 :][:2] if n % 8 == 0 else ()) for n in range(600)]
     marks = [(n, int(n % 8 == 0)) for n in range(600)] + [(0, 0), (1, None), (None, 1), (600, 0)]
-    return fit_toxicity(documents(spark, [*texts, None]), labels(spark, marks))
+    return fit_toxicity(documents(spark, [*texts, None]), labels(spark, marks), **options)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
+
+
+@pytest.fixture(scope="module")
+def joined_model(spark):
+    """The same models, with most of their entries left in a table."""
+    return fitted(spark, broadcast_entries=2000)
 
 
 def test_unseen_texts_and_word_forms_are_told_apart(spark, model):
@@ -47,7 +58,25 @@ def test_scores_are_probabilities_that_do_not_grow_with_length(spark, model):
     assert [row.log_ratio for row in scores[2:5]] == [0, 0, 0]
 
 
-def test_dropping_judges_each_row_by_its_own_text(spark, model):
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, joined_model):
+    frequent, rare = joined_model.models.frequent.value, joined_model.models.rare
+    assert 0 < len(frequent) <= 2000 and model.models.rare is None
+    assert len(frequent) + rare.count() == len(model.models.frequent.value)
+    texts = [text(n, ["zwurxish"] * (n % 2)) for n in range(2500)]
+    texts += [*ODD_TEXTS, "zwurxy badafe " * 50_000, "q" * 100_000]
+    docs = documents(spark, texts, ids=[n % 2000 or None for n in range(len(texts))])
+    assert tuples(joined_model.score(docs)) == tuples(model.score(docs))
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], ["ba da"]])
+def test_joined_models_score_tables_without_rare_words(spark, model, joined_model, texts):
+    docs = documents(spark, texts)
+    assert tuples(joined_model.score(docs)) == tuples(model.score(docs))
+
+
+@pytest.mark.parametrize("name", ["model", "joined_model"])
+def test_dropping_judges_each_row_by_its_own_text(spark, request, name):
+    model = request.getfixturevalue(name)
     texts = ["zwurxer", "zwurxer", "bada", "bada", "zwurxy", None]
     docs = documents(spark, texts, ids=[1, 1, 1, None, None, 2])
     kept = model.drop_toxic(docs)
@@ -57,13 +86,15 @@ def test_dropping_judges_each_row_by_its_own_text(spark, model):
 
 def test_both_models_are_distributions_in_any_context(model):
     for context in np.unique(ngrams(pa.array(["zwurxing", "badafe", "qqqqqq"]))[0] >> 8):
-        chances = model.models.probabilities(context << 8 | np.arange(256))
+        chances = model.models.frequent.value.probabilities(context << 8 | np.arange(256))
         assert chances.sum(axis=0) == pytest.approx([1, 1]) and chances.min() > 0
 
 
-def test_probabilities_follow_the_kneser_ney_formula():
+def test_probabilities_follow_the_kneser_ney_formula(spark):
     grams = [int.from_bytes(gram) for gram in (b"     a", b"     b", b"a", b"b")]
-    models = ModelPair(np.array(grams), np.array([[3.0, 0], [1, 2], [1, 1], [4, 4]]))
+    rows = list(zip(grams, [3, 1, 1, 4], [0, 2, 1, 4], [3, 3, 3, 9]))
+    counts = spark.createDataFrame(rows, "gram bigint, first int, second int, uses bigint")
+    models = ModelPair(estimate(counts).toArrow())
     left_over = 2 * DISCOUNT / 5
     backoff = left_over * ((1 - DISCOUNT) / 5 + left_over / 256)
     expected = [(1 - left_over) * (3 - DISCOUNT) / (4 - 2 * DISCOUNT) + backoff, backoff]
