@@ -5,6 +5,8 @@
    confirmed on full sets and joined into components. This work is linear, whatever a group's size.
 3. A bucket is not settled by that if it had several blocks or a link that proved false. There,
    every pair from different components is examined too, in tiles. No bucket is capped.
+4. A passage that many texts quote fills buckets with documents that do not link up. Before the
+   tiles, those are set aside whose unshared shingles prove that they can have no partner there.
 """
 
 from collections.abc import Iterator
@@ -53,15 +55,18 @@ def near_duplicate_groups(
 
     members = stage(_bucket_members(sets))
     proposed = stage(_compare(_single_blocks(members, block_rows), sets, sketcher, forest=True))
-    texts = _texts_of(docs, proposed)
-    tested = stage(_test(proposed, texts, sketcher))
+    tested = stage(_test(proposed, docs, sketcher))
     components = _components(copies.union(tested.where("linked").select(*_PAIR)))
 
     unsettled = _unsettled_members(members, proposed, tested, block_rows)
-    tiles = _tiles_across_components(stage(_with_component(unsettled, components)), block_rows)
+    unsettled = stage(_with_component(unsettled, components))
+    crowded = stage(_census(unsettled).where(F.col("outsiders") > block_rows).select("bucket"))
+    if not crowded.isEmpty():
+        unsettled = stage(_without_loners(unsettled, crowded, docs, sketcher))
+    tiles = _tiles_across_components(unsettled, block_rows)
     rest = stage(_compare(tiles, sets, sketcher, forest=False).join(tested, _PAIR, "left_anti"))
     if not rest.isEmpty():
-        late = stage(_test(rest, texts, sketcher).where("linked").select(*_PAIR))
+        late = stage(_test(rest, docs, sketcher).where("linked").select(*_PAIR))
         if not late.isEmpty():
             components = _components(late.union(components))
 
@@ -103,23 +108,65 @@ def _unsettled_members(
     refuted = proposed.join(broadcast_if_small(tested.where(~F.col("linked"))), _PAIR, "left_semi")
     large = F.col("size") > block_rows
     doubtful = members.where(~large).join(broadcast_if_small(refuted), "bucket", "left_semi")
-    return members.where(large).unionByName(doubtful)
+    return members.where(large).unionByName(doubtful).drop("size")
 
 
-def _tiles_across_components(members: DataFrame, block_rows: int) -> DataFrame:
-    """Pair up the blocks of each bucket, except those within its largest component."""
+def _census(members: DataFrame) -> DataFrame:
+    """For each bucket with several components: the ``main`` one, and how many are ``outsiders``."""
     parts = members.groupBy("bucket", "component_id").agg(F.count("*").alias("rows"))
-    largest = (
-        parts.groupBy("bucket")
-        .agg(F.max(F.struct("rows", "component_id")).alias("main"), F.count("*").alias("parts"))
-        .where(F.col("parts") > 1)
+    main = F.max(F.struct("rows", "component_id")).alias("main")
+    outsiders = (F.sum("rows") - F.max("rows")).alias("outsiders")
+    return parts.groupBy("bucket").agg(main, outsiders).where(F.col("outsiders") > 0)
+
+
+def _without_loners(
+    members: DataFrame, crowded: DataFrame, docs: DataFrame, sketcher: Sketcher
+) -> DataFrame:
+    """Take out of the ``crowded`` buckets the members that cannot be linked within them.
+
+    A document's ``own`` shingles are in no intersection, and its partner's enlarge their union.
+    """
+    crowded = broadcast_if_small(crowded)
+    crowd = members.join(crowded, "bucket", "left_semi")
+    sizes = stage(_own_shingles(_texts_of(docs, crowd.select("doc_id")), sketcher))
+    crowd = crowd.join(broadcast_if_small(sizes), "doc_id", "left").fillna(0, ["own", "n_shingles"])
+    fewest = stage(crowd.groupBy("bucket").agg(F.min("own").alias("fewest_own")))
+    common, union = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest_own")
+    crowd = null_safe_join(crowd, broadcast_if_small(fewest), ["bucket"])
+    hopeful = crowd.where(100 * common >= sketcher.percent * union).select(members.columns)
+    return members.join(crowded, "bucket", "left_anti").unionByName(hopeful)
+
+
+def _own_shingles(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """``n_shingles``, and how many are the text's ``own``; no row if none is or the id repeats."""
+
+    def shingles(some: pa.Array) -> list[pa.Array]:
+        sets = [sketcher.shingles(text).view(np.int64) for text in as_bytes(some)]
+        return [pa.array(sets, pa.list_(pa.int64()))]
+
+    owner = ("doc_id", "n_shingles")
+    repeated = stage(texts.groupBy("doc_id").count().where(F.col("count") > 1))
+    return (
+        map_texts(texts, shingles, "shingles array<bigint>")
+        .withColumn("n_shingles", F.size("shingles").cast("bigint"))
+        .select(*owner, F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), *(F.min(name).alias(name) for name in owner))
+        .where(F.col("texts") == 1)
+        .groupBy(*owner)
+        .agg(F.count("*").alias("own"))
+        .join(broadcast_if_small(repeated), "doc_id", "left_anti")
     )
+
+
+def _tiles_across_components(members: DataFrame, block_rows: int) -> DataFrame:
+    """Pair up the blocks of each bucket, except those within its largest component."""
     inner = F.ceil(F.col("main.rows") / block_rows)
-    outer = F.ceil((F.col("size") - F.col("main.rows")) / block_rows)
+    outer = F.ceil(F.col("outsiders") / block_rows)
     inside, draw = F.col("component_id") == F.col("main.component_id"), F.xxhash64("doc_id")
     block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    placed = null_safe_join(members, broadcast_if_small(largest), ["bucket"])
+    placed = null_safe_join(members, broadcast_if_small(_census(members)), ["bucket"])
     return _tiles(placed.withColumn("partner", F.explode(partners)), block, F.col("partner"))
 
 
@@ -166,15 +213,16 @@ def _spanning_forest(first: np.ndarray, second: np.ndarray, n_nodes: int) -> lis
     return chosen
 
 
-def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The texts of the paired documents, which are the only ones that tests need to move."""
-    ids = stage(pairs.select(F.explode(F.array(*_PAIR)).alias("doc_id")).distinct())
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of just these documents, so that no others need to move."""
+    ids = stage(ids.distinct())
     wanted = docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
     return stage(wanted.select("doc_id", text_or_empty().alias("text")))
 
 
-def _test(pairs: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
+def _test(pairs: DataFrame, docs: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Each distinct pair, and whether its full sets are ``linked``."""
+    texts = _texts_of(docs, pairs.select(F.explode(F.array(*_PAIR)).alias("doc_id")))
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(64)(sketcher.shingles)

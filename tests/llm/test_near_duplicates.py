@@ -77,6 +77,23 @@ def test_a_large_group_costs_tests_in_proportion_to_its_size(spark, monkeypatch)
     assert sum(tested) < 64 * len(texts)
 
 
+def test_a_pair_is_found_in_a_crowd_that_is_never_compared_in_full(spark, monkeypatch):
+    tiled, tiles = [], near_duplicates._tiles_across_components
+
+    def recording(members, block_rows):
+        tiled.extend(row.doc_id for row in members.collect())
+        return tiles(members, block_rows)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across_components", recording)
+    # All quote one passage. It is enough to link the first two, which share nothing else.
+    endings = [[f"{n}x{word}" for word in range(15 if n < 2 else 60)] for n in range(1501)]
+    texts = [" ".join(prose(200, 1) + ending) for ending in endings]
+    docs = documents(spark, texts, ids=[*range(1500), 1])
+    groups = near_duplicate_groups(docs, percent=85, block_rows=2)
+    assert by_id(groups, "component_id") == {n: n for n in range(1500)} | {1: 0}
+    assert set(tiled) == {0, 1}
+
+
 def test_dropping_keeps_one_id_of_each_group_with_all_columns(spark):
     texts = ["a b", "a b", "A b", "a b", None, None, "c d", "c d"]
     docs = documents(spark, texts, ids=[3, 3, 5, None, 6, 7, 5, 9])
