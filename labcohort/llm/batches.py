@@ -1,11 +1,13 @@
 """Running numpy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,24 @@ SLICE_BYTES = 2 << 20
 TextFunction = Callable[[pa.LargeStringArray], Sequence[pa.Array]]
 
 
+def broadcast_with_code(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size, which a worker then loads once for all its tasks.
+
+    A plain broadcast names the model's classes, and fails on executors that cannot import them.
+    """
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    """Unpickles as the object that it wraps."""
+
+    def __init__(self, model: object):
+        self._model = model
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._model),)
+
+
 def text_or_empty(column: str = "text") -> Column:
     """A text as every operator sees it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -1,13 +1,15 @@
 """Toxicity models, measured on texts that they have not seen. The insults are made up."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from labcohort.llm.kneser_ney import DISCOUNT, ModelPair, ngrams
-from labcohort.llm.stored_models import estimate
+from labcohort.llm.stored_models import StoredModels, estimate
 from labcohort.llm.toxicity import fit_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support.compare import tuples
@@ -111,3 +113,10 @@ def test_without_both_classes_all_texts_score_alike(spark, marks, score):
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert fit_toxicity(docs, labels(spark, [(1, 1)])).score(docs).count() == 0
+
+
+def test_the_broadcast_models_load_where_the_package_is_not_installed(spark, tmp_path):
+    counts = spark.sql("SELECT -1L AS gram, 2D AS first, 1D AS second, 3L AS uses")
+    frequent = StoredModels.from_counts(counts, broadcast_entries=10).frequent
+    load = f"import pickle; print(len(pickle.load(open({frequent._path!r}, 'rb'))))"
+    assert subprocess.check_output([sys.executable, "-I", "-c", load], cwd=tmp_path) == b"2\n"
