@@ -5,6 +5,7 @@ division into tokens in which all neighbours are compatible, and that is its BPE
 encoder replays no merges: it takes the longest token that fits and steps back at a dead end.
 """
 
+import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -15,15 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from labcohort.llm.batches import map_texts, offsets_of
-from labcohort.llm.vocabulary import (
-    N_SYMBOLS,
-    Memo,
-    Vocabulary,
-    distinct_words,
-    spell,
-    tokenizer_file,
-)
+from labcohort.llm.batches import broadcast_with_code, map_texts, offsets_of
+from labcohort.llm.vocabulary import N_SYMBOLS, Memo, Vocabulary, spell, tokenizer_file
 
 _ID = np.dtype("<i4")
 _DECODED_ROWS = 256
@@ -43,9 +37,11 @@ def encode_documents(
     one endless word. Other columns are ignored.
     """
     vocabulary = Vocabulary(path or tokenizer_file())
-    encoder, decoder = BacktrackingEncoder(vocabulary), OffsetDecoder(vocabulary)
+    coders = BacktrackingEncoder(vocabulary), OffsetDecoder(vocabulary)
+    shared = broadcast_with_code(docs.sparkSession, coders)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
+        encoder, decoder = shared.value
         ids = encoder.encode(texts)
         columns = [ids.value_lengths().cast(pa.int64()), _pack(ids) if packed else ids]
         return [*columns, decoder.decode(ids)] if decode else columns
@@ -102,21 +98,17 @@ class BacktrackingEncoder:
         # The full table of pairs has billions of entries, of which a corpus meets few.
         self._compatible = Memo(self._stay_apart)
         self._pre_tokens = Memo(self._encode_pre_token)
-        self._words = Memo(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words, occurrences, offsets = distinct_words(texts)
-        ids = _unpack(list(map(self._words.__getitem__, words))).take(occurrences)
+        pre_tokens, occurrences, offsets = self._vocabulary.cut(texts)
+        ids = _unpack(list(map(self._pre_tokens.__getitem__, pre_tokens))).take(occurrences)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
 
-    def _encode_word(self, word: str) -> bytes:
-        return b"".join(map(self._pre_tokens.__getitem__, self._vocabulary.pre_tokens(word)))
-
     def _encode_pre_token(self, pre_token: str) -> bytes:
         special = self._vocabulary.special.get(pre_token)
         tokens = self._backtrack(spell(pre_token)) if special is None else [special]
-        return np.array(tokens, _ID).tobytes()
+        return struct.pack(f"<{len(tokens)}i", *tokens)
 
     def _backtrack(self, symbols: str) -> list[int]:
         """Work from the end. Only one compatible path leads to a position, so none is met twice."""

@@ -7,15 +7,17 @@ the byte is the last of its pre-token.
 import json
 import os
 import re
-from collections.abc import Callable, Hashable
+import sys
+from collections.abc import Callable, Hashable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
+from labcohort.llm.batches import offsets_of
+
 WORD_END = 256
 N_SYMBOLS = 2 * WORD_END
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -26,9 +28,11 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-# Printable Latin characters: already composed, and classed alike by every version of Unicode.
-_LATIN = re.compile("[\x21-\x7e\xa1-ſ]*")
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Printable Latin characters are already composed, and classed alike by every version of Unicode.
+# İ does not count among them, as its lower case is two characters.
+_BEYOND_LATIN = "[^!-~¡-ſ]|İ"
+_MEMO_KEY_BYTES = 160
 
 
 def tokenizer_file(name: str = DEFAULT_FILE, folder: str | None = None) -> str:
@@ -37,16 +41,21 @@ def tokenizer_file(name: str = DEFAULT_FILE, folder: str | None = None) -> str:
 
 
 class Memo(dict):
-    """A table of a function's results that fills on demand and starts afresh when it is full."""
+    """A table of a function's results that fills on demand and starts afresh when it is full.
+
+    Large keys seldom recur and are not kept, so ``capacity`` bounds the table's bytes too.
+    """
 
     def __init__(self, function: Callable, capacity: int = 400_000):
         self.function = function
         self.capacity = capacity
 
     def __missing__(self, key: Hashable):
-        if len(self) >= self.capacity:
-            self.clear()
-        self[key] = value = self.function(key)
+        value = self.function(key)
+        if sys.getsizeof(key) <= _MEMO_KEY_BYTES:
+            if len(self) >= self.capacity:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -87,23 +96,39 @@ class Vocabulary:
         }
         self._rules = Tokenizer.from_str(json.dumps(spec | rules_only))
 
-    def pre_tokens(self, word: str) -> list[str]:
-        """Normalize and split a stretch of text. Special strings come out whole."""
-        parts = self._special.split(word)
-        if len(parts) == 1:
-            return self._split(word)
-        return [
-            piece
-            for index, part in enumerate(parts)
-            for piece in ([part] if index % 2 else self._split(part))
-        ]
-
-    def _split(self, word: str) -> list[str]:
-        if _LATIN.fullmatch(word):
-            return _SPLIT.findall(word.lower())
-        # Elsewhere Python's Unicode tables differ from those that the file's rules refer to.
-        normal = self._rules.normalizer.normalize_str(word)
-        return [piece for piece, _ in self._rules.pre_tokenizer.pre_tokenize_str(normal)]
+    def cut(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Normalize texts and cut them into pre-tokens. Special strings come out whole.
+
+        Returns the distinct pre-tokens, the index among them of every occurrence, and the offsets
+        that delimit each text's occurrences. The rules are applied once per distinct word.
+        """
+        words, by_text = _distinct_parts(texts)
+        pre_tokens, by_word = _distinct_parts(self._spaced(words))
+        occurrences = by_word.take(by_text.values)
+        return (
+            pre_tokens.to_numpy(zero_copy_only=False).tolist(),
+            occurrences.values.to_numpy(),
+            occurrences.offsets.take(by_text.offsets).to_numpy(),
+        )
+
+    def _spaced(self, words: pa.Array) -> pa.Array:
+        """Each word as its pre-tokens, with spaces between them."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words), _SPLIT, r"\0 ")
+        unusual = pc.match_substring_regex(words, _BEYOND_LATIN)
+        for special in self.special:
+            unusual = pc.or_(unusual, pc.match_substring(words, special))
+        by_rules = [" ".join(self.pre_tokens(word)) for word in words.filter(unusual).to_pylist()]
+        return pc.replace_with_mask(spaced, unusual, pa.array(by_rules, spaced.type))
+
+    def pre_tokens(self, word: str) -> Iterator[str]:
+        """Cut one word by the file's own rules, whose Unicode tables differ from Arrow's."""
+        for part in self._special.split(word):
+            if part in self.special:
+                yield part
+            else:
+                normal = self._rules.normalizer.normalize_str(part)
+                for piece, _ in self._rules.pre_tokenizer.pre_tokenize_str(normal):
+                    yield piece
 
 
 def spell(pre_token: str) -> str:
@@ -124,14 +149,23 @@ def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return distinct, coded.indices.to_numpy(), words.offsets.to_numpy()
 
 
+def _distinct_parts(strings: pa.Array) -> tuple[pa.Array, pa.LargeListArray]:
+    """Cut at ASCII white space: the distinct parts, and each string as indexes into them."""
+    parts = pc.ascii_split_whitespace(strings)
+    filled = pc.binary_length(parts.values).to_numpy() > 0
+    coded = parts.values.filter(filled).dictionary_encode()
+    offsets = offsets_of(filled)[parts.offsets.to_numpy()]
+    return coded.dictionary, pa.LargeListArray.from_arrays(offsets, coded.indices)
+
+
 def _has_word_ends(spec: dict) -> bool:
     model = spec["model"]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     match (spec.get("pre_tokenizer") or {}).get("pretokenizers"):
         case [
-            {"pattern": {"Regex": _SPLIT.pattern}, "behavior": "Removed", "invert": True},
+            {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if pattern == _SPLIT:
             return (
                 (spec.get("normalizer") or {}).get("normalizers") == _NORMALIZERS
                 and bool(model.get("end_of_word_suffix"))

@@ -144,3 +144,17 @@ def test_a_memo_stays_within_its_capacity():
     squares = Memo(lambda number: number * number, capacity=3)
     assert [squares[number] for number in range(10)] == [number**2 for number in range(10)]
     assert len(squares) <= 3
+
+
+def test_a_memo_does_not_keep_long_words():
+    lengths = Memo(len)
+    assert [lengths[word] for word in ("short", "long" * 1000)] == [5, 4000]
+    assert list(lengths) == ["short"]
+
+
+def test_case_and_punctuation_do_not_make_a_word_new():
+    texts = pa.array(["Word, word! ", "", " <|endoftext|>WORD's 日本"])
+    pre_tokens, occurrences, offsets = Vocabulary(tokenizer_file()).cut(texts)
+    assert pre_tokens == ["word", ",", "!", "<|endoftext|>", "'s", "日本"]
+    assert occurrences.tolist() == [0, 1, 0, 2, 3, 0, 4, 5]
+    assert offsets.tolist() == [0, 4, 4, 8]
