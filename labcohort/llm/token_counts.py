@@ -14,16 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labcohort.llm.batches import map_texts, offsets_of
-from labcohort.llm.vocabulary import (
-    N_SYMBOLS,
-    WORD_END,
-    Memo,
-    Vocabulary,
-    distinct_words,
-    spell,
-    tokenizer_file,
-)
+from labcohort.llm.batches import broadcast_with_code, map_texts, offsets_of
+from labcohort.llm.vocabulary import N_SYMBOLS, WORD_END, Memo, Vocabulary, spell, tokenizer_file
 
 
 def count_tokens(docs: DataFrame, path: str | None = None, *, limit: int = 2048) -> DataFrame:
@@ -36,9 +28,10 @@ def count_tokens(docs: DataFrame, path: str | None = None, *, limit: int = 2048)
     none. A null text is empty, and no text is cut short. Other columns are ignored.
     """
     counter = TokenCounter(Vocabulary(path or tokenizer_file()))
+    shared = broadcast_with_code(docs.sparkSession, counter)
 
     def measure(texts: pa.Array) -> list[pa.Array]:
-        return [pc.binary_length(texts), pa.array(counter.count(texts))]
+        return [pc.binary_length(texts), pa.array(shared.value.count(texts))]
 
     counts = map_texts(docs, measure, "n_bytes bigint, n_tokens bigint")
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
@@ -55,20 +48,17 @@ class TokenCounter:
             for spelling in vocabulary.spellings
             if ord(spelling[-1]) >= WORD_END and self.merged_length(spelling) == 1
         }
-        self._merged = Memo(self.merged_length)
-        self._words = Memo(self._count_word)
+        self._counts = Memo(self._count_pre_token)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        words, occurrences, offsets = distinct_words(texts)
-        counts = np.fromiter(map(self._words.__getitem__, words), np.int64, len(words))
+        pre_tokens, occurrences, offsets = self._vocabulary.cut(texts)
+        counts = np.fromiter(map(self._counts.__getitem__, pre_tokens), np.int64, len(pre_tokens))
         return np.diff(offsets_of(counts[occurrences])[offsets])
 
-    def _count_word(self, word: str) -> int:
-        total = 0
-        for symbols in map(spell, self._vocabulary.pre_tokens(word)):
-            total += 1 if symbols in self.whole else self._merged[symbols]
-        return total
+    def _count_pre_token(self, pre_token: str) -> int:
+        symbols = spell(pre_token)
+        return 1 if symbols in self.whole else self.merged_length(symbols)
 
     def merged_length(self, symbols: str) -> int:
         """How many tokens remain after all merges, lowest rank first, in O(n log n)."""

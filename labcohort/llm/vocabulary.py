@@ -117,10 +117,10 @@ class Vocabulary:
         unusual = pc.match_substring_regex(words, _BEYOND_LATIN)
         for special in self.special:
             unusual = pc.or_(unusual, pc.match_substring(words, special))
-        by_rules = [" ".join(self.pre_tokens(word)) for word in words.filter(unusual).to_pylist()]
+        by_rules = [" ".join(self._pre_tokens(word)) for word in words.filter(unusual).to_pylist()]
         return pc.replace_with_mask(spaced, unusual, pa.array(by_rules, spaced.type))
 
-    def pre_tokens(self, word: str) -> Iterator[str]:
+    def _pre_tokens(self, word: str) -> Iterator[str]:
         """Cut one word by the file's own rules, whose Unicode tables differ from Arrow's."""
         for part in self._special.split(word):
             if part in self.special:
@@ -137,18 +137,6 @@ def spell(pre_token: str) -> str:
     return data[:-1].decode("latin-1") + chr(data[-1] + WORD_END)
 
 
-def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Cut texts at white space, so that work is done once per distinct word.
-
-    Returns the distinct words, the index among them of every occurrence, and the offsets that
-    delimit each text's occurrences.
-    """
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.values.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, coded.indices.to_numpy(), words.offsets.to_numpy()
-
-
 def _distinct_parts(strings: pa.Array) -> tuple[pa.Array, pa.LargeListArray]:
     """Cut at ASCII white space: the distinct parts, and each string as indexes into them."""
     parts = pc.ascii_split_whitespace(strings)
