@@ -5,17 +5,19 @@ import zlib
 from hashlib import sha256
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from labcohort.cross_check import statement
 from labcohort.llm import queries
 from labcohort.llm.vocabulary import tokenizer_file
 from tests.llm import test_near_duplicates, test_personal_data, test_secret_scan
 from tests.llm.support import ranking
 from tests.llm.test_vector_search import cosine, inner_product, recall
-from tests.support.compare import plan_of, tuples
+from tests.support.compare import assert_same_rows, plan_of, tuples
 
 
 def stored(folder, name, *columns):
@@ -66,6 +68,16 @@ def test_duplicate_components(spark, sample, docs):
     assert tuples(queries.duplicate_components(spark, sample)) == expected
 
 
+@pytest.mark.parametrize("query", [queries.duplicate_components, queries.quantized_top_scores])
+def test_queries_give_the_rows_of_their_sql(spark, sample, query):
+    connection = duckdb.connect()
+    for name in ("documents", "embeddings"):
+        connection.read_parquet(f"{sample}/{name}.parquet").create_view(name)
+    result, expected = query(spark, sample), connection.sql(statement(query.__name__))
+    assert result.columns == expected.columns
+    assert_same_rows(result.collect(), expected.fetchall())
+
+
 def test_searches(spark, sample):
     rows = stored(sample, "embeddings", "vec_id", "embedding")
     nearest = ranking(rows[::50], rows, 5, cosine)
