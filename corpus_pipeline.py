@@ -13,7 +13,8 @@ from labcohort.llm.near_duplicates import drop_near_duplicates
 from labcohort.llm.personal_data import redact_personal_data
 from labcohort.llm.queries import NEAR_DUPLICATE_PERCENT, read_table, training_labels
 from labcohort.llm.toxicity import fit_toxicity
-from labcohort.storage.scratch import scratch_location, staging_scope, write_table
+from labcohort.storage.files import Folder
+from labcohort.storage.scratch import TemporaryFolder, scratch_location, staging_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,14 +65,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, *, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each one's result written and read again.
 
     The tables are kept under ``output`` by stage name, or else last as long as the application.
+    Each gets its name only when it is complete. With ``resume``, a build of the same corpus that
+    was stopped goes on after the stages it finished. Any other table that is in a stage's place
+    raises ``FileExistsError``; nothing is overwritten.
     """
     docs = read_table(spark, sf_dir, "documents")
-    folder = output or scratch_location(spark)
+    folder = Folder(spark, output or scratch_location(spark))
     for name, stage in STAGES:
-        with staging_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        resume = resume and folder.exists(f"{name}/_SUCCESS")
+        if not resume:
+            if folder.exists(name):
+                raise FileExistsError(folder / name)
+            with staging_scope(spark), TemporaryFolder(spark, folder.location) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft / name)
+                folder.move(f"{draft.name}/{name}", name)
+        docs = spark.read.parquet(folder / name)
     return docs
