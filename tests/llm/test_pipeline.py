@@ -72,3 +72,28 @@ def test_every_drawn_document_is_encoded(stages):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
+
+
+def test_a_stopped_build_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path, [(1, "a", None, None, 1)], [])
+    output, started = tmp_path / "build", []
+
+    def rewriting(name, text):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.selectExpr("doc_id", f"{text} AS text")
+
+        return name, stage
+
+    def build(second_text, **options):
+        stages = [rewriting("first", "text || 'b'"), rewriting("second", second_text)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, folder, str(output), **options).collect()
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        build("text || raise_error('stopped by the test')")
+    assert [path.name for path in output.iterdir()] == ["first"]
+    with pytest.raises(FileExistsError):
+        build("text || 'c'")
+    assert build("text || 'c'", resume=True) == [(1, "abc")]
+    assert started == ["first", "second", "second"]
