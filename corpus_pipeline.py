@@ -11,7 +11,7 @@ from labcohort.llm.bpe import encode_documents
 from labcohort.llm.mixing import mix_documents
 from labcohort.llm.near_duplicates import drop_near_duplicates
 from labcohort.llm.personal_data import redact_personal_data
-from labcohort.llm.queries import NEAR_DUPLICATE_PERCENT, read_table, training_labels
+from labcohort.llm.queries import read_table, training_labels
 from labcohort.llm.toxicity import fit_toxicity
 from labcohort.storage.files import Folder
 from labcohort.storage.scratch import TemporaryFolder, scratch_location, staging_scope
@@ -29,9 +29,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, with all rows that repeat that id.
 
+    Near copies have a Jaccard similarity of 0.8 or more over their runs of five words.
     Rows with a null id, or a null or blank text, belong to no group and stay.
     """
-    return drop_near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT)
+    return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

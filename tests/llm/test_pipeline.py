@@ -6,8 +6,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from labcohort.llm.queries import duplicate_components, read_table
 from labcohort.llm.vocabulary import tokenizer_file
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import by_id, prose, with_clashing_columns
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 TOXIC = set(range(0, 400, 8))
@@ -49,6 +50,22 @@ def test_one_document_of_each_group_stays(stages):
     assert Counter(stages["near_duplicates"]) == Counter(first)
 
 
+def test_near_copies_go_from_80_percent_though_the_report_groups_from_85(spark, tmp_path):
+    # Made up for the test: texts of 100 shingles, each with an opening that has ``shared`` of them.
+    texts = {}
+    for number, shared in enumerate([79, 80, 82, 85]):
+        words = prose(104, number)
+        texts |= {number: words, shared: words[: shared + 4]}
+    docs = [(doc_id, " ".join(words), None, None, None) for doc_id, words in texts.items()]
+    folder = write_corpus(spark, tmp_path, docs, [])
+
+    stage = dict(corpus_pipeline.STAGES)["near_duplicates"]
+    left = by_id(stage(spark, read_table(spark, folder, "documents"), folder), "text")
+    assert texts.keys() - left.keys() == {80, 82, 85}
+    reported = by_id(duplicate_components(spark, folder), "kept")
+    assert {doc_id for doc_id, kept in reported.items() if not kept} == {85}
+
+
 def test_only_personal_data_is_rewritten(stages):
     (changed,) = Counter(stages["personal_data"]) - Counter(stages["near_duplicates"])
     assert (changed.doc_id, changed.text, changed.n_chars) == (PRIVATE, "bada [EMAIL] fegi", 17)
