@@ -80,6 +80,11 @@ def test_a_budget_beyond_the_limit_is_refused(spark):
         plan_mixture(corpus(spark), Mixture(max_epochs=2, total_tokens=3 * TOKENS.total()))
 
 
+def test_tokens_are_words_so_a_text_without_spaces_costs_one(spark):
+    docs = corpus(spark, [(1, "日本語" * 100, "a"), (2, "word " * 300, "a")])
+    assert tuples(plan_mixture(docs), "doc_id", "n_tokens") == [(1, 1), (2, 300)]
+
+
 def test_given_token_counts_replace_the_words(spark):
     rows = [(1, "a", 30), (2, "b", 10), (3, "b", None)]
     docs = spark.createDataFrame(rows, "doc_id int, source string, n int")
