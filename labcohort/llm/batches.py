@@ -1,6 +1,9 @@
 """Running numpy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
+import ctypes
+import gc
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -26,6 +29,21 @@ def broadcast_with_code(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def build_and_broadcast(spark: SparkSession, build: Callable[[], object]) -> Broadcast:
+    """Broadcast a model that only tasks need, and keep none of the memory that building it took."""
+    shared = broadcast_with_code(spark, build())
+    gc.collect()
+    release_memory()
+    return shared
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and glibc would keep it as long as we run."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 class _WithCode:
     """Unpickles as the object that it wraps."""
 
@@ -59,13 +77,17 @@ def map_texts(docs: DataFrame, function: TextFunction, columns: str) -> DataFram
 def text_slices(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, pa.LargeStringArray]]:
-    """Cut batches between rows into slices of about ``SLICE_BYTES``, each with its texts."""
+    """Cut batches between rows into slices of about ``SLICE_BYTES``, each with its texts.
+
+    What the work on them has freed is released at the end, as a worker outlives its task.
+    """
     for batch in batches:
         texts = batch["text"].cast(pa.large_string())
         starts = text_bytes(texts)[1][:-1]
         cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch[first:end], texts[first:end]
+    release_memory()
 
 
 def text_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:

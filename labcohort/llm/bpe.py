@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from labcohort.llm.batches import broadcast_with_code, map_texts, offsets_of
+from labcohort.llm.batches import build_and_broadcast, map_texts, offsets_of
 from labcohort.llm.vocabulary import N_SYMBOLS, Memo, Vocabulary, spell, tokenizer_file
 
 _ID = np.dtype("<i4")
@@ -36,9 +36,12 @@ def encode_documents(
     none. A null, empty or blank text has no tokens. Time is linear in a text's length, even for
     one endless word. Other columns are ignored.
     """
-    vocabulary = Vocabulary(path or tokenizer_file())
-    coders = BacktrackingEncoder(vocabulary), OffsetDecoder(vocabulary)
-    shared = broadcast_with_code(docs.sparkSession, coders)
+
+    def coders() -> tuple[BacktrackingEncoder, OffsetDecoder]:
+        vocabulary = Vocabulary(path or tokenizer_file())
+        return BacktrackingEncoder(vocabulary), OffsetDecoder(vocabulary)
+
+    shared = build_and_broadcast(docs.sparkSession, coders)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         encoder, decoder = shared.value

@@ -221,7 +221,10 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _test(pairs: DataFrame, docs: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Each distinct pair, and whether its full sets are ``linked``."""
+    """Each distinct pair, and whether its full sets are ``linked``.
+
+    Texts are never broadcast: their stored size says little about the memory that they take.
+    """
     texts = _texts_of(docs, pairs.select(F.explode(F.array(*_PAIR)).alias("doc_id")))
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,8 +237,8 @@ def _test(pairs: DataFrame, docs: DataFrame, sketcher: Sketcher) -> DataFrame:
     return (
         pairs.select(*_PAIR)
         .distinct()
-        .join(broadcast_if_small(texts), "doc_id")
-        .join(broadcast_if_small(texts.toDF("other_id", "other_text")), "other_id")
+        .join(texts.hint("merge"), "doc_id")
+        .join(texts.toDF("other_id", "other_text").hint("merge"), "other_id")
         .mapInArrow(test, "doc_id bigint, other_id bigint, linked boolean")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labcohort.llm.batches import broadcast_with_code, offsets_of, text_or_empty, text_slices
+from labcohort.llm.batches import build_and_broadcast, offsets_of, text_or_empty, text_slices
 from labcohort.llm.kneser_ney import (
     CLASSES,
     CONTEXT,
@@ -91,8 +91,8 @@ class StoredModels:
                 frequent = entries.where(level > lowest)
                 rare = entries.where(level <= lowest).drop("uses")
                 break
-        models = ModelPair(frequent.drop("uses").toArrow())
-        return cls(broadcast_with_code(counts.sparkSession, models), rare)
+        spark, frequent = counts.sparkSession, frequent.drop("uses")
+        return cls(build_and_broadcast(spark, lambda: ModelPair(frequent.toArrow())), rare)
 
     def log_ratios(self, rows: DataFrame, *carried: str) -> DataFrame:
         """For each row, the ``carried`` columns and the ``log_ratio`` per word of its ``text``."""

@@ -12,7 +12,7 @@ from labcohort.llm import near_duplicates
 from labcohort.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from labcohort.llm.odd_sketches import SIMILARITY_BY_ONES, Sketcher
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
-from tests.support.compare import tuples
+from tests.support.compare import plan_of, tuples
 
 
 def shingle_set(text, width=5):
@@ -103,6 +103,14 @@ def test_dropping_keeps_one_id_of_each_group_with_all_columns(spark):
     assert tuples(kept, "doc_id", "text") == expected
 
 
+def test_texts_are_not_broadcast_however_small_they_are_on_disk(spark, written):
+    texts = [edited(prose(200, 1), 1, seed) for seed in range(5)]
+    groups = near_duplicate_groups(documents(spark, texts))
+    assert set(by_id(groups, "component_id").values()) == {0}
+    plans = [plan_of(rows) for rows in written if "linked" in rows.columns]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
