@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labcohort.operators.sizing import fits_broadcast, fits_one_task
+from labcohort.operators.joins import null_safe_join
+from labcohort.operators.sizing import BROADCAST_BYTES, fits_broadcast, fits_one_task, limit
 from labcohort.storage.scratch import stage
 
 _BLOCK_BITS = 12
+# A row of a bitmap is a word of 64 bits and that word's number.
+_BITMAP_ROW_BYTES = 16
 
 
 class IdPrefilter:
@@ -36,3 +39,36 @@ class IdPrefilter:
         in_block = F.shiftright(key, self._bits) == F.col("_block")
         marked = table.join(F.broadcast(self._blocks), in_block, "left")
         return marked.where(is_zero | F.isnotnull("_block")).drop("_block")
+
+
+class KeySieve:
+    """A filter that passes every row with a wanted key, and few others, without moving any row.
+
+    ``wanted`` holds the key columns only, under the names and types that the rows have. Null
+    matches null. Few keys are broadcast as they are. Many are hashed into a bitmap that always fits
+    a broadcast, and lets more unwanted rows through as it fills up.
+    """
+
+    def __init__(self, wanted: DataFrame):
+        self._wanted, self._bitmap = wanted, None
+        if fits_broadcast(wanted):
+            return
+        words = max(1, limit(wanted.sparkSession, BROADCAST_BYTES) // _BITMAP_ROW_BYTES)
+        place = F.pmod(F.xxhash64(*wanted.columns), F.lit(64 * words))
+        word = F.shiftright(place, 6)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+        self._bitmap = stage(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        self._is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be wanted."""
+        return self._join(rows, "left_semi")
+
+    def rejected(self, rows: DataFrame) -> DataFrame:
+        """All the other rows, whose key is certainly not wanted."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._bitmap is None:
+            return null_safe_join(rows, F.broadcast(self._wanted), self._wanted.columns, how)
+        return rows.join(F.broadcast(self._bitmap), self._is_set, how)

@@ -67,9 +67,20 @@ def study_charges(
 
     Each has ``kind``, ``person_id``, ``patient_name``, ``unit_cd`` and the given ``columns``.
     """
+    return in_study_units(lab, listed_charges(lab, charges, columns, kinds))
+
+
+def listed_charges(
+    lab: Lab, charges: DataFrame, columns: Sequence[str], kinds: Sequence[str] = KINDS
+) -> DataFrame:
+    """``kind``, patient, encounter and ``columns`` for the study's procedures and facilities."""
     at_facility = filter_null_or_allowlist(charges, "patient_fac_cd", lab.codes("facility"))
-    tagged = tag_kinds(lab, at_facility, kinds).select("kind", "patient_id", "encntr_id", *columns)
-    in_context = join_event_context(lab, condensed(tagged, lab.units()))
+    return tag_kinds(lab, at_facility, kinds).select("kind", "patient_id", "encntr_id", *columns)
+
+
+def in_study_units(lab: Lab, charges: DataFrame) -> DataFrame:
+    """The rows of ``join_event_context`` in the study's units. Equal rows may be merged."""
+    in_context = join_event_context(lab, condensed(charges, lab.units()))
     return filter_allowlist(in_context, "unit_cd", lab.codes("unit"))
 
 

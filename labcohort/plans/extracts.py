@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from labcohort.functions.text import format_accession
 from labcohort.operators.filters import filter_null_or_allowlist
 from labcohort.operators.joins import null_safe_join
+from labcohort.operators.prefilter import KeySieve
 from labcohort.operators.sequences import row_index
-from labcohort.operators.sizing import stage_if_large
+from labcohort.operators.sizing import fits_broadcast, stage_if_large
 from labcohort.plans.aliases import aliases_of_type, lookup_alias_as_of
-from labcohort.plans.charges import is_cbc, is_micro, study_charges
+from labcohort.plans.charges import in_study_units, is_cbc, is_micro, listed_charges
 from labcohort.plans.dictionary import lookup_code_display
 from labcohort.plans.results import join_result_chain, printed_ranges, render_versions
 from labcohort.plans.windows import charges_by_run, valid_runs
@@ -30,6 +31,8 @@ RESULT_TEXTS = ("assay", "cbc_result", "reference_low", "reference_high")
 _HIDDEN_CODES = ("person_id", "catalog_cd", "unit_cd", "activity_type_cd")
 _ORDER_KEY = ("run_id", "end_utc", "kind", "accession_nbr", "received_local", *_HIDDEN_CODES)
 ENTRY_KEY = (*_ORDER_KEY, *RESULT_TEXTS)
+# The charges of one visit in one run share their unit, name and MRN.
+_VISIT_KEY = ("run_id", "end_utc", "kind", "person_id", "encntr_id")
 _CHARGE_COLUMNS = (
     "run_id",
     "end_utc",
@@ -74,22 +77,29 @@ def extract_entries(
     The MRN is the one in force at the launch. ``known_utc`` is when the laboratory system first
     held everything that the entry needs. ``for_pairing`` spares fetching the results of blood
     counts that cannot be paired, because no micro order in the run has their patient's name.
+
+    Charges far outnumber their visits. So the patient's details are looked up by visit and added
+    last, and charges go through the joins for their results without them.
     """
-    orders = study_charges(lab, charges, _CHARGE_COLUMNS, kinds).withColumns(
-        {"received_local": lab.local("in_lab_dt_tm"), "known_utc": F.col("posted_dt_tm")}
-    )
-    orders = stage(orders.select(*_ORDER_KEY, "patient_name", "result_id", "known_utc"))
+    orders = stage(listed_charges(lab, charges, _CHARGE_COLUMNS, kinds))
+    visits = stage(in_study_units(lab, _visits_of(orders)))
+    if for_pairing:
+        names = visits.where(is_micro()).select("run_id", "patient_name")
+        visits = stage_if_large(null_safe_join(visits, names, names.columns, "left_semi"))
+    orders = orders.withColumnsRenamed({"patient_id": "person_id", "posted_dt_tm": "known_utc"})
     lines = orders.where(is_micro()).withColumns(
         {text: F.lit(None).cast("string") for text in RESULT_TEXTS}
     )
     if CBC in kinds:
-        cbc = orders.where(is_cbc())
-        if for_pairing:
-            names = orders.where(is_micro()).select("run_id", "patient_name").distinct()
-            cbc = null_safe_join(cbc, names, names.columns, "left_semi")
-        lines = lines.unionByName(_with_results(lab, cbc))
-    entries = lines.groupBy(*ENTRY_KEY, "patient_name").agg(F.min("known_utc").alias("known_utc"))
-    entries = lookup_alias_as_of(entries, aliases_of_type(lab), "end_utc", asked=orders)
+        wanted = KeySieve(visits.where(is_cbc()).select(*_VISIT_KEY))
+        lines = lines.unionByName(_with_results(lab, wanted.passed(orders.where(is_cbc()))))
+    visits = lookup_alias_as_of(visits, aliases_of_type(lab), "end_utc")
+    entries = (
+        null_safe_join(lines, visits, _VISIT_KEY)
+        .withColumn("received_local", lab.local("in_lab_dt_tm"))
+        .groupBy(*ENTRY_KEY, "patient_name", "mrn")
+        .agg(F.min("known_utc").alias("known_utc"))
+    )
     return lookup_code_display(lab, entries, CODE_TEXTS)
 
 
@@ -145,10 +155,20 @@ def _numbered_extract(lab: Lab, kind: str) -> DataFrame:
     return as_extract(row_index(entries, ["run_id"], ENTRY_ORDER), kind, ["run_id", "row_index"])
 
 
+def _visits_of(orders: DataFrame) -> DataFrame:
+    """Each visit once. Orders so few that they could be broadcast need no shuffle for that."""
+    if fits_broadcast(orders):
+        orders = orders.coalesce(1)
+    return orders.select("run_id", "end_utc", "kind", "patient_id", "encntr_id").distinct()
+
+
 def _with_results(lab: Lab, orders: DataFrame) -> DataFrame:
     """One row per order and accepted version of a listed assay, with its four texts."""
     assays = lab.codes("assay")
     lab = lab.narrowed_to(orders, RESULT_TABLES)
+    if not fits_broadcast(orders):
+        ordered, tables = KeySieve(orders.select("result_id")), ("lab_result", "perform_result")
+        lab = lab.with_tables(**{name: ordered.passed(lab.table(name)) for name in tables})
     chain = join_result_chain(lab, orders, printed_ranges(lab))
     chain = filter_null_or_allowlist(chain, "task_assay_cd", assays)
     rendered = lookup_code_display(lab, render_versions(lab, chain), {"task_assay_cd": "assay"})

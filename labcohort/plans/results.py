@@ -13,7 +13,7 @@ from labcohort.functions.results import (
 )
 from labcohort.functions.text import strip_rich_text
 from labcohort.operators.joins import lookup_optional, null_safe_join
-from labcohort.operators.sizing import broadcast_if_small
+from labcohort.operators.sizing import broadcast_if_small, fits_broadcast
 from labcohort.plans.charges import join_event_context
 from labcohort.plans.dictionary import lookup_code_display, lookup_code_meaning, semi_join_status
 from labcohort.sources.lab import Lab
@@ -89,8 +89,17 @@ def notes(lab: Lab) -> DataFrame:
 
 
 def lookup_plain_text(lab: Lab, versions: DataFrame) -> DataFrame:
-    """Add each version's comment as ``note``; null if it has none."""
-    return lookup_optional(versions, notes(lab), "long_text_id", spread_by="perform_result_id")
+    """Add each version's comment as ``note``; null if it has none.
+
+    Most versions have none. If the comments are too many to broadcast, only the others move.
+    """
+    comments, key = notes(lab), "long_text_id"
+    if fits_broadcast(comments):
+        return lookup_optional(versions, comments, key, spread_by="perform_result_id")
+    unset = F.coalesce(key, F.lit(0)) == 0
+    noted = lookup_optional(versions.where(~unset), comments, key, spread_by="perform_result_id")
+    comment_zero = F.broadcast(comments.where(F.col(key) == 0))
+    return noted.unionByName(versions.where(unset).join(comment_zero, key, "left"))
 
 
 def usable_formats(lab: Lab) -> DataFrame:

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labcohort.operators.joins import null_safe_join
+from labcohort.operators.prefilter import KeySieve
 from labcohort.operators.sizing import fits_broadcast, fits_one_task
 from labcohort.session import run_together
 from labcohort.sources.schemas import conform, ddl, no_rows
 from labcohort.storage.files import Folder
+from labcohort.storage.scratch import stage
 
 STEP = "step"
 ID_BLOCK = "id_block"
@@ -105,13 +107,29 @@ class Store:
     ) -> DataFrame:
         """The rows that agree with some row of ``wanted``, which holds key columns only."""
         history = self.history(table, partitions)
+        if not fits_broadcast(history) and not fits_broadcast(wanted):
+            history = KeySieve(conform(wanted, _types(table, wanted.columns))).passed(history)
         return self._current(table, null_safe_join(history, wanted, wanted.columns, "left_semi"))
 
     def unseen(
-        self, table: Table, rows: DataFrame, partitions: Partitions | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Partitions | None = None,
+        *,
+        staged: bool = False,
     ) -> DataFrame:
-        """Those of ``rows`` whose key the table lacks."""
+        """Those of ``rows`` whose key the table lacks.
+
+        ``staged`` rows, which have the table's types, may be read several times. Of those, only the
+        few that the table seems to hold are shuffled to make sure.
+        """
         known = self.read(table, partitions).select(*table.key)
+        if staged and not fits_broadcast(rows) and not fits_broadcast(known):
+            known = stage(KeySieve(rows.select(*table.key)).passed(known))
+            stored = KeySieve(known)
+            cleared = null_safe_join(stored.passed(rows), known, table.key, "left_anti")
+            return stored.rejected(rows).unionByName(cleared)
         if fits_broadcast(rows) and not fits_one_task(known):
             # An anti join can broadcast only its right side, so that side is made small first.
             offered = F.broadcast(rows.select(*table.key))
@@ -199,6 +217,10 @@ class Step:
         run_together(self.store.spark, [partial(self.write, *write) for write in writes])
 
 
+def _types(table: Table, columns: Iterable[str]) -> dict[str, str]:
+    return {column: table.columns[column] for column in columns}
+
+
 def _folders(table: Table, partitions: Partitions) -> list[str]:
     def folder(values: tuple) -> str:
         levels = [

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcohort.functions.times import at_time_of_day, interval
-from labcohort.operators.sizing import stage_if_large
-from labcohort.plans.charges import is_cbc
+from labcohort.operators.prefilter import KeySieve
+from labcohort.operators.sizing import fits_broadcast, stage_if_large
+from labcohort.plans.charges import is_cbc, is_micro
 from labcohort.plans.extracts import ENTRY_COLUMNS, ENTRY_KEY, extract_entries
 from labcohort.plans.pairing import REPORT_COLUMNS, match_key, pair_entries
 from labcohort.plans.windows import report_window
 from labcohort.sources.lab import Lab
 from labcohort.sources.schemas import RECEIPT_DATE
 from labcohort.storage.scratch import stage
-from labcohort.storage.store import Step, Table
+from labcohort.storage.store import Partitions, Step, Table
 from labcohort.streaming.job import StreamJob, sides_for_new_pairs
 from labcohort.study import Study
 
@@ -46,11 +47,12 @@ class CohortStream(StreamJob):
         days = ENTRIES.partitions_of(batch.charges())
         entries = extract_entries(batch, _in_daily_windows(batch.charges(), study))
         entries = entries.withColumn(RECEIPT_DATE, F.col("received_local").cast("date"))
-        new = stage(self.store.unseen(ENTRIES, stage_if_large(entries), days))
+        new = stage(self.store.unseen(ENTRIES, stage_if_large(entries), days, staged=True))
 
         key = [RECEIPT_DATE, *match_key(study)]
-        known = self.store.read_matching(ENTRIES, new.select(*key).distinct(), days)
-        pairs = pair_entries(*sides_for_new_pairs(known, new, is_cbc()), [*key, "pairing"])
+        pairable = self._pairable(new, key, days)
+        known = self.store.read_matching(ENTRIES, pairable.select(*key).distinct(), days)
+        pairs = pair_entries(*sides_for_new_pairs(known, pairable, is_cbc()), [*key, "pairing"])
         start = F.when(F.col("run_id") == _EARLY, at_time_of_day(RECEIPT_DATE, study.early_start))
         start = start.otherwise(at_time_of_day(RECEIPT_DATE, study.late_start))
         step.write_all([(ENTRIES, new), (PAIRS, pairs.withColumn("window_start", start))])
@@ -58,6 +60,13 @@ class CohortStream(StreamJob):
     def result(self) -> DataFrame:
         return self.store.read(PAIRS).drop(RECEIPT_DATE)
 
+    def _pairable(self, new: DataFrame, key: list[str], days: Partitions) -> DataFrame:
+        """Of many new entries, leave out most of those whose key has no micro order so far."""
+        if fits_broadcast(new):
+            return new
+        micro = self.store.read(ENTRIES, days).unionByName(new).where(is_micro())
+        return stage(KeySieve(micro.select(*key)).passed(new))
+
 
 def _in_daily_windows(charges: DataFrame, study: Study) -> DataFrame:
     """Each charge once for every window of its day that holds it: none, one or both."""

@@ -12,7 +12,7 @@ from labcohort.operators.components import connected_components
 from labcohort.operators.filters import filter_allowlist, filter_null_or_allowlist
 from labcohort.operators.joins import lookup_optional, natural_join
 from labcohort.operators.periods import flatten_periods, value_at
-from labcohort.operators.prefilter import IdPrefilter
+from labcohort.operators.prefilter import IdPrefilter, KeySieve
 from labcohort.operators.proximity import flag_near, join_within
 from labcohort.operators.sequences import (
     accumulate,
@@ -124,6 +124,19 @@ def test_id_prefilter_keeps_what_is_wanted_and_little_else(spark, at_any_size):
     assert len(kept) < 150_000
 
 
+@pytest.mark.parametrize("broadcast_bytes, most", [(8 << 20, 52), (400, 150), (0, 2002)])
+def test_a_sieve_divides_rows_and_passes_every_wanted_key(spark, settings, broadcast_bytes, most):
+    settings({BROADCAST_BYTES: broadcast_bytes})
+    keys = [(None, "a"), (1, None), *[(number, f"k{number}") for number in range(-1000, 1000)]]
+    wanted = keys[:2] + keys[2::40]
+    sieve = KeySieve(stage(spark.createDataFrame(wanted, "id long, text string")))
+    rows = spark.createDataFrame(keys, "id long, text string")
+    passed = sieve.passed(rows).collect()
+    assert set(wanted) <= set(map(tuple, passed)) and len(passed) <= most
+    assert_same_rows(passed + sieve.rejected(rows).collect(), keys)
+    assert "hashpartitioning" not in plan_of(sieve.passed(rows))
+
+
 def test_running_aggregates_equal_a_loop(spark, rng, at_any_size):
     rows = [(rng.choice(KEYS), place, rng.choice([None, *range(-5, 50)])) for place in range(300)]
     columns = {"a": sum_before("v"), "b": sum_after("v"), "c": max_before("v"), "d": min_after("v")}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from labcohort.operators.sizing import TASK_BYTES
+from labcohort.operators.sizing import BROADCAST_BYTES, TASK_BYTES
 from labcohort.storage.scratch import stage, staging_scope, write_table
 from labcohort.storage.store import Store, Table
 from tests.support.compare import plan_of, tuples, values
@@ -76,6 +76,15 @@ def test_a_small_delivery_is_checked_without_shuffling_a_large_table(store, rows
     assert "LeftSemi, BuildRight" in plan_of(new)
 
 
+def test_a_large_delivery_is_checked_exactly_through_a_crowded_sieve(store, rows, settings):
+    with store.step() as step:
+        step.write(LOG, rows(*[(key, "old", MONDAY) for key in [None, *range(300)]]))
+    settings({BROADCAST_BYTES: 100})
+    offered = stage(rows(*[(key, "new", MONDAY) for key in [None, *range(250, 600)]]))
+    assert values(store.unseen(LOG, offered, staged=True), "id") == list(range(300, 600))
+    assert values(store.read_matching(LOG, offered.select("id")), "id") == [None, *range(250, 300)]
+
+
 def test_rows_cannot_be_removed_from_an_append_only_table(store, rows):
     with pytest.raises(ValueError, match="append-only"), store.step() as step:
         step.write(LOG, rows((1, "a", MONDAY)), remove=F.lit(True))

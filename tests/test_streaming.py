@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from labcohort import Lab
+from labcohort.streaming import cohort
 from labcohort.streaming.cohort import CohortStream
 from labcohort.streaming.episodes import EpisodeStream
 from labcohort.streaming.hourly import HourlyReceiptsStream
@@ -53,6 +54,25 @@ def test_a_pair_is_stored_once_per_window_when_its_second_side_arrives(small, ar
     ]
 
 
+def test_blood_counts_stay_out_of_the_pairing_until_a_micro_order_comes(
+    small, arrive, as_if_huge, monkeypatch
+):
+    offered, pair = [], cohort.pair_entries
+
+    def counting(cbc, micro, key):
+        offered.append(cbc.select("person_id").distinct().count())
+        return pair(cbc, micro, key)
+
+    monkeypatch.setattr(cohort, "pair_entries", counting)
+    persons = [small.person(mrn=f"{number:04}") for number in range(40)]
+    tubes = [small.cbc(person, "08:00") for person in persons]
+    job = arrive(CohortStream, [*tubes, small.micro(persons[1], "08:30")])
+    assert values(job.result(), "mrn") == ["0001"]
+    job = arrive(CohortStream, [*tubes, small.micro(persons[2], "08:30")])
+    assert values(job.result(), "mrn") == ["0001", "0002"]
+    assert max(offered) < 5
+
+
 def test_a_charge_keeps_its_route_even_if_it_comes_again_after_the_lists_changed(small, arrive):
     charges = [
         small.cbc(1, "08:00"),
