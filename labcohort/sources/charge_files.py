@@ -21,6 +21,7 @@ MAX_RECORD_CHARS = 1 << 20
 
 _CHARGE = SCHEMAS["charge_event"]
 _POSTED_DATE = "posted_date"
+_POSTING_ORDER = ("posted_dt_tm", "charge_event_id")
 _JUDGED = {**_CHARGE, "copies": "bigint", "verdict": "string", _POSTED_DATE: "date"}
 ACCEPTED = Table("accepted", _JUDGED, ("charge_event_id",), partition_by=(_POSTED_DATE,))
 QUARANTINED = Table("quarantined", _JUDGED, ("charge_event_id",), partition_by=(_POSTED_DATE,))
@@ -37,7 +38,8 @@ def read_charge_files(spark: SparkSession, location: str) -> DataFrame:
     """Each distinct record with the declared charge columns and its number of ``copies``.
 
     An unreadable line has only ``raw_text``. Blank lines are skipped, and a header that lists the
-    columns differently raises ``SchemaError``.
+    columns differently raises ``SchemaError``. Records are dealt by their time of posting, so the
+    shuffle that counts copies also gathers each day in few tasks.
     """
     lines = spark.read.text(location, lineSep="\n").select(
         "value",
@@ -46,9 +48,9 @@ def read_charge_files(spark: SparkSession, location: str) -> DataFrame:
         F.monotonically_increasing_id().alias("number"),
     )
     origin = F.when(F.isnotnull("raw_text"), F.struct(*lines.columns)).alias("line")
-    parsed = stage(_counted(_parse_records(lines).select(*_CHARGE, origin)))
-    whole = parsed.where(F.isnull("line")).select(*_CHARGE, F.col("line.value"), "copies")
-    whole = whole.withColumnRenamed("value", "raw_text")
+    parsed = stage(_parse_records(lines).select(*_CHARGE, origin))
+    whole = _counted(parsed.where(F.isnull("line")).select(*_CHARGE), *_POSTING_ORDER)
+    whole = whole.select(*_CHARGE, F.lit(None).cast("string").alias("raw_text"), "copies")
 
     leftovers = parsed.where(F.isnotnull("line")).select("line.*")
     names = F.lower(F.translate("value", '"\r', ""))
@@ -58,7 +60,8 @@ def read_charge_files(spark: SparkSession, location: str) -> DataFrame:
     for header in leftovers.where(names.rlike(r"\A(\w+,)*charge_event_id(,\w+)*\z")).take(1):
         raise SchemaError(f"{header.file} has the header {header.value!r}, not {_HEADER!r}")
     records = _parse_records(_rejoin(leftovers).where(~F.col("value").isin("", "\r")))
-    return whole.unionByName(stage(_counted(records.select(*_CHARGE, "raw_text"))))
+    records = stage(records.select(*_CHARGE, "raw_text"))
+    return whole.unionByName(_counted(records, *_POSTING_ORDER, "raw_text"))
 
 
 def verdict() -> Column:
@@ -92,18 +95,24 @@ def ingest_charge_files(spark: SparkSession, location: str, output: str) -> Data
             {"verdict": verdict(), _POSTED_DATE: F.col("posted_dt_tm").cast("date")}
         )
         days, is_ok = ACCEPTED.partitions_of(charges), F.col("verdict") == OK
+
+        def addition(table: Table, rows: DataFrame) -> tuple:
+            # Only a comparison with charges stored for the same days can scatter those days again.
+            gathered = store.read(table, days).isEmpty()
+            return table, store.unseen(table, rows, days), None, gathered
+
         step.write_all(
             [
-                (ACCEPTED, store.unseen(ACCEPTED, charges.where(is_ok), days)),
-                (QUARANTINED, store.unseen(QUARANTINED, charges.where(~is_ok), days)),
+                addition(ACCEPTED, charges.where(is_ok)),
+                addition(QUARANTINED, charges.where(~is_ok)),
                 (UNREADABLE, store.unseen(UNREADABLE, records.where(F.isnotnull("raw_text")))),
             ]
         )
     return store.read(ACCEPTED).unionByName(store.read(QUARANTINED)).drop(_POSTED_DATE)
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def _counted(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartitionByRange(*order).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def _parse_records(records: DataFrame) -> DataFrame:

@@ -196,17 +196,20 @@ class Step:
     store: Store
     number: int
 
-    def write(self, table: Table, rows: DataFrame, remove: Column | None = None) -> None:
+    def write(
+        self, table: Table, rows: DataFrame, remove: Column | None = None, gathered: bool = False
+    ) -> None:
         """Add ``rows``. In an updatable table they replace stored rows of the same key.
 
         There, the rows that meet the condition ``remove`` take their key out of the table instead.
+        Rows that are already ``gathered``, each task holding few partitions, are not moved again.
         """
         if table.updatable:
             rows = rows.withColumn(_REMOVED, F.lit(False) if remove is None else remove)
         elif remove is not None:
             raise ValueError(f"{table.name} is append-only")
         changes = conform(rows, table.stored_columns())
-        if table.partition_by:
+        if table.partition_by and not gathered:
             # Gathers small partitions into one file each and splits a large one over many tasks.
             changes = changes.hint("rebalance", *table.partition_by)
         writer = changes.withColumn(STEP, F.lit(self.number)).write.mode("append")

@@ -1,11 +1,13 @@
 """Damaged and unusual charge files. The records are made up, and some corrupted on purpose."""
 
+import gzip
+
 import pytest
 
 from labcohort.sources.charge_files import UNREADABLE, ingest_charge_files, read_charge_files
 from labcohort.sources.schemas import SCHEMAS, SchemaError
 from labcohort.storage.store import Store
-from tests.support.compare import tuples, values
+from tests.support.compare import files_in, plan_of, tuples, values
 
 HEADER = ",".join(SCHEMAS["charge_event"])
 
@@ -59,6 +61,18 @@ def test_a_delivery_reads_only_the_days_that_it_brings(spark, export, tmp_path,
     assert len(read) == 1 and "2024-03-11" in read.pop()
 
 
+def test_new_days_are_counted_and_stored_with_one_shuffle(spark, tmp_path, settings, written):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = [record(number, day=11 + number % 4) for number in range(400)]
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, *lines * 2]).encode()))
+    charges = ingest_charge_files(spark, str(tmp_path / "a.csv.gz"), str(tmp_path / "store"))
+    assert tuples(charges, "charge_event_id", "copies") == [(number, 2) for number in range(400)]
+    plans = [plan_of(rows) for rows in written]
+    assert plans[0].count("Exchange") == 0
+    assert max(plan.count("Exchange") for plan in plans) == 1
+    assert len(files_in(tmp_path / "store/accepted")) < 4 + 8
+
+
 def test_columns_in_another_order_are_refused(spark, export):
     swapped = HEADER.replace("patient_id,encntr_id", "encntr_id,patient_id")
     with pytest.raises(SchemaError, match="header"):
