@@ -45,12 +45,16 @@ class CohortStream(StreamJob):
     def update(self, batch: Lab, step: Step) -> None:
         study = batch.study
         days = ENTRIES.partitions_of(batch.charges())
-        entries = extract_entries(batch, _in_daily_windows(batch.charges(), study))
+        entries = extract_entries(batch, _in_daily_windows(batch.charges(), days, study))
         entries = entries.withColumn(RECEIPT_DATE, F.col("received_local").cast("date"))
-        new = stage(self.store.unseen(ENTRIES, stage_if_large(entries), days, staged=True))
+        stored = self.store.read(ENTRIES, days)
+        if not fits_broadcast(stored):
+            # Only a comparison with many stored entries reads the batch's more than once.
+            entries = stage_if_large(entries)
+        new = stage(self.store.unseen(ENTRIES, entries, days, staged=True))
 
         key = [RECEIPT_DATE, *match_key(study)]
-        pairable = self._pairable(new, key, days)
+        pairable = self._pairable(new, stored, key)
         known = self.store.read_matching(ENTRIES, pairable.select(*key).distinct(), days)
         pairs = pair_entries(*sides_for_new_pairs(known, pairable, is_cbc()), [*key, "pairing"])
         start = F.when(F.col("run_id") == _EARLY, at_time_of_day(RECEIPT_DATE, study.early_start))
@@ -60,21 +64,31 @@ class CohortStream(StreamJob):
     def result(self) -> DataFrame:
         return self.store.read(PAIRS).drop(RECEIPT_DATE)
 
-    def _pairable(self, new: DataFrame, key: list[str], days: Partitions) -> DataFrame:
+    def _pairable(self, new: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
         """Of many new entries, leave out most of those whose key has no micro order so far."""
         if fits_broadcast(new):
             return new
-        micro = self.store.read(ENTRIES, days).unionByName(new).where(is_micro())
+        micro = stored.unionByName(new).where(is_micro())
         return stage(KeySieve(micro.select(*key)).passed(new))
 
 
-def _in_daily_windows(charges: DataFrame, study: Study) -> DataFrame:
-    """Each charge once for every window of its day that holds it: none, one or both."""
+def _in_daily_windows(charges: DataFrame, days: Partitions, study: Study) -> DataFrame:
+    """Each charge once for every window of its day that holds it: none, one or both.
+
+    Converting a window's bounds to UTC is slow, so it is done once for each of the ``days``.
+    """
+    dates = F.lit([day.isoformat() for (day,) in days if day is not None]).cast("array<date>")
     cutoff = at_time_of_day(RECEIPT_DATE, study.cutoff)
     launch = F.when(F.col("run_id") == _EARLY, cutoff - interval(timedelta(seconds=1)))
     launch = launch.otherwise(at_time_of_day(RECEIPT_DATE, time(23, 59, 59)))
-    return (
-        charges.withColumn("run_id", F.explode(F.lit([_EARLY, _LATE]).cast("array<bigint>")))
+    windows = (
+        charges.sparkSession.range(1, numPartitions=1)
+        .withColumn(RECEIPT_DATE, F.explode(dates))
+        .withColumn("run_id", F.explode(F.lit([_EARLY, _LATE]).cast("array<bigint>")))
         .withColumns(report_window(launch, cutoff, study))
-        .where(F.col("in_lab_dt_tm").between(F.col("start_utc"), F.col("end_utc")))
+        .select(F.unix_date(RECEIPT_DATE).alias("day"), "run_id", "start_utc", "end_utc")
     )
+    # Spark holds a broadcast keyed by a number in far less memory than one keyed by a date.
+    same_day = F.unix_date(RECEIPT_DATE) == F.col("day")
+    inside = F.col("in_lab_dt_tm").between(F.col("start_utc"), F.col("end_utc"))
+    return charges.join(F.broadcast(windows), same_day & inside)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labcohort.operators.sizing import stage_if_large
 from labcohort.sources.lab import Lab
 from labcohort.sources.narrowing import PATIENT_TABLES
 from labcohort.sources.schemas import SCHEMAS, ddl
@@ -114,8 +113,9 @@ def sides_for_new_pairs(
     """Two sides whose join, with ``pairing`` added to its key, gives each pair with a new row once.
 
     Under pairing 0 new left rows meet known right rows; under 1 all left rows meet new right rows.
+    ``known`` is staged at any size: both sides hold it, and a join may read each side twice.
     """
-    known = stage_if_large(known).withColumn("_new", F.lit(False))
+    known = stage(known).withColumn("_new", F.lit(False))
     rows = known.unionByName(new.withColumn("_new", F.lit(True)))
     pairings = F.when(F.col("_new"), F.lit([0, 1])).otherwise(F.lit([1]))
     left = rows.where(is_left).withColumn("pairing", F.explode(pairings))

@@ -5,18 +5,21 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from labcohort import Lab
+from labcohort.operators.sizing import TASK_BYTES
+from labcohort.storage.scratch import stage
 from labcohort.streaming import cohort
 from labcohort.streaming.cohort import CohortStream
 from labcohort.streaming.episodes import EpisodeStream
 from labcohort.streaming.hourly import HourlyReceiptsStream
 from labcohort.streaming.ingest import ChargeIngestStream
-from labcohort.streaming.job import Feed
+from labcohort.streaming.job import Feed, sides_for_new_pairs
 from labcohort.streaming.receipts import EligibilityAlertStream, UnmatchedSpecimenStream
 from labcohort.streaming.release import ResultReleaseStream
 from tests.support import tables as t
-from tests.support.compare import files_in, tuples, values
+from tests.support.compare import files_in, plan_of, tuples, values
 from tests.support.tables import at, utc, write_rows
 
 
@@ -73,6 +76,56 @@ def test_blood_counts_stay_out_of_the_pairing_until_a_micro_order_comes(
     assert max(offered) < 5
 
 
+def test_window_bounds_are_converted_per_day_and_not_per_charge(spark, small, tmp_path, written):
+    person = small.person()
+    small.cbc(person, "08:00")
+    small.micro(person, "09:00")
+    lab = Lab(spark, small.write())
+    job = CohortStream(lab, str(tmp_path / "store"))
+    job.apply(lab.table("charge_event"))
+    assert job.result().count() == 1
+    per_charge, _, per_day = plan_of(written[0]).partition("BroadcastExchange")
+    assert "convert_timezone" in per_day and "convert_timezone" not in per_charge
+
+
+def test_entries_are_staged_once_while_few_are_stored(small, arrive, settings, written):
+    settings({TASK_BYTES: 0})
+    person = small.person()
+    job = arrive(CohortStream, [small.cbc(person, "08:00"), small.micro(person, "09:00")])
+    assert job.result().count() == 1
+    staged = [rows for rows in written if {*rows.columns} == {*cohort.ENTRIES.columns}]
+    assert sum("FileScan" in plan_of(rows) for rows in staged) == 1
+
+
+def test_stored_partners_are_looked_up_once_for_both_sides(spark):
+    stored, new = stage(spark.range(2)), stage(spark.range(2, 3))
+    left, right = sides_for_new_pairs(stored.distinct(), new, F.col("id") == 0)
+    assert (values(left, "pairing"), values(right, "pairing")) == ([1], [0, 1])
+    assert not {*stored.inputFiles()} & {*left.inputFiles(), *right.inputFiles()}
+
+
+def test_the_cohort_copes_with_nulls_repeats_and_a_clock_change(small, arrive):
+    nameless = small.person(name=None, mrn=None)
+    tube, order = small.cbc(nameless, "2024-03-10 04:00"), small.micro(nameless, "2024-03-10 09:00")
+    undated = order | {"in_lab_dt_tm": None}
+    assert arrive(CohortStream).result().isEmpty()
+    assert arrive(CohortStream, [undated]).result().isEmpty()
+    unpaired = [
+        undated,
+        order | {"patient_id": None},
+        order | {"encntr_id": None},
+        small.micro(nameless, "2024-03-10 03:59:59"),
+        small.micro(nameless, "2024-03-10 10:36:00"),
+        small.micro(nameless, "2024-03-09 09:00"),
+    ]
+    last = order | {"in_lab_dt_tm": utc("2024-03-10 10:35:59")}
+    job = arrive(CohortStream, [tube, tube, order, order, last, *unpaired])
+    assert tuples(job.result(), "window_start", "patient_name", "micro_date_time_in_lab") == [
+        (at("2024-03-10 04:00"), None, at("2024-03-10 09:00")),
+        (at("2024-03-10 04:00"), None, at("2024-03-10 10:35:59")),
+    ]
+
+
 def test_a_charge_keeps_its_route_even_if_it_comes_again_after_the_lists_changed(small, arrive):
     charges = [
         small.cbc(1, "08:00"),
