@@ -10,6 +10,7 @@ from labcohort.operators.filters import filter_allowlist
 from labcohort.operators.proximity import join_within
 from labcohort.plans.dictionary import accepted_statuses
 from labcohort.sources.lab import Lab
+from labcohort.storage.scratch import stage
 from labcohort.storage.store import Step, Table
 from labcohort.streaming.job import UTC_DATE, Feed, StreamJob, days_around, sides_for_new_pairs
 from labcohort.study import CBC, LONGEST_WINDOW
@@ -52,7 +53,8 @@ class ResultReleaseStream(StreamJob):
     patience: timedelta = LONGEST_WINDOW
 
     def update(self, batch: Lab, step: Step) -> None:
-        arrivals = _arrivals(batch)
+        # No filter reaches the files of a stream's batch: each use would read both feeds in full.
+        arrivals = stage(_arrivals(batch))
         days = ARRIVALS.partitions_of(arrivals)
         new = self._new_rows(ARRIVALS, arrivals, days)
         results = new.select("result_id").distinct()
