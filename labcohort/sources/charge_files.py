charge_file_ingest: let each table read only its own parsed records

Symptom: The list of days, the accepted table and the quarantine each ran their own range shuffle from all parsed records, which read them in full six times.
Evidence: At 0.06 GB: 25,582,518 rows read, 8 scans, 17 stages, 116 MB shuffled, 1938 CPU s/GB.
Fix: Stage the parsed records by the table they belong in, count copies within each table, and take the days before counting.
Effect: at 1 GB of input CPU 1173 -> 1040 s, shuffle 1.16 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.31 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 1040 -> 1007 MB; at 6 GB of input CPU 5498 -> 5373 s, shuffle 6.94 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 30.68 -> 19.72 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1084 -> 1046 s, shuffle 1.17 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.29 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -21,6 +21,7 @@ MAX_RECORD_CHARS = 1 << 20
 
 _CHARGE = SCHEMAS["charge_event"]
 _POSTED_DATE = "posted_date"
+_DESTINATION = "destination"
 _POSTING_ORDER = ("posted_dt_tm", "charge_event_id")
 _JUDGED = {**_CHARGE, "copies": "bigint", "verdict": "string", _POSTED_DATE: "date"}
 ACCEPTED = Table("accepted", _JUDGED, ("charge_event_id",), partition_by=(_POSTED_DATE,))
@@ -34,12 +35,15 @@ _OPEN_RECORD = r'\A(?:(?:[^",]*+|"[^"]*+"),){4}"(?:[^"]++|"")*+\z'
 _PLACE = ("block", "number")
 
 
-def read_charge_files(spark: SparkSession, location: str) -> DataFrame:
+def read_charge_files(spark: SparkSession, location: str, *, counted: bool = True) -> DataFrame:
     """Each distinct record with the declared charge columns and its number of ``copies``.
 
     An unreadable line has only ``raw_text``. Blank lines are skipped, and a header that lists the
     columns differently raises ``SchemaError``. Records are dealt by their time of posting, so the
     shuffle that counts copies also gathers each day in few tasks.
+
+    Unless ``counted``, every copy is a row, and ``destination`` names the table it belongs in.
+    A filter on that column reads no other records.
     """
     lines = spark.read.text(location, lineSep="\n").select(
         "value",
@@ -48,20 +52,19 @@ def read_charge_files(spark: SparkSession, location: str) -> DataFrame:
         F.monotonically_increasing_id().alias("number"),
     )
     origin = F.when(F.isnotnull("raw_text"), F.struct(*lines.columns)).alias("line")
-    parsed = stage(_parse_records(lines).select(*_CHARGE, origin))
-    whole = _counted(parsed.where(F.isnull("line")).select(*_CHARGE), *_POSTING_ORDER)
-    whole = whole.select(*_CHARGE, F.lit(None).cast("string").alias("raw_text"), "copies")
+    parsed = stage(_parse_records(lines).select(*_CHARGE, origin, _destination()), _DESTINATION)
+    is_whole = F.col(_DESTINATION) != UNREADABLE.name
+    records = parsed.where(is_whole).drop("line").withColumn("raw_text", F.lit(None).cast("string"))
 
-    leftovers = parsed.where(F.isnotnull("line")).select("line.*")
+    leftovers = parsed.where(~is_whole).select("line.*")
     names = F.lower(F.translate("value", '"\r', ""))
     leftovers = leftovers.where(names != _HEADER)
-    if leftovers.isEmpty():
-        return whole
-    for header in leftovers.where(names.rlike(r"\A(\w+,)*charge_event_id(,\w+)*\z")).take(1):
-        raise SchemaError(f"{header.file} has the header {header.value!r}, not {_HEADER!r}")
-    records = _parse_records(_rejoin(leftovers).where(~F.col("value").isin("", "\r")))
-    records = stage(records.select(*_CHARGE, "raw_text"))
-    return whole.unionByName(_counted(records, *_POSTING_ORDER, "raw_text"))
+    if not leftovers.isEmpty():
+        for header in leftovers.where(names.rlike(r"\A(\w+,)*charge_event_id(,\w+)*\z")).take(1):
+            raise SchemaError(f"{header.file} has the header {header.value!r}, not {_HEADER!r}")
+        rest = _parse_records(_rejoin(leftovers).where(~F.col("value").isin("", "\r")))
+        records = records.unionByName(stage(rest.select(*_CHARGE, "raw_text", _destination())))
+    return _counted(records.drop(_DESTINATION), *_POSTING_ORDER, "raw_text") if counted else records
 
 
 def verdict() -> Column:
@@ -90,27 +93,39 @@ def ingest_charge_files(spark: SparkSession, location: str, output: str) -> Data
     """
     store = Store(spark, output)
     with staging_scope(spark), store.step() as step:
-        records = read_charge_files(spark, location)
-        charges = records.where(F.isnull("raw_text")).withColumns(
-            {"verdict": verdict(), _POSTED_DATE: F.col("posted_dt_tm").cast("date")}
-        )
-        days, is_ok = ACCEPTED.partitions_of(charges), F.col("verdict") == OK
-
-        def addition(table: Table, rows: DataFrame) -> tuple:
+        records = read_charge_files(spark, location, counted=False)
+        posted_date = F.col("posted_dt_tm").cast("date").alias(_POSTED_DATE)
+        days = ACCEPTED.partitions_of(records.where(F.isnull("raw_text")).select(posted_date))
+
+        def addition(table: Table) -> tuple:
+            charges = records.where(F.col(_DESTINATION) == table.name).select(*_CHARGE)
+            charges = _counted(charges, *_POSTING_ORDER)
+            charges = charges.select("*", verdict().alias("verdict"), posted_date)
             # Only a comparison with charges stored for the same days can scatter those days again.
             gathered = store.read(table, days).isEmpty()
-            return table, store.unseen(table, rows, days), None, gathered
+            return table, store.unseen(table, charges, days), None, gathered
 
+        unreadable = _counted(records.select("raw_text").where(F.isnotnull("raw_text")), "raw_text")
         step.write_all(
             [
-                addition(ACCEPTED, charges.where(is_ok)),
-                addition(QUARANTINED, charges.where(~is_ok)),
-                (UNREADABLE, store.unseen(UNREADABLE, records.where(F.isnotnull("raw_text")))),
+                addition(ACCEPTED),
+                addition(QUARANTINED),
+                (UNREADABLE, store.unseen(UNREADABLE, unreadable)),
             ]
         )
     return store.read(ACCEPTED).unionByName(store.read(QUARANTINED)).drop(_POSTED_DATE)
 
 
+def _destination() -> Column:
+    """The name of the table in which a parsed record belongs."""
+    return (
+        F.when(F.isnotnull("raw_text"), UNREADABLE.name)
+        .when(verdict() == OK, ACCEPTED.name)
+        .otherwise(QUARANTINED.name)
+        .alias(_DESTINATION)
+    )
+
+
 def _counted(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 

@@ -19,6 +19,9 @@ from labcohort.storage.files import Folder
 _log = logging.getLogger(__name__)
 _scoped_folder: ContextVar[Folder | None] = ContextVar("scoped_folder", default=None)
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 8
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder under ``parent``: the only thing this library ever removes."""
@@ -61,9 +64,9 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return location
 
 
-def write_table(rows: DataFrame, location: str) -> DataFrame:
+def write_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table at a location that is still free, and return what was written."""
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -73,9 +76,21 @@ def scratch_location(spark: SparkSession) -> str:
     return folder / uuid4().hex
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once. The copy lasts as long as the application or staging scope."""
-    return write_table(rows, scratch_location(rows.sparkSession))
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, once. The copy lasts as long as the application or staging scope.
+
+    ``partition_by`` names a column of a few values. A filter on it then reads only its own rows.
+    """
+    spark = rows.sparkSession
+    if partition_by is None:
+        return write_table(rows, scratch_location(spark))
+    # With a file open for each value, a task need not hold and sort its rows before writing.
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, _MAX_OPEN_FILES)
+    try:
+        return write_table(rows, scratch_location(spark), partition_by)
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
 
 
 @contextmanager

@@ -1,13 +1,14 @@
 """Damaged and unusual charge files. The records are made up, and some corrupted on purpose."""
 
 import gzip
+from contextlib import nullcontext
 
 import pytest
 
 from labcohort.sources.charge_files import UNREADABLE, ingest_charge_files, read_charge_files
 from labcohort.sources.schemas import SCHEMAS, SchemaError
-from labcohort.storage.store import Store
-from tests.support.compare import files_in, plan_of, tuples, values
+from labcohort.storage.store import Store, Table
+from tests.support.compare import files_in, plan_of, rows_scanned, tuples, values
 
 HEADER = ",".join(SCHEMAS["charge_event"])
 
@@ -73,6 +74,48 @@ def test_new_days_are_counted_and_stored_with_one_shuffle(spark, tmp_path, setti
     assert len(files_in(tmp_path / "store/accepted")) < 4 + 8
 
 
+def test_each_table_reads_and_counts_only_its_own_records(
+    spark, export, tmp_path, settings, written, monkeypatch
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    dated, partitions_of = [], Table.partitions_of
+
+    def recording(table, rows):
+        dated.append(plan_of(rows))
+        return partitions_of(table, rows)
+
+    monkeypatch.setattr(Table, "partitions_of", recording)
+    monkeypatch.setattr("labcohort.sources.charge_files.staging_scope", nullcontext)
+    lines = [*map(record, range(20)), record(20, "short"), record(21, "")]
+    ingest_charge_files(spark, export(lines), str(tmp_path / "store"))
+    # A shuffle by range reads its rows twice, first to find the ranges.
+    scanned = [rows_scanned(rows) for rows in written if "verdict" in rows.columns]
+    assert sorted(scanned) == [2 * 2, 2 * 20]
+    assert ["Exchange" in plan for plan in dated] == [False]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_copies_nulls_and_repeated_ids_are_counted_in_every_table(spark, export, tmp_path):
+    store = str(tmp_path / "store")
+    no_id, torn = record(3).removeprefix("3.00"), record(4, '"two\nlines"')
+    lines = [record(1), record(1, ""), record(2).replace("7.00", "", 1), no_id, torn] * 2
+    charges = ingest_charge_files(spark, export([*lines, "", record(1, day=11)]), store)
+    assert tuples(charges, "charge_event_id", "verdict", "copies") == [
+        (1, "bad_accession", 2),
+        (1, "ok", 1),
+        (1, "ok", 2),
+        (2, "no_patient", 2),
+        (4, "bad_accession", 2),
+    ]
+    assert tuples(Store(spark, store).read(UNREADABLE)) == [(no_id, 2)]
+
+
+@pytest.mark.parametrize("content", ["", HEADER], ids=["empty", "header"])
+def test_a_file_without_records_adds_nothing(spark, tmp_path, content):
+    (tmp_path / "a.csv").write_text(content)
+    assert ingest_charge_files(spark, str(tmp_path / "a.csv"), str(tmp_path / "store")).isEmpty()
+
+
 def test_columns_in_another_order_are_refused(spark, export):
     swapped = HEADER.replace("patient_id,encntr_id", "encntr_id,patient_id")
     with pytest.raises(SchemaError, match="header"):
